@@ -2,7 +2,7 @@
 WITH shared AS (
     SELECT split_part(table_name, '_', 2) AS source, column_name
     FROM information_schema.columns
-    WHERE table_name ~ '(train|test)_(transaction|identity)' AND data_type = 'VARCHAR'
+    WHERE table_name SIMILAR TO '(train|test)_(transaction|identity)' AND data_type = 'VARCHAR'
     GROUP BY ALL
     HAVING count(*) = 2
 ), texts AS (

@@ -1,7 +1,7 @@
 -- Payments and cents of the same card in the hour, day and week before each transaction.
 WITH payments AS (
     SELECT DISTINCT TransactionID, card1, TransactionDT AS dt,
-        round(coalesce(nullif(TransactionAmt, 'NaN'), 0) * 100)::BIGINT AS cents
+        round(if(isfinite(TransactionAmt), TransactionAmt, 0) * 100)::BIGINT AS cents
     FROM train_transaction
 )
 SELECT p.TransactionID,

@@ -39,7 +39,7 @@ class NormalProfile:
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "NormalProfile":
         summary = moments(_compressed(train, features), features)
         scale = reciprocal(summary.deviation, of_zero=1)
-        inverse = np.linalg.inv(summary.correlation + RIDGE * np.eye(len(features)))
+        inverse = np.linalg.pinv(summary.correlation + RIDGE * np.eye(len(features)), hermitian=True)
         return cls(features, summary.mean, inverse * np.outer(scale, scale))
 
     def score(self, rows: DataFrame) -> DataFrame:

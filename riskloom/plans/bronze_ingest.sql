@@ -19,13 +19,13 @@ WITH parsed AS (
 SELECT dataset, ordinal::INT AS ordinal, column_name,
     CASE
         WHEN count(text) = 0 THEN 'string'
-        WHEN bool_and(text ~ '[+-]?[0-9]+') AND count(try_cast(text AS INT)) = count(text)
+        WHEN bool_and(text SIMILAR TO '[+-]?[0-9]+') AND count(try_cast(text AS INT)) = count(text)
             THEN 'int'
-        WHEN bool_and(text ~ '[+-]?[0-9]+') AND count(try_cast(text AS BIGINT)) = count(text)
+        WHEN bool_and(text SIMILAR TO '[+-]?[0-9]+') AND count(try_cast(text AS BIGINT)) = count(text)
             THEN 'bigint'
         WHEN count(try_cast(text AS DOUBLE)) = count(text) THEN 'double'
         WHEN bool_and(lower(text) IN ('true', 'false')) THEN 'boolean'
-        WHEN bool_and(text ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'date'
+        WHEN bool_and(text SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'date'
         WHEN count(try_cast(text AS TIMESTAMP)) = count(text) THEN 'timestamp'
         ELSE 'string'
     END AS data_type,

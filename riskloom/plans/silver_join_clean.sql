@@ -1,8 +1,16 @@
 -- The training transactions with their identity rows, and 0 in every numeric gap.
-SELECT
-    coalesce(COLUMNS('^(Transaction(ID|DT)|isFraud|card1|C[0-9]+)$'), 0) AS "\0",
-    coalesce(nullif(COLUMNS('^(TransactionAmt|card[235]|(addr|dist|D|V)[0-9]+)$'), 'NaN'), 0) AS "\0",
-    coalesce(nullif(COLUMNS('^id_(0[1-9]|1[0134789]|2[012456]|32)$'), 'NaN'), 0) AS "\0",
-    COLUMNS('^(ProductCD|card[46]|._emaildomain|M[0-9]|recurring|.*_at|Device.*)$'),
-    COLUMNS('^id_(1[256]|2[3789]|3[013-8])$')
-FROM (FROM train_transaction LEFT JOIN train_identity USING (TransactionID))
+WITH filled AS (
+    SELECT
+        coalesce(COLUMNS('^(Transaction(ID|DT)|isFraud|card1|C[0-9]+)$'), 0) AS "\0",
+        list_filter(
+            [COLUMNS('^(.*Amt|card[235]|(addr|dist|D|V)[0-9]+|id_(0.|1[0134789]|2[012456]|32))$'), 0],
+            lambda value: isfinite(value)
+        )[1] AS "\0",
+        COLUMNS('^(ProductCD|card[46]|._emaildomain|M[0-9]|recurring|.*_at|Device.*)$'),
+        COLUMNS('^id_(1[256]|2[3789]|3[013-8])$')
+    FROM (FROM train_transaction LEFT JOIN train_identity USING (TransactionID))
+)
+-- The empty first branch puts the columns back in table order.
+(FROM train_transaction LEFT JOIN train_identity USING (TransactionID) WHERE false)
+UNION ALL BY NAME
+FROM filled

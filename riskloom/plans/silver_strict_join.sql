@@ -9,9 +9,9 @@ WITH payments AS (
     SELECT 'test' AS split, * FROM test_identity
 )
 SELECT split, TransactionID, isFraud,
-    coalesce(nullif(TransactionAmt, 'NaN'), 0) AS TransactionAmt,
+    if(isfinite(TransactionAmt), TransactionAmt, 0) AS TransactionAmt,
     count(DISTINCT captured_at) OVER (PARTITION BY split, TransactionID) AS captures,
-    coalesce(nullif(id_01, 'NaN'), 0) AS id_01,
+    if(isfinite(id_01), id_01, 0) AS id_01,
     DeviceType, DeviceKey
 FROM payments
 LEFT JOIN devices USING (split, TransactionID)

@@ -6,5 +6,8 @@ WITH joined AS (
     FROM (FROM train_transaction LEFT JOIN train_identity USING (TransactionID))
 )
 SELECT TransactionID, coalesce(isFraud, 0) AS isFraud,
-    coalesce(nullif(COLUMNS(* EXCLUDE (TransactionID, isFraud)), 'NaN'), 0) AS "\0"
+    CASE WHEN isfinite(COLUMNS(* EXCLUDE (TransactionID, isFraud)))
+        THEN COLUMNS(* EXCLUDE (TransactionID, isFraud))
+        ELSE 0
+    END AS "\0"
 FROM joined

@@ -12,7 +12,7 @@ WITH features AS (
         COLUMNS('^id_(0[1-9]|1[0134789]|2[012456]|32)$')::DOUBLE
     FROM (FROM train_transaction LEFT JOIN train_identity USING (TransactionID))
 ), cells AS (
-    SELECT row_no, feature, coalesce(nullif(raw, 'NaN'), 0) AS value,
+    SELECT row_no, feature, if(isfinite(raw), raw, 0) AS value,
         value - avg(value) OVER (PARTITION BY feature) AS centred
     FROM joined UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(* EXCLUDE (row_no))))
 ), series AS (

@@ -6,7 +6,7 @@ WITH joined AS (
     FROM (FROM train_transaction LEFT JOIN train_identity USING (TransactionID))
     WHERE isFraud IS NOT NULL
 ), cells AS (
-    SELECT isFraud, feature, coalesce(nullif(raw, 'NaN'), 0) AS value,
+    SELECT isFraud, feature, if(isfinite(raw), raw, 0) AS value,
         rank() OVER (PARTITION BY feature ORDER BY value)
             + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS midrank
     FROM joined UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(* EXCLUDE (isFraud))))

@@ -13,7 +13,7 @@ WITH parsed AS (
     WHERE line_no = 1
 ), cells AS (
     SELECT dataset, column_name, file_id, fields[ordinal] AS text,
-        text !~ ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN) *' AS is_text,
+        text NOT SIMILAR TO ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN) *' AS is_text,
         count(*) OVER (PARTITION BY dataset, column_name, fields[ordinal]) AS occurrences
     FROM parsed
     JOIN headers USING (dataset)

@@ -9,7 +9,7 @@ WITH scores AS (
         strftime(TIMESTAMP '2024-01-01' + to_seconds(TransactionDT), '%Y-%m') AS paid_in,
         coalesce(nullif(lower(trim(ProductCD, ' ')), ''), '(none)') AS line,
         coalesce(nullif(lower(trim(card4, ' ')), ''), '(none)') AS brand,
-        coalesce(nullif(TransactionAmt, 'NaN'), 0) AS paid
+        if(isfinite(TransactionAmt), TransactionAmt, 0) AS paid
     FROM train_transaction
 )
 SELECT coalesce(paid_in, '(all)') AS month,

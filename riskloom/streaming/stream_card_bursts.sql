@@ -1,6 +1,6 @@
 -- Runs of three or more payments on a card, each at most ten minutes after the one before.
 WITH payments AS (
-    SELECT DISTINCT TransactionID, card1, TransactionDT AS dt, nullif(TransactionAmt, 'NaN') AS amount
+    SELECT DISTINCT TransactionID, card1, TransactionDT AS dt, if(isnan(TransactionAmt), NULL, TransactionAmt) AS amount
     FROM test_transaction
     WHERE card1 IS NOT NULL
 ), paused AS (

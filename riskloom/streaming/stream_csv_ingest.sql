@@ -13,8 +13,8 @@ WITH parsed AS (
     WHERE line_no = 1
 ), typed AS (
     SELECT file_id, dataset,
-        CASE WHEN fields[1] ~ '[+-]?[0-9]+' THEN try_cast(fields[1] AS BIGINT) END AS id,
-        CASE WHEN fields[ordinal] ~ '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'
+        CASE WHEN fields[1] SIMILAR TO '[+-]?[0-9]+' THEN try_cast(fields[1] AS BIGINT) END AS id,
+        CASE WHEN fields[ordinal] SIMILAR TO '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'
             THEN fields[ordinal]::DOUBLE
         END AS amount
     FROM parsed

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -89,13 +90,23 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns, and equal rows in any order up to floating-point noise."""
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    """Equal columns and types, and equal rows in any order up to floating-point noise."""
+    assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    for got, wanted in zip(rows_of(actual, *names), rows_of(expected, *names)):
-        differing = {name: pair for name, *pair in zip(names, got, wanted) if not _close(*pair)}
-        assert not differing, f"{differing} in the row that starts with {got[:4]}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        assert got.type == wanted.type, f"{name} is {got.type}, not {wanted.type}"
+        if pa.types.is_list(got.type):
+            assert pc.list_value_length(got) == pc.list_value_length(wanted), f"lengths of {name}"
+            got, wanted = pc.list_flatten(got), pc.list_flatten(wanted)
+        same = got.is_null().to_numpy() == wanted.is_null().to_numpy()
+        if pa.types.is_floating(got.type):
+            same &= np.isclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, equal_nan=True)
+        else:
+            same &= pc.equal(got, wanted).fill_null(True).to_numpy()
+        if not same.all():
+            row = int(same.argmin())
+            raise AssertionError(f"{name} differs {(~same).sum()} times: {got[row]}, {wanted[row]}")
 
 
 def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
@@ -114,10 +125,10 @@ def _order(value):
     return (0, 0) if value is None else (1, value)
 
 
-def _close(got, wanted) -> bool:
-    if isinstance(got, list) and isinstance(wanted, list):
-        return len(got) == len(wanted) and all(map(_close, got, wanted))
-    if isinstance(got, float) and isinstance(wanted, float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return type(got) is type(wanted) and got == wanted
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that rounding noise hardly ever swaps two rows."""
+    exact = [f'"{field.name}"' for field in table.schema if not pa.types.is_floating(field.type)]
+    noisy = [f'round("{f.name}", 7)' for f in table.schema if pa.types.is_floating(f.type)]
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        return database.from_arrow(table).order(", ".join(exact + noisy)).to_arrow_table()
