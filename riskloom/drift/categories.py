@@ -49,9 +49,10 @@ def compare_categories(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``compare_categories`` for the transaction tables and for the identity tables."""
+    """Compare the text columns of train and test, and count the values training never saw."""
 
     def compare(source: str) -> DataFrame:
-        return compare_categories(*read_tables(spark, data_dir, f"train_{source}", f"test_{source}"))
+        train, test = read_tables(spark, data_dir, f"train_{source}", f"test_{source}")
+        return compare_categories(train, test)
 
     return stack_named("source", dict(zip(SOURCES, concurrently(spark, compare, SOURCES))))

@@ -16,7 +16,8 @@ WITH shared AS (
 ), counts AS (
     SELECT source, column_name, coalesce(nullif(lower(trim(text, ' ')), ''), '(none)') AS value,
         count(*) FILTER (is_train) AS train, count(*) FILTER (NOT is_train) AS test
-    FROM texts UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (source, is_train))))
+    FROM texts
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (source, is_train))))
     JOIN shared USING (source, column_name)
     GROUP BY ALL
 ), gaps AS (

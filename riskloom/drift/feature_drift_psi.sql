@@ -22,11 +22,14 @@ WITH features AS (
     FROM joined UNPIVOT INCLUDE NULLS (text FOR feature IN (COLUMNS(* EXCLUDE (is_train))))
 ), deciles AS (
     SELECT feature,
-        list_distinct(list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10])) AS cuts,
+        list_distinct(
+            list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10])
+        ) AS cuts,
         train_mean, test_mean
     FROM (
         SELECT feature, list_sort(list(value) FILTER (is_train)) AS sorted,
-            avg(value) FILTER (is_train) AS train_mean, avg(value) FILTER (NOT is_train) AS test_mean
+            avg(value) FILTER (is_train) AS train_mean,
+            avg(value) FILTER (NOT is_train) AS test_mean
         FROM cells
         SEMI JOIN features USING (feature)
         GROUP BY feature
@@ -38,7 +41,9 @@ WITH features AS (
     UNION ALL
     SELECT feature, unnest(range(len(cuts) + 1)), NULL FROM deciles
 ), smoothed AS (
-    SELECT feature, count(*) FILTER (is_train) + 0.5 AS train, count(*) FILTER (NOT is_train) + 0.5 AS test
+    SELECT feature,
+        count(*) FILTER (is_train) + 0.5 AS train,
+        count(*) FILTER (NOT is_train) + 0.5 AS test
     FROM binned
     GROUP BY feature, bin
 ), shares AS (

@@ -39,11 +39,11 @@ def run_to_run_drift(predictions: DataFrame, runs: DataFrame) -> DataFrame:
         "p99_score": F.max(F.when(holds_quantile("now", 99, 100), probability)),
         "alert_rate": F.sum(F.when(is_alert(), now).otherwise(0)) / F.sum(now),
     }
-    distance = F.max(F.abs(share_so_far("now") - share_so_far("before")))
+    distance = F.max(F.abs(share_so_far("now") - share_so_far("before"))).alias("ks_distance")
     return (
         running(histogram, ["run_id"], [PROBABILITY], sums=["now", "before"])
         .groupBy("run_id")
-        .agg(*(value.alias(name) for name, value in measures.items()), distance.alias("ks_distance"))
+        .agg(*(value.alias(name) for name, value in measures.items()), distance)
         .join(chain, "run_id")
         .select("run_id", "model_id", *measures, "previous_run_id", "ks_distance")
     )
@@ -53,10 +53,14 @@ def _with_previous_run(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """The runs that left scores, each with the one before it of the same model."""
     scored = scores.select(F.col("source").alias("run_id")).distinct()
     previous = F.lag("run_id").over(Window.partitionBy("model_id").orderBy("run_id"))
-    chain = runs.join(scored, "run_id").select("run_id", "model_id", previous.alias("previous_run_id"))
+    chain = (
+        runs.join(scored, "run_id")
+        .select("run_id", "model_id")
+        .withColumn("previous_run_id", previous)
+    )
     return local_table(runs.sparkSession, collect_bounded(chain, "runs"), chain.schema)
 
 
 def score_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``run_to_run_drift`` of the past runs."""
+    """Compare each run's scores with the model's previous run, to catch a shift without labels."""
     return run_to_run_drift(*read_tables(spark, data_dir, "past_predictions", "scoring_runs"))

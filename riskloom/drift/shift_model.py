@@ -69,7 +69,7 @@ def shift_auc(scored: DataFrame) -> float | None:
 def train_test_shift_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store how new each transaction looks, and report the ROC AUC in ``drift.json``."""
+    """Score how new each transaction looks, and store the overall ROC AUC as a measure of drift."""
     folder = output_folder(spark, output_dir, "shift")
     tables = read_tables(spark, data_dir, "train_transaction", "test_transaction")
     scored = store(novelty(*tables), files.join(folder, "novelty"))

@@ -23,7 +23,10 @@ def stability_index(train: DataFrame, test: DataFrame, features: Sequence[str])
     Both tables share one histogram, so the running counts at the cut points already are the bin
     sizes and neither table is read a second time.
     """
-    values = [long_numbers(train, features, "1 AS train"), long_numbers(test, features, "1 AS test")]
+    values = [
+        long_numbers(train, features, "1 AS train"),
+        long_numbers(test, features, "1 AS test"),
+    ]
     histogram = (
         stack(values)
         .groupBy(POSITION, or_zero(VALUE).alias(VALUE))
@@ -67,6 +70,6 @@ def _shares(split: str) -> Column:
 
 
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``stability_index`` of the features as the model sees them; above 0.25 is a strong shift."""
+    """Measure how far each feature has moved from train to test; above 0.25 is a strong shift."""
     train, test = joined_splits(spark, data_dir)
     return stability_index(train, test, FeatureSpec.of(train).features)

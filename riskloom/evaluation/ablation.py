@@ -10,6 +10,7 @@ from riskloom.models.saved import read_scoring_inputs
 from riskloom.names import LABEL
 from riskloom.operators.joins import left_join
 from riskloom.operators.reshape import POSITION, VALUE, long_numbers, name_positions
+from riskloom.sizing import spread
 
 
 def ablate(rows: DataFrame, model: LinearModel) -> DataFrame:
@@ -31,7 +32,10 @@ def ablate(rows: DataFrame, model: LinearModel) -> DataFrame:
         .withColumn("_log_odds", model.log_odds(model.partial_sum(terms)))
         .withColumn("_loss", loss(before))
     )
-    changes = {"alerts_lost": (before > 0) & (after <= 0), "alerts_gained": (before <= 0) & (after > 0)}
+    changes = {
+        "alerts_lost": (before > 0) & (after <= 0),
+        "alerts_gained": (before <= 0) & (after > 0),
+    }
     stats = (
         long_numbers(scored, features, LABEL, "_log_odds", "_loss")
         .groupBy(POSITION)
@@ -45,6 +49,6 @@ def ablate(rows: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ablate`` the newest saved model on the labelled training rows."""
+    """Measure the harm to the newest saved model if any one feature silently became 0."""
     transactions, identity, model = read_scoring_inputs(spark, data_dir, "train")
-    return ablate(left_join(transactions, identity), model)
+    return ablate(left_join(spread(transactions), identity), model)

@@ -19,7 +19,9 @@ from riskloom.sources.workspace import output_folder
 
 PERIOD = "period_no"
 RETRAINING_INTERVAL = 4 * WEEK
-SCORES_SCHEMA = f"{PERIOD} bigint, {ID} bigint, {LABEL} int, train_rows bigint, {PROBABILITY} double"
+SCORES_SCHEMA = (
+    f"{PERIOD} bigint, {ID} bigint, {LABEL} int, train_rows bigint, {PROBABILITY} double"
+)
 
 
 def walk_forward(train: DataFrame, interval: int = RETRAINING_INTERVAL) -> DataFrame:
@@ -35,7 +37,8 @@ def walk_forward(train: DataFrame, interval: int = RETRAINING_INTERVAL) -> DataF
         size = F.lit(history[period]).alias("train_rows")
         return training.predict(model, vectors.where(F.col(PERIOD) == period), PERIOD, LABEL, size)
 
-    return stack([local_table(spark, [], SCORES_SCHEMA), *concurrently(spark, fit_and_score, history)])
+    scored_periods = concurrently(spark, fit_and_score, history)
+    return stack([local_table(spark, [], SCORES_SCHEMA), *scored_periods])
 
 
 def _history_sizes(vectors: DataFrame) -> dict[int, int]:
@@ -52,9 +55,10 @@ def _history_sizes(vectors: DataFrame) -> dict[int, int]:
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the scores of a four-weekly backtest and the metrics of each of its periods."""
+    """Retrain the baseline every four weeks on the past only; store its scores and metrics."""
     folder = output_folder(spark, output_dir, "backtest")
-    scores = store(walk_forward(joined_split(spark, data_dir, "train")), files.join(folder, "scores"))
+    train = joined_split(spark, data_dir, "train")
+    scores = store(walk_forward(train), files.join(folder, "scores"))
     metrics = classifier_metrics(scores.withColumnRenamed(PROBABILITY, SCORE), [PERIOD])
     write_table(metrics, files.join(folder, "period_metrics"))
     return scores

@@ -27,7 +27,8 @@ RESAMPLES = 400
 SCORES_PER_STEP = 1_000
 
 _RANGE_SCHEMA = (
-    f"{MODEL} bigint, lowest_score double, resample bigint, wins double, frauds double, legit double"
+    f"{MODEL} bigint, lowest_score double, resample bigint, "
+    "wins double, frauds double, legit double"
 )
 
 
@@ -52,7 +53,8 @@ class DayResampler:
         lowest, weights = {}, {}
         for model_id, scores in _steps(batches):
             if model_id not in lowest:
-                lowest[model_id], weights[model_id] = scores[SCORE][0].as_py(), self.weights(model_id)
+                lowest[model_id] = scores[SCORE][0].as_py()
+                weights[model_id] = self.weights(model_id)
             frauds, legit = self._counts_by_day(model_id, scores["by_day"]) @ weights[model_id]
             legit_below = totals[model_id][2] + legit.cumsum(axis=0) - legit / 2
             totals[model_id] += [part.sum(axis=0) for part in (frauds * legit_below, frauds, legit)]
@@ -113,10 +115,11 @@ def bootstrap_auc(cases: DataFrame, resamples: int = RESAMPLES, seed: int = 1) -
             F.percentile(resampled, 0.975).alias("auc_high"),
         )
     )
-    day_counts = [(model_id, len(own)) for model_id, own in days.items()]
-    return local_table(cases.sparkSession, day_counts, f"{MODEL} bigint, days bigint").join(intervals, MODEL)
+    counts = [(model_id, len(own)) for model_id, own in days.items()]
+    day_counts = local_table(cases.sparkSession, counts, f"{MODEL} bigint, days bigint")
+    return day_counts.join(intervals, MODEL)
 
 
 def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``bootstrap_auc`` of the deployed models over the days of their payments."""
+    """Put a 95% interval on each model's ROC AUC that allows for fraud clustering in days."""
     return bootstrap_auc(read_cases(spark, data_dir, period_no(DAY).alias("day")))

@@ -44,7 +44,9 @@ def fit_mappings(cases: DataFrame, folder: str) -> dict[int, IsotonicRegressionM
     Equal scores are merged first. MLlib then pools neighbours within ranges of the scores in
     parallel, and only the few resulting steps meet for a last pass.
     """
-    points = cases.groupBy(MODEL, SCORE).agg(F.avg(LABEL).alias("rate"), F.count("*").alias("cases"))
+    points = cases.groupBy(MODEL, SCORE).agg(
+        F.avg(LABEL).alias("rate"), F.count("*").alias("cases")
+    )
 
     def fit(model_id: int) -> tuple[int, IsotonicRegressionModel]:
         regression = IsotonicRegression(
@@ -66,7 +68,7 @@ def load_mappings(spark: SparkSession, folder: str) -> dict[int, IsotonicRegress
 
 
 def calibrate(scores: DataFrame, mappings: Mapping[int, IsotonicRegressionModel]) -> DataFrame:
-    """Add ``calibrated`` to rows of ``model_id`` and ``score``; null for a model without mapping."""
+    """Add ``calibrated`` to rows of ``model_id`` and ``score``; null for an unknown model."""
     unmapped = scores.where(~F.col(MODEL).isin(*mappings))
     mapped = (
         mapping.transform(scores.where(F.col(MODEL) == model_id))
@@ -76,7 +78,7 @@ def calibrate(scores: DataFrame, mappings: Mapping[int, IsotonicRegressionModel]
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``reliability`` of the deployed models."""
+    """Check whether each deployed model's probabilities match the observed fraud rates."""
     return reliability(read_cases(spark, data_dir))
 
 

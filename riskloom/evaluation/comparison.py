@@ -16,7 +16,7 @@ SIDES = ("a", "b")
 
 
 def compare_models(cases: DataFrame) -> DataFrame:
-    """For every two models with common cases: AUCs, the error of their gap, and differing alerts."""
+    """For any two models with common cases: AUCs, the error of their gap and differing alerts."""
     placed = _with_placements(materialize(_shared_cases(cases)))
     fraud = F.col(LABEL) == 1
     gap = F.col("placement_a") - F.col("placement_b")
@@ -64,12 +64,13 @@ def _with_placements(shared: DataFrame) -> DataFrame:
     by_label = F.array(share_above("frauds"), 1 - share_above("legit")).alias("by_label")
     for side in SIDES:
         score = f"score_{side}"
-        places = curves.where(F.col("side") == side).select(*PAIR, F.col(SCORE).alias(score), by_label)
+        curve = curves.where(F.col("side") == side)
+        places = curve.select(*PAIR, F.col(SCORE).alias(score), by_label)
         shared = lookup(shared, places, [*PAIR, score])
         shared = shared.withColumn(f"placement_{side}", F.get("by_label", LABEL)).drop("by_label")
     return shared
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``compare_models`` for the deployed models, as evidence before one is promoted."""
+    """Compare deployed models on the cases they share, as evidence before one is promoted."""
     return compare_models(read_cases(spark, data_dir))

@@ -16,7 +16,7 @@ WITH cases AS (
 )
 SELECT model_id, top_pct, count(*) AS reviewed, min(score) AS min_score,
     sum(isFraud)::BIGINT AS frauds_caught,
-    sum(isFraud * greatest(if(isnan(TransactionAmt), NULL, TransactionAmt), 0)) AS fraud_amount_caught,
+    sum(isFraud * if(isnan(TransactionAmt), 0, greatest(TransactionAmt, 0))) AS fraud_amount_caught,
     avg(isFraud) / nullif(base_rate, 0) AS lift
 FROM (SELECT *, unnest(range(1, 101))::INT AS top_pct FROM ranked)
 WHERE place <= (n * top_pct + 99) // 100

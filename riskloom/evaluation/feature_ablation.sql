@@ -4,7 +4,8 @@ WITH terms AS (
     FROM saved_models
     WHERE model_id = (SELECT max(model_id) FROM saved_models)
 ), joined AS (
-    SELECT row_number() OVER () AS row_no, TransactionID AS id, isFraud AS label, COLUMNS(*)::VARCHAR
+    SELECT row_number() OVER () AS row_no, TransactionID AS id, isFraud AS label,
+        COLUMNS(*)::VARCHAR
     FROM (FROM train_transaction LEFT JOIN train_identity USING (TransactionID))
 ), cells AS (
     SELECT row_no, id, label, feature,

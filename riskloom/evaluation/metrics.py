@@ -44,7 +44,8 @@ def metrics_by_segment(cases: DataFrame, dimensions: Mapping[str, Column]) -> Da
             for name, segment in dimensions.items()
         )
     )
-    return classifier_metrics(cases.select("*", F.inline(segments)), [MODEL, "dimension", "segment"])
+    segmented = cases.select("*", F.inline(segments))
+    return classifier_metrics(segmented, [MODEL, "dimension", "segment"])
 
 
 def model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

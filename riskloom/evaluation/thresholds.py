@@ -1,4 +1,4 @@
-"""Where to draw the alert line: by score, by false-alarm budget or by review capacity."""
+"""Where to draw the alert line: by score, false-alarm budget, review capacity or money."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.evaluation.cases import MODEL, read_cases
-from riskloom.functions.numeric import or_zero
+from riskloom.functions.numeric import cents, or_zero
 from riskloom.names import AMOUNT, ID, LABEL
 from riskloom.operators.roc import SCORE, class_counts, score_curve
 from riskloom.operators.running import quantiles_reached, running
 
 BASIS_POINTS = 10_000
 FALSE_ALARM_BUDGETS = (10, 50, 100, 500)
+REVIEW_COSTS_IN_CENTS = (100, 500, 2_500)
 
 
 def confusion_by_threshold(cases: DataFrame) -> DataFrame:
@@ -98,16 +99,47 @@ def gains_by_percent(cases: DataFrame) -> DataFrame:
     )
 
 
+def thresholds_by_saving(
+    cases: DataFrame, review_costs: Sequence[int] = REVIEW_COSTS_IN_CENTS
+) -> DataFrame:
+    """Per cost of a review, the score to flag from so that fraud stopped exceeds reviews the most.
+
+    Of equal savings the one with fewer alerts wins. If no alert pays, the threshold is null.
+    """
+    stopped = F.sum(F.col(LABEL) * F.greatest(cents(AMOUNT), F.lit(0))).alias("stopped")
+    per_score = cases.groupBy(MODEL, SCORE).agg(F.count("*").alias("alerts"), stopped)
+    saved = F.col("stopped_so_far") - F.col("review_cents") * F.col("alerts_so_far")
+    option = F.struct(
+        saved.alias("saved_cents"),
+        F.col(SCORE).alias("threshold"),
+        F.col("alerts_so_far").alias("alerts"),
+        F.col("stopped_so_far").alias("stopped_cents"),
+    )
+    return (
+        running(per_score, [MODEL], [F.desc(SCORE)], sums=["alerts", "stopped"])
+        .withColumn("review_cents", F.explode(F.lit(list(review_costs))))
+        .groupBy(MODEL, "review_cents")
+        .agg(F.max(F.when(saved > 0, option)).alias("best"))
+        .select(MODEL, "review_cents", "best.*")
+        .fillna(0, ["saved_cents", "alerts", "stopped_cents"])
+    )
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade missed fraud against false alarms for every deployed model."""
     return confusion_by_threshold(read_cases(spark, data_dir))
 
 
 def operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact thresholds that catch most fraud within the standard false-alarm budgets."""
+    """Find the exact thresholds that catch most fraud within set budgets of false alarms."""
     return thresholds_within_budget(read_cases(spark, data_dir))
 
 
 def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a review team would catch by working down each deployed model's scores."""
+    """Show what a review team would catch by working down each deployed model's scores."""
     return gains_by_percent(read_cases(spark, data_dir, AMOUNT))
+
+
+def cost_optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each deployed model the threshold that saves most money after review costs."""
+    return thresholds_by_saving(read_cases(spark, data_dir, AMOUNT))

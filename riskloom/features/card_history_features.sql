@@ -5,8 +5,9 @@ WITH delivered AS (
     UNION ALL
     SELECT 'test', TransactionID, card1, TransactionDT, TransactionAmt, addr1 FROM test_transaction
 ), payments AS (
-    SELECT DISTINCT split, TransactionID, card1, TransactionDT AS dt, if(isnan(addr1), NULL, addr1) AS region,
-        CASE WHEN TransactionAmt > 0 THEN if(isnan(TransactionAmt), NULL, TransactionAmt) END AS spent
+    SELECT DISTINCT split, TransactionID, card1, TransactionDT AS dt,
+        if(isnan(addr1), NULL, addr1) AS region,
+        CASE WHEN TransactionAmt > 0 AND isfinite(TransactionAmt) THEN TransactionAmt END AS spent
     FROM delivered
 )
 SELECT p.TransactionID,

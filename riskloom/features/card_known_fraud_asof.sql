@@ -4,7 +4,8 @@ WITH payments AS (
     UNION ALL
     SELECT 'test', TransactionID, card1 FROM test_transaction
 ), decisive AS (
-    SELECT TransactionID, report_id, reported_at, (lower(trim(verdict, ' ')) = 'fraud')::INT AS label
+    SELECT TransactionID, report_id, reported_at,
+        (lower(trim(verdict, ' ')) = 'fraud')::INT AS label
     FROM fraud_reports
     WHERE lower(trim(verdict, ' ')) IN ('fraud', 'cleared')
 ), statuses AS (

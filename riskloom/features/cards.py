@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, HOUR, WEEK, paid_micros, period_no
-from riskloom.functions.numeric import or_zero, present
+from riskloom.functions.numeric import cents, present
 from riskloom.names import AMOUNT, CARD, ID, SECONDS
 from riskloom.operators.dedupe import once
 from riskloom.operators.joins import lookup
@@ -29,7 +29,6 @@ def velocity(transactions: DataFrame) -> DataFrame:
     Time is cut into blocks as long as the longest window, and each block also gets the seconds of
     the block before it. A group thus has a bounded number of rows however busy its card is.
     """
-    cents = F.round(or_zero(AMOUNT) * 100).cast("bigint")
     payments = once(transactions, CARD, SECONDS, AMOUNT)
     own_block = period_no(max(length for _, length in VELOCITY_WINDOWS.values()))
     timeline = Window.partitionBy(CARD, "block").orderBy(SECONDS)
@@ -42,7 +41,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
     per_second = (
         payments.where(F.isnotnull(CARD))
         .groupBy(CARD, SECONDS)
-        .agg(F.count("*").alias("payments"), F.sum(cents).alias("cents"))
+        .agg(F.count("*").alias("payments"), F.sum(cents(AMOUNT)).alias("cents"))
         .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
         .withColumns(
             {
@@ -114,20 +113,22 @@ def _status_changes(reports: DataFrame) -> DataFrame:
         now, before = F.col("label") == label, F.col("verdict_so_far.label").eqNullSafe(label)
         return now.cast("int") - before.cast("int")
 
-    return ordered.select(ID, "micros", change(1).alias("known_frauds"), change(0).alias("known_cleared"))
+    return ordered.select(
+        ID, "micros", change(1).alias("known_frauds"), change(0).alias("known_cleared")
+    )
 
 
 def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``velocity`` of the training transactions."""
+    """Count what each training transaction's card paid in the hour, day and week before it."""
     return velocity(read_table(spark, data_dir, "train_transaction"))
 
 
 def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pause, usual amount and new billing region of each test transaction, from its ``history``."""
+    """Compare each test transaction with its card's past: pause, usual amount and new region."""
     return history(*read_tables(spark, data_dir, "train_transaction", "test_transaction"))
 
 
 def card_known_fraud_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``known_outcomes`` for the test transactions; later reports cannot leak into them."""
+    """Count the fraud known on each test transaction's card at its time, and none found later."""
     names = ("train_transaction", "test_transaction", "fraud_reports")
     return known_outcomes(*read_tables(spark, data_dir, *names))

@@ -65,8 +65,10 @@ def _categories(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def category_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the vocabulary of the training text columns and ``encode`` the test transactions."""
+def category_encoding(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the text columns of test into codes and frequencies, by a stored train vocabulary."""
     train, test = read_tables(spark, data_dir, "train_transaction", "test_transaction")
     columns = text_columns(train)
     path = files.join(output_folder(spark, output_dir, "category-encoding"), "vocabulary")

@@ -4,7 +4,8 @@ WITH texts AS (
     FROM information_schema.columns
     WHERE table_name = 'train_transaction' AND data_type = 'VARCHAR'
 ), payments AS (
-    SELECT DISTINCT 'train' AS split, TransactionID AS id, COLUMNS(*)::VARCHAR FROM train_transaction
+    SELECT DISTINCT 'train' AS split, TransactionID AS id, COLUMNS(*)::VARCHAR
+    FROM train_transaction
     UNION ALL BY NAME
     SELECT DISTINCT 'test' AS split, TransactionID AS id, COLUMNS(*)::VARCHAR FROM test_transaction
 ), cells AS (

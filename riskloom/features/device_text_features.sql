@@ -10,7 +10,9 @@ WITH devices AS (
         regexp_extract(id_30, '[0-9]+') AS system_digits,
         regexp_extract(id_31, '[0-9]+') AS browser_digits,
         lower(trim(id_33, ' ')) AS screen,
-        CASE WHEN screen SIMILAR TO '[0-9]{1,5}x[0-9]{1,5}' THEN string_split(screen, 'x')::INT[] END AS size
+        CASE WHEN screen SIMILAR TO '[0-9]{1,5}x[0-9]{1,5}'
+            THEN string_split(screen, 'x')::INT[]
+        END AS size
     FROM devices
     WHERE TransactionID IS NOT NULL
 )

@@ -30,12 +30,17 @@ def _software(prefix: str, column: str) -> list[Column]:
 
 
 def _screen_size(column: str) -> list[Column]:
-    width, height = (F.regexp_extract(tidy(column), SCREEN_PATTERN, i).try_cast("int") for i in (1, 2))
-    usable = (width > 0) & (height > 0)
-    return [F.when(usable, width).alias("screen_width"), F.when(usable, height).alias("screen_height")]
+    def side(group: int) -> Column:
+        return F.regexp_extract(tidy(column), SCREEN_PATTERN, group).try_cast("int")
+
+    usable = (side(1) > 0) & (side(2) > 0)
+    return [
+        F.when(usable, side(1)).alias("screen_width"),
+        F.when(usable, side(2)).alias("screen_height"),
+    ]
 
 
 def device_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``parse_devices`` for both splits."""
+    """Parse the system, browser and screen text of both splits into values a model can use."""
     tables = read_tables(spark, data_dir, *(f"{split}_identity" for split in SPLITS))
     return stack_named("split", dict(zip(SPLITS, map(parse_devices, tables))))

@@ -21,10 +21,12 @@ STEPS_PER_PLAN = 3
 
 def card_device_links(splits: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
     """The distinct ``(card1, DeviceKey)`` of (transactions, identity) tables, without nulls."""
-    return stack(
-        lookup(identity.select(ID, DEVICE).dropna(), once(transactions, CARD).dropna(), [ID], "inner")
-        for transactions, identity in splits
-    ).select(CARD, DEVICE).distinct()
+
+    def sightings(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+        cards = once(transactions.where(F.isnotnull(CARD)), CARD)
+        return lookup(identity.select(ID, DEVICE).dropna(), cards, [ID], "inner")
+
+    return stack(sightings(*split) for split in splits).select(CARD, DEVICE).distinct()
 
 
 def card_outcomes(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def rings(cards: DataFrame, links: DataFrame) -> DataFrame:
     A device is stood in for by its lowest card, so a kiosk adds one edge per card, not per pair.
     """
     anchors = links.groupBy(DEVICE).agg(F.min(CARD).alias("anchor"))
-    edges = lookup(links, anchors, [DEVICE]).select(F.col(CARD).alias("a"), F.col("anchor").alias("b"))
+    edges = lookup(links, anchors, [DEVICE]).withColumnsRenamed({CARD: "a", "anchor": "b"})
     components = connected_components(edges).withColumnRenamed("node", CARD)
     devices = anchors.groupBy(F.col("anchor").alias(CARD)).agg(F.count("*").alias("devices"))
     members = materialize(
@@ -105,10 +107,10 @@ def read_graph(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def card_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all cards into ``rings``, with the fraud known in each."""
+    """Group cards that shared devices connect into rings, with the fraud known in each."""
     return rings(*read_graph(spark, data_dir))
 
 
 def card_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give cards without fraud of their own a risk by association, through ``propagate_risk``."""
+    """Give cards without fraud of their own a risk by association, through shared devices."""
     return propagate_risk(*read_graph(spark, data_dir))

@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.numeric import number_sql, quoted
+from riskloom.functions.numeric import numbers_sql
 from riskloom.names import ID
-from riskloom.operators.covariance import filled_matrix, moments, reciprocal
+from riskloom.operators.covariance import moments, reciprocal
 from riskloom.operators.dedupe import first_per_id
+from riskloom.operators.matrices import filled_matrix, packed
 from riskloom.sources import files
 from riskloom.sources.tables import local_table, read_table, write_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.workspace import checkpoint, output_folder
 
 SIGNALS = tuple(f"V{number}" for number in range(1, 49))
 COMPONENTS = 10
@@ -31,9 +32,11 @@ class Projection:
     loadings: list[list[float]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], components: int = COMPONENTS) -> "Projection":
-        """Take the leading eigenvectors of the correlations, each with its largest entry positive."""
-        summary = moments(df, columns)
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], components: int = COMPONENTS
+    ) -> "Projection":
+        """Take the leading eigenvectors of the correlations, each with a positive largest entry."""
+        summary = moments(packed(df, numbers_sql(df, columns)), len(columns))
         values, vectors = np.linalg.eigh(summary.correlation)
         leading = vectors.T[::-1][:components]
         return cls(
@@ -53,10 +56,9 @@ class Projection:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """The id and ``component_1`` onwards of every row. Gaps and absent columns count as 0."""
-        fields = {field.name: field for field in df.schema}
-        numbers = (f"{number_sql(fields.get(name))} AS {quoted(name)}" for name in self.columns)
+        rows = packed(df, numbers_sql(df, self.columns), f"BIGINT({ID}) AS {ID}")
         schema = ", ".join([f"{ID} bigint", *(f"{name} double" for name in self._outputs)])
-        return df.selectExpr(f"BIGINT({ID}) AS {ID}", *numbers).mapInArrow(self._project, schema)
+        return rows.mapInArrow(self._project, schema)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """Per component, its variance, its share of all variance and its loadings."""
@@ -81,10 +83,13 @@ class Projection:
             yield pa.record_batch([batch[ID], *(weights @ centred.T)], names=[ID, *self._outputs])
 
 
-def signal_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store ten components per training transaction, and the projection; describe the components."""
+def signal_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Compress the signals of every training transaction into ten stored components."""
     folder = output_folder(spark, output_dir, "signal-components")
-    transactions = first_per_id(read_table(spark, data_dir, "train_transaction").select(ID, *SIGNALS))
+    signals = read_table(spark, data_dir, "train_transaction").select(ID, *SIGNALS)
+    transactions = checkpoint(first_per_id(signals))
     projection = Projection.fit(transactions, SIGNALS)
     projection.save(spark, folder)
     write_table(projection.transform(transactions), files.join(folder, "components"))

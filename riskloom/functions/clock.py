@@ -11,6 +11,8 @@ MICROS = 1_000_000
 HOUR = 3_600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
+# Younger payments have had too little time to be reported, and would pass as legitimate.
+LABEL_MATURITY = 30 * DAY
 
 ORIGIN_SECONDS = int(datetime(2024, 1, 1, tzinfo=timezone.utc).timestamp())
 

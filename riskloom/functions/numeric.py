@@ -25,6 +25,15 @@ def array_sql(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def wide_sql(sql: str) -> str:
+    """An expression over dozens of columns, kept out of whole-stage code generation.
+
+    Fused with its scan it would become one Java method too long for the JVM to compile, and run
+    four times slower. The lambda changes no value, but makes Spark generate short methods instead.
+    """
+    return f"IF(forall(array(0), _zero -> _zero = 0), {sql}, NULL)"
+
+
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """Names of the integer, floating and decimal columns, in schema order."""
     return [
@@ -60,6 +69,12 @@ def number_sql(field: T.StructField | None) -> str:
     raise SchemaError(f"Column {field.name} of type {field.dataType.simpleString()} is no number")
 
 
+def numbers_sql(df: DataFrame, columns: Iterable[str]) -> list[str]:
+    """``number_sql`` of the columns with exactly these names, case included."""
+    fields = {field.name: field for field in df.schema}
+    return [number_sql(fields.get(name)) for name in columns]
+
+
 def feature_sql(field: T.StructField | None) -> str:
     """The value a model sees: the column's number, or 0 if it is null, NaN or absent."""
     return f"nanvl(coalesce({number_sql(field)}, 0D), 0D)"
@@ -72,3 +87,8 @@ def present(value: Column | str) -> Column:
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(present(value), F.lit(0.0))
+
+
+def cents(amount: Column | str) -> Column:
+    """Whole cents, which add up exactly in any order. A null or NaN amount has none."""
+    return F.round(or_zero(amount) * 100).cast("bigint")

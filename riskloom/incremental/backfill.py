@@ -11,7 +11,6 @@ from riskloom.names import ID, PROBABILITY
 from riskloom.operators import contract
 from riskloom.operators.outcomes import valid_scores
 from riskloom.operators.reshape import stack
-from riskloom.sizing import spread
 from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable, id_part
 from riskloom.sources.tables import read_tables
@@ -46,7 +45,9 @@ def missing_scores(
         probabilities.append(F.when(F.col("model_id") == model.model_id, probability))
     shares = stack(
         [
-            transactions.select(ID, in_force.alias("model_id"), F.coalesce(*paying).alias("paying")),
+            transactions.select(
+                ID, in_force.alias("model_id"), F.coalesce(*paying).alias("paying")
+            ),
             identity.select(ID, *(share.alias(name) for name, share in device.items())),
             valid_scores(scores).select(ID, F.lit(True).alias("scored")),
         ]
@@ -60,7 +61,10 @@ def missing_scores(
 
 
 def backfill(
-    scores: SnapshotTable, transactions: DataFrame, identity: DataFrame, models: Sequence[LinearModel]
+    scores: SnapshotTable,
+    transactions: DataFrame,
+    identity: DataFrame,
+    models: Sequence[LinearModel],
 ) -> None:
     """Validate the ``missing_scores`` and add them to the table, whose files stay as they are."""
     with cached(missing_scores(scores.read(), transactions, identity, models)) as added:
@@ -73,11 +77,11 @@ def score_history(spark: SparkSession, folder: str) -> SnapshotTable:
 
 
 def score_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Complete a stored copy of the past predictions, and return the scores that were added."""
+    """Score the past transactions that every run missed, and return the added scores."""
     predictions, transactions, identity, saved_models = read_tables(
         spark, data_dir, "past_predictions", "train_transaction", "train_identity", "saved_models"
     )
     scores = score_history(spark, output_folder(spark, output_dir, "backfill"))
     scores.append("past predictions", predictions)
-    backfill(scores, spread(transactions), identity, all_models(saved_models))
+    backfill(scores, transactions, identity, all_models(saved_models))
     return scores.read().where(F.isnotnull("model_id")).select(ID, "model_id", PROBABILITY)

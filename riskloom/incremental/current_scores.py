@@ -63,7 +63,8 @@ def _keep_latest(stored: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _loads(predictions: DataFrame, runs_per_load: int) -> list[Sequence[int]]:
-    runs = sorted(run for (run,) in collect_bounded(predictions.select("run_id").distinct(), "runs"))
+    found = collect_bounded(predictions.select("run_id").distinct(), "runs")
+    runs = sorted(run_id for (run_id,) in found)
     return [runs[start : start + runs_per_load] for start in range(0, len(runs), runs_per_load)]
 
 
@@ -73,7 +74,7 @@ def scored_upsert(
     output_dir: str | None = None,
     runs_per_load: int = RUNS_PER_LOAD,
 ) -> DataFrame:
-    """Merge the past runs into ``CurrentScores``, a few at a time, and return the table."""
+    """Merge the past runs, a few at a time, into one current score per transaction."""
     scores = CurrentScores(spark, output_folder(spark, output_dir, "current-scores"))
     predictions = read_table(spark, data_dir, "past_predictions")
     for runs in _loads(predictions, runs_per_load):

@@ -55,7 +55,7 @@ class LabelTable:
 
 
 def label_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the ``LabelTable`` up to date with all transactions and reports, and return it."""
+    """Merge late fraud reports and reversals into one current label per transaction."""
     labels = LabelTable(spark, output_folder(spark, output_dir, "labels"))
     train, test, reports = read_tables(
         spark, data_dir, "train_transaction", "test_transaction", "fraud_reports"

@@ -18,7 +18,8 @@ WITH unscored AS (
             WHEN isfinite(try_cast(text AS DOUBLE)) THEN text::DOUBLE
             ELSE 0
         END AS value
-    FROM joined UNPIVOT INCLUDE NULLS (text FOR feature IN (COLUMNS(* EXCLUDE (row_no, id, model_id))))
+    FROM joined
+    UNPIVOT INCLUDE NULLS (text FOR feature IN (COLUMNS(* EXCLUDE (row_no, id, model_id))))
 ), terms AS (
     SELECT model_id, unnest(terms, recursive := true) FROM saved_models
 ), scored AS (

@@ -21,6 +21,7 @@ from riskloom.sources.workspace import output_folder
 log = logging.getLogger(__name__)
 
 LOAD = "load"
+TRANSACTIONS, IDENTITY = "transactions", "identity"
 
 
 def load_month(arrived_at: Column | str) -> Column:
@@ -31,6 +32,7 @@ class IncrementalSilver:
     """Landed rows, filed by month of arrival, and their join, stored by range of payment days.
 
     Identity rows stay in the landing area, matched or not, so a later transaction still finds them.
+    A load reads whole rows only for the ranges it revises; of all others it reads just the ids.
     """
 
     def __init__(
@@ -42,59 +44,67 @@ class IncrementalSilver:
         range_seconds: int = WEEK,
     ):
         self._spark, self._folder = spark, folder
-        self._schemas = {"transactions": transaction_schema, "identity": identity_schema}
-        joined = [*transaction_schema, *(field for field in identity_schema if field.name != ID)]
+        self._schemas = {
+            TRANSACTIONS: StructType([*transaction_schema]).add(LOAD, "string").add(PART, "long"),
+            IDENTITY: StructType([*identity_schema]).add(LOAD, "string"),
+        }
+        joined = StructType([*transaction_schema, *(f for f in identity_schema if f.name != ID)])
         path = files.join(folder, "joined")
-        self.table = SnapshotTable(spark, path, StructType(joined), period_no(range_seconds))
+        self.table = SnapshotTable(spark, path, joined, period_no(range_seconds), regroup=False)
 
     def land(self, transactions: DataFrame, identity: DataFrame) -> None:
-        """File whole months of rows under their load. Landing a month again replaces it."""
+        """File whole months of rows under their load. Landing a month again adds no rows."""
         arrivals = {
-            "transactions": transactions.withColumn(LOAD, load_month(POSTED_AT)),
-            "identity": identity.withColumn(LOAD, load_month(CAPTURED_AT)),
+            TRANSACTIONS: (transactions, {LOAD: load_month(POSTED_AT), PART: self.table.part}),
+            IDENTITY: (identity, {LOAD: load_month(CAPTURED_AT)}),
         }
 
         def write(name: str) -> None:
-            writer = arrivals[name].hint("rebalance", LOAD).write.partitionBy(LOAD)
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._landing(name))
+            rows, levels = arrivals[name]
+            (
+                rows.withColumns(levels)
+                .hint("rebalance", *levels)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*levels)
+                .parquet(self._landing(name))
+            )
 
         concurrently(self._spark, write, arrivals)
 
     def refresh(self) -> None:
         """Apply, oldest first, every landed load that the table has not recorded yet."""
-        applied = self.table.loads()
+        applied = set(self.table.loads())
         names = (files.list_names(self._spark, self._landing(name)) for name in self._schemas)
         landed = {name.removeprefix(f"{LOAD}=") for listing in names for name in listing}
-        pending = sorted(landed.difference(applied))
-        if not pending:
+        if landed <= applied:
             return
-        touched = self._touched_ranges(pending)
-        for load in pending:
-            applied.append(load)
-            ranges = [part for month, part in touched if month == load]
-            log.info("Load %s revises ranges %s", load, ranges)
-            self.table.replace(load, self._rebuild(ranges, applied), ranges)
-
-    def _touched_ranges(self, loads: list[str]) -> list[Row]:
-        """(load, range) wherever a load brings a transaction or an identity row for one."""
-        payments = self._landed("transactions").select(ID, LOAD, self.table.part.alias(PART))
-        captures = self._landed("identity").where(F.col(LOAD).isin(loads))
-        late = captures.select(ID, LOAD).distinct().join(payments.select(ID, PART).distinct(), ID)
-        touched = stack([payments.where(F.col(LOAD).isin(loads)), late]).select(LOAD, PART)
-        return sorted(collect_bounded(touched.distinct(), "revised ranges"))
-
-    def _rebuild(self, ranges: list[int], loads: list[str]) -> DataFrame:
-        in_loads = F.col(LOAD).isin(loads)
-        payments = self._landed("transactions").where(in_loads & self.table.part.isin(ranges))
-        captures = self._landed("identity").where(in_loads)
-        return fill_numeric_gaps(left_join(payments.drop(LOAD), captures.drop(LOAD)))
+        payments, captures = concurrently(self._spark, self._landed, [TRANSACTIONS, IDENTITY])
+        reach = _reach_of_loads(payments, captures)
+        for load in sorted(landed - applied):
+            applied.add(load)
+            ranges = sorted({part for month, part in reach if month == load})
+            sources = sorted(applied & {month for month, part in reach if part in ranges})
+            log.info("Load %s revises ranges %s from the rows of %s", load, ranges, sources)
+            is_source = F.col(LOAD).isin(sources)
+            revised = left_join(
+                payments.where(is_source & F.col(PART).isin(ranges)).drop(LOAD, PART),
+                captures.where(is_source).drop(LOAD),
+            )
+            self.table.replace(load, fill_numeric_gaps(revised), ranges)
 
     def _landing(self, name: str) -> str:
         return files.join(self._folder, "landing", name)
 
     def _landed(self, name: str) -> DataFrame:
-        schema = StructType([*self._schemas[name]]).add(LOAD, "string")
-        return self._spark.read.schema(schema).parquet(self._landing(name))
+        return self._spark.read.schema(self._schemas[name]).parquet(self._landing(name))
+
+
+def _reach_of_loads(payments: DataFrame, captures: DataFrame) -> list[Row]:
+    """(load, range) wherever a load brings a transaction of the range or a capture of one."""
+    captured = captures.select(ID, LOAD).distinct().join(payments.select(ID, PART).distinct(), ID)
+    reached = stack([payments.select(LOAD, PART), captured.select(LOAD, PART)])
+    return collect_bounded(reached.distinct(), "ranges of all loads")
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
@@ -111,7 +121,7 @@ def daily_totals(silver: DataFrame) -> DataFrame:
 def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the training tables, apply their monthly loads, and return the ``daily_totals``."""
+    """Build the silver table from monthly loads with late rows, and return its daily totals."""
     transactions, identity = read_split(spark, data_dir, "train")
     folder = output_folder(spark, output_dir, "incremental-silver")
     silver = IncrementalSilver(spark, folder, transactions.schema, identity.schema)

@@ -5,20 +5,22 @@ training never saw, and it splits into a share per feature that tells an analyst
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import quoted, shared_numeric_columns
+from riskloom.errors import TrainingError
+from riskloom.functions.numeric import numbers_sql, shared_numeric_columns
 from riskloom.names import CARD, ID, LABEL, SECONDS, SPLITS
-from riskloom.operators.covariance import filled_matrix, moments, reciprocal
+from riskloom.operators.covariance import moments, reciprocal
+from riskloom.operators.matrices import filled_matrix, packed, symmetric_inverse
 from riskloom.plans.strict_join import with_latest_capture
 from riskloom.sources import files
 from riskloom.sources.tables import read_split
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.workspace import checkpoint, output_folder
 
 # Added to the diagonal of the correlations, which copied and constant features make singular.
 RIDGE = 0.05
@@ -29,29 +31,49 @@ PROFILE_FILE = "normal_profile.json"
 
 @dataclass(frozen=True)
 class NormalProfile:
-    """Centre and inverse covariance of the training payments, on a signed logarithmic scale."""
+    """Centre, inverse covariance and reach of the training payments, on a logarithmic scale."""
 
-    features: Sequence[str]
-    mean: np.ndarray
-    precision: np.ndarray
+    features: list[str]
+    mean: list[float]
+    precision: list[list[float]]
+    threshold: float = float("inf")
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str]) -> "NormalProfile":
-        summary = moments(_compressed(train, features), features)
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], normal_share: float = NORMAL_SHARE
+    ) -> "NormalProfile":
+        rows = checkpoint(_compressed(train, features))
+        summary = moments(rows, len(features))
+        if not summary.count:
+            raise TrainingError("There is no row to learn normal payments from")
         scale = reciprocal(summary.deviation, of_zero=1)
-        inverse = np.linalg.pinv(summary.correlation + RIDGE * np.eye(len(features)), hermitian=True)
-        return cls(features, summary.mean, inverse * np.outer(scale, scale))
+        inverse = symmetric_inverse(summary.correlation + RIDGE * np.eye(len(features)))
+        precision = inverse * np.outer(scale, scale)
+        shape = cls(list(features), summary.mean.tolist(), precision.tolist())
+        (threshold,) = shape._distances(rows).approxQuantile("anomaly_score", [normal_share], 1e-4)
+        return replace(shape, threshold=threshold)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NormalProfile":
+        return cls(**files.read_json(spark, files.join(folder, PROFILE_FILE), "normal profile"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_json(spark, files.join(folder, PROFILE_FILE), asdict(self))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """The id, the distance as ``anomaly_score`` and the ``top_feature`` behind it."""
+        """The id, the distance as ``anomaly_score``, its ``top_feature`` and ``is_anomaly``."""
+        distances = self._distances(_compressed(rows, self.features))
+        return distances.withColumn("is_anomaly", F.col("anomaly_score") > self.threshold)
+
+    def _distances(self, rows: DataFrame) -> DataFrame:
         schema = f"{ID} bigint, anomaly_score double, top_feature string"
-        return _compressed(rows, self.features).mapInArrow(self._score_batches, schema)
+        return rows.mapInArrow(self._measure, schema)
 
-    def _score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(self.features)
+    def _measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, precision = pa.array(self.features), np.array(self.precision)
         for batch in batches:
-            offsets = filled_matrix(batch.drop_columns(ID)) - self.mean
-            shares = offsets * (offsets @ self.precision)
+            offsets = filled_matrix(batch) - self.mean
+            shares = offsets * (offsets @ precision)
             yield pa.record_batch(
                 {
                     ID: batch[ID],
@@ -62,30 +84,21 @@ class NormalProfile:
 
 
 def _compressed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Logarithms keep the long tails of amounts and counters from drowning all else."""
-    logs = (f"signum({c}) * log1p(abs(DOUBLE({c}))) AS {c}" for c in map(quoted, features))
-    return rows.selectExpr(f"BIGINT({ID}) AS {ID}", *logs)
+    """A signed logarithm keeps the long tails of amounts and counters from drowning all else."""
+    logs = (f"signum({x}) * log1p(abs({x}))" for x in numbers_sql(rows, features))
+    return packed(rows, logs, f"BIGINT({ID}) AS {ID}")
 
 
 def flag_anomalies(train: DataFrame, test: DataFrame, folder: str) -> DataFrame:
-    """Score ``test`` against ``train``, and store the profile with its threshold in ``folder``.
+    """Score ``test`` against the profile of ``train``, which is saved in ``folder``.
 
     Time and card number differ between the splits by design, and a column that test lacks or
     retypes would make every row look strange, so neither kind is used.
     """
     features = shared_numeric_columns(train, test, exclude=(ID, LABEL, SECONDS, CARD))
     profile = NormalProfile.fit(train, features)
-    (threshold,) = (
-        profile.score(train).agg(F.percentile_approx("anomaly_score", NORMAL_SHARE)).first()
-    )
-    stored = {
-        "features": features,
-        "threshold": threshold,
-        "mean": profile.mean.tolist(),
-        "precision": profile.precision.tolist(),
-    }
-    files.write_json(train.sparkSession, files.join(folder, PROFILE_FILE), stored)
-    return profile.score(test).withColumn("is_anomaly", F.col("anomaly_score") > F.lit(threshold))
+    profile.save(train.sparkSession, folder)
+    return profile.score(test)
 
 
 def anomaly_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.errors import SizeLimitError
+from riskloom.errors import TrainingError
 from riskloom.features.spec import FeatureSpec
 from riskloom.functions.scores import is_alert
 from riskloom.functions.text import category
@@ -16,6 +16,7 @@ from riskloom.models import training
 from riskloom.names import LABEL
 from riskloom.operators.roc import class_counts
 from riskloom.plans.silver import joined_splits
+from riskloom.sizing import collect_bounded
 from riskloom.sources.workspace import output_folder
 
 # The text columns with few enough values to deserve one indicator each.
@@ -33,7 +34,9 @@ MAX_INDICATORS = 1_000_000
 TOKENS = "category_tokens"
 
 
-def fit_class_weighted(rows: DataFrame, spec: FeatureSpec) -> tuple[PipelineModel, dict[str, float]]:
+def fit_class_weighted(
+    rows: DataFrame, spec: FeatureSpec
+) -> tuple[PipelineModel, dict[str, float]]:
     """Fit the baseline with both classes weighing the same in total; also return the weights."""
     encoder = training.assembler(spec.features)
     vectors = training.examples(rows, encoder, LABEL)
@@ -52,10 +55,12 @@ def with_category_tokens(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMN
 
 def fit_with_categories(rows: DataFrame, spec: FeatureSpec) -> PipelineModel:
     """Fit the baseline on the features plus an indicator per token; unseen tokens set none."""
-    vectorizer = CountVectorizer(inputCol=TOKENS, outputCol="indicators", binary=True)
-    vocabulary = vectorizer.setVocabSize(MAX_INDICATORS + 1).fit(rows)
-    if len(vocabulary.vocabulary) > MAX_INDICATORS:
-        raise SizeLimitError(f"The text columns hold more than {MAX_INDICATORS} different values")
+    tokens = collect_bounded(rows.select(F.explode(TOKENS)).distinct(), "values", MAX_INDICATORS)
+    if not tokens:
+        raise TrainingError("There is no row to train on")
+    vocabulary = CountVectorizerModel.from_vocabulary(
+        sorted(token for (token,) in tokens), TOKENS, "indicators", binary=True
+    )
     encoders = [vocabulary, training.assembler([*spec.features, "indicators"])]
     vectors = training.examples(rows, PipelineModel(encoders), LABEL)
     return training.fit_encoded(training.baseline_regression(), vectors, *encoders)
@@ -76,9 +81,8 @@ def class_weighted_scoring(
     train, test = joined_splits(spark, data_dir)
     spec = FeatureSpec.of(train)
     model, weights = fit_class_weighted(spec.training_rows(train), spec)
-    training.save_model(spark, model, spec, folder, {"class_weights": weights})
     predictions = training.predict(model, spec.scoring_rows(test)).withColumn("alert", is_alert())
-    return training.store_predictions(predictions, folder)
+    return training.deliver(model, spec, predictions, folder, {"class_weights": weights})
 
 
 def categorical_model_scoring(
@@ -89,9 +93,8 @@ def categorical_model_scoring(
     train, test = map(with_category_tokens, joined_splits(spark, data_dir))
     spec = FeatureSpec.of(train)
     model = fit_with_categories(spec.training_rows(train, TOKENS), spec)
-    training.save_model(spark, model, spec, folder, {"category_columns": CATEGORY_COLUMNS})
     predictions = training.predict(model, spec.scoring_rows(test, TOKENS))
-    return training.store_predictions(predictions, folder)
+    return training.deliver(model, spec, predictions, folder, {"categories": CATEGORY_COLUMNS})
 
 
 def boosted_trees_scoring(
@@ -102,6 +105,4 @@ def boosted_trees_scoring(
     train, test = joined_splits(spark, data_dir)
     spec = FeatureSpec.of(train)
     model = training.fit(boosted_trees(), spec.training_rows(train), spec)
-    training.save_model(spark, model, spec, folder)
-    predictions = training.predict(model, spec.scoring_rows(test))
-    return training.store_predictions(predictions, folder)
+    return training.deliver(model, spec, training.predict(model, spec.scoring_rows(test)), folder)

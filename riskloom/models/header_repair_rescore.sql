@@ -16,7 +16,8 @@ WITH terms AS (
     FROM joined UNPIVOT INCLUDE NULLS (text FOR feature IN (COLUMNS(* EXCLUDE (row_no, id))))
 )
 SELECT id AS TransactionID,
-    1 / (1 + exp(-intercept - sum(weight * value) FILTER (c.feature = t.feature))) AS probability_as_is,
+    1 / (1 + exp(-intercept - sum(weight * value) FILTER (c.feature = t.feature)))
+        AS probability_as_is,
     1 / (1 + exp(-intercept - sum(weight * value))) AS probability_repaired,
     (probability_as_is > 0.5) <> (probability_repaired > 0.5) AS alert_changed
 FROM cells c

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from riskloom.errors import TrainingError
-from riskloom.functions.numeric import feature_sql
+from riskloom.functions.numeric import feature_sql, wide_sql
 from riskloom.functions.scores import sigmoid
 from riskloom.functions.text import lookalike
 from riskloom.sizing import collect_bounded
@@ -37,10 +37,12 @@ class Term:
 
 @dataclass(frozen=True)
 class LinearModel:
-    model_id: int
-    saved_micros: int
+    """Weights on raw column values. Id and time are those of its row among the saved models."""
+
     intercept: float
     weights: Mapping[str, float]
+    model_id: int = 0
+    saved_micros: int = 0
 
     def bind(self, *tables: DataFrame, repair_names: bool = False) -> list[list[Term]]:
         """Per table, the terms it feeds. A feature that no table has is reported and counts as 0.
@@ -67,7 +69,8 @@ class LinearModel:
         """One table's share of the log-odds, in the unit that ``log_odds`` expects."""
         unit = self._unit
         ordered = sorted(terms, key=lambda term: (term.column.name, term.weight))
-        return F.expr(_sum_sql([f"{t.weight / unit!r}D * {t.value_sql}" for t in ordered]))
+        products = [f"{term.weight / unit!r}D * {term.value_sql}" for term in ordered]
+        return F.expr(wide_sql(_sum_sql(products)))
 
     def log_odds(self, *partial_sums: Column | str) -> Column:
         """Combine partial sums. A null one stands for a table without a matching row."""
@@ -106,7 +109,7 @@ def _with_micros(saved_models: DataFrame) -> DataFrame:
 
 def _from_row(row: Row) -> LinearModel:
     weights = {term.feature: term.weight for term in row.terms}
-    return LinearModel(row.model_id, row.saved_at, row.intercept, weights)
+    return LinearModel(row.intercept, weights, row.model_id, row.saved_at)
 
 
 def _sum_sql(addends: Sequence[str]) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.spec import FeatureSpec
-from riskloom.functions.clock import DAY, ORIGIN_SECONDS
+from riskloom.functions.clock import DAY, LABEL_MATURITY, ORIGIN_SECONDS
 from riskloom.models import training
 from riskloom.names import ID, LABEL, SECONDS
 from riskloom.operators.joins import lookup
@@ -16,17 +16,16 @@ from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import output_folder
 
 DEFAULT_CUTOFF = 259 * DAY
-# Younger payments have had too little time to be reported, and would pass as legitimate.
-MATURITY = 30 * DAY
 
 
 def matured_history(
     train: DataFrame, test: DataFrame, reports: DataFrame, spec: FeatureSpec, cutoff: int
 ) -> DataFrame:
     """Training rows of both splits, labelled by their last verdict before the cutoff, if any."""
-    is_mature = F.col(SECONDS) < cutoff - MATURITY
-    rows = stack([spec.training_rows(train.where(is_mature)), spec.scoring_rows(test.where(is_mature))])
-    known = reports.where(F.col("reported_at") < F.timestamp_seconds(F.lit(ORIGIN_SECONDS + cutoff)))
+    train, test = (df.where(F.col(SECONDS) < cutoff - LABEL_MATURITY) for df in (train, test))
+    rows = stack([spec.training_rows(train), spec.scoring_rows(test)])
+    cutoff_time = F.timestamp_seconds(F.lit(ORIGIN_SECONDS + cutoff))
+    known = reports.where(F.col("reported_at") < cutoff_time)
     verdicts = latest_verdicts(known).select(ID, F.col("label").alias("_verdict"))
     label = F.coalesce("_verdict", LABEL, F.lit(0))
     return lookup(rows, verdicts, [ID]).withColumn(LABEL, label).drop("_verdict")
@@ -45,10 +44,9 @@ def retrain_with_reports(
     frauds, legit = vectors.agg(*class_counts()).first()
     sizes = {"train_rows": frauds + legit, "train_frauds": frauds}
     model = training.fit_encoded(training.baseline_regression(), vectors, encoder)
-    training.save_model(spark, model, spec, folder, {"cutoff": cutoff, **sizes})
     predictions = training.predict(
         model,
         spec.scoring_rows(test.where(F.col(SECONDS) >= cutoff)),
         *(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()),
     )
-    return training.store_predictions(predictions, folder)
+    return training.deliver(model, spec, predictions, folder, {"cutoff": cutoff, **sizes})

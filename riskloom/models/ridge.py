@@ -1,93 +1,135 @@
-"""Penalised logistic models. Their optimum is unique even when features are copies of each other."""
+"""Penalised logistic models, whose optimum is unique even when features copy each other."""
 
 from collections.abc import Sequence
-from itertools import product
+from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import add
 from statistics import fmean
 
 import numpy as np
-from pyspark.ml.feature import StandardScaler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import TrainingError
 from riskloom.features.spec import FeatureSpec
-from riskloom.functions.scores import surprise
-from riskloom.models import training
+from riskloom.functions.numeric import numbers_sql
+from riskloom.models.linear import LinearModel
+from riskloom.models.newton import FOLD, RidgeFit, TrainingSet, converge, held_out_losses
 from riskloom.names import CARD, LABEL
-from riskloom.operators.roc import class_counts
+from riskloom.operators.covariance import Moments, moments, reciprocal
+from riskloom.operators.matrices import packed
 from riskloom.parallel import concurrently
 from riskloom.plans.silver import joined_split
+from riskloom.sources import files
 from riskloom.sources.tables import local_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.workspace import checkpoint, output_folder
 
 REVIEW_PENALTY = 0.01
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 3
+MODEL_FILE = "ridge_model.json"
+TRIAL_SCHEMA = "penalty double, fold int, held_out_rows bigint, log_loss double, chosen boolean"
+
+
+@dataclass(frozen=True)
+class RidgeModel:
+    """A fitted model with its scaling. The weights apply to standardised features."""
+
+    features: list[str]
+    means: list[float]
+    deviations: list[float]
+    weights: list[float]
+    intercept: float
+    penalty: float
+
+    @classmethod
+    def of(cls, fit: RidgeFit, features: Sequence[str]) -> "RidgeModel":
+        intercept, *weights = fit.coefficients.tolist()
+        means, deviations = fit.rows.mean[1:].tolist(), fit.rows.deviation[1:].tolist()
+        return cls(list(features), means, deviations, weights, intercept, fit.penalty)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RidgeModel":
+        return cls(**files.read_json(spark, files.join(folder, MODEL_FILE), "ridge model"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_json(spark, files.join(folder, MODEL_FILE), asdict(self))
+
+    def on_raw_values(self) -> LinearModel:
+        """The same model with its scaling folded in, as the scoring jobs take it."""
+        weights = np.array(self.weights) * reciprocal(np.array(self.deviations))
+        intercept = self.intercept - float(weights @ self.means)
+        return LinearModel(intercept, dict(zip(self.features, weights.tolist())))
 
 
 def odds_ratios(train: DataFrame, folder: str, penalty: float = REVIEW_PENALTY) -> DataFrame:
     """Fit on standardised features, save the model, and list each feature's effect on the odds."""
-    spark, spec = train.sparkSession, FeatureSpec.of(train)
-    encoder = training.assembler(spec.features)
-    vectors = training.examples(spec.training_rows(train), encoder, LABEL)
-    scaler = StandardScaler(withMean=True, inputCol=training.VECTOR, outputCol="scaled").fit(vectors)
-    regression = training.ridge_regression(penalty, featuresCol="scaled")
-    model = training.fit_encoded(regression, scaler.transform(vectors), encoder, scaler)
-    training.save_model(spark, model, spec, folder, {"penalty": penalty})
-    ratios = np.exp(model.stages[-1].coefficients.toArray())
+    features = FeatureSpec.of(train).features
+    rows = _stored_rows(train, features, fold_sql="0")
+    fit = RidgeFit(TrainingSet.of(moments(rows, len(features) + 1)), penalty)
+    if not fit.rows.count:
+        raise TrainingError("There is no row to train on")
+    converge(rows, [fit])
+    model = RidgeModel.of(fit, features)
+    model.save(train.sparkSession, folder)
     return local_table(
-        spark,
-        zip(spec.features, scaler.mean, scaler.std, ratios),
+        train.sparkSession,
+        zip(features, model.means, model.deviations, np.exp(model.weights)),
         "feature string, mean_value double, std_dev double, odds_ratio double",
     )
 
 
-def card_fold(folds: int = FOLDS) -> Column:
-    """All payments of a card share a fold, so a model is never tested on a card it has seen."""
-    return F.pmod(F.zeroifnull(CARD), F.lit(folds)).cast("int")
-
-
 def search_penalty(
     train: DataFrame, folder: str, penalties: Sequence[float] = PENALTIES, folds: int = FOLDS
 ) -> DataFrame:
-    """Cross-validate the penalties, then refit on all rows with the best and save that model."""
-    spark, spec = train.sparkSession, FeatureSpec.of(train)
-    encoder = training.assembler(spec.features)
-    rows = spec.training_rows(train.withColumn("fold", card_fold(folds)), "fold")
-    vectors = training.examples(rows, encoder, LABEL, "fold")
-    sizes = _testable_folds(vectors)
-    trials = list(product(penalties, sizes))
-    losses = concurrently(spark, lambda trial: _held_out_loss(vectors, *trial), trials)
-    loss = dict(zip(trials, losses))
-    chosen = None
-    if trials:
-        chosen = min(penalties, key=lambda p: (fmean(loss[p, fold] for fold in sizes), -p))
-        model = training.fit_encoded(training.ridge_regression(chosen), vectors, encoder)
-        training.save_model(spark, model, spec, folder, {"penalty": chosen})
-    return local_table(
-        spark,
-        ((p, fold, sizes[fold], loss[p, fold], p == chosen) for p, fold in trials),
-        "penalty double, fold int, held_out_rows bigint, log_loss double, chosen boolean",
+    """Cross-validate the penalties, and save the model of all rows that has the best of them.
+
+    All payments of a card share a fold, so a model is never tested on a card it has seen. The
+    models of all rows are fitted alongside the trials, which spares a second series of passes.
+    """
+    spark, features = train.sparkSession, FeatureSpec.of(train).features
+    rows = _stored_rows(train, features, fold_sql=f"pmod(coalesce({CARD}, 0), {folds})")
+
+    def summarize(fold: int) -> Moments:
+        return moments(rows.where(F.col(FOLD) == fold), len(features) + 1)
+
+    by_fold = concurrently(spark, summarize, range(folds))
+    trials = [RidgeFit(rest, penalty) for rest in _testable(by_fold) for penalty in penalties]
+    if not trials:
+        return local_table(spark, [], TRIAL_SCHEMA)
+    everything = TrainingSet.of(reduce(add, by_fold))
+    finals = {penalty: RidgeFit(everything, penalty) for penalty in penalties}
+    converge(rows, [*trials, *finals.values()])
+
+    results = {penalty: [] for penalty in penalties}
+    for trial, loss in zip(trials, held_out_losses(rows, trials)):
+        size = by_fold[trial.rows.held_out].count
+        results[trial.penalty].append((trial.rows.held_out, size, loss / size))
+    chosen = min(penalties, key=lambda p: (fmean(loss for *_, loss in results[p]), -p))
+    RidgeModel.of(finals[chosen], features).save(spark, folder)
+    report = ((p, *result, p == chosen) for p in penalties for result in results[p])
+    return local_table(spark, report, TRIAL_SCHEMA)
+
+
+def _stored_rows(train: DataFrame, features: Sequence[str], fold_sql: str) -> DataFrame:
+    numbers = numbers_sql(train, [LABEL, *features])
+    return checkpoint(packed(train, numbers, f"INT({fold_sql}) AS {FOLD}"))
+
+
+def _testable(by_fold: list[Moments]) -> list[TrainingSet]:
+    """For each fold with rows, all other folds together, if those hold both classes."""
+    rests = (
+        TrainingSet.of(reduce(add, by_fold[:fold] + by_fold[fold + 1 :]), held_out=fold)
+        for fold, own in enumerate(by_fold)
+        if own.count
     )
-
-
-def _testable_folds(vectors: DataFrame) -> dict[int, int]:
-    """Row count of each fold without which both classes are still left to learn from."""
-    counts = sorted(vectors.groupBy("fold").agg(*class_counts()).collect())
-    frauds, legit = sum(c.frauds for c in counts), sum(c.legit for c in counts)
-    return {c.fold: c.frauds + c.legit for c in counts if c.frauds < frauds and c.legit < legit}
-
-
-def _held_out_loss(vectors: DataFrame, penalty: float, fold: int) -> float:
-    held_out = F.col("fold") == fold
-    model = training.fit_encoded(training.ridge_regression(penalty), vectors.where(~held_out))
-    loss = surprise(training.class_probability(F.col(LABEL)))
-    return model.transform(vectors.where(held_out)).agg(F.avg(loss)).first()[0]
+    return [rest for rest in rests if rest.has_both_classes]
 
 
 def model_odds_ratios(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """For model review: the factor on the fraud odds per standard deviation of each feature."""
+    """Report the factor on the fraud odds per standard deviation of each feature, for review."""
     folder = output_folder(spark, output_dir, "odds-ratios")
     return odds_ratios(joined_split(spark, data_dir, "train"), folder)
 

@@ -27,7 +27,7 @@ def read_scoring_inputs(
     transactions, identity, saved_models = read_tables(
         spark, data_dir, f"{split}_transaction", f"{split}_identity", "saved_models"
     )
-    return spread(transactions), identity, newest_model(saved_models)
+    return transactions, identity, newest_model(saved_models)
 
 
 def score(transactions: DataFrame, identity: DataFrame, model: LinearModel) -> DataFrame:
@@ -66,9 +66,10 @@ def reason_codes(
     Each table picks its own strongest terms first, so only those are shuffled.
     """
     paying_terms, device_terms = model.bind(transactions, identity)
-    paying = transactions.select(ID, _strongest(paying_terms, top).alias("paying"))
+    paying = spread(transactions).select(ID, _strongest(paying_terms, top).alias("paying"))
     device = identity.select(ID, CAPTURED_AT, _strongest(device_terms, top).alias("device"))
     candidates = F.coalesce(F.concat("paying", "device"), "paying")
+    features = F.lit(list(model.weights)).cast("array<string>")
     return (
         first_per_id(paying)
         .join(latest_captures(device), ID, "left")
@@ -76,9 +77,7 @@ def reason_codes(
         .select(
             ID,
             (F.col("pos") + 1).alias("reason_rank"),
-            F.get(F.lit(list(model.weights)).cast("array<string>"), -F.col("col.precedence")).alias(
-                "feature"
-            ),
+            F.get(features, -F.col("col.precedence")).alias("feature"),
             "col.feature_value",
             "col.contribution",
         )

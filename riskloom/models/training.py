@@ -15,6 +15,7 @@ from riskloom.features.spec import FeatureSpec
 from riskloom.functions.numeric import quoted
 from riskloom.names import ID, LABEL, PROBABILITY
 from riskloom.operators.contract import store_validated
+from riskloom.parallel import together
 from riskloom.sizing import is_small
 from riskloom.sources import files
 from riskloom.sources.workspace import checkpoint
@@ -34,11 +35,6 @@ def baseline_regression(label: str = LABEL, **settings: Any) -> LogisticRegressi
     return LogisticRegression(labelCol=label, maxIter=BASELINE_ITERATIONS, **settings)
 
 
-def ridge_regression(penalty: float, **settings: Any) -> LogisticRegression:
-    """Mean log loss plus ``penalty / 2`` times the squared weights, run to convergence."""
-    return LogisticRegression(labelCol=LABEL, regParam=penalty, maxIter=1000, tol=1e-12, **settings)
-
-
 def assembler(columns: Sequence[str], output: str = VECTOR) -> VectorAssembler:
     if not columns:
         raise TrainingError("There is no feature to train on")
@@ -99,6 +95,23 @@ def save_model(
         files.write_json(spark, files.join(folder, MODEL_CARD), dict(facts))
 
 
+def deliver(
+    model: PipelineModel,
+    spec: FeatureSpec,
+    predictions: DataFrame,
+    folder: str,
+    facts: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """``save_model`` and ``store_predictions`` side by side; return the stored predictions."""
+    spark = predictions.sparkSession
+    stored, _ = together(
+        spark,
+        lambda: store_predictions(predictions, folder),
+        lambda: save_model(spark, model, spec, folder, facts),
+    )
+    return stored
+
+
 def load_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, FeatureSpec]:
     """The model and feature list that ``save_model`` stored in ``folder``."""
     path = files.join(folder, MODEL_FOLDER)

@@ -30,7 +30,7 @@ def first_violation(null_id: Column, invalid_probability: Column) -> Column:
 
 
 def refusal(counts: Row) -> str | None:
-    """Why predictions with these ``violation_counts`` may not be published, if there is a reason."""
+    """Why predictions with these ``violation_counts`` may not be published; None if they may."""
     if counts.null_ids:
         return f"Null {ID} in {counts.null_ids} of {counts.row_count} rows"
     if counts.invalid_probabilities:

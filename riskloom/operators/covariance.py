@@ -5,7 +5,7 @@ are taken relative to a row of the data, so a large offset costs no precision an
 has a variance of exactly 0. MLlib's covariance of sparse rows guarantees neither.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import quoted
+from riskloom.operators.matrices import NUMBERS, filled_matrix
 
 _CELL_SCHEMA = (
     "i int, j int, n bigint, origin_i double, origin_j double, offset_i double, offset_j double, "
@@ -23,11 +23,23 @@ _CELL_SCHEMA = (
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and sample covariances; below two rows all covariances are 0."""
+    """Row count, means, and summed products of the distances from those means."""
 
     count: int
     mean: np.ndarray
-    covariance: np.ndarray
+    scatter: np.ndarray
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together."""
+        count = self.count + other.count
+        gap, share = other.mean - self.mean, other.count / max(count, 1)
+        between = np.outer(gap, gap) * self.count * share
+        return Moments(count, self.mean + gap * share, self.scatter + other.scatter + between)
+
+    @property
+    def covariance(self) -> np.ndarray:
+        """Sample covariances; below two rows they are all 0."""
+        return self.scatter / max(self.count - 1, 1)
 
     @property
     def deviation(self) -> np.ndarray:
@@ -45,24 +57,15 @@ def reciprocal(deviation: np.ndarray, of_zero: float = 0) -> np.ndarray:
     return np.divide(1, deviation, out=np.full_like(deviation, of_zero), where=deviation > 0)
 
 
-def filled_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """Numeric columns as a matrix of doubles, with null and NaN as 0."""
-    matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float).T
-    matrix[np.isnan(matrix)] = 0
-    return matrix
-
-
-def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
-    """Moments of numeric columns, with null and NaN as 0."""
-    per_task = df.selectExpr(*map(quoted, columns)).mapInArrow(_task_cells, _CELL_SCHEMA)
-    cells = _merge_tasks(per_task).toArrow()
-    width = len(columns)
+def moments(rows: DataFrame, width: int) -> Moments:
+    """Moments of ``packed`` rows of ``width`` numbers, with null and NaN as 0."""
+    cells = _merge_tasks(rows.select(NUMBERS).mapInArrow(_task_cells, _CELL_SCHEMA)).toArrow()
     mean, scatter = np.zeros(width), np.zeros((width, width))
     i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
     mean[i] = cells["mean_i"].to_numpy()
     scatter[i, j] = scatter[j, i] = cells["scatter"].to_numpy()
     count = cells["n"][0].as_py() if cells.num_rows else 0
-    return Moments(count, mean, scatter / max(count - 1, 1))
+    return Moments(count, mean, scatter)
 
 
 def _task_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """Equi-joins that split hot keys over several tasks.
 
 Adaptive execution cannot split the optional side of an outer join, nor a join whose other side is
-an aggregate on the same key. Both are common here, so large inputs are counted by key first and
-the keys that would overload a task are salted. Without such keys the plan is a plain join.
+an aggregate on the same key. Both are common here, so large inputs are searched for the keys that
+would overload a task, and those are salted. Without such keys the plan is a plain join.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,13 @@ from pyspark.sql.types import StringType
 from riskloom.errors import SchemaError
 from riskloom.functions.numeric import quoted
 from riskloom.names import ID
-from riskloom.sizing import TASK_ROWS, fits_one_task
+from riskloom.sizing import TASK_ROWS, fits_broadcast, fits_one_task
 from riskloom.sources.tables import local_table
 
 # Bounds the broadcast list. Any further key has under a thousandth of the rows and joins unsalted.
 MAX_HOT_KEYS = 1000
+# The search for hot keys looks at this many of the rows that fill a task.
+PROBES_PER_TASK = 1000
 
 _WAYS, _MATCHED, _LEFT_SALT, _RIGHT_SALT = "_ways", "_matched", "_left_salt", "_right_salt"
 
@@ -39,17 +41,30 @@ def left_join(left: DataFrame, right: DataFrame, key: str = ID) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table that has few rows per key."""
+    """Join ``rows`` to a table with few rows per key: by broadcast if it is tiny, else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, hot_keys(rows, keys))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task and how many ways to split each; None without."""
+    """The keys with too many rows for one task and how many ways to split each; None without.
+
+    The counts are estimated from a sample of the key columns, so next to nothing is shuffled. They
+    only spread the join, which takes every row whether its key is listed or not.
+    """
     if fits_one_task(rows):
         return None
-    tasks_needed = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).cast("int")
+    task_rows = TASK_ROWS.of(rows.sparkSession)
+    probes = min(PROBES_PER_TASK, task_rows)
     columns = [quoted(key) for key in keys]
-    counted = rows.dropna(subset=columns).groupBy(*columns).agg(tasks_needed.alias(_WAYS))
+    counted = (
+        rows.select(*columns)
+        .dropna()
+        .sample(probes / task_rows, seed=1)
+        .groupBy(*columns)
+        .agg(F.ceil(F.count("*") / probes).cast("int").alias(_WAYS))
+    )
     found = counted.where(F.col(_WAYS) > 1).orderBy(F.desc(_WAYS)).take(MAX_HOT_KEYS)
     return local_table(rows.sparkSession, found, counted.schema) if found else None
 

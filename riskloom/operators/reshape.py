@@ -6,21 +6,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import array_sql, number_sql
+from riskloom.functions.numeric import array_sql, numbers_sql, wide_sql
 from riskloom.sources.tables import local_table
 
 POSITION, VALUE = "position", "value"
 
 
 def long_form(df: DataFrame, values_sql: Iterable[str], *keep: str) -> DataFrame:
-    """One row per input row and expression: ``keep``, its ``position`` from 0 and its ``value``."""
-    return df.selectExpr(*keep, f"posexplode({array_sql(values_sql)}) AS ({POSITION}, {VALUE})")
+    """A row per input row and expression: ``keep``, the ``position`` from 0 and the ``value``.
+
+    The array is built in a step of its own, so that the explode is compiled however wide the input
+    is. An outer explode keeps Spark from building the array a second time to test its size.
+    """
+    packed = df.selectExpr(*keep, f"{wide_sql(array_sql(values_sql))} AS _values")
+    return packed.select("*", F.posexplode_outer("_values").alias(POSITION, VALUE)).drop("_values")
 
 
 def long_numbers(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """``long_form`` of columns read as doubles. NaN stays, and an absent column is null."""
-    fields = {field.name: field for field in df.schema}
-    return long_form(df, (number_sql(fields.get(name)) for name in columns), *keep)
+    return long_form(df, numbers_sql(df, columns), *keep)
 
 
 def name_positions(stats: DataFrame, names: Sequence[str], alias: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH parsed AS (
     FROM csv_lines
     WHERE line <> ''
 ), headers AS (
-    SELECT DISTINCT dataset, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS column_name
+    SELECT DISTINCT dataset, generate_subscripts(fields, 1) AS ordinal,
+        unnest(fields) AS column_name
     FROM parsed
     WHERE line_no = 1
 ), cells AS (
@@ -19,10 +20,10 @@ WITH parsed AS (
 SELECT dataset, ordinal::INT AS ordinal, column_name,
     CASE
         WHEN count(text) = 0 THEN 'string'
-        WHEN bool_and(text SIMILAR TO '[+-]?[0-9]+') AND count(try_cast(text AS INT)) = count(text)
-            THEN 'int'
-        WHEN bool_and(text SIMILAR TO '[+-]?[0-9]+') AND count(try_cast(text AS BIGINT)) = count(text)
-            THEN 'bigint'
+        WHEN bool_and(text SIMILAR TO '[+-]?[0-9]+')
+            AND count(try_cast(text AS INT)) = count(text) THEN 'int'
+        WHEN bool_and(text SIMILAR TO '[+-]?[0-9]+')
+            AND count(try_cast(text AS BIGINT)) = count(text) THEN 'bigint'
         WHEN count(try_cast(text AS DOUBLE)) = count(text) THEN 'double'
         WHEN bool_and(lower(text) IN ('true', 'false')) THEN 'boolean'
         WHEN bool_and(text SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'date'

@@ -13,50 +13,59 @@ from riskloom.functions.numeric import array_sql, quoted
 from riskloom.names import ID
 from riskloom.operators.reshape import stack
 from riskloom.parallel import concurrently
+from riskloom.sizing import spread
 from riskloom.sources import csv, files
 from riskloom.sources.delivery import is_record
 from riskloom.sources.schemas import DECLARED_SCHEMAS
-from riskloom.sources.tables import StoredTable, read_table, store, write_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.tables import read_table, store, write_table
+from riskloom.sources.workspace import cached, output_folder
 
 REASONS = ("wrong_width", "bad_value", "missing_key")
-LINE_KEY = ["file_id", "line_no"]
 
 
-def rejected_lines(records: DataFrame, schema: StructType) -> DataFrame:
-    """The lines that break the schema, each with the first of ``REASONS`` that applies."""
+def checked_lines(records: DataFrame, schema: StructType) -> DataFrame:
+    """The typed columns of every line, and ``_rejected`` for one that breaks the schema.
+
+    ``_rejected`` holds the line's place, its raw text and the first of ``REASONS`` that applies.
+    """
+    parsed = {f"_value_{i}": field for i, field in enumerate(schema)}
     misfits = array_sql(
-        f"{quoted(field.name)} IS NOT NULL AND {csv.strict_value_sql(field)} IS NULL"
-        for field in schema
+        f"{quoted(field.name)} IS NOT NULL AND {value} IS NULL"
+        for value, field in parsed.items()
         if not isinstance(field.dataType, StringType)
     )
     reason = (
-        F.when(F.col(csv.WRONG_WIDTH).isNotNull(), "wrong_width")
-        .when(F.expr(f"array_contains({misfits}, true)"), "bad_value")
-        .when(F.col(ID).isNull(), "missing_key")
+        F.when(F.isnotnull(csv.WRONG_WIDTH), "wrong_width")
+        .when(F.exists(F.expr(misfits), lambda misfit: misfit), "bad_value")
+        .when(F.isnull(ID), "missing_key")
+    )
+    source = F.struct("file_id", "line_no", "line").alias("_source")
+    return (
+        records.select(source, csv.split_fields("line", schema.names))
+        .selectExpr("*", *(f"{csv.strict_value_sql(f)} AS {value}" for value, f in parsed.items()))
+        .withColumn("_reason", reason)
+        .selectExpr(
+            "IF(_reason IS NULL, NULL, struct(_source.*, _reason AS reason)) AS _rejected",
+            *(f"{value} AS {quoted(field.name)}" for value, field in parsed.items()),
+        )
     )
-    fields = records.select(F.struct("*").alias("_source"), csv.split_fields("line", schema.names))
-    return fields.select("_source.*", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def ingest_declared(lines: DataFrame, schemas: Mapping[str, StructType], folder: str) -> DataFrame:
-    """Replace ``quarantine`` and one typed table per dataset in ``folder``; count lines per file.
-
-    The quarantine is stored first. What it leaves over is known to fit, and is parsed unchecked.
-    """
-    records = {name: lines.where(is_record() & (F.col("dataset") == name)) for name in schemas}
-    rejected = stack(rejected_lines(records[name], schemas[name]) for name in schemas)
-    quarantine = store(rejected, files.join(folder, "quarantine"))
+    """Replace the typed tables and the ``quarantine`` in ``folder``; count the lines per file."""
 
-    def accept(name: str) -> StoredTable:
-        accepted = records[name].join(quarantine, LINE_KEY, "left_anti")
-        typed = accepted.select(csv.parse_fields("line", schemas[name]))
-        return write_table(typed, files.join(folder, name))
+    def ingest(dataset: str) -> DataFrame:
+        records = spread(lines.where(is_record() & (F.col("dataset") == dataset)))
+        with cached(checked_lines(records, schemas[dataset])) as checked:
+            accepted = checked.where(F.isnull("_rejected")).drop("_rejected")
+            rejected = checked.where(F.isnotnull("_rejected")).select("_rejected.*")
+            write_table(accepted, files.join(folder, dataset))
+            quarantine = store(rejected, files.join(folder, "quarantine", f"dataset={dataset}"))
+        return quarantine.withColumn("dataset", F.lit(dataset))
 
-    concurrently(lines.sparkSession, accept, schemas)
-    declared = lines.where(F.col("dataset").isin(*schemas))
+    offered = lines.where(F.col("dataset").isin(*schemas)).withColumn("offered", is_record())
     return (
-        stack([declared.select("file_id", "dataset", is_record().alias("offered")), quarantine])
+        stack([offered, *concurrently(lines.sparkSession, ingest, schemas)])
         .groupBy("file_id", "dataset")
         .agg(
             (F.count_if("offered") - F.count("reason")).alias("accepted"),

@@ -11,8 +11,10 @@ WITH parsed AS (
     SELECT file_id, line_no, fields, fields[ordinal_position] AS text,
         CASE data_type
             WHEN 'INTEGER' THEN text SIMILAR TO '[+-]?[0-9]+' AND try_cast(text AS INT) IS NOT NULL
-            WHEN 'BIGINT' THEN text SIMILAR TO '[+-]?[0-9]+' AND try_cast(text AS BIGINT) IS NOT NULL
-            WHEN 'DOUBLE' THEN text SIMILAR TO '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN'
+            WHEN 'BIGINT'
+                THEN text SIMILAR TO '[+-]?[0-9]+' AND try_cast(text AS BIGINT) IS NOT NULL
+            WHEN 'DOUBLE'
+                THEN text SIMILAR TO '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN'
             WHEN 'BOOLEAN' THEN lower(text) IN ('true', 'false')
             WHEN 'VARCHAR' THEN true
             ELSE length(text) = 19 AND try_strptime(text, '%Y-%m-%d %H:%M:%S') IS NOT NULL

@@ -2,10 +2,11 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.errors import LayerError
 from riskloom.names import DATASETS, ID
@@ -34,7 +35,8 @@ class Folders:
     @classmethod
     def under(cls, root: str, **elsewhere: str) -> "Folders":
         """One subfolder of ``root`` per field, unless ``elsewhere`` names another place."""
-        return cls(**{field.name: files.join(root, field.name) for field in fields(cls)} | elsewhere)
+        below_root = {field.name: files.join(root, field.name) for field in fields(cls)}
+        return cls(**below_root | elsewhere)
 
 
 @dataclass(frozen=True)
@@ -51,11 +53,13 @@ class LayerRun:
 class Flow:
     """Runs layers and keeps a journal of the finished ones among the artifacts.
 
-    ``on_feature_table`` is told of each gold table as it is stored, and may raise to stop the run.
+    ``schemas`` and ``multi_line`` are passed to the bronze layer. ``on_feature_table`` is told of
+    each gold table as it is stored, and may raise to stop the run.
     """
 
     spark: SparkSession
     folders: Folders
+    schemas: Mapping[str, StructType] | None = None
     multi_line: bool = False
     on_feature_table: Callable[[StoredTable], None] | None = None
 
@@ -64,9 +68,11 @@ class Flow:
 
         The journal forgets ``first`` and all later layers before any of their output is touched.
         """
+        start, end = LAYERS.index(first), LAYERS.index(last) + 1
+        if start >= end:
+            raise ValueError(f"Layer {first} comes after layer {last}")
         attempt, finished = self.journal()
         attempt += 1
-        start, end = LAYERS.index(first), LAYERS.index(last) + 1
         finished = [run for run in finished if run.layer in LAYERS[:start]]
         self._record(attempt, finished)
         for layer in LAYERS[start:end]:
@@ -80,7 +86,7 @@ class Flow:
             log.info("Layer %s took %.1f s", layer, finished[-1].seconds)
         return finished
 
-    def resume(self) -> list[LayerRun]:
+    def resume(self, last: str = LAYERS[-1]) -> list[LayerRun]:
         """Go on from the first layer that did not finish or whose tables are gone."""
         _, finished = self.journal()
         intact = {
@@ -88,8 +94,8 @@ class Flow:
             for run in finished
             if all(files.exists(self.spark, table.path) for table in run.tables)
         }
-        pending = [layer for layer in LAYERS if layer not in intact]
-        return self.run(first=pending[0]) if pending else finished
+        pending = [layer for layer in LAYERS[: LAYERS.index(last) + 1] if layer not in intact]
+        return self.run(pending[0], last) if pending else finished
 
     def journal(self) -> tuple[int, list[LayerRun]]:
         """The number of attempts so far and the layers whose output is complete."""
@@ -112,7 +118,9 @@ class Flow:
     def _run_layer(self, layer: str) -> list[StoredTable]:
         spark, at = self.spark, self.folders
         if layer == "bronze":
-            return bronze.ingest(spark, at.raw, at.bronze, multi_line=self.multi_line)
+            return bronze.ingest(
+                spark, at.raw, at.bronze, schemas=self.schemas, multi_line=self.multi_line
+            )
         if layer == "silver":
             return silver.join_and_clean(spark, at.bronze, at.silver)
         if layer == "gold":

@@ -42,12 +42,12 @@ def build_features(
 
 
 def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold training table: id, label and every numeric column as a double without gaps."""
+    """Derive the training table: id, label and every numeric column as a double without gaps."""
     train = joined_split(spark, data_dir, "train")
     return FeatureSpec.of(train).training_rows(train)
 
 
 def aligned_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table to be scored: the training features in order, whatever test delivers."""
+    """Derive the table to be scored: the training features in order, whatever test delivers."""
     train, test = joined_splits(spark, data_dir)
     return FeatureSpec.of(train).scoring_rows(test)

@@ -8,7 +8,8 @@ WITH parsed AS (
     FROM csv_lines
     WHERE line <> ''
 ), headers AS (
-    SELECT DISTINCT dataset, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS column_name
+    SELECT DISTINCT dataset, generate_subscripts(fields, 1) AS ordinal,
+        unnest(fields) AS column_name
     FROM parsed
     WHERE line_no = 1
 ), cells AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.spec import FeatureSpec
 from riskloom.models import training
+from riskloom.parallel import together
 from riskloom.plans.gold import store_features
 from riskloom.plans.silver import joined_splits
 from riskloom.sources import files
@@ -27,11 +28,22 @@ def fit_and_predict(spark: SparkSession, gold_dir: str, artifacts_dir: str) -> l
     """Replace the saved model and the predictions, going by the stored feature metadata."""
     spec = FeatureSpec.load(spark, artifacts_dir)
     train, test = read_tables(spark, gold_dir, "train_features", "test_features")
-    log.info("Fitting on %d rows of %d features", train.count(), len(spec.features))
+    sizes = together(spark, train.count, test.count)
+    log.info("Fitting on %d rows to score %d rows, with %d features", *sizes, len(spec.features))
     model = training.fit(training.baseline_regression(spec.label_column), train, spec)
-    training.save_model(spark, model, spec, scoring_folder(artifacts_dir))
     predictions = training.predict(model, test, key=spec.id_column)
-    return [write_table(predictions, predictions_path(artifacts_dir))]
+    stored, _ = together(
+        spark,
+        lambda: write_table(predictions, predictions_path(artifacts_dir)),
+        lambda: training.save_model(spark, model, spec, scoring_folder(artifacts_dir)),
+    )
+    return [stored]
+
+
+def predict_again(rows: DataFrame, artifacts_dir: str) -> DataFrame:
+    """Score joined or gold rows with the model that the layer saved last, without training."""
+    model, spec = training.load_model(rows.sparkSession, scoring_folder(artifacts_dir))
+    return training.predict(model, spec.scoring_rows(rows), key=spec.id_column)
 
 
 def scoring_fit_and_predict(

@@ -43,7 +43,7 @@ def join_and_clean(spark: SparkSession, bronze_dir: str, silver_dir: str) -> lis
 def silver_join_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the silver layer on the typed tables and return the stored ``train_joined``."""
+    """Join each split to its device captures, fill numeric gaps, and return the training table."""
     silver_dir = output_folder(spark, output_dir, "silver")
     join_and_clean(spark, data_dir, silver_dir)
     return read_table(spark, silver_dir, "train_joined")

@@ -15,7 +15,8 @@ WITH shared AS (
     FROM payments UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (split))))
     JOIN shared USING (column_name)
 ), medians AS (
-    SELECT column_name, coalesce(quantile_disc(value, 0.5) FILTER (split = 'train'), 0) AS fill_value
+    SELECT column_name,
+        coalesce(quantile_disc(value, 0.5) FILTER (split = 'train'), 0) AS fill_value
     FROM cells
     GROUP BY column_name
 )

@@ -17,7 +17,7 @@ SUMMARY_COLUMNS = (ID, LABEL, AMOUNT, "captures", "id_01", "DeviceType", DEVICE)
 
 
 def with_latest_capture(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    """Each transaction once, with its newest identity row. Both sides are unique, so none is hot."""
+    """Each transaction once, with its newest identity row. No key is hot, as none repeats."""
     return first_per_id(transactions).join(latest_captures(identity), ID, "left")
 
 
@@ -41,7 +41,7 @@ def unmatched_identity(transactions: DataFrame, identity: DataFrame) -> DataFram
 def silver_strict_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both strictly joined tables and their quarantines; return the key columns of both."""
+    """Store silver tables with one row per transaction, and set unmatched identity rows aside."""
     folder = output_folder(spark, output_dir, "strict-silver")
 
     def build(split: str) -> DataFrame:

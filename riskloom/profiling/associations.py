@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.spec import FeatureSpec
-from riskloom.functions.numeric import or_zero
+from riskloom.functions.numeric import numbers_sql, or_zero
 from riskloom.names import LABEL
 from riskloom.operators import roc
 from riskloom.operators.covariance import moments
+from riskloom.operators.matrices import packed
 from riskloom.operators.reshape import POSITION, VALUE, long_numbers, name_positions
 from riskloom.plans.silver import joined_split
 from riskloom.sources.tables import local_table
@@ -18,7 +19,7 @@ from riskloom.sources.tables import local_table
 
 def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson correlation of every two zero-filled features; null if either is constant."""
-    summary = moments(df, features)
+    summary = moments(packed(df, numbers_sql(df, features)), len(features))
     matrix, varies = summary.correlation, summary.deviation > 0
     return local_table(
         df.sparkSession,
@@ -51,12 +52,12 @@ def label_separation(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``correlations`` of the model features; near copies make the unpenalised fit unstable."""
+    """Correlate all features to find the near copies that make an unpenalised fit unstable."""
     train = joined_split(spark, data_dir, "train")
     return correlations(train, FeatureSpec.of(train).features)
 
 
 def feature_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``label_separation`` of the model features: 0.5 is useless, near 0 or 1 hints at a leak."""
+    """Measure each feature's own ROC AUC: 0.5 is useless, and near 0 or 1 hints at a leak."""
     train = joined_split(spark, data_dir, "train")
     return label_separation(train, FeatureSpec.of(train).features)

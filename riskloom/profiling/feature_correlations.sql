@@ -23,6 +23,7 @@ WITH features AS (
     GROUP BY ALL
 )
 SELECT a.feature AS feature_a, b.feature AS feature_b,
-    CASE WHEN a.varies AND b.varies THEN list_cosine_similarity(a.points, b.points) END AS correlation
+    CASE WHEN a.varies AND b.varies THEN list_cosine_similarity(a.points, b.points) END
+        AS correlation
 FROM series a
 JOIN series b ON a.ordinal < b.ordinal

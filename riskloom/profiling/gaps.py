@@ -50,7 +50,8 @@ def null_groups(tables: dict[str, DataFrame]) -> DataFrame:
     null masks of those rows. Two columns have equal signatures just when they share their null
     rows, so one mergeable aggregate decides it, without hashing and without comparing pairs.
     """
-    words = [f"word_{i}" for i in range(max(len(t.columns) for t in tables.values()) // WORD_BITS + 1)]
+    widest = max(len(df.columns) for df in tables.values())
+    words = [f"word_{i}" for i in range(widest // WORD_BITS + 1)]
     masks = stack_named("table_name", {name: _null_masks(df, words) for name, df in tables.items()})
     positions = F.explode(F.sequence(F.lit(0), F.lit(len(words) * WORD_BITS - 1)))
     signatures = (
@@ -85,15 +86,16 @@ def _null_masks(df: DataFrame, words: list[str]) -> DataFrame:
 
 
 def _bit(words: list[str], position: Column) -> Column:
-    return F.bit_get(F.get(F.array(*words), (position / WORD_BITS).cast("int")), position % WORD_BITS)
+    word = F.get(F.array(*words), (position / WORD_BITS).cast("int"))
+    return F.bit_get(word, position % WORD_BITS)
 
 
 def zero_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``gap_profile`` of the training data: which of a feature's zeros are real."""
+    """Show for every training feature how many zeros are real and how many the fill invents."""
     transactions, identity = read_split(spark, data_dir, "train")
     return gap_profile(spread(transactions), identity)
 
 
 def missing_pattern_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``null_groups`` of the four inputs; a group usually is one upstream source."""
+    """Group the input columns that go missing together, as those of one upstream source do."""
     return null_groups(dict(zip(DATASETS, read_tables(spark, data_dir, *DATASETS))))

@@ -14,7 +14,6 @@ from riskloom.operators.reshape import (
     long_form,
     long_numbers,
     name_positions,
-    stack,
     stack_named,
 )
 from riskloom.plans.silver import joined_split
@@ -22,8 +21,8 @@ from riskloom.sizing import spread
 from riskloom.sources.tables import read_split, read_tables
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_500
+# A KLL sketch of this size has a rank error below 0.04% of the values, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 8_192
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 # A key's count is off by at most 3.5 / TRACKED_KEYS of all rows.
@@ -38,12 +37,18 @@ def quantile_estimates(
     df: DataFrame, features: Sequence[str], percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Per feature and percent, a value of about that rank. Null and NaN are skipped."""
-    estimates = F.percentile_approx(VALUE, [pct / 100 for pct in percents], QUANTILE_ACCURACY)
+    ranks = F.lit([pct / 100 for pct in percents])
+    sketch = F.kll_sketch_agg_double(VALUE, QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
     stats = (
-        long_numbers(df, features)
-        .where(present(VALUE).isNotNull())
+        _with_merge_group(long_numbers(df, features).where(present(VALUE).isNotNull()))
+        .groupBy(POSITION, "_group")
+        .agg(sketch.alias("sketch"))
         .groupBy(POSITION)
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        .agg(
+            F.kll_sketch_get_n_double(merged).alias("value_count"),
+            F.kll_sketch_get_quantile_double(merged, ranks).alias("estimates"),
+        )
     )
     return (
         name_positions(stats, features, "feature")
@@ -103,18 +108,18 @@ def _with_merge_group(df: DataFrame) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``quantile_estimates`` of all model features, as a baseline for range checks."""
+    """Estimate the quantiles of all model features, as a baseline for range checks."""
     train = joined_split(spark, data_dir, "train")
     return quantile_estimates(train, FeatureSpec.of(train).features)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``cardinality_estimates`` of the inputs, to tell constants, categories and ids apart."""
-    tables = dict(zip(DATASETS, read_tables(spark, data_dir, *DATASETS)))
-    return stack_named("table_name", {n: cardinality_estimates(spread(t)) for n, t in tables.items()})
+    """Estimate each input column's distinct values, to tell constants, categories and ids apart."""
+    tables = map(spread, read_tables(spark, data_dir, *DATASETS))
+    return stack_named("table_name", dict(zip(DATASETS, map(cardinality_estimates, tables))))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards, mail domains and devices that dominate traffic and distort per-key features."""
+    """Find the cards, mail domains and devices that dominate traffic and distort features."""
     transactions, identity = read_split(spark, data_dir, "train")
-    return stack([heavy_keys(transactions, [CARD, "P_emaildomain"]), heavy_keys(identity, [DEVICE])])
+    return heavy_keys(transactions, [CARD, "P_emaildomain"]).union(heavy_keys(identity, [DEVICE]))

@@ -5,7 +5,8 @@ WITH joined AS (
         COLUMNS('^id_(0[1-9]|1[0134789]|2[012456]|32)$')::DOUBLE
     FROM (FROM train_transaction LEFT JOIN train_identity USING (TransactionID))
 ), cells AS (
-    SELECT feature, value, if(isnan(value), NULL, value) AS number, alone AND feature ^@ 'id_' AS no_row
+    SELECT feature, value, if(isnan(value), NULL, value) AS number,
+        alone AND feature ^@ 'id_' AS no_row
     FROM joined UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (alone))))
 )
 SELECT feature,

@@ -15,11 +15,12 @@ from riskloom.sources.workspace import materialize
 
 
 def type_conflicts(lines: DataFrame) -> DataFrame:
-    """The columns of an archived delivery that hold both numbers and text, and where the text is."""
+    """The columns of an archived delivery that hold numbers and text, and where the text is."""
     column = ["dataset", POSITION]
     headers = _headers(lines)
     slots = [f"field_{i}" for i in range(max(map(len, headers.values()), default=1))]
-    fields = spread(lines.where(is_record())).select("dataset", "file_id", split_fields("line", slots))
+    records = spread(lines.where(is_record()))
+    fields = records.select("dataset", "file_id", split_fields("line", slots))
     text = F.when(~F.col(VALUE).rlike(f"^ *(?:{DECIMAL_PATTERN}|NaN) *$"), F.col(VALUE))
     tallies = materialize(
         long_form(fields, slots, "dataset", "file_id")
@@ -42,17 +43,17 @@ def type_conflicts(lines: DataFrame) -> DataFrame:
     )
     names = local_table(
         lines.sparkSession,
-        ((dataset, i, name) for dataset, header in headers.items() for i, name in enumerate(header)),
+        ((dataset, *named) for dataset, header in headers.items() for named in enumerate(header)),
         f"dataset string, {POSITION} int, column_name string",
     )
     return names.join(numbers, column).join(places, column).join(commonest, column).drop(POSITION)
 
 
 def _headers(lines: DataFrame) -> dict[str, list[str]]:
-    found = collect_bounded(lines.where(is_header()).select("dataset", "line").distinct(), "headers")
-    return {dataset: next(csv.reader([line])) for dataset, line in found}
+    headers = lines.where(is_header()).select("dataset", "line").distinct()
+    return {name: next(csv.reader([line])) for name, line in collect_bounded(headers, "headers")}
 
 
 def csv_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``type_conflicts`` of the archived delivery."""
+    """Find the stray values that turn a numeric CSV column into text and drop it from the model."""
     return type_conflicts(read_table(spark, data_dir, "csv_lines"))

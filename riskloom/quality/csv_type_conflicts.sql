@@ -8,12 +8,14 @@ WITH parsed AS (
     FROM csv_lines
     WHERE line <> ''
 ), headers AS (
-    SELECT DISTINCT dataset, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS column_name
+    SELECT DISTINCT dataset, generate_subscripts(fields, 1) AS ordinal,
+        unnest(fields) AS column_name
     FROM parsed
     WHERE line_no = 1
 ), cells AS (
     SELECT dataset, column_name, file_id, fields[ordinal] AS text,
-        text NOT SIMILAR TO ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN) *' AS is_text,
+        text NOT SIMILAR TO ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN) *'
+            AS is_text,
         count(*) OVER (PARTITION BY dataset, column_name, fields[ordinal]) AS occurrences
     FROM parsed
     JOIN headers USING (dataset)

@@ -37,8 +37,8 @@ def audit_features(spec: FeatureSpec, train: DataFrame, test: DataFrame) -> Data
         elif status == "retyped":
             losses[ordinal] = f"{quoted(name)} IS NOT NULL AND {number_sql(offered[name])} IS NULL"
         findings.append((ordinal, name, train_type, test_type, status, near))
-    counts = test.agg(*(F.count_if(F.expr(sql)) for sql in losses.values())).first() if losses else ()
-    lost = dict(zip(losses, counts))
+    counts = [F.count_if(F.expr(sql)) for sql in losses.values()]
+    lost = dict(zip(losses, test.agg(*counts).first())) if counts else {}
     rows = ((*finding, lost.get(finding[0], 0)) for finding in findings)
     return local_table(train.sparkSession, rows, FINDING_SCHEMA)
 
@@ -52,7 +52,7 @@ def _holds_value_sql(field: StructField) -> str:
 def feature_metadata_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the feature metadata, read it back, and audit every feature that it lists."""
+    """List the stored features and show which of them test defaults to 0 or converts with loss."""
     folder = output_folder(spark, output_dir, "feature-audit")
     train_payments, train_identity, test_payments, test_identity = read_tables(
         spark, data_dir, *DATASETS

@@ -12,7 +12,7 @@ WITH features AS (
     SELECT 'train_identity' AS table_name, COLUMNS(*)::VARCHAR FROM test_identity
 ), counts AS (
     SELECT table_name, column_name,
-        count(*) FILTER (text <> 'NaN') AS filled,
+        count(*) FILTER (text <> 'nan') AS filled,
         count(*) FILTER (isfinite(try_cast(text AS DOUBLE)) IS NOT TRUE) AS unparsed
     FROM texts UNPIVOT (text FOR column_name IN (COLUMNS(* EXCLUDE (table_name))))
     GROUP BY ALL

@@ -45,6 +45,6 @@ def audit_keys(transactions: DataFrame, identity: DataFrame) -> DataFrame:
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``audit_keys`` for train and for test."""
+    """Count repeated, missing and orphaned keys per split, and the rows the join will add."""
     audits = {split: audit_keys(*read_split(spark, data_dir, split)) for split in SPLITS}
     return stack_named("split", audits)

@@ -65,11 +65,11 @@ def _days_of_runs(runs: DataFrame, dated: DataFrame) -> DataFrame:
 
 
 def prediction_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``contract_report`` of the past runs."""
+    """Check every past run against the output contract and say why one may not be published."""
     return contract_report(*read_tables(spark, data_dir, "past_predictions", "scoring_runs"))
 
 
 def run_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``coverage`` of the past runs, which exposes empty runs, cut-off runs and late arrivals."""
+    """Compare each run with what it had to score, to expose empty, cut-off and too early runs."""
     names = ("past_predictions", "scoring_runs", "train_transaction")
     return coverage(*read_tables(spark, data_dir, *names))

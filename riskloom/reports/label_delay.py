@@ -49,7 +49,7 @@ def delay_cohorts(payments: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def label_delay_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``delay_cohorts`` of the payments of both splits."""
+    """Show per week how long fraud took to be reported, to tell when its labels are mature."""
     *splits, reports = read_tables(
         spark, data_dir, "train_transaction", "test_transaction", "fraud_reports"
     )

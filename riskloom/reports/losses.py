@@ -18,7 +18,9 @@ DAILY_REVIEWS = 20
 SUBTOTAL = "(all)"
 
 
-def daily_queue(predictions: DataFrame, transactions: DataFrame, size: int = DAILY_REVIEWS) -> DataFrame:
+def daily_queue(
+    predictions: DataFrame, transactions: DataFrame, size: int = DAILY_REVIEWS
+) -> DataFrame:
     """Each day's ``size`` payments with the highest score times amount.
 
     Every task keeps only its own leaders per day before the shuffle, so a busy day is no burden.
@@ -69,10 +71,10 @@ def loss_rollup(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty past payments of each day that analysts should look at first."""
+    """List the twenty payments of each day with the highest expected loss, for analysts."""
     return daily_queue(*read_tables(spark, data_dir, "past_predictions", "train_transaction"))
 
 
 def expected_loss_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``loss_rollup`` of the scored past payments."""
+    """Report expected and actual fraud loss by month, product and network, with subtotals."""
     return loss_rollup(*read_tables(spark, data_dir, "past_predictions", "train_transaction"))

@@ -24,6 +24,8 @@ class Limit:
 
 # Up to this much stored input, even the largest group is ordered by an ordinary window.
 SMALL_INPUT_BYTES = Limit("spark.riskloom.smallInputBytes", 16 * MEBIBYTE)
+# Stored input from which a lookup table may be derived and still be sent to every executor.
+BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 2 * MEBIBYTE)
 # Stored input that one task can take. Larger join inputs are searched for hot keys first.
 TASK_BYTES = Limit("spark.riskloom.taskBytes", 128 * MEBIBYTE)
 # Rows of one key, or edges of a graph, that one task can take.
@@ -44,13 +46,19 @@ def fits_one_task(df: DataFrame) -> bool:
     return input_bytes(df) <= TASK_BYTES.of(df.sparkSession)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    return input_bytes(df) <= BROADCAST_BYTES.of(df.sparkSession)
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Share an input that a single task would scan among the cores, ahead of heavy row work.
+    """Share a single small file, which one task may scan alone, among the cores.
 
-    Larger inputs already come in many splits and are left alone.
+    This pays ahead of heavy row work. Any other input comes in several splits and is left alone.
     """
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, 2 * input_bytes(df) // MEBIBYTE)
-    return df.repartition(tasks) if tasks > 1 and fits_one_task(df) else df
+    if tasks > 1 and fits_one_task(df) and len(df.inputFiles()) == 1:
+        return df.repartition(tasks)
+    return df
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = 100_000) -> list[Row]:

@@ -50,18 +50,13 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def parse_fields(line: str, schema: T.StructType) -> Column:
-    """Parse a CSV line into the columns of ``schema``.
+def split_fields(line: str, names: Sequence[str]) -> Column:
+    """Split a CSV line into one text column per name, followed by ``WRONG_WIDTH``.
 
     It is a generator so that a later filter cannot inline the parse once per field it mentions.
     """
     options = {**DIALECT, "columnNameOfCorruptRecord": WRONG_WIDTH}
-    return F.inline(F.array(F.from_csv(line, schema.toDDL(), options)))
-
-
-def split_fields(line: str, names: Sequence[str]) -> Column:
-    """Split a CSV line into one text column per name, followed by ``WRONG_WIDTH``."""
-    return parse_fields(line, text_schema([*names, WRONG_WIDTH]))
+    return F.inline(F.array(F.from_csv(line, text_schema([*names, WRONG_WIDTH]).toDDL(), options)))
 
 
 def field_pattern(data_type: T.DataType) -> str:

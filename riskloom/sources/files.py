@@ -41,11 +41,16 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new name, which Hadoop removes when the application ends."""
     folder = join(parent, unique_name(prefix))
+    make_folder(spark, folder)
     filesystem, location = _resolve(spark, folder)
-    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
 

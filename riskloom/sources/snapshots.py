@@ -27,13 +27,26 @@ def id_part(ids_per_part: int = IDS_PER_PART) -> Column:
 
 
 class SnapshotTable:
-    """A table with one writer, divided by the non-null integer expression ``part``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
+    """A table with one writer, divided by the non-null integer expression ``part``.
+
+    Rows are regrouped by part before they are written, which keeps files few and large. Turn
+    ``regroup`` off to spare that shuffle where loads are big and touch only a few parts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part: Column,
+        *,
+        regroup: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.part = part
+        self._regroup = regroup
         self._manifests = files.join(path, "manifests")
 
     def loads(self) -> list[str]:
@@ -82,11 +95,28 @@ class SnapshotTable:
         target = files.join(self._manifests, f"{len(loads):012}.json")
         files.write_json(self.spark, target, {"loads": loads, "parts": current}, replace=False)
 
+    def compact(self) -> None:
+        """Rewrite the parts that appends have scattered over several folders."""
+        parts = [int(part) for part, folders in self._manifest()["parts"].items() if folders[1:]]
+        self.replace(files.unique_name("compaction"), self.read(parts), parts)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier or failed loads, which a retention job may delete between loads."""
+        current = {folder for folders in self._manifest()["parts"].values() for folder in folders}
+        written = (
+            files.join("data", load, part)
+            for load in files.list_names(self.spark, files.join(self.path, "data"))
+            for part in files.list_names(self.spark, files.join(self.path, "data", load))
+        )
+        return [files.join(self.path, folder) for folder in written if folder not in current]
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = files.join("data", files.unique_name("load"))
         target = files.join(self.path, folder)
         divided = rows.to(self.schema).withColumn(PART, self.part)
-        divided.hint("rebalance", PART).write.partitionBy(PART).parquet(target)
+        if self._regroup:
+            divided = divided.hint("rebalance", PART)
+        divided.write.partitionBy(PART).parquet(target)
         names = files.list_names(self.spark, target)
         return {name.removeprefix(f"{PART}="): files.join(folder, name) for name in names}
 

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return.
 
 A job with an exactly defined result has a DuckDB query of its own name beside its module. The query
-reads the input tables as views; it serves as the job's specification and is what tests compare with.
+reads the input tables as views; it is the job's specification, and tests compare the two.
 """
 
 from collections.abc import Callable

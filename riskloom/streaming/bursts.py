@@ -12,7 +12,7 @@ from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import cached, output_folder
-from riskloom.streaming.replay import replay, table_feed
+from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
 
 MAX_PAUSE = 600
@@ -84,10 +84,14 @@ class LiveBursts:
             self._seen.append(load, unseen)
 
 
-def stream_card_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the test transactions through ``LiveBursts`` and return the stored bursts."""
+def stream_card_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the test transactions as a stream and return the bursts found on their cards."""
+    folder = output_folder(spark, output_dir, "live-bursts")
     transactions = read_table(spark, data_dir, "test_transaction")
-    feed, stream = table_feed(transactions.select(ID, CARD, SECONDS, AMOUNT, POSTED_AT), POSTED_AT)
-    detector = LiveBursts(spark, output_folder(spark, output_dir, "live-bursts"))
-    replay([feed], detector.writer(stream))
+    payments = transactions.select(ID, CARD, SECONDS, AMOUNT, POSTED_AT)
+    feed = TableFeed(payments, POSTED_AT, folder, "transactions")
+    detector = LiveBursts(spark, folder)
+    replay([feed], detector.writer(feed.stream))
     return detector.bursts()

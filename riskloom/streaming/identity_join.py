@@ -18,7 +18,7 @@ from riskloom.sources import files
 from riskloom.sources.snapshots import IDS_PER_PART, SnapshotTable, id_part
 from riskloom.sources.tables import read_split
 from riskloom.sources.workspace import output_folder
-from riskloom.streaming.replay import replay, table_feed
+from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
 
 MAX_LAG = HOUR
@@ -39,7 +39,8 @@ class LiveIdentityJoin:
 
     def writer(self, transactions: DataFrame, identity: DataFrame) -> DataStreamWriter:
         payments = transactions.select(ID, CARD, paid_micros().alias("paid"))
-        captures = identity.select(ID, F.unix_micros(CAPTURED_AT).alias("captured"), *DEVICE_COLUMNS)
+        captured = F.unix_micros(CAPTURED_AT).alias("captured")
+        captures = identity.select(ID, captured, *DEVICE_COLUMNS)
         arrivals = stack([payments, captures]).where(F.isnotnull(ID))
         return load_writer(arrivals, self._folder, self._apply)
 
@@ -62,14 +63,17 @@ def _match(arrivals: DataFrame) -> DataFrame:
     return left_join(payments.drop("paid"), timely)
 
 
-def stream_identity_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay both test tables through ``LiveIdentityJoin`` and return the joined table."""
+def stream_identity_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay test transactions and device captures as two streams and return their stored join."""
+    folder = output_folder(spark, output_dir, "live-join")
     transactions, identity = read_split(spark, data_dir, "test")
-    sources = [
-        (transactions.select(ID, CARD, SECONDS, POSTED_AT), POSTED_AT),
-        (identity.select(ID, *DEVICE_COLUMNS, CAPTURED_AT), CAPTURED_AT),
-    ]
-    feeds, streams = zip(*concurrently(spark, lambda source: table_feed(*source), sources))
-    join = LiveIdentityJoin(spark, output_folder(spark, output_dir, "live-join"))
-    replay(feeds, join.writer(*streams))
+    sources = {
+        "transactions": (transactions.select(ID, CARD, SECONDS, POSTED_AT), POSTED_AT),
+        "identity": (identity.select(ID, *DEVICE_COLUMNS, CAPTURED_AT), CAPTURED_AT),
+    }
+    feeds = concurrently(spark, lambda name: TableFeed(*sources[name], folder, name), sources)
+    join = LiveIdentityJoin(spark, folder)
+    replay(feeds, join.writer(*(feed.stream for feed in feeds)))
     return join.table.read()

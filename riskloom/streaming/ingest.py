@@ -8,11 +8,12 @@ from pyspark.sql.types import StructType
 from riskloom.functions.numeric import or_zero, present
 from riskloom.names import AMOUNT, ID
 from riskloom.operators.reshape import stack_named
+from riskloom.parallel import concurrently
 from riskloom.sources import csv, files
 from riskloom.sources.delivery import archived_file_id, write_archived_files
 from riskloom.sources.schemas import DECLARED_SCHEMAS
 from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import output_folder, scratch_folder
+from riskloom.sources.workspace import output_folder
 from riskloom.streaming.replay import WAVE, WAVES, Feed, replay
 
 STREAMED_DATASETS = ("train_transaction", "test_transaction")
@@ -46,17 +47,27 @@ def file_totals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the archived transaction files into bronze and return their ``file_totals``."""
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Let the archived transaction files land in waves, stream them into bronze, and total each."""
     bronze_dir = output_folder(spark, output_dir, "stream-bronze")
-    lines = read_table(spark, data_dir, "csv_lines").where(F.col("dataset").isin(*STREAMED_DATASETS))
-    staged = scratch_folder(spark, "staged")
-    write_archived_files(lines.withColumn(WAVE, F.pmod("file_id", F.lit(WAVES))), staged, "dataset", WAVE)
-    feeds = {name: Feed(spark, files.join(staged, f"dataset={name}")) for name in STREAMED_DATASETS}
-    streams = {name: csv_stream(spark, feed.inbox, DECLARED_SCHEMAS[name]) for name, feed in feeds.items()}
-    replay(list(feeds.values()), *(bronze_writer(s, bronze_dir, name) for name, s in streams.items()))
-    stored = {
-        name: spark.read.schema(stream.schema).parquet(files.join(bronze_dir, name))
-        for name, stream in streams.items()
+    wave = F.pmod("file_id", F.lit(WAVES))
+    lines = read_table(spark, data_dir, "csv_lines").withColumn(WAVE, wave)
+
+    def feed_of(dataset: str) -> Feed:
+        own = lines.where(F.col("dataset") == dataset)
+        return Feed(spark, bronze_dir, dataset, lambda to: write_archived_files(own, to, WAVE))
+
+    feeds = concurrently(spark, feed_of, STREAMED_DATASETS)
+    streams = {
+        dataset: csv_stream(spark, feed.inbox, DECLARED_SCHEMAS[dataset])
+        for dataset, feed in zip(STREAMED_DATASETS, feeds)
     }
-    return file_totals(stack_named("dataset", {n: df.select(ID, AMOUNT, SOURCE_FILE) for n, df in stored.items()}))
+    replay(feeds, *(bronze_writer(streams[dataset], bronze_dir, dataset) for dataset in streams))
+
+    def stored(dataset: str) -> DataFrame:
+        table = spark.read.schema(streams[dataset].schema).parquet(files.join(bronze_dir, dataset))
+        return table.select(ID, AMOUNT, SOURCE_FILE)
+
+    return file_totals(stack_named("dataset", {dataset: stored(dataset) for dataset in streams}))

@@ -12,7 +12,7 @@ from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import output_folder
-from riskloom.streaming.replay import replay, table_feed
+from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
 
 WINDOW, SLIDE = "30 minutes", "10 minutes"
@@ -46,7 +46,8 @@ class LiveMonitor:
         self.table = SnapshotTable(spark, files.join(folder, "windows"), SCHEMA, part)
 
     def writer(self, predictions: DataFrame) -> DataStreamWriter:
-        return load_writer(window_health(predictions), self._folder, self._apply).outputMode("update")
+        writer = load_writer(window_health(predictions), self._folder, self._apply)
+        return writer.outputMode("update")
 
     def _apply(self, load: str, revised: DataFrame) -> None:
         def supersede(stored: DataFrame, windows: DataFrame) -> DataFrame:
@@ -55,9 +56,13 @@ class LiveMonitor:
         self.table.merge(load, revised, supersede)
 
 
-def stream_score_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the past predictions through ``LiveMonitor`` and return the stored windows."""
-    monitor = LiveMonitor(spark, output_folder(spark, output_dir, "live-monitor"))
-    feed, stream = table_feed(read_table(spark, data_dir, "past_predictions"), "scored_at")
-    replay([feed], monitor.writer(stream))
+def stream_score_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the past predictions as a stream and return the health of each run and window."""
+    folder = output_folder(spark, output_dir, "live-monitor")
+    predictions = read_table(spark, data_dir, "past_predictions")
+    feed = TableFeed(predictions, "scored_at", folder, "predictions")
+    monitor = LiveMonitor(spark, folder)
+    replay([feed], monitor.writer(feed.stream))
     return monitor.table.read()

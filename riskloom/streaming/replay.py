@@ -1,24 +1,34 @@
-"""Replay of stored rows through a streaming job, to rebuild its tables or rehearse restarts."""
+"""Replay of stored rows through a streaming job, to build its tables from history.
 
-from collections.abc import Sequence
+The feed lies beside the job's checkpoint, so a replay that was cut short goes on where it stopped
+and one that had finished adds nothing.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.sources import files
-from riskloom.sources.workspace import scratch_folder
 
 WAVE = "wave"
 WAVES = 3
 
 
 class Feed:
-    """Files that wait in ``wave=<n>`` folders below ``staged`` until they are let into ``inbox``."""
+    """Files that wait until they are let into ``inbox``, which a stream watches.
+
+    ``stage`` writes them to the folder it is given, below ``wave=<n>``, unless that has been done.
+    """
 
-    def __init__(self, spark: SparkSession, staged: str):
-        self._spark, self._staged = spark, staged
-        self.inbox = scratch_folder(spark, "inbox")
+    def __init__(self, spark: SparkSession, job_dir: str, name: str, stage: Callable[[str], None]):
+        self._spark = spark
+        self._staged = files.join(job_dir, "feeds", name, "staged")
+        self.inbox = files.join(job_dir, "feeds", name, "inbox")
+        if not files.exists(spark, self.inbox):
+            stage(self._staged)
+            files.make_folder(spark, self.inbox)
 
     def release(self, wave: int) -> None:
         name = f"{WAVE}={wave}"
@@ -26,16 +36,19 @@ class Feed:
             files.move(self._spark, files.join(self._staged, name), files.join(self.inbox, name))
 
 
-def table_feed(rows: DataFrame, arrived_at: str) -> tuple[Feed, DataFrame]:
-    """A feed of the rows in equal spans of their arrival time, and the stream that reads it."""
-    spark, arrival = rows.sparkSession, F.unix_seconds(arrived_at)
-    first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    wave = F.zeroifnull(F.floor((arrival - first) * WAVES / (last - first + 1)))
-    staged = scratch_folder(spark, "staged")
-    rows.withColumn(WAVE, wave).write.mode("append").partitionBy(WAVE).parquet(staged)
-    feed = Feed(spark, staged)
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    return feed, reader.parquet(feed.inbox)
+class TableFeed(Feed):
+    """A feed of rows in equal spans of their arrival time, with the ``stream`` that reads it."""
+
+    def __init__(self, rows: DataFrame, arrived_at: str, job_dir: str, name: str):
+        def stage(folder: str) -> None:
+            arrival = F.unix_seconds(arrived_at)
+            first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
+            wave = F.zeroifnull(F.floor((arrival - first) * WAVES / (last - first + 1)))
+            rows.withColumn(WAVE, wave).write.mode("overwrite").partitionBy(WAVE).parquet(folder)
+
+        super().__init__(rows.sparkSession, job_dir, name, stage)
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        self.stream = reader.option("recursiveFileLookup", True).parquet(self.inbox)
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

@@ -13,7 +13,7 @@ from riskloom.operators.dedupe import once
 from riskloom.sources import files
 from riskloom.sources.snapshots import IDS_PER_PART, SnapshotTable, id_part
 from riskloom.sources.workspace import cached, output_folder, scratch_folder
-from riskloom.streaming.replay import replay, table_feed
+from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
 
 SCHEMA = f"{ID} bigint, {PROBABILITY} double, alert boolean"
@@ -27,7 +27,9 @@ class LiveScores:
         path = files.join(folder, "scored_transactions")
         self.table = SnapshotTable(spark, path, SCHEMA, id_part(ids_per_part))
 
-    def writer(self, transactions: DataFrame, identity: DataFrame, model: LinearModel) -> DataStreamWriter:
+    def writer(
+        self, transactions: DataFrame, identity: DataFrame, model: LinearModel
+    ) -> DataStreamWriter:
         """Score a stream of transactions, each with its newest row of the static ``identity``."""
         paying_terms, device_terms = model.bind(transactions, identity)
         newest_share = F.max_by(model.partial_sum(device_terms), CAPTURED_AT).alias("device")
@@ -56,10 +58,13 @@ class LiveScores:
         return copy
 
 
-def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the test transactions through ``LiveScores`` and return the published table."""
+def stream_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the test transactions as a stream and return the one score published for each."""
+    folder = output_folder(spark, output_dir, "live-scores")
     transactions, identity, model = read_scoring_inputs(spark, data_dir)
-    scores = LiveScores(spark, output_folder(spark, output_dir, "live-scores"))
-    feed, stream = table_feed(transactions, POSTED_AT)
-    replay([feed], scores.writer(stream, identity, model))
+    feed = TableFeed(transactions, POSTED_AT, folder, "transactions")
+    scores = LiveScores(spark, folder)
+    replay([feed], scores.writer(feed.stream, identity, model))
     return scores.table.read()

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.sources.schemas import DECLARED_SCHEMAS
@@ -65,6 +66,42 @@ def at(seconds: float) -> datetime:
     return datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=seconds)
 
 
+def payment(transaction_id: int, seconds: int = 0, **columns) -> dict:
+    """A transaction row that was delivered at once."""
+    row = {"TransactionID": transaction_id, "TransactionDT": seconds, "posted_at": at(seconds)}
+    return row | columns
+
+
+def capture(transaction_id: int | None, seconds: float = 0, **columns) -> dict:
+    """An identity row."""
+    return {"TransactionID": transaction_id, "captured_at": at(seconds)} | columns
+
+
+def input_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows with the schema of an input table. Columns that a row omits are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), INPUT_SCHEMAS[table]))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """Every Parquet file below a folder, with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables. Columns that a row omits are null; tables not given are empty."""
     folder.mkdir(exist_ok=True)
