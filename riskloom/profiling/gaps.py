@@ -16,10 +16,10 @@ WORD_BITS = 63
 
 def gap_profile(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """Per feature of the joined rows, the kinds of gap and the statistics with and without fill."""
-    joined = left_join(transactions, identity.withColumn("_matched", F.lit(True)))
+    joined = left_join(transactions, identity.withColumn("_identified", F.lit(True)))
     features = FeatureSpec.of(joined).features
     first_of_identity = len(set(features) & set(transactions.columns))
-    unmatched = F.isnull("_matched") & (F.col(POSITION) >= first_of_identity)
+    unmatched = F.isnull("_identified") & (F.col(POSITION) >= first_of_identity)
     number = present(VALUE)
     kinds = {
         "unmatched": unmatched,
@@ -29,7 +29,7 @@ def gap_profile(transactions: DataFrame, identity: DataFrame) -> DataFrame:
         "nonzeros": number != 0,
     }
     stats = (
-        long_numbers(joined, features, "_matched")
+        long_numbers(joined, features, "_identified")
         .groupBy(POSITION)
         .agg(
             *(F.count_if(condition).alias(kind) for kind, condition in kinds.items()),

@@ -3,12 +3,24 @@
 import pytest
 
 from riskloom.catalog import JOBS
+from riskloom.errors import LayerError, TrainingError
 from riskloom.statements import sql_of
 from tests.odd_inputs import odd_tables
 from tests.support import assert_same_rows, plan_of, query, sample_dir, write_inputs
 
 STATED = [name for name, job in JOBS.items() if sql_of(job)]
-NEED_TRAINING_ROWS = {"resume_after_stop"}
+# Jobs with a row per column or feature even without data, from which their SQL takes the names.
+PROFILE_SIZES = {
+    "silver_median_fill": 84,
+    "zero_fill_profile": 110,
+    "missing_pattern_groups": 105 + 43 + 104 + 43,
+    "feature_correlations": 110 * 109 // 2,
+    "feature_label_auc": 110,
+    "feature_drift_psi": 110,
+    "category_drift": 32,
+    "feature_ablation": 10,
+}
+STATED_WITHOUT_DATA = sorted(set(STATED) - {*PROFILE_SIZES, "resume_after_stop"})
 UNSCALABLE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -40,6 +52,21 @@ def test_odd_rows_under_the_plans_for_large_inputs(spark, large_plans, odd_dir,
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_TRAINING_ROWS])
+@pytest.mark.parametrize("name", STATED_WITHOUT_DATA)
 def test_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", PROFILE_SIZES)
+def test_profiles_of_empty_tables_list_every_column(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    rows = result.collect()
+    counts = [column for column, data_type in result.dtypes if data_type == "bigint"]
+    assert len(rows) == PROFILE_SIZES[name]
+    assert all(row[count] == 0 for row in rows for count in counts)
+
+
+def test_a_run_on_empty_tables_stops_at_training(spark, empty_dir):
+    with pytest.raises(LayerError, match="scoring") as failure:
+        JOBS["resume_after_stop"](spark, empty_dir)
+    assert isinstance(failure.value.__cause__, TrainingError)
