@@ -12,7 +12,7 @@ from riskloom.operators import contract
 from riskloom.operators.outcomes import valid_scores
 from riskloom.operators.reshape import stack
 from riskloom.sources import files
-from riskloom.sources.snapshots import SnapshotTable, id_part
+from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import cached, output_folder
 
@@ -72,8 +72,10 @@ def backfill(
         scores.append(files.unique_name("backfill"), added)
 
 
-def score_history(spark: SparkSession, folder: str) -> SnapshotTable:
-    return SnapshotTable(spark, files.join(folder, "score_history"), SCHEMA, id_part())
+def score_history(
+    spark: SparkSession, folder: str, ids_per_part: int = ROWS_PER_PART
+) -> SnapshotTable:
+    return SnapshotTable(spark, files.join(folder, "score_history"), SCHEMA, ID, ids_per_part)
 
 
 def score_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +83,8 @@ def score_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     predictions, transactions, identity, saved_models = read_tables(
         spark, data_dir, "past_predictions", "train_transaction", "train_identity", "saved_models"
     )
-    scores = score_history(spark, output_folder(spark, output_dir, "backfill"))
+    width = id_range_width(predictions.select(ID).union(transactions.select(ID)))
+    scores = score_history(spark, output_folder(spark, output_dir, "backfill"), width)
     scores.append("past predictions", predictions)
     backfill(scores, transactions, identity, all_models(saved_models))
     return scores.read().where(F.isnotnull("model_id")).select(ID, "model_id", PROBABILITY)

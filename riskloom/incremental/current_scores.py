@@ -11,7 +11,7 @@ from riskloom.operators import contract
 from riskloom.operators.outcomes import valid_scores
 from riskloom.sizing import collect_bounded
 from riskloom.sources import files
-from riskloom.sources.snapshots import IDS_PER_PART, SnapshotTable, id_part
+from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_parquet, read_table
 from riskloom.sources.workspace import output_folder
 
@@ -22,9 +22,9 @@ RUNS_PER_LOAD = 8
 class CurrentScores:
     """The score table and its quarantine. The latest run wins in whatever order runs are merged."""
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = IDS_PER_PART):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = ROWS_PER_PART):
         path = files.join(folder, "current_scores")
-        self.table = SnapshotTable(spark, path, SCHEMA, id_part(ids_per_part))
+        self.table = SnapshotTable(spark, path, SCHEMA, ID, ids_per_part)
         self._quarantine_path = files.join(folder, "quarantine")
 
     def merge(self, load: str, predictions: DataFrame) -> None:
@@ -75,8 +75,9 @@ def scored_upsert(
     runs_per_load: int = RUNS_PER_LOAD,
 ) -> DataFrame:
     """Merge the past runs, a few at a time, into one current score per transaction."""
-    scores = CurrentScores(spark, output_folder(spark, output_dir, "current-scores"))
+    folder = output_folder(spark, output_dir, "current-scores")
     predictions = read_table(spark, data_dir, "past_predictions")
+    scores = CurrentScores(spark, folder, id_range_width(predictions))
     for runs in _loads(predictions, runs_per_load):
         scores.merge(f"runs {runs}", predictions.where(F.col("run_id").isin(runs)))
     return scores.table.read()

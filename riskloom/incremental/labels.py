@@ -8,7 +8,7 @@ from riskloom.operators.dedupe import once
 from riskloom.operators.outcomes import latest_verdicts
 from riskloom.operators.reshape import stack, stack_named
 from riskloom.sources import files
-from riskloom.sources.snapshots import IDS_PER_PART, SnapshotTable, id_part
+from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import output_folder
 
@@ -21,9 +21,9 @@ SCHEMA = (
 class LabelTable:
     """Keeps each transaction's winning report, so that an older one arriving later cannot win."""
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = IDS_PER_PART):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = ROWS_PER_PART):
         path = files.join(folder, "labels")
-        self.table = SnapshotTable(spark, path, SCHEMA, id_part(ids_per_part))
+        self.table = SnapshotTable(spark, path, SCHEMA, ID, ids_per_part)
 
     def add_transactions(self, train: DataFrame, test: DataFrame) -> None:
         """Add the transactions that the table lacks, with the label they were delivered with."""
@@ -56,10 +56,11 @@ class LabelTable:
 
 def label_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late fraud reports and reversals into one current label per transaction."""
-    labels = LabelTable(spark, output_folder(spark, output_dir, "labels"))
+    folder = output_folder(spark, output_dir, "labels")
     train, test, reports = read_tables(
         spark, data_dir, "train_transaction", "test_transaction", "fraud_reports"
     )
+    labels = LabelTable(spark, folder, id_range_width(train.select(ID).union(test.select(ID))))
     labels.add_transactions(train, test)
     labels.merge_reports(reports)
     return labels.current()

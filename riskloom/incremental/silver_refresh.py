@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import DAY, WEEK, period_no, utc_month
-from riskloom.names import AMOUNT, CAPTURED_AT, ID, LABEL, POSTED_AT
+from riskloom.names import AMOUNT, CAPTURED_AT, ID, LABEL, POSTED_AT, SECONDS
 from riskloom.operators.joins import left_join
 from riskloom.operators.reshape import stack
 from riskloom.parallel import concurrently
@@ -50,7 +50,7 @@ class IncrementalSilver:
         }
         joined = StructType([*transaction_schema, *(f for f in identity_schema if f.name != ID)])
         path = files.join(folder, "joined")
-        self.table = SnapshotTable(spark, path, joined, period_no(range_seconds), regroup=False)
+        self.table = SnapshotTable(spark, path, joined, SECONDS, range_seconds, regroup=False)
 
     def land(self, transactions: DataFrame, identity: DataFrame) -> None:
         """File whole months of rows under their load. Landing a month again adds no rows."""

@@ -2,7 +2,7 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.spec import FeatureSpec
@@ -10,7 +10,7 @@ from riskloom.models import training
 from riskloom.names import ID, LABEL, PRODUCT
 from riskloom.operators.reshape import stack
 from riskloom.operators.roc import class_counts
-from riskloom.parallel import concurrently
+from riskloom.parallel import concurrently, together
 from riskloom.plans.silver import joined_splits
 from riskloom.sizing import collect_bounded
 from riskloom.sources import files
@@ -35,29 +35,30 @@ def score_by_product(
     """
     spark, spec = train.sparkSession, FeatureSpec.of(train)
     encoder = training.assembler(spec.features)
-    known, unscored = concurrently(
+    known, unscored = together(
         spark,
-        lambda rows: training.examples(rows[0], encoder, rows[1], PRODUCT),
-        [(spec.training_rows(train, PRODUCT), LABEL), (spec.scoring_rows(test, PRODUCT), ID)],
+        lambda: training.examples(spec.training_rows(train, PRODUCT), encoder, LABEL, PRODUCT),
+        lambda: training.examples(spec.scoring_rows(test, PRODUCT), encoder, ID, PRODUCT),
     )
-    counts = known.where(F.col(PRODUCT).isNotNull()).groupBy(PRODUCT).agg(*class_counts())
-    eligible = counts.where(F.least("frauds", "legit") >= min_rows_per_class).select(PRODUCT)
-    products = sorted(name for (name,) in collect_bounded(eligible, "product models", limit=1000))
-    own_model: Column = F.when(F.col(PRODUCT).isin(products), F.col(PRODUCT))
+    counts = known.where(F.isnotnull(PRODUCT)).groupBy(PRODUCT).agg(*class_counts())
+    eligible = counts.where(F.least("frauds", "legit") >= min_rows_per_class)
+    products = collect_bounded(eligible, "products with a model of their own")
+    sizes = {name: frauds + legit for name, frauds, legit in products}
+    own_model = F.when(F.col(PRODUCT).isin(list(sizes)), F.col(PRODUCT))
 
     def fit_and_score(product: str | None) -> DataFrame:
         vectors = known if product is None else known.where(F.col(PRODUCT) == product)
         model = training.fit_encoded(training.baseline_regression(), vectors, encoder)
         facts = {
             "model_name": SHARED_MODEL if product is None else product,
-            "train_rows": vectors.count(),
+            "train_rows": known.count() if product is None else sizes[product],
         }
         training.save_model(spark, model, spec, model_folder(folder, product), facts)
         rows = unscored.where(own_model.eqNullSafe(product))
         labels = (F.lit(value).alias(name) for name, value in facts.items())
         return training.predict(model.stages[-1], rows, *labels)
 
-    scores = stack(concurrently(spark, fit_and_score, [None, *products]))
+    scores = stack(concurrently(spark, fit_and_score, [None, *sizes]))
     return scores.withColumn("train_rows", F.col("train_rows").cast("bigint"))
 
 

@@ -14,10 +14,12 @@ from riskloom.operators.dedupe import first_per_id, latest_captures
 from riskloom.operators.joins import left_join
 from riskloom.plans.final import published_path
 from riskloom.sizing import spread
+from riskloom.sources import files
 from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import output_folder
 
 REASONS_PER_SCORE = 3
+REPORT_FILE = "scoring_report.json"
 
 
 def read_scoring_inputs(
@@ -110,7 +112,13 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score the test transactions without training and publish the validated probabilities."""
     final_dir = output_folder(spark, output_dir, "final")
-    return store_validated(score(*read_scoring_inputs(spark, data_dir)), published_path(final_dir))
+    transactions, identity, model = read_scoring_inputs(spark, data_dir)
+    published = store_validated(score(transactions, identity, model), published_path(final_dir))
+    columns = {*transactions.columns, *identity.columns}
+    defaulted = [feature for feature in model.weights if feature not in columns]
+    report = {"model_id": model.model_id, "defaulted_features": defaulted}
+    files.write_json(spark, files.join(final_dir, REPORT_FILE), report)
+    return published
 
 
 def header_repair_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

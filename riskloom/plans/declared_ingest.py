@@ -7,9 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from riskloom.functions.numeric import array_sql, quoted
+from riskloom.functions.numeric import quoted
 from riskloom.names import ID
 from riskloom.operators.reshape import stack
 from riskloom.parallel import concurrently
@@ -28,26 +28,19 @@ def checked_lines(records: DataFrame, schema: StructType) -> DataFrame:
 
     ``_rejected`` holds the line's place, its raw text and the first of ``REASONS`` that applies.
     """
-    parsed = {f"_value_{i}": field for i, field in enumerate(schema)}
-    misfits = array_sql(
-        f"{quoted(field.name)} IS NOT NULL AND {value} IS NULL"
-        for value, field in parsed.items()
-        if not isinstance(field.dataType, StringType)
-    )
+    line = F.col("_source.line")
+    fits = line.rlike(csv.line_pattern(schema)) & F.isnull(csv.UNPARSED)
     reason = (
-        F.when(F.isnotnull(csv.WRONG_WIDTH), "wrong_width")
-        .when(F.exists(F.expr(misfits), lambda misfit: misfit), "bad_value")
-        .when(F.isnull(ID), "missing_key")
+        F.when(fits, F.when(F.isnull(ID), "missing_key"))
+        .when(line.rlike(csv.line_pattern(csv.text_schema(schema.names))), "bad_value")
+        .otherwise("wrong_width")
     )
     source = F.struct("file_id", "line_no", "line").alias("_source")
+    rejected = "IF(_reason IS NULL, NULL, struct(_source.*, _reason AS reason)) AS _rejected"
     return (
-        records.select(source, csv.split_fields("line", schema.names))
-        .selectExpr("*", *(f"{csv.strict_value_sql(f)} AS {value}" for value, f in parsed.items()))
+        records.select(source, csv.parse_fields("line", schema))
         .withColumn("_reason", reason)
-        .selectExpr(
-            "IF(_reason IS NULL, NULL, struct(_source.*, _reason AS reason)) AS _rejected",
-            *(f"{value} AS {quoted(field.name)}" for value, field in parsed.items()),
-        )
+        .selectExpr(rejected, *map(quoted, schema.names))
     )
 
 

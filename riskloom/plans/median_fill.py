@@ -3,19 +3,28 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import present, quoted, shared_numeric_columns
+from riskloom.functions.numeric import (
+    array_sql,
+    numbers_sql,
+    present,
+    quoted,
+    shared_numeric_columns,
+)
 from riskloom.names import ID, SPLITS
-from riskloom.operators.reshape import POSITION, VALUE, long_numbers, stack
+from riskloom.operators.reshape import POSITION, VALUE, long_numbers
 from riskloom.operators.running import holds_quantile, running
-from riskloom.parallel import concurrently
+from riskloom.parallel import concurrently, together
 from riskloom.sizing import spread
 from riskloom.sources import files
 from riskloom.sources.tables import local_table, read_tables, store
 from riskloom.sources.workspace import output_folder
 
 FILL_VALUES_FILE = "fill_values.json"
+REPORT_SCHEMA = (
+    "column_name string, fill_value double, train_filled bigint, test_filled bigint, "
+    "train_mean double, test_mean double"
+)
 
 
 def lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -43,25 +52,18 @@ def silver_median_fill(
     medians = lower_medians(spread(tables["train"]), columns)
     files.write_json(spark, files.join(folder, FILL_VALUES_FILE), medians)
 
-    def fill_and_measure(split: str) -> DataFrame:
+    def fill_and_measure(split: str) -> tuple[list[int], list[float | None]]:
         path = files.join(folder, f"{split}_transaction")
-        before, after = tables[split], store(fill_gaps(spread(tables[split]), medians), path)
-        gaps = F.count_if(present(VALUE).isNull()).alias(f"{split}_filled")
-        mean = F.avg(VALUE).alias(f"{split}_mean")
-        return stack(
-            long_numbers(df, columns).groupBy(POSITION).agg(measure)
-            for df, measure in [(before, gaps), (after, mean)]
+        gaps, stored = together(
+            spark,
+            lambda: _per_column(tables[split], columns, "count(*) - count(nanvl({}, NULL))"),
+            lambda: store(fill_gaps(spread(tables[split]), medians), path),
         )
+        return gaps, _per_column(stored, columns, "avg({})")
 
-    measures = ["train_filled", "test_filled", "train_mean", "test_mean"]
-    effects = (
-        stack(concurrently(spark, fill_and_measure, SPLITS))
-        .groupBy(POSITION)
-        .agg(*(F.max(measure).alias(measure) for measure in measures))
-    )
-    fills = local_table(
-        spark,
-        ((position, *fill) for position, fill in enumerate(medians.items())),
-        f"{POSITION} int, column_name string, fill_value double",
-    )
-    return fills.join(effects, POSITION, "left").drop(POSITION).fillna(0, measures[:2])
+    gaps, means = zip(*concurrently(spark, fill_and_measure, SPLITS))
+    return local_table(spark, zip(columns, medians.values(), *gaps, *means), REPORT_SCHEMA)
+
+
+def _per_column(df: DataFrame, columns: Sequence[str], aggregate: str) -> list:
+    return df.selectExpr(array_sql(map(aggregate.format, numbers_sql(df, columns)))).first()[0]

@@ -25,8 +25,8 @@ def strict_join(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """``with_latest_capture``, the number of ``captures``, and all gaps but the label filled."""
     known = identity.where(F.col(ID).isNotNull())
     captures = known.groupBy(ID).agg(F.count_distinct(CAPTURED_AT).alias("captures"))
-    joined = with_latest_capture(transactions, identity).join(captures, ID, "left")
-    return fill_numeric_gaps(joined, exclude=[LABEL])
+    newest = latest_captures(identity).join(captures, ID)
+    return fill_numeric_gaps(first_per_id(transactions).join(newest, ID, "left"), exclude=[LABEL])
 
 
 def unmatched_identity(transactions: DataFrame, identity: DataFrame) -> DataFrame:

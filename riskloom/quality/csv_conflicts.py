@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import DECIMAL_PATTERN
 from riskloom.operators.reshape import POSITION, VALUE, long_form
 from riskloom.sizing import collect_bounded, spread
-from riskloom.sources.csv import split_fields
+from riskloom.sources.csv import parse_fields, text_schema
 from riskloom.sources.delivery import is_header, is_record
 from riskloom.sources.tables import local_table, read_table
 from riskloom.sources.workspace import materialize
@@ -20,7 +20,7 @@ def type_conflicts(lines: DataFrame) -> DataFrame:
     headers = _headers(lines)
     slots = [f"field_{i}" for i in range(max(map(len, headers.values()), default=1))]
     records = spread(lines.where(is_record()))
-    fields = records.select("dataset", "file_id", split_fields("line", slots))
+    fields = records.select("dataset", "file_id", parse_fields("line", text_schema(slots)))
     text = F.when(~F.col(VALUE).rlike(f"^ *(?:{DECIMAL_PATTERN}|NaN) *$"), F.col(VALUE))
     tallies = materialize(
         long_form(fields, slots, "dataset", "file_id")

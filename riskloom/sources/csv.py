@@ -14,9 +14,11 @@ from riskloom.sources import files
 DIALECT = {"escape": '"', "timeZone": "UTC"}
 FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
-# Set by ``split_fields`` on lines with too many or too few fields.
-WRONG_WIDTH = "_wrong_width"
+# Set by ``parse_fields`` on a line that has the wrong width or a value that cannot be converted.
+UNPARSED = "_unparsed"
 
+# One field, enclosed or bare. Nothing is given back, so that long values need no backtracking.
+ANY_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 # The text that a field of each declared type has to be.
 DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 FIELD_PATTERNS = {
@@ -33,14 +35,14 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, that starts with a header.
 
-    Without ``schema`` the types are inferred, which takes one more pass. Short rows are padded with
-    nulls and long ones cut. ``multi_line`` allows line breaks in quoted fields, at the price that
-    a file is no longer split among tasks.
+    Without ``schema`` the types are inferred, which takes one more pass; with it, a field that does
+    not fit is null. Short rows are padded with nulls and long ones cut. ``multi_line`` allows line
+    breaks in quoted fields, at the price that a file is no longer split among tasks.
     """
     files.require(spark, path, "CSV input")
     reader = spark.read.options(**FILE_OPTIONS, multiLine=multi_line)
     if schema is not None:
-        return reader.schema(text_schema(schema.names)).csv(path).selectExpr(*typed_sql(schema))
+        return reader.schema(schema).csv(path)
     inferred = reader.option("inferSchema", True).csv(path)
     beyond_bigint = [f.name for f in inferred.schema if isinstance(f.dataType, T.DecimalType)]
     return inferred.withColumns({c: F.col(quoted(c)).cast("double") for c in beyond_bigint})
@@ -50,31 +52,28 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def split_fields(line: str, names: Sequence[str]) -> Column:
-    """Split a CSV line into one text column per name, followed by ``WRONG_WIDTH``.
+def parse_fields(line: str, schema: T.StructType) -> Column:
+    """Parse a CSV line into the columns of ``schema``, followed by ``UNPARSED``.
 
     It is a generator so that a later filter cannot inline the parse once per field it mentions.
     """
-    options = {**DIALECT, "columnNameOfCorruptRecord": WRONG_WIDTH}
-    return F.inline(F.array(F.from_csv(line, text_schema([*names, WRONG_WIDTH]).toDDL(), options)))
+    options = {**DIALECT, "columnNameOfCorruptRecord": UNPARSED}
+    with_marker = T.StructType([*schema, *text_schema([UNPARSED])])
+    return F.inline(F.array(F.from_csv(line, with_marker.toDDL(), options)))
 
 
-def field_pattern(data_type: T.DataType) -> str:
-    for family, pattern in FIELD_PATTERNS.items():
-        if isinstance(data_type, family):
-            return f"^(?:{pattern})$"
-    raise SchemaError(f"A CSV field cannot be declared as {data_type.simpleString()}")
-
+def line_pattern(schema: T.StructType) -> str:
+    """Matches the lines that have a field per column, each empty or written as its type demands.
 
-def strict_value_sql(field: T.StructField) -> str:
-    """A text column as its declared type, null where the text does not fit."""
-    text = quoted(field.name)
-    if isinstance(field.dataType, T.StringType):
-        return text
-    source = f"concat({text}, 'Z')" if isinstance(field.dataType, T.TimestampType) else text
-    value = f"TRY_CAST({source} AS {field.dataType.simpleString()})"
-    return f"IF({text} RLIKE '{field_pattern(field.dataType)}', {value}, NULL)"
+    Spark's parser alone is more lenient: it reads ``1d`` as a double and a date as a timestamp.
+    """
+    return "^" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
 
 
-def typed_sql(schema: T.StructType) -> list[str]:
-    return [f"{strict_value_sql(field)} AS {quoted(field.name)}" for field in schema]
+def _field_pattern(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StringType):
+        return ANY_FIELD
+    for family, pattern in FIELD_PATTERNS.items():
+        if isinstance(data_type, family):
+            return f'(?>{pattern}|"(?:{pattern})?"|)'
+    raise SchemaError(f"A CSV field cannot be declared as {data_type.simpleString()}")

@@ -7,7 +7,7 @@ loads applied. Readers see the table before or after a load, and a replayed load
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,20 +17,27 @@ from riskloom.sources import files
 from riskloom.sources.tables import local_table
 
 PART = "part"
-IDS_PER_PART = 1 << 24
-MAX_ID_PARTS = 4096
+ROWS_PER_PART = 1 << 24
+MAX_ID_PARTS = 1000
 
 
-def id_part(ids_per_part: int = IDS_PER_PART) -> Column:
-    """Parts of neighbouring transaction ids: ids grow with time, so a load touches few."""
-    return F.pmod(F.floor(F.zeroifnull(ID) / ids_per_part), F.lit(MAX_ID_PARTS))
+def id_range_width(rows: DataFrame) -> int:
+    """A width that divides these rows into at most ``MAX_ID_PARTS`` well-filled ranges of ids.
+
+    Ids grow with time, so a later load touches few such ranges.
+    """
+    low, high, count = rows.agg(F.min(ID), F.max(ID), F.count(ID)).first()
+    if not count:
+        return ROWS_PER_PART
+    return (high - low + 1) * max(ROWS_PER_PART, count // MAX_ID_PARTS) // count + 1
 
 
 class SnapshotTable:
-    """A table with one writer, divided by the non-null integer expression ``part``.
+    """A table with one writer. A part holds a range of ``width`` values of the integer ``column``.
 
-    Rows are regrouped by part before they are written, which keeps files few and large. Turn
-    ``regroup`` off to spare that shuffle where loads are big and touch only a few parts.
+    A table that exists already keeps the width it was made with. Rows are regrouped by part before
+    they are written, which keeps files few and large. Turn ``regroup`` off to spare that shuffle
+    where loads are big and touch only a few parts.
     """
 
     def __init__(
@@ -38,16 +45,18 @@ class SnapshotTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        part: Column,
+        column: str,
+        width: int,
         *,
         regroup: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.part = part
         self._regroup = regroup
         self._manifests = files.join(path, "manifests")
+        self.width = self._manifest().get("width", width)
+        self.part = F.floor(F.zeroifnull(column) / float(self.width))
 
     def loads(self) -> list[str]:
         """Names of the loads applied so far, oldest first."""
@@ -93,7 +102,8 @@ class SnapshotTable:
             current.setdefault(part, []).append(folder)
         loads = [*manifest["loads"], load]
         target = files.join(self._manifests, f"{len(loads):012}.json")
-        files.write_json(self.spark, target, {"loads": loads, "parts": current}, replace=False)
+        revised = {"width": self.width, "loads": loads, "parts": current}
+        files.write_json(self.spark, target, revised, replace=False)
 
     def compact(self) -> None:
         """Rewrite the parts that appends have scattered over several folders."""

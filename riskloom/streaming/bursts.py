@@ -58,9 +58,9 @@ class LiveBursts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._seen = SnapshotTable(spark, files.join(folder, "seen"), SEEN_SCHEMA, period_no(WEEK))
+        self._seen = SnapshotTable(spark, files.join(folder, "seen"), SEEN_SCHEMA, SECONDS, WEEK)
         path = files.join(folder, "sessions")
-        self._sessions = SnapshotTable(spark, path, SESSION_SCHEMA, period_no(WEEK, "end_dt"))
+        self._sessions = SnapshotTable(spark, path, SESSION_SCHEMA, "end_dt", WEEK)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         payments = transactions.where(F.isnotnull(CARD)).select(ID, CARD, SECONDS, AMOUNT)

@@ -15,7 +15,7 @@ from riskloom.operators.joins import left_join, lookup
 from riskloom.operators.reshape import stack
 from riskloom.parallel import concurrently
 from riskloom.sources import files
-from riskloom.sources.snapshots import IDS_PER_PART, SnapshotTable, id_part
+from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_split
 from riskloom.sources.workspace import output_folder
 from riskloom.streaming.replay import TableFeed, replay
@@ -31,11 +31,11 @@ JOINED_SCHEMA = f"{ID} bigint, {CARD} bigint, lag_micros bigint, {_DEVICE_SCHEMA
 class LiveIdentityJoin:
     """Everything that has arrived on either stream, and the joined table derived from it."""
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = IDS_PER_PART):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = ROWS_PER_PART):
         self._folder = folder
-        part = id_part(ids_per_part)
-        self._arrivals = SnapshotTable(spark, files.join(folder, "arrivals"), ARRIVALS_SCHEMA, part)
-        self.table = SnapshotTable(spark, files.join(folder, "joined"), JOINED_SCHEMA, part)
+        arrivals_path, joined_path = files.join(folder, "arrivals"), files.join(folder, "joined")
+        self._arrivals = SnapshotTable(spark, arrivals_path, ARRIVALS_SCHEMA, ID, ids_per_part)
+        self.table = SnapshotTable(spark, joined_path, JOINED_SCHEMA, ID, self._arrivals.width)
 
     def writer(self, transactions: DataFrame, identity: DataFrame) -> DataStreamWriter:
         payments = transactions.select(ID, CARD, paid_micros().alias("paid"))
@@ -74,6 +74,6 @@ def stream_identity_join(
         "identity": (identity.select(ID, *DEVICE_COLUMNS, CAPTURED_AT), CAPTURED_AT),
     }
     feeds = concurrently(spark, lambda name: TableFeed(*sources[name], folder, name), sources)
-    join = LiveIdentityJoin(spark, folder)
+    join = LiveIdentityJoin(spark, folder, id_range_width(transactions))
     replay(feeds, join.writer(*(feed.stream for feed in feeds)))
     return join.table.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.functions.clock import WEEK, period_no
+from riskloom.functions.clock import WEEK
 from riskloom.functions.scores import is_alert, is_valid
 from riskloom.names import PROBABILITY
 from riskloom.operators import contract
@@ -42,8 +42,8 @@ class LiveMonitor:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        part = period_no(4 * WEEK, "window_start")
-        self.table = SnapshotTable(spark, files.join(folder, "windows"), SCHEMA, part)
+        path = files.join(folder, "windows")
+        self.table = SnapshotTable(spark, path, SCHEMA, "window_start", 4 * WEEK)
 
     def writer(self, predictions: DataFrame) -> DataStreamWriter:
         writer = load_writer(window_health(predictions), self._folder, self._apply)

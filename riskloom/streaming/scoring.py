@@ -11,7 +11,7 @@ from riskloom.names import CAPTURED_AT, ID, POSTED_AT, PROBABILITY
 from riskloom.operators import contract
 from riskloom.operators.dedupe import once
 from riskloom.sources import files
-from riskloom.sources.snapshots import IDS_PER_PART, SnapshotTable, id_part
+from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.workspace import cached, output_folder, scratch_folder
 from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
@@ -22,10 +22,10 @@ SCHEMA = f"{ID} bigint, {PROBABILITY} double, alert boolean"
 class LiveScores:
     """The published scores, which also serve as the memory of what has been scored."""
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = IDS_PER_PART):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_part: int = ROWS_PER_PART):
         self._folder = folder
         path = files.join(folder, "scored_transactions")
-        self.table = SnapshotTable(spark, path, SCHEMA, id_part(ids_per_part))
+        self.table = SnapshotTable(spark, path, SCHEMA, ID, ids_per_part)
 
     def writer(
         self, transactions: DataFrame, identity: DataFrame, model: LinearModel
@@ -52,8 +52,8 @@ class LiveScores:
 
     def _by_part(self, rows: DataFrame) -> SnapshotTable:
         """A scratch copy divided like the scores, so that a batch reads only the parts it needs."""
-        spark = self.table.spark
-        copy = SnapshotTable(spark, scratch_folder(spark, "devices"), rows.schema, self.table.part)
+        folder = scratch_folder(rows.sparkSession, "devices")
+        copy = SnapshotTable(rows.sparkSession, folder, rows.schema, ID, self.table.width)
         copy.append("identity", rows)
         return copy
 
@@ -65,6 +65,6 @@ def stream_scoring(
     folder = output_folder(spark, output_dir, "live-scores")
     transactions, identity, model = read_scoring_inputs(spark, data_dir)
     feed = TableFeed(transactions, POSTED_AT, folder, "transactions")
-    scores = LiveScores(spark, folder)
+    scores = LiveScores(spark, folder, id_range_width(transactions))
     replay([feed], scores.writer(feed.stream, identity, model))
     return scores.table.read()

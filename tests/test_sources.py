@@ -14,7 +14,7 @@ from riskloom.sizing import collect_bounded, input_bytes
 from riskloom.sources import delivery, files
 from riskloom.sources.csv import read_csv
 from riskloom.sources.schemas import DECLARED_SCHEMAS
-from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable, id_range_width
 from riskloom.sources.tables import local_table, read_parquet, read_table, store, write_table
 from riskloom.sources.workspace import CHECKPOINT_DIR, materialize, shared_root
 from tests.support import at, data_files, input_frame, rows_of, sample_dir
@@ -52,7 +52,7 @@ def test_csv_numbers_repeated_header_names(spark, csv_file):
 
 def test_declared_csv_blanks_only_the_fields_that_do_not_fit(spark, csv_file):
     # The corrupted values are made up for the test.
-    path = csv_file("n,x,at", "1.5,2e1,2024-01-01 00:00:05", "+7,1d,2024-02-30 00:00:00")
+    path = csv_file("n,x,at", "1.5,2e1,2024-01-01 00:00:05", "+7,?,2024-02-30 00:00:00")
     schema = StructType.fromDDL("n int, x double, at timestamp")
     assert rows_of(read_csv(spark, path, schema)) == [(None, 20.0, at(5)), (7, None, None)]
 
@@ -124,7 +124,7 @@ def test_a_list_that_is_too_long_is_an_error_and_never_cut(spark):
 class TestSnapshotTable:
     @pytest.fixture
     def table(self, spark, folder):
-        table = SnapshotTable(spark, folder, "id bigint", F.expr("id DIV 10"))
+        table = SnapshotTable(spark, folder, "id bigint", "id", width=10)
         table.append("first", spark.range(20))
         return table
 
@@ -134,6 +134,14 @@ class TestSnapshotTable:
         assert rows_of(table.read()) == [(n,) for n in [*range(10), 15]]
         assert table.read([0]).inputFiles() == untouched
 
+    def test_a_table_keeps_the_width_it_was_made_with(self, spark, table):
+        assert SnapshotTable(spark, table.path, table.schema, "id", width=3).width == 10
+
+    def test_few_rows_get_few_parts_however_far_apart_their_ids_are(self, spark, folder):
+        rows = spark.range(-(2**62), 2**62, 2**55).toDF("TransactionID")
+        table = SnapshotTable(spark, folder, rows.schema, "TransactionID", id_range_width(rows))
+        assert table.parts_of(rows) == [-1, 0]
+
     def test_a_replayed_load_writes_nothing(self, spark, table):
         before = data_files(table.path)
         table.append("first", spark.range(20))

@@ -3,11 +3,13 @@
 import json
 from pathlib import Path
 
+import pytest
 from pyspark.sql.types import StructType
 
 from riskloom.features.categories import category_encoding, encode
+from riskloom.models.saved import REPORT_FILE, score_with_saved_model
 from riskloom.names import ID
-from riskloom.plans.declared_ingest import ingest_declared
+from riskloom.plans.declared_ingest import checked_lines, ingest_declared
 from riskloom.plans.median_fill import FILL_VALUES_FILE, silver_median_fill
 from riskloom.plans.strict_join import silver_strict_join
 from riskloom.sources.schemas import DECLARED_SCHEMAS
@@ -36,6 +38,32 @@ def test_declared_ingest_stores_typed_rows_and_quarantines_the_rest(spark, folde
     ]
 
 
+@pytest.mark.parametrize(
+    ("data_type", "fitting", "unfit"),
+    [
+        ("int", ["+7", "-007", '"12"', '""'], ["1.5", " 1", "1e3", "2147483648"]),
+        ("double", ["1.", ".5", "-2E+3", "NaN"], ["1d", " 1.0", "nan", "Inf", '"12,50"']),
+        ("boolean", ["True", "FALSE"], ["T", "1", "yes"]),
+        ("timestamp", ["2024-02-29 23:59:59"], ["2024-03-01", "2024-02-30 00:00:00"]),
+        ("string", ['"a,""b"""', 'a"b', '"' + 'x"",' * 9000 + '"'], []),
+    ],
+)
+def test_what_fits_a_declared_type(spark, data_type, fitting, unfit):
+    lines = [{"line_no": n, "line": f"{n},{text}"} for n, text in enumerate(fitting + unfit)]
+    schema = StructType.fromDDL(f"{ID} bigint, value {data_type}")
+    checked = checked_lines(input_frame(spark, "csv_lines", lines), schema)
+    reasons = [reason for _, reason in rows_of(checked.select(ID, "_rejected.reason"))]
+    assert reasons == [None] * len(fitting) + ["bad_value"] * len(unfit)
+
+
+def test_saved_model_scoring_reports_the_features_without_a_column(spark, odd_dir, folder):
+    score_with_saved_model(spark, odd_dir, folder)
+    assert json.loads(Path(folder, REPORT_FILE).read_text()) == {
+        "model_id": 3,
+        "defaulted_features": ["D15", "id_05", "id_09", "c1", "retired"],
+    }
+
+
 def test_strict_join_stores_all_columns_and_sets_unmatched_captures_aside(spark, tmp_path, folder):
     captures = [capture(1, 1, id_01=5.0), capture(1, 2), capture(None), capture(9), capture(9)]
     data_dir = write_inputs(
