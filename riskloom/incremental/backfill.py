@@ -14,7 +14,7 @@ from riskloom.operators.reshape import stack
 from riskloom.sources import files
 from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_tables
-from riskloom.sources.workspace import cached, output_folder
+from riskloom.sources.workspace import materialize, output_folder
 
 # Rows of a run have its run_id and scored_at; backfilled rows have a model_id instead.
 SCHEMA = f"{ID} bigint, {PROBABILITY} double, run_id bigint, scored_at timestamp, model_id bigint"
@@ -66,10 +66,10 @@ def backfill(
     identity: DataFrame,
     models: Sequence[LinearModel],
 ) -> None:
-    """Validate the ``missing_scores`` and add them to the table, whose files stay as they are."""
-    with cached(missing_scores(scores.read(), transactions, identity, models)) as added:
-        contract.validate(added)
-        scores.append(files.unique_name("backfill"), added)
+    """Validate the ``missing_scores`` and add them to the table, whose rows stay as they are."""
+    added = materialize(missing_scores(scores.read(), transactions, identity, models))
+    contract.validate(added)
+    scores.append(files.unique_name("backfill"), added)
 
 
 def score_history(

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
 In each step every node merges into whichever of itself and its neighbours hashes lowest. That
-removes a constant share of the nodes on average, however long the chains are. Once the graph has
-shrunk to a counted size that suits one task, that task finishes it.
+removes a constant share of the nodes on average, however long the chains are. Once the contracted
+graph has a counted size that suits one task, that task spares the last, nearly empty steps.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplified(edges)
     steps = []
-    while edges.count() > TASK_ROWS.of(edges.sparkSession):
+    while not steps or edges.count() > TASK_ROWS.of(edges.sparkSession):
         merges = materialize(_merges(edges, seed=len(steps)))
         edges = _simplified(_relabel(_relabel(edges, "a", merges), "b", merges))
         steps.append(merges)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.spec import FeatureSpec
+from riskloom.parallel import concurrently
 from riskloom.plans.silver import joined_split, joined_splits
 from riskloom.sources import files
 from riskloom.sources.tables import StoredTable, read_tables, write_table
@@ -17,15 +18,22 @@ def store_features(
     artifacts_dir: str,
     on_stored: Callable[[StoredTable], None] | None = None,
 ) -> list[StoredTable]:
-    """Store ``train_features``, then ``test_features``, then the metadata that describes both."""
+    """Store ``train_features`` and ``test_features``, then the metadata that describes both.
+
+    With ``on_stored`` the tables are written one after the other, and it is told of each.
+    """
     spec = FeatureSpec.of(train)
     tables = {"train_features": spec.training_rows(train), "test_features": spec.scoring_rows(test)}
-    stored = []
-    for name, rows in tables.items():
-        stored.append(write_table(rows, files.join(gold_dir, name)))
+
+    def write(name: str) -> StoredTable:
+        table = write_table(tables[name], files.join(gold_dir, name))
         if on_stored:
-            on_stored(stored[-1])
-    spec.save(train.sparkSession, artifacts_dir)
+            on_stored(table)
+        return table
+
+    spark = train.sparkSession
+    stored = [*map(write, tables)] if on_stored else concurrently(spark, write, tables)
+    spec.save(spark, artifacts_dir)
     return stored
 
 

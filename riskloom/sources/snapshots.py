@@ -19,6 +19,7 @@ from riskloom.sources.tables import local_table
 PART = "part"
 ROWS_PER_PART = 1 << 24
 MAX_ID_PARTS = 1000
+MAX_FOLDERS_PER_PART = 32
 
 
 def id_range_width(rows: DataFrame) -> int:
@@ -72,18 +73,18 @@ class SnapshotTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or only of the given ones."""
-        folders = [
-            files.join(self.path, folder)
-            for part, stored in self._manifest()["parts"].items()
-            if parts is None or int(part) in parts
-            for folder in stored
-        ]
+        folders = self._folders(parts)
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(self, load: str, rows: DataFrame) -> None:
-        self.replace(load, rows, parts=())
+        """Add rows. Parts that appends have scattered over many folders are compacted with it."""
+        stored = self._manifest()["parts"]
+        scattered = [int(part) for part in stored if len(stored[part]) >= MAX_FOLDERS_PER_PART]
+        if scattered:
+            rows = self.read(scattered).union(rows.to(self.schema))
+        self.replace(load, rows, scattered)
 
     def merge(
         self, load: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -93,32 +94,43 @@ class SnapshotTable:
         self.replace(load, combine(self.read(parts), changes), parts)
 
     def replace(self, load: str, rows: DataFrame, parts: Collection[int]) -> None:
-        """Empty the given parts and add ``rows``, as one step. A known load changes nothing."""
+        """Empty the given parts and add ``rows``, as one step. A known load changes nothing.
+
+        Of the loads named ``<stream>#<batch>`` only a stream's latest is remembered, as Spark
+        never repeats an earlier one.
+        """
         manifest = self._manifest()
         if load in manifest["loads"]:
             return
         current = {part: f for part, f in manifest["parts"].items() if int(part) not in parts}
         for part, folder in self._write(rows).items():
             current.setdefault(part, []).append(folder)
-        loads = [*manifest["loads"], load]
-        target = files.join(self._manifests, f"{len(loads):012}.json")
-        revised = {"width": self.width, "loads": loads, "parts": current}
+        loads = {name.partition("#")[0]: name for name in [*manifest["loads"], load]}
+        revised = {
+            "version": manifest["version"] + 1,
+            "width": self.width,
+            "loads": list(loads.values()),
+            "parts": current,
+        }
+        target = files.join(self._manifests, f"{revised['version']:012}.json")
         files.write_json(self.spark, target, revised, replace=False)
 
-    def compact(self) -> None:
-        """Rewrite the parts that appends have scattered over several folders."""
-        parts = [int(part) for part, folders in self._manifest()["parts"].items() if folders[1:]]
-        self.replace(files.unique_name("compaction"), self.read(parts), parts)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier or failed loads, which a retention job may delete between loads."""
-        current = {folder for folders in self._manifest()["parts"].values() for folder in folders}
-        written = (
-            files.join("data", load, part)
-            for load in files.list_names(self.spark, files.join(self.path, "data"))
-            for part in files.list_names(self.spark, files.join(self.path, "data", load))
-        )
-        return [files.join(self.path, folder) for folder in written if folder not in current]
+    def superseded_paths(self) -> list[str]:
+        """What earlier or failed loads left behind, for a retention job to delete between loads."""
+
+        def listed(folder: str) -> list[str]:
+            return [files.join(folder, name) for name in files.list_names(self.spark, folder)]
+
+        written = {part for load in listed(files.join(self.path, "data")) for part in listed(load)}
+        return sorted(written.difference(self._folders())) + listed(self._manifests)[:-1]
+
+    def _folders(self, parts: Collection[int] | None = None) -> list[str]:
+        return [
+            files.join(self.path, folder)
+            for part, folders in self._manifest()["parts"].items()
+            if parts is None or int(part) in parts
+            for folder in folders
+        ]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = files.join("data", files.unique_name("load"))
@@ -133,5 +145,5 @@ class SnapshotTable:
     def _manifest(self) -> dict:
         names = files.list_names(self.spark, self._manifests)
         if not names:
-            return {"loads": [], "parts": {}}
+            return {"version": 0, "loads": [], "parts": {}}
         return files.read_json(self.spark, files.join(self._manifests, names[-1]))

@@ -22,6 +22,6 @@ def load_writer(
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):
-            apply(f"{query_id}/{batch_id}", batch)
+            apply(f"{query_id}#{batch_id}", batch)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -14,6 +14,7 @@ from riskloom.operators.covariance import moments
 from riskloom.operators.dedupe import first_per_id
 from riskloom.operators.joins import hot_keys, left_join, lookup
 from riskloom.operators.matrices import packed
+from riskloom.operators.reshape import long_form
 from riskloom.operators.running import as_of, running
 from riskloom.sizing import TASK_ROWS
 from riskloom.sources.tables import local_table
@@ -84,6 +85,12 @@ def test_copies_of_a_row_are_dropped_before_the_shuffle(spark):
     assert "Partial" in plan.partition("Exchange")[2]
 
 
+def test_a_wide_expression_stays_out_of_the_fused_stage_and_its_explode_inside_one(spark):
+    steps = plan_of(long_form(spark.range(3), ["id"])).splitlines()
+    explode, pack = (next(step for step in steps if w in step) for w in ("Generate", "forall"))
+    assert "*(" in explode and "*(" not in pack
+
+
 def test_running_sums_and_maxima(spark, either_plan):
     draw = random.Random(1)
     groups = {key: draw.choices(range(-5, 50), k=size) for key, size in enumerate([1, 90, 4])}

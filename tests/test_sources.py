@@ -1,6 +1,6 @@
 import os
+import shutil
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from riskloom.errors import MissingInputError, SizeLimitError
 from riskloom.names import DATASETS
 from riskloom.sizing import collect_bounded, input_bytes
-from riskloom.sources import delivery, files
+from riskloom.sources import delivery, files, snapshots
 from riskloom.sources.csv import read_csv
 from riskloom.sources.schemas import DECLARED_SCHEMAS
 from riskloom.sources.snapshots import SnapshotTable, id_range_width
@@ -153,10 +153,13 @@ class TestSnapshotTable:
             table.replace("second", failing, parts=[0, 1])
         assert (table.loads(), table.read().count()) == (["first"], 20)
 
-    def test_compaction_keeps_the_rows_and_frees_the_old_folders(self, spark, table):
-        table.append("second", spark.range(5))
-        assert table.superseded_folders() == []
-        rows = rows_of(table.read())
-        table.compact()
-        assert rows_of(table.read()) == rows
-        assert [Path(path).name for path in table.superseded_folders()] == ["part=0", "part=0"]
+    def test_a_long_stream_leaves_few_folders_and_names(self, spark, table, monkeypatch):
+        monkeypatch.setattr(snapshots, "MAX_FOLDERS_PER_PART", 2)
+        for batch in range(4):
+            table.append(f"stream#{batch}", spark.range(1))
+        for path in table.superseded_paths():
+            remove = shutil.rmtree if os.path.isdir(path) else os.remove
+            remove(path)
+        assert table.loads() == ["first", "stream#3"]
+        assert rows_of(table.read()) == [(n,) for n in [0] * 4 + list(range(20))]
+        assert len(data_files(table.path)) == 2
