@@ -27,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.command(options)
     except RiskloomError as error:
-        log.error("%s", error, exc_info=error.__cause__)
+        foreseen = isinstance(error.__cause__, RiskloomError)
+        log.error("%s", error, exc_info=None if foreseen else error.__cause__)
         return 1
     return 0
 

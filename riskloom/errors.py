@@ -5,6 +5,10 @@ class RiskloomError(Exception):
     """Base of all failures that a job reports on purpose."""
 
 
+class ConfigurationError(RiskloomError, ValueError):
+    """A job's arguments or the session's settings cannot work."""
+
+
 class MissingInputError(RiskloomError, FileNotFoundError):
     """A file or table that a job needs does not exist."""
 

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.errors import LayerError
+from riskloom.errors import ConfigurationError, LayerError
 from riskloom.names import DATASETS, ID
 from riskloom.plans import bronze, final, gold, scoring, silver
 from riskloom.sources import files
@@ -70,7 +70,7 @@ class Flow:
         """
         start, end = LAYERS.index(first), LAYERS.index(last) + 1
         if start >= end:
-            raise ValueError(f"Layer {first} comes after layer {last}")
+            raise ConfigurationError(f"Layer {first} comes after layer {last}")
         attempt, finished = self.journal()
         attempt += 1
         finished = [run for run in finished if run.layer in LAYERS[:start]]

@@ -13,6 +13,8 @@ from riskloom.sources import files
 # A quote inside a quoted field is doubled, and times without a zone are UTC.
 DIALECT = {"escape": '"', "timeZone": "UTC"}
 FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# A header that differs from the declared columns fails the read, as its values would be misplaced.
+DECLARED_OPTIONS = {**FILE_OPTIONS, "enforceSchema": "false"}
 
 # Set by ``parse_fields`` on a line that has the wrong width or a value that cannot be converted.
 UNPARSED = "_unparsed"
@@ -40,10 +42,10 @@ def read_csv(
     breaks in quoted fields, at the price that a file is no longer split among tasks.
     """
     files.require(spark, path, "CSV input")
-    reader = spark.read.options(**FILE_OPTIONS, multiLine=multi_line)
+    reader = spark.read.option("multiLine", multi_line)
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    inferred = reader.option("inferSchema", True).csv(path)
+        return reader.options(**DECLARED_OPTIONS).schema(schema).csv(path)
+    inferred = reader.options(**FILE_OPTIONS, inferSchema=True).csv(path)
     beyond_bigint = [f.name for f in inferred.schema if isinstance(f.dataType, T.DecimalType)]
     return inferred.withColumns({c: F.col(quoted(c)).cast("double") for c in beyond_bigint})
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.errors import ConfigurationError
 from riskloom.parallel import concurrently
 from riskloom.sources import files
 
@@ -54,7 +55,7 @@ def read_split(spark: SparkSession, data_dir: str, split: str) -> list[DataFrame
 def store(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     if _reads_from(df, path):
-        raise ValueError(f"Overwriting {path} would destroy the rows that are to be read from it")
+        raise ConfigurationError(f"Overwriting {path} would destroy the rows to be read from it")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

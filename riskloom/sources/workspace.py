@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.errors import ConfigurationError
 from riskloom.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+            raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
     return configured or context.getCheckpointDir()
 

@@ -24,7 +24,7 @@ MAX_FILE_AGE = "36500d"
 
 def csv_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """Typed rows with their ``source_file``. A field that does not fit is null; its row stays."""
-    reader = spark.readStream.options(**csv.FILE_OPTIONS, maxFileAge=MAX_FILE_AGE)
+    reader = spark.readStream.options(**csv.DECLARED_OPTIONS, maxFileAge=MAX_FILE_AGE)
     return reader.schema(schema).csv(inbox).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.errors import MissingInputError, SizeLimitError
+from riskloom.errors import ConfigurationError, MissingInputError, SizeLimitError
 from riskloom.names import DATASETS
 from riskloom.sizing import collect_bounded, input_bytes
 from riskloom.sources import delivery, files, snapshots
@@ -57,6 +57,12 @@ def test_declared_csv_blanks_only_the_fields_that_do_not_fit(spark, csv_file):
     assert rows_of(read_csv(spark, path, schema)) == [(None, 20.0, at(5)), (7, None, None)]
 
 
+def test_declared_csv_refuses_a_file_with_other_columns(spark, csv_file):
+    swapped = read_csv(spark, csv_file("b,a", "1,2"), StructType.fromDDL("a int, b int"))
+    with pytest.raises(Exception, match="input.csv"):
+        swapped.collect()
+
+
 @pytest.mark.parametrize("read", [read_csv, read_parquet, files.read_json])
 def test_a_missing_input_is_named(spark, folder, read):
     with pytest.raises(MissingInputError, match=folder):
@@ -77,7 +83,7 @@ def test_a_write_replaces_the_table_and_reports_its_size(spark, folder):
 
 def test_a_table_is_not_overwritten_with_rows_read_from_it(spark, folder):
     stored = store(spark.range(3), folder)
-    with pytest.raises(ValueError, match="would destroy"):
+    with pytest.raises(ConfigurationError, match="would destroy"):
         store(stored.where("id > 0"), folder)
     assert stored.count() == 3
 
@@ -111,7 +117,7 @@ def test_intermediate_tables_go_to_the_shared_folder_of_the_session(spark):
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+    with pytest.raises(ConfigurationError, match=CHECKPOINT_DIR):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
