@@ -12,6 +12,7 @@ from riskloom.operators.outcomes import decisive_reports
 from riskloom.operators.reshape import stack
 from riskloom.operators.running import as_of, running
 from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.workspace import reused
 
 REGION = "addr1"
 # Output column: what it adds up, and over how many seconds before the payment.
@@ -29,7 +30,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
     Time is cut into blocks as long as the longest window, and each block also gets the seconds of
     the block before it. A group thus has a bounded number of rows however busy its card is.
     """
-    payments = once(transactions, CARD, SECONDS, AMOUNT)
+    payments = reused(once(transactions, CARD, SECONDS, AMOUNT))
     own_block = period_no(max(length for _, length in VELOCITY_WINDOWS.values()))
     timeline = Window.partitionBy(CARD, "block").orderBy(SECONDS)
 
@@ -58,8 +59,8 @@ def velocity(transactions: DataFrame) -> DataFrame:
 def history(past: DataFrame, current: DataFrame) -> DataFrame:
     """Compare each ``current`` transaction with all earlier ones of its card in either table."""
     columns = (CARD, SECONDS, present(AMOUNT).alias(AMOUNT), present(REGION).alias(REGION))
-    probes = once(current, *columns)
-    payments = stack([once(past, *columns), probes]).where(F.isnotnull(CARD))
+    probes = reused(once(current, *columns))
+    payments = stack([reused(once(past, *columns)), probes]).where(F.isnotnull(CARD))
     spent = F.when(F.col(AMOUNT) > 0, F.col(AMOUNT))
     sums = {"payments": F.lit(1), "purchases": spent.isNotNull().cast("int"), "spent": spent}
     maxima = {"last_paid": F.col(SECONDS), "largest": spent}
@@ -83,15 +84,20 @@ def history(past: DataFrame, current: DataFrame) -> DataFrame:
 def known_outcomes(past: DataFrame, current: DataFrame, reports: DataFrame) -> DataFrame:
     """How many other payments of its card stood as fraud or as cleared when each one was made."""
     counts = ["known_frauds", "known_cleared"]
-    probes = once(current, CARD, paid_micros().alias("micros"))
-    cards = stack(table.select(ID, CARD) for table in (past, current)).distinct()
-    changes = _status_changes(reports)
-    on_card = as_of(probes, lookup(changes, cards, [ID], "inner"), CARD, "micros", ID, counts)
-
-    carded = probes.where(F.isnotnull(CARD)).select(ID, F.col("micros").alias("paid"))
+    probes = reused(once(current, CARD, paid_micros().alias("micros")))
+    # An id has one card per table, so two at most.
+    own_cards = F.array_distinct(F.array(F.min(CARD), F.max(CARD)))
+    cards = (
+        stack([past.select(ID, CARD), probes])
+        .where(F.isnotnull(CARD))
+        .groupBy(ID)
+        .agg(own_cards.alias("cards"), F.max("micros").alias("paid"))
+    )
+    changes = reused(lookup(_status_changes(reports), cards, [ID], "inner"))
+    events = changes.withColumn(CARD, F.explode("cards"))
+    on_card = as_of(probes, events, CARD, "micros", ID, counts)
     own = (
-        lookup(changes, carded, [ID], "inner")
-        .where(F.col("micros") < F.col("paid"))
+        changes.where(F.col("micros") < F.col("paid"))
         .groupBy(ID)
         .agg(*(F.sum(count).alias(f"own_{count}") for count in counts))
     )

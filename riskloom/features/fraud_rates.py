@@ -14,7 +14,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import POSITION, VALUE, long_form, stack_named
 from riskloom.operators.roc import class_counts
 from riskloom.sources.tables import read_tables
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import materialize, reused
 
 RATED_COLUMNS = (PRODUCT, NETWORK, "card6", "P_emaildomain", "R_emaildomain")
 # Every category starts with this many payments at the overall rate, which steadies rare ones.
@@ -31,7 +31,7 @@ def known_fraud_rates(
     """
     day = period_no(DAY).alias("day")
     tables = [once(train, day, LABEL, *columns), once(test, day, *columns)]
-    payments = stack_named("split", dict(zip(SPLITS, tables)))
+    payments = reused(stack_named("split", dict(zip(SPLITS, tables))))
     # Position 0 is a category that all payments share, and yields the overall rate.
     values = long_form(payments, ["''", *map(quoted, columns)], "split", ID, "day", LABEL)
     values = values.withColumn(VALUE, category(VALUE))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.names import ID, LABEL
-from riskloom.operators.dedupe import once
 from riskloom.operators.outcomes import latest_verdicts
 from riskloom.operators.reshape import stack, stack_named
 from riskloom.sources import files
@@ -29,21 +28,22 @@ class LabelTable:
         """Add the transactions that the table lacks, with the label they were delivered with."""
 
         def add_missing(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            return stack([stored, delivered.join(stored, ["split", ID], "left_anti")])
+            key = ["split", ID]
+            return stack([stored, delivered.dropDuplicates(key).join(stored, key, "left_anti")])
 
-        delivered = stack_named("split", {"train": once(train, LABEL), "test": once(test)})
-        self.table.merge(files.unique_name("transactions"), delivered, add_missing)
+        splits = {"train": train.select(ID, LABEL), "test": test.select(ID)}
+        self.table.merge(files.unique_name("payments"), stack_named("split", splits), add_missing)
 
     def merge_reports(self, reports: DataFrame) -> None:
         """Apply the decisive reports on known transactions. Merging one twice changes nothing."""
 
-        def keep_newer(stored: DataFrame, offers: DataFrame) -> DataFrame:
+        def keep_newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            offer = F.struct("reported_at", "report_id", "label").alias("offer")
+            offers = latest_verdicts(arrived).select(ID, offer)
             newer = F.greatest("verdict", "offer")
             return stored.join(offers, ID, "left").withColumn("verdict", newer)
 
-        offer = F.struct("reported_at", "report_id", "label").alias("offer")
-        offers = latest_verdicts(reports).select(ID, offer)
-        self.table.merge(files.unique_name("reports"), offers, keep_newer)
+        self.table.merge(files.unique_name("reports"), reports, keep_newer)
 
     def current(self) -> DataFrame:
         """The label in force, the report behind it, and whether it overturns the delivered one."""

@@ -77,7 +77,9 @@ def local_table(
     """A few rows of metadata as a table of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    # The limit tells the optimiser that the table is empty, so that it drops joins with it.
+    return table if records else table.limit(0)
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:

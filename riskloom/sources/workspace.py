@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import ConfigurationError
+from riskloom.sizing import is_small
 from riskloom.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -44,6 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Rows that a plan reads several times: ``materialize`` them unless recomputing is cheaper."""
+    return df if is_small(df) else materialize(df)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint; faster than Parquet for ML vectors."""
     shared_root(df.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.functions.clock import HOUR, MICROS, paid_micros
 from riskloom.names import CAPTURED_AT, CARD, DEVICE, ID, POSTED_AT, SECONDS
 from riskloom.operators.dedupe import once
-from riskloom.operators.joins import left_join, lookup
+from riskloom.operators.joins import hot_keys, salted_join
 from riskloom.operators.reshape import stack
 from riskloom.parallel import concurrently
 from riskloom.sources import files
@@ -47,20 +47,24 @@ class LiveIdentityJoin:
     def _apply(self, load: str, batch: DataFrame) -> None:
         parts = self.table.parts_of(batch)
         self._arrivals.append(load, batch)
-        self.table.replace(load, _match(self._arrivals.read(parts)), parts)
+        with cached(_candidates(self._arrivals.read(parts))) as candidates:
+            self.table.replace(load, _timely_or_unmatched(candidates), parts)
 
 
-def _match(arrivals: DataFrame) -> DataFrame:
-    """Each payment with every distinct capture within ``MAX_LAG`` of it, or once with none."""
+def _candidates(arrivals: DataFrame) -> DataFrame:
+    """Each payment with every distinct capture of its id, or once with none."""
     payments = once(arrivals.where(F.isnotnull("paid")), CARD, "paid")
     captures = arrivals.where(F.isnotnull("captured")).select(ID, "captured", *DEVICE_COLUMNS)
-    lag = F.col("captured") - F.col("paid")
-    timely = (
-        lookup(captures.distinct(), payments, [ID], "inner")
-        .where(F.abs(lag) <= MAX_LAG * MICROS)
-        .select(ID, lag.alias("lag_micros"), *DEVICE_COLUMNS)
-    )
-    return left_join(payments.drop("paid"), timely)
+    busy = hot_keys(captures, [ID])
+    joined = salted_join(payments, captures.distinct(), [ID], "left", right_hot=busy)
+    return joined.withColumn("lag_micros", F.col("captured") - F.col("paid"))
+
+
+def _timely_or_unmatched(candidates: DataFrame) -> DataFrame:
+    """The captures within ``MAX_LAG`` of their payment, and a bare row for a payment without."""
+    is_timely = F.abs("lag_micros") <= MAX_LAG * MICROS
+    matches = candidates.groupBy(ID, CARD).agg(F.count_if(is_timely).alias("matches"))
+    return stack([candidates.where(is_timely), matches.where(F.col("matches") == 0)])
 
 
 def stream_identity_join(
