@@ -11,6 +11,7 @@ from riskloom.names import ID, PROBABILITY
 from riskloom.operators import contract
 from riskloom.operators.outcomes import valid_scores
 from riskloom.operators.reshape import stack
+from riskloom.sizing import collect_bounded
 from riskloom.sources import files
 from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_tables
@@ -60,6 +61,13 @@ def missing_scores(
     )
 
 
+def copy_new_runs(scores: SnapshotTable, predictions: DataFrame) -> None:
+    """Add the rows of the runs that the table does not hold yet, as they are."""
+    runs = collect_bounded(scores.read().select("run_id").dropna().distinct(), "runs")
+    copied = F.col("run_id").isin([run_id for (run_id,) in runs])
+    scores.append(files.unique_name("runs"), predictions.where(~copied))
+
+
 def backfill(
     scores: SnapshotTable,
     transactions: DataFrame,
@@ -85,6 +93,6 @@ def score_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     width = id_range_width(predictions.select(ID).union(transactions.select(ID)))
     scores = score_history(spark, output_folder(spark, output_dir, "backfill"), width)
-    scores.append("past predictions", predictions)
+    copy_new_runs(scores, predictions)
     backfill(scores, transactions, identity, all_models(saved_models))
     return scores.read().where(F.isnotnull("model_id")).select(ID, "model_id", PROBABILITY)

@@ -53,7 +53,7 @@ class IncrementalSilver:
         self.table = SnapshotTable(spark, path, joined, SECONDS, range_seconds, regroup=False)
 
     def land(self, transactions: DataFrame, identity: DataFrame) -> None:
-        """File whole months of rows under their load. Landing a month again adds no rows."""
+        """File rows under their month of arrival, in place of what that month held before."""
         arrivals = {
             TRANSACTIONS: (transactions, {LOAD: load_month(POSTED_AT), PART: self.table.part}),
             IDENTITY: (identity, {LOAD: load_month(CAPTURED_AT)}),
@@ -73,15 +73,16 @@ class IncrementalSilver:
         concurrently(self._spark, write, arrivals)
 
     def refresh(self) -> None:
-        """Apply, oldest first, every landed load that the table has not recorded yet."""
-        applied = set(self.table.loads())
-        names = (files.list_names(self._spark, self._landing(name)) for name in self._schemas)
-        landed = {name.removeprefix(f"{LOAD}=") for listing in names for name in listing}
-        if landed <= applied:
-            return
+        """Apply, oldest first, every landed month that is new or has grown since it was applied."""
         payments, captures = concurrently(self._spark, self._landed, [TRANSACTIONS, IDENTITY])
+        sizes = stack([payments.select(LOAD), captures.select(LOAD)]).groupBy(LOAD).count()
+        names = {month: f"{month}#{rows}" for month, rows in collect_bounded(sizes, "months")}
+        recorded = self.table.loads()
+        applied = {month for month, name in names.items() if name in recorded}
+        if applied == names.keys():
+            return
         reach = _reach_of_loads(payments, captures)
-        for load in sorted(landed - applied):
+        for load in sorted(names.keys() - applied):
             applied.add(load)
             ranges = sorted({part for month, part in reach if month == load})
             sources = sorted(applied & {month for month, part in reach if part in ranges})
@@ -91,7 +92,7 @@ class IncrementalSilver:
                 payments.where(is_source & F.col(PART).isin(ranges)).drop(LOAD, PART),
                 captures.where(is_source).drop(LOAD),
             )
-            self.table.replace(load, fill_numeric_gaps(revised), ranges)
+            self.table.replace(names[load], fill_numeric_gaps(revised), ranges)
 
     def _landing(self, name: str) -> str:
         return files.join(self._folder, "landing", name)

@@ -14,13 +14,15 @@ from pyspark.sql.types import StringType
 from riskloom.errors import SchemaError
 from riskloom.functions.numeric import quoted
 from riskloom.names import ID
-from riskloom.sizing import TASK_ROWS, fits_broadcast, fits_one_task
+from riskloom.sizing import TASK_ROWS, fits_broadcast, is_small
 from riskloom.sources.tables import local_table
 
 # Bounds the broadcast list. Any further key has under a thousandth of the rows and joins unsalted.
 MAX_HOT_KEYS = 1000
 # The search for hot keys looks at this many of the rows that fill a task.
-PROBES_PER_TASK = 1000
+PROBES_PER_TASK = 200
+# Bounds the copies of a hot key's partners. No shuffle has more partitions to offer than this.
+MAX_WAYS = 100_000
 
 _WAYS, _MATCHED, _LEFT_SALT, _RIGHT_SALT = "_ways", "_matched", "_left_salt", "_right_salt"
 
@@ -53,17 +55,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The counts are estimated from a sample of the key columns, so next to nothing is shuffled. They
     only spread the join, which takes every row whether its key is listed or not.
     """
-    if fits_one_task(rows):
+    if is_small(rows):
         return None
     task_rows = TASK_ROWS.of(rows.sparkSession)
     probes = min(PROBES_PER_TASK, task_rows)
     columns = [quoted(key) for key in keys]
     counted = (
         rows.select(*columns)
-        .dropna()
         .sample(probes / task_rows, seed=1)
         .groupBy(*columns)
-        .agg(F.ceil(F.count("*") / probes).cast("int").alias(_WAYS))
+        .agg(F.least(F.ceil(F.count("*") / probes), F.lit(MAX_WAYS)).cast("int").alias(_WAYS))
     )
     found = counted.where(F.col(_WAYS) > 1).orderBy(F.desc(_WAYS)).take(MAX_HOT_KEYS)
     return local_table(rows.sparkSession, found, counted.schema) if found else None
@@ -94,8 +95,12 @@ def salted_join(
 
 
 def _split(rows: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
-    """Salt by input partition, which a retried task repeats exactly, unlike a random number."""
-    share = F.spark_partition_id() % F.coalesce(_WAYS, F.lit(1))
+    """Salt by input partition, which a retried task repeats exactly, unlike a random number.
+
+    A row with a null key has no partner to meet, so it may go anywhere.
+    """
+    keyless = (F.when(F.isnull(quoted(key)), MAX_WAYS) for key in keys)
+    share = F.spark_partition_id() % F.coalesce(_WAYS, *keyless, F.lit(1))
     return rows.join(F.broadcast(hot), keys, "left").withColumn(salt, share).drop(_WAYS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from riskloom.errors import SizeLimitError
 
 MEBIBYTE = 1 << 20
+ROW_GROUP_BYTES = 128 * MEBIBYTE
 
 
 @dataclass(frozen=True)
@@ -22,14 +23,12 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Up to this much stored input, even the largest group is ordered by an ordinary window.
+# Up to this much stored input, skew cannot hurt, and joins and windows are plain ones.
 SMALL_INPUT_BYTES = Limit("spark.riskloom.smallInputBytes", 16 * MEBIBYTE)
 # Stored input from which a lookup table may be derived and still be sent to every executor.
 BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 2 * MEBIBYTE)
-# Stored input that one task can take. Larger join inputs are searched for hot keys first.
-TASK_BYTES = Limit("spark.riskloom.taskBytes", 128 * MEBIBYTE)
-# Rows of one key, or edges of a graph, that one task can take.
-TASK_ROWS = Limit("spark.riskloom.taskRows", 1_000_000)
+# Rows of one key, or edges of a graph, that one task may be given.
+TASK_ROWS = Limit("spark.riskloom.taskRows", 100_000)
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -42,21 +41,18 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= SMALL_INPUT_BYTES.of(df.sparkSession)
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    return input_bytes(df) <= TASK_BYTES.of(df.sparkSession)
-
-
 def fits_broadcast(df: DataFrame) -> bool:
     return input_bytes(df) <= BROADCAST_BYTES.of(df.sparkSession)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share a single small file, which one task may scan alone, among the cores.
+    """Share a single file that may be one row group, and so one task, among the cores.
 
     This pays ahead of heavy row work. Any other input comes in several splits and is left alone.
     """
-    tasks = min(df.sparkSession.sparkContext.defaultParallelism, 2 * input_bytes(df) // MEBIBYTE)
-    if tasks > 1 and fits_one_task(df) and len(df.inputFiles()) == 1:
+    size = input_bytes(df)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, 2 * size // MEBIBYTE)
+    if tasks > 1 and size <= ROW_GROUP_BYTES and len(df.inputFiles()) == 1:
         return df.repartition(tasks)
     return df
 

@@ -96,8 +96,8 @@ class SnapshotTable:
     def replace(self, load: str, rows: DataFrame, parts: Collection[int]) -> None:
         """Empty the given parts and add ``rows``, as one step. A known load changes nothing.
 
-        Of the loads named ``<stream>#<batch>`` only a stream's latest is remembered, as Spark
-        never repeats an earlier one.
+        Of the loads named ``<series>#<number>``, such as the batches of a stream, only the latest
+        of each series is remembered.
         """
         manifest = self._manifest()
         if load in manifest["loads"]:

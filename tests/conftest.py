@@ -1,19 +1,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from riskloom import sizing
 from tests.odd_inputs import odd_tables
-from tests.support import settings, write_inputs
-
-# With these, a few hundred rows take the plans that are meant for terabytes.
-LARGE_INPUT_SETTINGS = {
-    sizing.SMALL_INPUT_BYTES.key: -1,
-    sizing.BROADCAST_BYTES.key: -1,
-    sizing.TASK_BYTES.key: -1,
-    sizing.TASK_ROWS.key: 10,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-}
+from tests.support import LARGE_INPUT_SETTINGS, settings, write_inputs
 
 
 @pytest.fixture(scope="session")

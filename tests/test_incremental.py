@@ -67,8 +67,12 @@ def test_silver_follows_late_rows_and_rewrites_only_the_ranges_they_touch(spark,
     assert table.read([1]).inputFiles() == second_week
 
     table = load(*january)
+    assert table.read([1]).inputFiles() == second_week
     assert rows_of(table.read(), ID, "id_01") == expected
-    assert table.loads() == ["2024-01", "2024-02"]
+
+    table = load([*january[0], (4, DAY, at(DAY))], january[1])
+    assert rows_of(table.read(), ID, "id_01") == [*expected, (4, 0)]
+    assert table.loads() == ["2024-01#5", "2024-02#3"]
 
 
 def test_backfill_keeps_existing_scores_and_adds_nothing_the_second_time(spark, odd_dir, folder):

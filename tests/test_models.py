@@ -165,7 +165,7 @@ class TestRetraining:
 
 
 class TestRidge:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def rows(self):
         draw = np.random.default_rng(1)
         signal, card = draw.normal(size=300), np.arange(300) % 17

@@ -56,9 +56,9 @@ def test_left_join_names_the_columns_that_both_sides_have(spark):
         left_join(left, right, "k")
 
 
-@pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_a_key_with_all_rows_is_joined_in_many_tasks(spark, large_plans, hot_side):
-    hot = materialize(spark.range(0, 1200, 1, 12).selectExpr("7L AS k", "id AS a"))
+@pytest.mark.parametrize(("hot_side", "key"), [("left", "7"), ("right", "7"), ("left", "NULL")])
+def test_a_key_with_all_rows_is_joined_in_many_tasks(spark, large_plans, hot_side, key):
+    hot = materialize(spark.range(0, 1200, 1, 12).selectExpr(f"BIGINT({key}) AS k", "id AS a"))
     unique = spark.range(10).selectExpr("id AS k", "id AS b")
     with settings(spark, MANY_TASKS | {"spark.sql.files.minPartitionNum": 12}):
         joined = left_join(*((hot, unique) if hot_side == "left" else (unique, hot)), "k")

@@ -1,12 +1,23 @@
 """Every job with a fixed result returns what its SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from riskloom.catalog import JOBS
 from riskloom.errors import LayerError, TrainingError
 from riskloom.statements import sql_of
 from tests.odd_inputs import odd_tables
-from tests.support import assert_same_rows, plan_of, query, sample_dir, write_inputs
+from tests.support import (
+    LARGE_INPUT_SETTINGS,
+    assert_same_rows,
+    plan_of,
+    query,
+    sample_dir,
+    settings,
+    write_inputs,
+)
 
 STATED = [name for name, job in JOBS.items() if sql_of(job)]
 # Jobs with a row per column or feature even without data, from which their SQL takes the names.
@@ -24,49 +35,79 @@ STATED_WITHOUT_DATA = sorted(set(STATED) - {*PROFILE_SIZES, "resume_after_stop"}
 UNSCALABLE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    """Runs, models and the headers of CSV files, but not one payment."""
-    tables = odd_tables()
-    return write_inputs(
-        tmp_path_factory.mktemp("empty"),
-        scoring_runs=tables["scoring_runs"],
-        saved_models=tables["saved_models"],
-        csv_lines=[line for line in tables["csv_lines"] if line["line_no"] == 1],
-    )
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The jobs that the selected tests of a class name, run side by side as each is tiny."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        rows = result.toArrow()
+        assert not any(join in plan_of(result) for join in UNSCALABLE_JOINS)
+        return rows
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with settings(spark, request.cls.session_settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def check(results, name, data_dir):
+    assert_same_rows(results[name].result(), query(data_dir, sql_of(JOBS[name])))
+
+
+class TestSampleTables:
+    session_settings = {}
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls):
+        return sample_dir("sf0.001")
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), query(data_dir, sql_of(JOBS[name])))
-    assert not any(join in plan_of(result) for join in UNSCALABLE_JOINS)
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, results, data_dir, name):
+        check(results, name, data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.001"))
+class TestOddRowsUnderThePlansForLargeInputs:
+    session_settings = LARGE_INPUT_SETTINGS
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, odd_dir):
+        return odd_dir
 
-@pytest.mark.parametrize("name", STATED)
-def test_odd_rows_under_the_plans_for_large_inputs(spark, large_plans, odd_dir, name):
-    check(spark, name, odd_dir)
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, results, data_dir, name):
+        check(results, name, data_dir)
 
 
-@pytest.mark.parametrize("name", STATED_WITHOUT_DATA)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+class TestEmptyTables:
+    session_settings = {}
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        """Runs, models and the headers of CSV files, but not one payment."""
+        tables = odd_tables()
+        return write_inputs(
+            tmp_path_factory.mktemp("empty"),
+            scoring_runs=tables["scoring_runs"],
+            saved_models=tables["saved_models"],
+            csv_lines=[line for line in tables["csv_lines"] if line["line_no"] == 1],
+        )
 
-@pytest.mark.parametrize("name", PROFILE_SIZES)
-def test_profiles_of_empty_tables_list_every_column(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    rows = result.collect()
-    counts = [column for column, data_type in result.dtypes if data_type == "bigint"]
-    assert len(rows) == PROFILE_SIZES[name]
-    assert all(row[count] == 0 for row in rows for count in counts)
+    @pytest.mark.parametrize("name", STATED_WITHOUT_DATA)
+    def test_result(self, results, data_dir, name):
+        check(results, name, data_dir)
 
+    @pytest.mark.parametrize("name", PROFILE_SIZES)
+    def test_a_profile_lists_every_column(self, results, name):
+        profile = results[name].result()
+        counts = [column for column in profile.columns if column.type == pa.int64()]
+        assert profile.num_rows == PROFILE_SIZES[name]
+        assert all(set(column.to_pylist()) == {0} for column in counts)
 
-def test_a_run_on_empty_tables_stops_at_training(spark, empty_dir):
-    with pytest.raises(LayerError, match="scoring") as failure:
-        JOBS["resume_after_stop"](spark, empty_dir)
-    assert isinstance(failure.value.__cause__, TrainingError)
+    @pytest.mark.parametrize("name", ["end_to_end_scoring", "model_odds_ratios", "anomaly_scoring"])
+    def test_training_is_refused(self, results, name):
+        with pytest.raises((LayerError, TrainingError), match="There is no"):
+            results[name].result()
