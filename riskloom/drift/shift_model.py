@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import feature_sql, shared_numeric_columns
+from riskloom.functions.numeric import feature_sql, shared_numeric_columns, signed_log_sql
 from riskloom.models import training
 from riskloom.names import CARD, ID, LABEL, SECONDS
 from riskloom.operators import roc
@@ -56,7 +56,7 @@ def _shaped(transactions: DataFrame, features: Sequence[str], is_test: int) -> D
         ID,
         f"{is_test} AS is_test",
         f"INT(pmod({ID}, {len(FOLDS)})) AS fold",
-        *(f"asinh({value}) AS input_{i}" for i, value in enumerate(values)),
+        *(f"{signed_log_sql(value)} AS input_{i}" for i, value in enumerate(values)),
     )
 
 

@@ -80,6 +80,11 @@ def feature_sql(field: T.StructField | None) -> str:
     return f"nanvl(coalesce({number_sql(field)}, 0D), 0D)"
 
 
+def signed_log_sql(value: str) -> str:
+    """A scale that keeps the long tails of amounts and counters from drowning all else."""
+    return f"signum({value}) * log1p(abs({value}))"
+
+
 def present(value: Column | str) -> Column:
     """The value with NaN turned into null, so that aggregates skip both."""
     return F.nanvl(value, F.lit(None).cast("double"))

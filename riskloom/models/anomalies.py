@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import TrainingError
-from riskloom.functions.numeric import numbers_sql, shared_numeric_columns
+from riskloom.functions.numeric import numbers_sql, shared_numeric_columns, signed_log_sql
 from riskloom.names import CARD, ID, LABEL, SECONDS, SPLITS
 from riskloom.operators.covariance import moments, reciprocal
 from riskloom.operators.matrices import filled_matrix, packed, symmetric_inverse
@@ -84,9 +84,7 @@ class NormalProfile:
 
 
 def _compressed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A signed logarithm keeps the long tails of amounts and counters from drowning all else."""
-    logs = (f"signum({x}) * log1p(abs({x}))" for x in numbers_sql(rows, features))
-    return packed(rows, logs, f"BIGINT({ID}) AS {ID}")
+    return packed(rows, map(signed_log_sql, numbers_sql(rows, features)), f"BIGINT({ID}) AS {ID}")
 
 
 def flag_anomalies(train: DataFrame, test: DataFrame, folder: str) -> DataFrame:

@@ -238,7 +238,7 @@ class TestShiftModel:
         assert auc > 0.6 and not scored.duplicated(["split", ID]).any()
 
     def test_is_undecided_where_the_other_fold_lacks_a_split(self, spark):
-        train = local_table(spark, [(1, 0.0), (2, 0.0), (2, 0.0)], f"{ID} bigint, x double")
+        train = local_table(spark, [(1, 0.0), (2, -1e12), (2, -1e12)], f"{ID} bigint, x double")
         scores = dict(rows_of(novelty(train, train.where(f"{ID} = 2")), ID, "test_probability"))
         assert scores == {1: pytest.approx(0.5), 2: 0.5}
 
