@@ -31,7 +31,16 @@ from riskloom.features import (
     signals,
 )
 from riskloom.incremental import backfill, current_scores, labels, silver_refresh
-from riskloom.models import anomalies, challengers, per_product, retraining, ridge, saved, selection
+from riskloom.models import (
+    anomalies,
+    behaviour,
+    challengers,
+    per_product,
+    retraining,
+    ridge,
+    saved,
+    selection,
+)
 from riskloom.plans import (
     bronze,
     declared_ingest,
@@ -120,6 +129,7 @@ JOBS: dict[str, Job] = {
         challengers.class_weighted_scoring,
         challengers.categorical_model_scoring,
         challengers.boosted_trees_scoring,
+        behaviour.behaviour_model_scoring,
         per_product.per_product_models,
         retraining.retrain_with_reports,
         ridge.model_odds_ratios,

@@ -18,14 +18,23 @@ from riskloom.features.spec import FeatureSpec
 from riskloom.functions.clock import DAY
 from riskloom.models import challengers, ridge, saved, training
 from riskloom.models.anomalies import NormalProfile, flag_anomalies
+from riskloom.models.behaviour import behaviour_features
 from riskloom.models.linear import LinearModel
 from riskloom.models.per_product import model_folder, score_by_product
 from riskloom.models.retraining import matured_history
 from riskloom.models.selection import select_features
 from riskloom.names import ID, LABEL, PROBABILITY
 from riskloom.plans.silver import joined_split
-from riskloom.sources.tables import local_table, read_table
-from tests.support import at, input_frame, pairwise_auc, query, rows_of, sample_dir
+from riskloom.sources.tables import local_table, read_table, read_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    input_frame,
+    pairwise_auc,
+    query,
+    rows_of,
+    sample_dir,
+)
 
 REPORTED = "SELECT TransactionID FROM fraud_reports WHERE lower(trim(verdict)) = 'fraud'"
 JOINED_TEST_IDS = f"SELECT {ID} FROM test_transaction LEFT JOIN test_identity USING ({ID})"
@@ -80,6 +89,7 @@ class TestBaseline:
         ("class_weighted_scoring", "."),
         ("categorical_model_scoring", "."),
         ("boosted_trees_scoring", "."),
+        ("behaviour_model_scoring", None),
         ("per_product_models", None),
     ],
 )
@@ -116,6 +126,24 @@ def test_indicators_ignore_case_and_an_unseen_value_sets_none(spark):
     assert model.transform(with_tokens({"new": (0, 1)})).first().indicators.numNonzeros() == 0
 
 
+def test_nothing_later_than_a_payment_changes_its_behaviour_features(spark, odd_dir):
+    names = ("train_transaction", "test_transaction", "test_identity", "fraud_reports")
+    past, current, identity, reports = read_tables(spark, odd_dir, *names)
+    moment = 70 * DAY
+    reported = reports.where(F.col("reported_at") <= at(moment))
+    # Some odd reports precede their payment, and put it on record early.
+    named = [key for (key,) in rows_of(reported, ID)]
+    made = F.col("TransactionDT") <= moment
+    on_record = [table.where(made | F.col(ID).isin(named)) for table in (past, current)]
+
+    def of_payments_made(features):
+        return features.join(current.where(made), ID, "left_semi").toArrow()
+
+    then = of_payments_made(behaviour_features(*on_record, identity, reported))
+    assert 0 < then.num_rows < current.select(ID).distinct().count()
+    assert_same_rows(of_payments_made(behaviour_features(past, current, identity, reports)), then)
+
+
 def test_rare_and_new_products_fall_back_to_the_shared_model(spark, folder):
     train = grouped_rows(spark, "ProductCD string", {"a/b": (2, 6), "rare": (1, 7), None: (5, 4)})
     products = dict.fromkeys(["a/b", "A/B", "rare", None], (0, 1))
