@@ -1,21 +1,14 @@
 """Approximate profiles. Each reads its input once and shuffles sketches rather than rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.spec import FeatureSpec
-from riskloom.functions.numeric import array_sql, present, quoted
+from riskloom.functions.numeric import array_sql, numbers_sql, quoted
 from riskloom.names import CARD, DATASETS, DEVICE
-from riskloom.operators.reshape import (
-    POSITION,
-    VALUE,
-    long_form,
-    long_numbers,
-    name_positions,
-    stack_named,
-)
+from riskloom.operators.reshape import POSITION, VALUE, long_form, name_positions, stack_named
 from riskloom.plans.silver import joined_split
 from riskloom.sizing import spread
 from riskloom.sources.tables import read_split, read_tables
@@ -37,13 +30,15 @@ def quantile_estimates(
     df: DataFrame, features: Sequence[str], percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Per feature and percent, a value of about that rank. Null and NaN are skipped."""
+    sketches = (
+        f"kll_sketch_agg_double(nanvl({number}, NULL), {QUANTILE_SKETCH_SIZE})"
+        for number in numbers_sql(df, features)
+    )
+    merged = F.kll_merge_agg_double(VALUE, QUANTILE_SKETCH_SIZE)
     ranks = F.lit([pct / 100 for pct in percents])
-    sketch = F.kll_sketch_agg_double(VALUE, QUANTILE_SKETCH_SIZE)
-    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
     stats = (
-        _with_merge_group(long_numbers(df, features).where(present(VALUE).isNotNull()))
-        .groupBy(POSITION, "_group")
-        .agg(sketch.alias("sketch"))
+        _per_merge_group(df, sketches)
+        .where(F.kll_sketch_get_n_double(VALUE) > 0)
         .groupBy(POSITION)
         .agg(
             F.kll_sketch_get_n_double(merged).alias("value_count"),
@@ -64,16 +59,13 @@ def quantile_estimates(
 
 def cardinality_estimates(df: DataFrame) -> DataFrame:
     """Per column of any type, its exact number of values and about how many of them differ."""
-    hashes = (f"IF({c} IS NULL, NULL, xxhash64({c}))" for c in map(quoted, df.columns))
-    sketches = array_sql(
-        f"struct(count({quoted(name)}) AS non_null, hll_sketch_agg({h}, {REGISTER_BITS}) AS sketch)"
-        for name, h in zip(df.columns, hashes)
+    sketches = (
+        f"struct(count({column}) AS non_null, "
+        f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {REGISTER_BITS}) AS sketch)"
+        for column in map(quoted, df.columns)
     )
     stats = (
-        _with_merge_group(df)
-        .groupBy("_group")
-        .agg(F.expr(sketches).alias("sketches"))
-        .select(F.posexplode("sketches").alias(POSITION, VALUE))
+        _per_merge_group(df, sketches)
         .groupBy(POSITION)
         .agg(
             F.sum(f"{VALUE}.non_null").alias("non_null"),
@@ -103,6 +95,16 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], share: float = HEAVY_SHARE
     )
 
 
+def _per_merge_group(df: DataFrame, aggregates_sql: Iterable[str]) -> DataFrame:
+    """The ``position`` and ``value`` of each aggregate, once per merge group.
+
+    The rows stay wide until then, as Spark sorts its input when a task has over 128 sketch groups.
+    """
+    aggregates = F.expr(array_sql(aggregates_sql)).alias("aggregates")
+    groups = _with_merge_group(df).groupBy("_group").agg(aggregates)
+    return groups.select(F.posexplode("aggregates").alias(POSITION, VALUE))
+
+
 def _with_merge_group(df: DataFrame) -> DataFrame:
     return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
 
