@@ -94,13 +94,18 @@ def input_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> Dat
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = spark.conf.getAll
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key in values:
-            spark.conf.unset(key)
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
 
 
 def plan_of(df: DataFrame) -> str:
