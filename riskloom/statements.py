@@ -11,5 +11,7 @@ from importlib import resources
 def sql_of(job: Callable) -> str | None:
     """The statement of a job, or None if its result is not fixed, as with a fitted model."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
