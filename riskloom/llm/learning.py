@@ -32,8 +32,8 @@ class Adam:
         rate = self._rate * (1 - self._taken / self._steps)
         self._taken += 1
         unbiased = (1 - 0.999**self._taken) ** 0.5 / (1 - 0.9**self._taken)
-        for name, gradient in gradients.items():
-            weight, mean, square = self._weights[name], self._means[name], self._squares[name]
+        for name, weight in self._weights.items():
+            gradient, mean, square = gradients[name], self._means[name], self._squares[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             weight -= rate * (unbiased * mean / (np.sqrt(square) + 1e-6) + self._decay * weight)

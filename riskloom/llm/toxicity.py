@@ -1,6 +1,6 @@
 """Score toxicity with a bidirectional GRU over all overlapping windows of a text.
 
-Each term enters as its word embedding and the mean embedding of its character trigrams, so unseen
+Each term enters as its word embedding and the mean embedding of its character grams, so unseen
 spellings and inflections still carry meaning. A document scores as its worst window, so one insult
 at the end of a long text counts in full. Labels are per document, and training likewise corrects
 the window that currently scores highest (multiple-instance learning).
@@ -13,75 +13,46 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import annotate
 from riskloom.llm.gru import initial_weights, loss_gradients, window_logits
-from riskloom.llm.learning import Adam, Weights, random_weights, sigmoid
-from riskloom.llm.ragged import bounds_of, owners_of, ranges
+from riskloom.llm.learning import Adam, Weights, sigmoid
 from riskloom.llm.sampling import binary_labels, labelled_sample
 from riskloom.llm.scratch import temporary_tables
-from riskloom.llm.spans import GOLDEN_GAMMA, split_terms, utf8
+from riskloom.llm.spans import split_terms, window_hashes
+from riskloom.llm.term_inputs import FEATURES, Entries, Windows, initial_embeddings, look_up
 from riskloom.sizing import MEBIBYTE
 
 THRESHOLD = 0.3
-WINDOW, STRIDE = 32, 24
 UNITS = 12
-WORD_FEATURES, CHARACTER_FEATURES = 8, 8
-TRIGRAM_BITS = 15
-MAX_VOCABULARY = 30_000
 WINDOWS_AT_ONCE = 768
 # Documents of each label in a training step.
 BATCH_ROWS = 12
 # The share of terms that a step treats as unknown words, so that the characters learn too.
-WORD_DROPOUT = 0.25
+WORD_DROPOUT = 0.1
+# Embeddings move slowly, or those of rare words would learn single documents by heart.
+NETWORK_RATE, EMBEDDING_RATE = 0.01, 0.0005
+# After each such stretch of steps, the clean examples that score high are drawn more often.
+MINING_STEPS = 60
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """At most a few MiB. Without examples of both kinds it has no weights, only a base rate."""
+    """About 5 MiB for any corpus. Without examples of both kinds it has only a base rate."""
 
     base_rate: float
     vocabulary: pa.Array | None = None
     weights: Weights | None = None
 
 
-class Windows:
-    """A batch of texts as overlapping windows over its distinct terms."""
-
-    def __init__(self, texts: pa.Array):
-        spans = split_terms(texts)
-        encoded = spans.strings().dictionary_encode()
-        self.terms, self.tokens, self.lengths = encoded.dictionary, encoded.indices.to_numpy(), spans.counts
-        counts = (self.lengths > 0) + -(-np.maximum(self.lengths - WINDOW, 0) // STRIDE)
-        owners, self.bounds = owners_of(counts), bounds_of(counts)
-        # The last window moves back to end with the text, so only short texts are padded.
-        offsets = np.minimum(ranges(0, counts) * STRIDE, np.maximum(self.lengths - WINDOW, 0)[owners])
-        self._starts, self._sizes = spans.bounds[owners] + offsets, self.lengths[owners]
-
-    def terms_in(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """As (step, window): the number of each term, and whether the text reaches that far."""
-        steps = np.arange(WINDOW)[:, None]
-        terms = self.tokens.take(self._starts[windows] + steps, mode="clip")
-        return terms, steps < self._sizes[windows]
-
-    def logits(self, weights: Weights, embedded: np.ndarray) -> np.ndarray:
-        logits = np.empty(self.bounds[-1])
-        for at in range(0, len(logits), WINDOWS_AT_ONCE):
-            some = slice(at, at + WINDOWS_AT_ONCE)
-            terms, present = self.terms_in(some)
-            logits[some] = window_logits(weights, _inputs(embedded, terms, present), present)
-        return logits
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 4000,
-    sample_bytes: int = 4 * MEBIBYTE,
-    steps: int = 300,
+    sample_bytes: int = 3 * MEBIBYTE,
+    steps: int = 240,
 ) -> ToxicityModel:
     """Learn from a bounded sample of ``labels`` (``doc_id, label``; 1 is toxic, 0 is not).
 
@@ -90,7 +61,6 @@ def fit_toxicity(
     included, and texts without a term are ignored.
     """
     sample = labelled_sample(docs, binary_labels(labels), sample_rows, per_label=True)
-    sample = sample.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     with temporary_tables(docs.sparkSession) as store:
         sample = store(sample.withColumn("bytes", F.octet_length("text")))
         sizes = sample.drop("text").toArrow().to_pandas().sort_values(["bytes", "doc_id"])
@@ -111,113 +81,85 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityModel:
-    """Fit on texts that have a term each, drawing both labels equally often."""
-    base_rate = float(labels.mean()) if len(labels) else 0.0
-    if base_rate in (0, 1):
-        return ToxicityModel(base_rate)
+    """Fit the network, drawing both labels equally often."""
+    rows = _one_per_family(texts, labels)
+    texts, labels = texts.take(rows), labels[rows].astype(np.float32)
+    clean, toxic = (np.flatnonzero(labels == label) for label in (0, 1))
+    if not len(clean) or not len(toxic):
+        return ToxicityModel(float(len(toxic) > 0))
     random = np.random.default_rng(0)
-    vocabulary, weights = _initial_embeddings(Windows(texts), labels, random)
-    weights |= initial_weights(random, WORD_FEATURES + CHARACTER_FEATURES, UNITS)
-    optimizer = Adam(weights, rate=0.01, steps=steps)
-    by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
-    for _ in range(steps):
-        rows = np.concatenate([random.choice(rows, BATCH_ROWS) for rows in by_label])
+    vocabulary, embeddings = initial_embeddings(Windows(texts), labels, random)
+    network = initial_weights(random, 2 * FEATURES, UNITS)
+    model = ToxicityModel(float(labels.mean()), vocabulary, embeddings | network)
+    optimizers = Adam(network, NETWORK_RATE, steps, 0.1), Adam(embeddings, EMBEDDING_RATE, steps)
+    chances = None
+    for step in range(1, steps + 1):
+        drawn = random.choice(clean, BATCH_ROWS, p=chances), random.choice(toxic, BATCH_ROWS)
+        rows = np.concatenate(drawn)
         windows = Windows(texts.take(rows))
-        words = _word_numbers(windows.terms, vocabulary)
-        words = words * (random.random(len(words)) >= WORD_DROPOUT)
-        optimizer.step(_gradients(weights, windows, words, labels[rows].astype(np.float32)))
-    return ToxicityModel(base_rate, vocabulary, weights)
+        entries = look_up(windows.terms, vocabulary)
+        entries.words[random.random(len(entries.words)) < WORD_DROPOUT] = 0
+        gradients = worst_window_gradients(model.weights, windows, entries, labels[rows])
+        for optimizer in optimizers:
+            optimizer.step(gradients)
+        if step % MINING_STEPS == 0 and step < steps:
+            hardness = predict(model, texts.take(clean)) ** 2 + 1e-4
+            chances = hardness / hardness.sum()
+    return model
 
 
 def predict(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     windows = Windows(texts)
     scores = np.where(windows.lengths > 0, model.base_rate, 0)
     if model.weights:
-        words = _word_numbers(windows.terms, model.vocabulary)
-        logits = windows.logits(model.weights, _embed(model.weights, words, *_trigrams(windows.terms)))
-        rows = np.flatnonzero(windows.lengths)
+        embedded = look_up(windows.terms, model.vocabulary).embed(model.weights)
+        logits, rows = _logits(model.weights, windows, embedded), np.flatnonzero(windows.lengths)
         scores[rows] = sigmoid(np.maximum.reduceat(logits, windows.bounds[rows]))
     return scores
 
 
+def worst_window_gradients(
+    weights: Weights, windows: Windows, entries: Entries, labels: np.ndarray
+) -> Weights:
+    """Of the mean log loss of each document's highest-scoring window."""
+    embedded = entries.embed(weights)
+    logits = _logits(weights, windows, embedded)
+    worst = [start + logits[start:end].argmax() for start, end in pairwise(windows.bounds)]
+    terms, present = windows.terms_in(np.array(worst))
+    inputs = _inputs(embedded, terms, present)
+    gradients, d_inputs = loss_gradients(weights, inputs, present, labels)
+    return gradients | entries.gradients(weights, terms[present], d_inputs.swapaxes(1, 2)[present])
+
+
 def _score(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield {"toxicity": predict(model, batch["text"])}
 
 
-def _word_numbers(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """From 1; 0 stands for all unknown words."""
-    return pc.index_in(terms, vocabulary).fill_null(-1).to_numpy() + 1
-
-
-def _trigrams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte, a hash of it with its neighbours in the term; and the bounds of the terms."""
-    data, bounds = utf8(terms)
-    own = data.astype(np.uint64)
-    before, after = np.roll(own, 1), np.roll(own, -1)
-    before[bounds[:-1]] = after[bounds[1:] - 1] = 0
-    hashes = ((before * 256 + own) * 256 + after) * GOLDEN_GAMMA
-    return (hashes >> np.uint64(64 - TRIGRAM_BITS)).view(np.int64), bounds
-
-
-def _embed(
-    weights: Weights, words: np.ndarray, trigrams: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
-    sizes = np.diff(bounds).astype(np.float32)
-    summed = np.add.reduceat(weights["trigrams"].take(trigrams, axis=0), bounds[:-1])
-    return np.hstack([weights["words"].take(words, axis=0), summed / sizes[:, None]])
+def _logits(weights: Weights, windows: Windows, embedded: np.ndarray) -> np.ndarray:
+    logits = np.empty(windows.bounds[-1])
+    for at in range(0, len(logits), WINDOWS_AT_ONCE):
+        some = slice(at, at + WINDOWS_AT_ONCE)
+        terms, present = windows.terms_in(some)
+        logits[some] = window_logits(weights, _inputs(embedded, terms, present), present)
+    return logits
 
 
 def _inputs(embedded: np.ndarray, terms: np.ndarray, present: np.ndarray) -> np.ndarray:
     inputs = embedded.take(terms, axis=0)
     inputs[~present] = 0
-    return inputs.transpose(0, 2, 1)
+    return inputs.swapaxes(1, 2)
 
 
-def _gradients(weights: Weights, windows: Windows, words: np.ndarray, labels: np.ndarray) -> Weights:
-    """Of the log loss of each document's highest-scoring window."""
-    trigrams, bounds = _trigrams(windows.terms)
-    embedded = _embed(weights, words, trigrams, bounds)
-    logits = windows.logits(weights, embedded)
-    worst = [start + logits[start:end].argmax() for start, end in pairwise(windows.bounds)]
-    terms, present = windows.terms_in(np.array(worst))
-    gradients, d_inputs = loss_gradients(weights, _inputs(embedded, terms, present), present, labels)
-    d_words, d_characters = np.hsplit(d_inputs.transpose(0, 2, 1)[present], [WORD_FEATURES])
-    terms = terms[present]
-    sizes = np.diff(bounds)[terms]
-    gradients |= {name: np.zeros_like(weights[name]) for name in ("words", "trigrams")}
-    np.add.at(gradients["words"], words[terms], d_words)
-    shares = np.repeat(d_characters / sizes[:, None], sizes, axis=0).astype(d_characters.dtype)
-    np.add.at(gradients["trigrams"], trigrams[ranges(bounds[terms], sizes)], shares)
-    return gradients
-
-
-def _initial_embeddings(
-    sample: Windows, labels: np.ndarray, random: np.random.Generator
-) -> tuple[pa.Array, Weights]:
-    """The vocabulary, and embeddings whose first feature says how much a label favours them.
-
-    From noise alone, a few dozen toxic documents would be told apart by their rare words.
+def _one_per_family(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """The texts with a term, less most near copies, whose harmless words would look guilty.
+
+    Near copies tend to agree in the lowest hash of any three consecutive terms.
     """
-    size = len(sample.terms)
-    document, term = np.divmod(np.unique(owners_of(sample.lengths) * size + sample.tokens), size)
-    spread = np.bincount(term, minlength=size)
-    known = np.argsort(-spread, kind="stable")[: min(MAX_VOCABULARY, (spread > 1).sum())]
-    trigrams, bounds = _trigrams(sample.terms)
-    sizes = np.diff(bounds)[term]
-    spelled = trigrams[ranges(bounds[term], sizes)], np.repeat(labels[document], sizes)
-    leanings = {
-        "words": np.append(0, _leaning(term, labels[document], size)[known]),
-        "trigrams": _leaning(*spelled, 1 << TRIGRAM_BITS),
-    }
-    weights = {}
-    for (name, leaning), width in zip(leanings.items(), (WORD_FEATURES, CHARACTER_FEATURES)):
-        weights[name] = 0.03 * random_weights(random, len(leaning), width)
-        weights[name][:, 0] = leaning
-    return sample.terms.take(known), weights
-
-
-def _leaning(items: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """The logarithm of an item's count in toxic texts over the count that clean ones predict."""
-    clean, toxic = (np.bincount(items[labels == label], minlength=size) for label in (0, 1))
-    return np.log((toxic + 2) / (clean * toxic.sum() / clean.sum() + 2))
+    terms = split_terms(texts)
+    hashes, families = terms.hashes(), {}
+    for row, (start, end) in enumerate(pairwise(terms.bounds)):
+        if end > start:
+            lowest = window_hashes(hashes[start:end], min(3, end - start)).min()
+            families.setdefault((lowest, labels[row]), row)
+    return np.fromiter(families.values(), np.int64)
