@@ -17,13 +17,21 @@ from riskloom.llm.documents import annotate
 from riskloom.llm.learning import Adam, Weights, random_weights, sigmoid
 from riskloom.llm.ragged import lists_to_rows, rows_to_lists
 from riskloom.llm.sampling import binary_labels, labelled_sample
-from riskloom.llm.word_vectors import POOLED_FEATURES, fit_word_vectors, pool
+from riskloom.llm.word_vectors import (
+    DIMENSIONS,
+    POOLED_FEATURES,
+    REPETITION,
+    fit_word_vectors,
+    pool,
+)
 
 THRESHOLD = 0.7
 HIDDEN_UNITS = 32
 STEPS = 1500
 BATCH_ROWS = 128
 CALIBRATION_SHARE = 0.2
+# The length from which the averages of a text are taken nearly at face value.
+STEADY_TOKENS = 100
 
 
 @dataclass(frozen=True)
@@ -34,7 +42,7 @@ class Network:
     temperature: float = 1.0
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        return _forward(self.weights, (features - self.centre) / self.scale)[1].astype(float)
+        return _forward(self.weights, _inputs(features, self.centre, self.scale))[1].astype(float)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(self.logits(features) / self.temperature)
@@ -81,7 +89,9 @@ def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
     for rows in (np.flatnonzero(labels == label) for label in (0, 1)):
         aside[random.permutation(rows)[: int(CALIBRATION_SHARE * len(rows))]] = True
     centre, scale = features[~aside].mean(axis=0), features[~aside].std(axis=0) + 1e-4
-    weights = _train((features[~aside] - centre) / scale, labels[~aside], random)
+    # Each measure of repetition is one number, and would be drowned by the whole vectors.
+    scale[REPETITION] /= DIMENSIONS**0.5
+    weights = _train(_inputs(features[~aside], centre, scale), labels[~aside], random)
     network = Network(centre, scale, weights)
     if not aside.any():
         return network
@@ -100,6 +110,12 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.1, 20, 200), key=loss))
 
 
+def _inputs(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Standard scores, damped for short texts, whose averages stray far by chance alone."""
+    tokens = np.expm1(features[:, -1:])
+    return (features - centre) / scale * np.sqrt(tokens / (tokens + STEADY_TOKENS))
+
+
 def _forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.tanh(inputs @ weights["hidden"].T + weights["hidden_bias"])
     return hidden, hidden @ weights["output"] + weights["output_bias"]

@@ -23,8 +23,9 @@ DIMENSIONS = 64
 RADIUS = 2
 # The entries of an index vector that are not zero. A byte of the token's hash places each.
 INDEX_ENTRIES = (1, -1, 1, -1)
-# Mean, spread and lag-one covariance of each dimension, and the logarithm of the length.
-POOLED_FEATURES = 3 * DIMENSIONS + 1
+# The mean and spread of each dimension, two measures of repetition, and the log of the length.
+POOLED_FEATURES = 2 * DIMENSIONS + 3
+REPETITION = slice(-3, -1)
 # Vectors that are pooled at once, which bounds the memory that a long text takes.
 POOLING_STEP = 4096
 
@@ -42,23 +43,24 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """``POOLED_FEATURES`` numbers for each whole text; all zero if it has no token.
 
-    The covariance of neighbouring vectors shows repetition, which no bag of words could.
+    The cosines of neighbouring vectors show repetition, which no bag of words could. Their mean is
+    kept, and the share of them that is 1.
     """
     tokens = split_runs(texts, WORDS_AND_SYMBOLS)
     rows = _rows(tokens.hashes())
-    moments = np.zeros((len(texts), 3, DIMENSIONS))
-    for moment, (start, end) in zip(moments, pairwise(tokens.bounds.tolist())):
+    moments, likeness = np.zeros((2, len(texts), DIMENSIONS)), np.zeros((len(texts), 2))
+    for text, (start, end) in enumerate(pairwise(tokens.bounds.tolist())):
         for at in range(start, end, POOLING_STEP):
             with_next = vectors.take(rows[at : min(at + POOLING_STEP + 1, end)], axis=0)
             own = with_next[:POOLING_STEP]
-            moment[0] += own.sum(axis=0)
-            moment[1] += np.einsum("ij,ij->j", own, own)
-            moment[2] += np.einsum("ij,ij->j", with_next[:-1], with_next[1:])
+            cosines = np.einsum("ij,ij->i", with_next[:-1], with_next[1:])
+            moments[:, text] += own.sum(axis=0), np.einsum("ij,ij->j", own, own)
+            likeness[text] += cosines.sum(), np.count_nonzero(cosines > 0.9999)
     counts = np.maximum(tokens.counts, 1)[:, None]
-    mean, square, lagged = moments.transpose(1, 0, 2) / counts
+    mean, square = moments / counts
     spread = np.sqrt(np.maximum(square - mean**2, 0))
-    covariance = lagged - mean**2 * (counts - 1) / counts
-    return np.column_stack([mean, spread, covariance, np.log1p(tokens.counts)]).astype(np.float32)
+    features = [mean, spread, likeness / counts, np.log1p(tokens.counts)]
+    return np.column_stack(features).astype(np.float32)
 
 
 def _rows(hashes: np.ndarray) -> np.ndarray:
