@@ -21,6 +21,8 @@ from riskloom.llm.sampling import labelled_sample
 UNDETERMINED = "und"
 # Lazy matching. Faster levels miss short words, and slower ones neither gain nor tell more.
 LEVEL = 6
+# A long text would soon be its own best dictionary, so it is compressed piece by piece.
+PIECE_BYTES = 4096
 # The words of a language are ranked in this many shares, so that no task gets a whole language.
 SHARES = 128
 
@@ -77,12 +79,13 @@ def _identify(
         rows = np.flatnonzero(pc.match_substring_regex(batch["text"], r"\pL"))
         best, margin = np.full(len(batch), -1), np.zeros(len(batch))
         if dictionaries and len(rows):
-            texts = _letters(batch["text"].take(rows))
-            sizes = np.array([[len(c.compress(text)) for text in texts] for c in compressors])
+            pieces, starts = _pieces(batch["text"].take(rows))
+            sizes = np.array([[len(c.compress(piece)) for piece in pieces] for c in compressors])
+            sizes = np.add.reduceat(sizes - frame_bytes, starts, axis=1)
             best[rows] = sizes[:-1].argmin(axis=0)
             runner_up = np.sort(sizes, axis=0)[1]
             saved = np.maximum(runner_up - sizes[:-1].min(axis=0), 0)
-            margin[rows] = saved / (runner_up - frame_bytes)
+            margin[rows] = saved / runner_up
         verdict = np.where(margin >= min_margin, best, -1)
         yield {"best_language": names[best], "margin": margin, "language": names[verdict]}
 
@@ -92,8 +95,13 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(LEVEL, raw if content else None, write_content_size=False)
 
 
-def _letters(texts: pa.Array) -> list[bytes]:
-    """Lower-case words between single spaces. The pattern spares matching every plain space."""
-    gap = r"[^\pL\pM]{2,}|[^\pL\pM ]"
-    plain = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts), gap, " "), " ")
-    return [b" %b " % text for text in plain.cast(pa.large_binary()).to_pylist()]
+def _pieces(texts: pa.Array) -> tuple[list[bytes], list[int]]:
+    """All words in lower case between single spaces, cut into pieces; and each text's first piece."""
+    anything_but_one_space = r"[^\pL\pM]{2,}|[^\pL\pM ]"
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), anything_but_one_space, " ")
+    pieces, starts = [], []
+    for words in plain.cast(pa.large_binary()).to_pylist():
+        text = b" %b " % words.strip()
+        starts.append(len(pieces))
+        pieces += [text[at : at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
+    return pieces, starts

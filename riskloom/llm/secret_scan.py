@@ -46,7 +46,8 @@ _DIGEST = re.compile(
 )
 # The parts of a name in snake case, camel case or a path.
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_VOWEL = re.compile("[aeiouy]", re.IGNORECASE)
+# An acronym, or syllables with at most five consonants between them.
+_WORD = re.compile("[a-z]{3,4}|(?:[^aeiouy]{0,5}[aeiouy])+[^aeiouy]{0,4}", re.IGNORECASE)
 _HEX = re.compile("[0-9a-f]{16}", re.IGNORECASE)
 
 
@@ -71,17 +72,13 @@ def redact(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
 
 
 def is_identifier(value: str) -> bool:
-    """Whether nearly all of it is numbers and pronounceable words, in parts of some length."""
+    """Whether nearly all of it is numbers and pronounceable words, which seldom run together."""
     parts = _PART.findall(value)
     if all(part.isdigit() for part in parts):
         return True
-    size = sum(map(len, parts))
-    readable = sum(len(part) for part in parts if part.isdigit() or _is_word(part))
-    return size >= 3 * len(parts) and readable >= 0.75 * size and not _HEX.search(value)
-
-
-def _is_word(part: str) -> bool:
-    return len(part) > 1 and 7 * len(_VOWEL.findall(part)) >= len(part)
+    size, joints = sum(map(len, parts)), len(parts) - len(re.findall("[A-Za-z0-9]+", value))
+    readable = sum(len(part) for part in parts if part.isdigit() or _WORD.fullmatch(part))
+    return size > 3.5 * joints and readable >= 0.8 * size and not _HEX.search(value)
 
 
 def _scan(
