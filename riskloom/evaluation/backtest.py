@@ -43,7 +43,7 @@ def walk_forward(train: DataFrame, interval: int = RETRAINING_INTERVAL) -> DataF
 
 def _history_sizes(vectors: DataFrame) -> dict[int, int]:
     """For each period that a model can be fitted for, the number of rows before it."""
-    counts = collect_bounded(vectors.groupBy(PERIOD).agg(*class_counts()), "periods", limit=1000)
+    counts = collect_bounded(vectors.groupBy(PERIOD).agg(*class_counts()), "periods")
     sizes, frauds, legit = {}, 0, 0
     for period in sorted(counts):
         if frauds and legit:

@@ -56,7 +56,7 @@ def fit_mappings(cases: DataFrame, folder: str) -> dict[int, IsotonicRegressionM
         mapping.write().overwrite().save(files.join(folder, f"{MODEL}={model_id}"))
         return model_id, mapping
 
-    models = collect_bounded(cases.select(MODEL).distinct(), "models", limit=1000)
+    models = collect_bounded(cases.select(MODEL).distinct(), "models")
     return dict(concurrently(cases.sparkSession, fit, (model_id for (model_id,) in models)))
 
 

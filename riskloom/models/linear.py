@@ -97,7 +97,7 @@ def newest_model(saved_models: DataFrame) -> LinearModel:
 
 def all_models(saved_models: DataFrame) -> list[LinearModel]:
     """Every saved model, from the lowest id up."""
-    rows = collect_bounded(_with_micros(saved_models), "saved models", limit=1000)
+    rows = collect_bounded(_with_micros(saved_models), "saved models")
     if not rows:
         raise TrainingError("No model has been saved")
     return sorted(map(_from_row, rows), key=lambda model: model.model_id)

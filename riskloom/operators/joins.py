@@ -14,11 +14,10 @@ from pyspark.sql.types import StringType
 from riskloom.errors import SchemaError
 from riskloom.functions.numeric import quoted
 from riskloom.names import ID
-from riskloom.sizing import TASK_ROWS, fits_broadcast, is_small
+from riskloom.sizing import BROADCAST_KEYS, TASK_ROWS, fits_broadcast, is_small
 from riskloom.sources.tables import local_table
+from riskloom.sources.workspace import materialize
 
-# Bounds the broadcast list. Any further key has under a thousandth of the rows and joins unsalted.
-MAX_HOT_KEYS = 1000
 # The search for hot keys looks at this many of the rows that fill a task.
 PROBES_PER_TASK = 200
 # Bounds the copies of a hot key's partners. No shuffle has more partitions to offer than this.
@@ -53,7 +52,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task and how many ways to split each; None without.
 
     The counts are estimated from a sample of the key columns, so next to nothing is shuffled. They
-    only spread the join, which takes every row whether its key is listed or not.
+    only spread the join, which takes every row whether its key is listed or not. A list too long to
+    broadcast is stored, and adaptive execution splits the shuffle that attaches it.
     """
     if is_small(rows):
         return None
@@ -66,8 +66,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .groupBy(*columns)
         .agg(F.least(F.ceil(F.count("*") / probes), F.lit(MAX_WAYS)).cast("int").alias(_WAYS))
     )
-    found = counted.where(F.col(_WAYS) > 1).orderBy(F.desc(_WAYS)).take(MAX_HOT_KEYS)
-    return local_table(rows.sparkSession, found, counted.schema) if found else None
+    hot, most = counted.where(F.col(_WAYS) > 1), BROADCAST_KEYS.of(rows.sparkSession)
+    found = hot.take(most + 1)
+    if len(found) > most:
+        return materialize(hot)
+    return F.broadcast(local_table(rows.sparkSession, found, hot.schema)) if found else None
 
 
 def salted_join(
@@ -100,13 +103,14 @@ def _split(rows: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataF
     A row with a null key has no partner to meet, so it may go anywhere.
     """
     keyless = (F.when(F.isnull(quoted(key)), MAX_WAYS) for key in keys)
-    share = F.spark_partition_id() % F.coalesce(_WAYS, *keyless, F.lit(1))
-    return rows.join(F.broadcast(hot), keys, "left").withColumn(salt, share).drop(_WAYS)
+    share = F.col(salt) % F.coalesce(_WAYS, *keyless, F.lit(1))
+    numbered = rows.withColumn(salt, F.spark_partition_id())
+    return numbered.join(hot, keys, "left").withColumn(salt, share).drop(_WAYS)
 
 
 def _copy(rows: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
     shares = F.sequence(F.lit(0), F.coalesce(_WAYS, F.lit(1)) - 1)
-    return rows.join(F.broadcast(hot), keys, "left").withColumn(salt, F.explode(shares))
+    return rows.join(hot, keys, "left").withColumn(salt, F.explode(shares))
 
 
 def _key_like(df: DataFrame, other: DataFrame, key: str) -> DataFrame:

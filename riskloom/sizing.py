@@ -1,7 +1,7 @@
 """Size checks that choose between a simple plan and one that survives skew.
 
-The limits are read from the session, so a deployment tunes them with ``--conf``. They only choose
-the plan; no result depends on them.
+The limits are read from the session, so a deployment tunes them with ``--conf``. All but the guard
+``COLLECT_ROWS`` choose between plans that give the same rows, up to the rounding of float sums.
 """
 
 from dataclasses import dataclass
@@ -29,6 +29,10 @@ SMALL_INPUT_BYTES = Limit("spark.riskloom.smallInputBytes", 16 * MEBIBYTE)
 BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 2 * MEBIBYTE)
 # Rows of one key, or edges of a graph, that one task may be given.
 TASK_ROWS = Limit("spark.riskloom.taskRows", 100_000)
+# Bare keys, such as the hot ones of a join or those of a micro-batch, that may be broadcast.
+BROADCAST_KEYS = Limit("spark.riskloom.broadcastKeys", 500_000)
+# Runs, models, periods or parts that may be collected. Beyond it a job fails and names this setting.
+COLLECT_ROWS = Limit("spark.riskloom.collectRows", 100_000)
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -57,9 +61,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def collect_bounded(df: DataFrame, what: str, limit: int = 100_000) -> list[Row]:
+def collect_bounded(df: DataFrame, what: str) -> list[Row]:
     """Collect a list that is small by nature, and fail rather than cut it short if it is not."""
+    limit = COLLECT_ROWS.of(df.sparkSession)
     rows = df.take(limit + 1)
     if len(rows) > limit:
-        raise SizeLimitError(f"Expected at most {limit} {what}")
+        raise SizeLimitError(f"Expected at most {limit} {what}; raise {COLLECT_ROWS.key} for more")
     return rows

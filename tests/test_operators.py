@@ -16,7 +16,7 @@ from riskloom.operators.joins import hot_keys, left_join, lookup
 from riskloom.operators.matrices import packed
 from riskloom.operators.reshape import long_form
 from riskloom.operators.running import as_of, running
-from riskloom.sizing import TASK_ROWS
+from riskloom.sizing import BROADCAST_KEYS, TASK_ROWS
 from riskloom.sources.tables import local_table
 from riskloom.sources.workspace import materialize
 from tests.support import NAN, plan_of, rows_of, settings
@@ -65,6 +65,17 @@ def test_a_key_with_all_rows_is_joined_in_many_tasks(spark, large_plans, hot_sid
         assert largest_task_share(joined) < 0.35
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 10_000])
+def test_every_hot_key_is_split_however_many_there_are(spark, large_plans, broadcast_keys):
+    rows = spark.range(0, 1500 * 60, 1, 6).selectExpr("id % 1500 AS k")
+    table = spark.range(1500).selectExpr("id AS k", "-id AS v")
+    with settings(spark, MANY_TASKS | {BROADCAST_KEYS.key: broadcast_keys}):
+        assert hot_keys(rows, ["k"]).count() == 1500
+        joined = rows_of(lookup(rows, table, ["k"]).withColumn("task", F.spark_partition_id()))
+    assert Counter((k, v) for k, v, _ in joined) == {(k, -k): 60 for k in range(1500)}
+    assert min(Counter(k for k, _, _ in set(joined)).values()) > 1
+
+
 def test_hot_keys_are_found_from_a_sample(spark, large_plans):
     rows = spark.range(300_000).selectExpr("IF(id < 100000, -1, id) AS k")
     with settings(spark, {TASK_ROWS.key: 20_000}):
