@@ -1,5 +1,7 @@
 """Bronze layer: raw CSV datasets become typed Parquet tables, row for row."""
 
+import logging
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,12 @@ from riskloom.operators.reshape import POSITION, VALUE, long_form, stack_named
 from riskloom.parallel import concurrently
 from riskloom.sources import files
 from riskloom.sources.csv import read_csv
-from riskloom.sources.delivery import dataset_path, restore_delivery
+from riskloom.sources.delivery import DELIVERED, RESTORED, dataset_path, restore_delivery
 from riskloom.sources.tables import StoredTable, local_table, read_table, read_tables, write_table
 from riskloom.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def ingest(
     spark: SparkSession,
@@ -25,26 +29,31 @@ def ingest(
     datasets: Sequence[str] = DATASETS,
     schemas: Mapping[str, StructType] | None = None,
     multi_line: bool = False,
+    naming: str = DELIVERED,
 ) -> list[StoredTable]:
     """Store each ``<raw_dir>/<dataset>.csv`` as ``<bronze_dir>/<dataset>``, replacing earlier rows.
 
     Types are inferred per dataset unless ``schemas`` declares them. Nothing is written if an input
     is missing, so the layer never mixes two deliveries for that reason.
     """
-    for dataset in datasets:
-        files.require(spark, dataset_path(raw_dir, dataset), "CSV input")
+    paths = {dataset: dataset_path(raw_dir, dataset, naming) for dataset in datasets}
+    for path in paths.values():
+        files.require(spark, path, "CSV input")
 
     def convert(dataset: str) -> StoredTable:
-        schema = (schemas or {}).get(dataset)
-        rows = read_csv(spark, dataset_path(raw_dir, dataset), schema, multi_line=multi_line)
-        return write_table(rows, files.join(bronze_dir, dataset))
+        began, schema = time.perf_counter(), (schemas or {}).get(dataset)
+        rows = read_csv(spark, paths[dataset], schema, multi_line=multi_line)
+        table = write_table(rows, files.join(bronze_dir, dataset))
+        log.info("Ingested %s in %.1f s", dataset, time.perf_counter() - began)
+        return table
 
     return concurrently(spark, convert, datasets)
 
 
 def ingest_archive(spark: SparkSession, data_dir: str, bronze_dir: str) -> list[StoredTable]:
     """``ingest`` the delivery that is archived in the table ``csv_lines``."""
-    return ingest(spark, restore_delivery(read_table(spark, data_dir, "csv_lines")), bronze_dir)
+    raw_dir = restore_delivery(read_table(spark, data_dir, "csv_lines"))
+    return ingest(spark, raw_dir, bronze_dir, naming=RESTORED)
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -30,6 +30,18 @@ FIELD_PATTERNS = {
     T.DateType: DATE_PATTERN,
     T.TimestampType: DATE_PATTERN + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
+# Files may also hold the other ISO spellings of an instant, as exported tables do.
+_ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_INSTANT = DATE_PATTERN + "(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]{1,9})?" + _ZONE + "?)?)?"
+# An inferred column gets the first of these that fits all its values, or else stays text.
+INFERRED_TYPES = (
+    T.IntegerType(),
+    T.LongType(),
+    T.DoubleType(),
+    T.BooleanType(),
+    T.DateType(),
+    T.TimestampType(),
+)
 
 
 def read_csv(
@@ -44,10 +56,33 @@ def read_csv(
     files.require(spark, path, "CSV input")
     reader = spark.read.option("multiLine", multi_line)
     if schema is not None:
-        return reader.options(**DECLARED_OPTIONS).schema(schema).csv(path)
-    inferred = reader.options(**FILE_OPTIONS, inferSchema=True).csv(path)
-    beyond_bigint = [f.name for f in inferred.schema if isinstance(f.dataType, T.DecimalType)]
-    return inferred.withColumns({c: F.col(quoted(c)).cast("double") for c in beyond_bigint})
+        text = reader.options(**DECLARED_OPTIONS).schema(text_schema(schema.names)).csv(path)
+        return text.selectExpr(*typed_fields_sql(schema))
+    text = reader.options(**FILE_OPTIONS).csv(path)
+    fields = ((quoted(field.name), field.dataType) for field in infer_schema(text))
+    return text.selectExpr(*(f"{_value_sql(name, kind)} AS {name}" for name, kind in fields))
+
+
+def infer_schema(text: DataFrame) -> T.StructType:
+    """Choose among ``INFERRED_TYPES`` in one aggregate. A column without values is text.
+
+    Spark's own inference takes ``1d`` for a double, and ``12:30`` for a time on the day of the run.
+    """
+    if not text.columns:
+        return text.schema
+    fitting = text.selectExpr(*(f"bit_and({_fitting_sql(quoted(c))})" for c in text.columns)).first()
+
+    def first_of(bits: int | None) -> T.DataType:
+        kinds = (kind for at, kind in enumerate(INFERRED_TYPES) if (bits or 0) >> at & 1)
+        return next(kinds, T.StringType())
+
+    return T.StructType(list(map(T.StructField, text.columns, map(first_of, fitting))))
+
+
+def typed_fields_sql(schema: T.StructType) -> list[str]:
+    """Columns that were read as text, with their declared types; null where a field is unfit."""
+    fields = ((quoted(field.name), field.dataType) for field in schema)
+    return [f"IF({_fits_sql(*field)}, {_value_sql(*field)}, NULL) AS {field[0]}" for field in fields]
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
@@ -75,7 +110,44 @@ def line_pattern(schema: T.StructType) -> str:
 def _field_pattern(data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return ANY_FIELD
+    pattern = _value_pattern(data_type)
+    return f'(?>{pattern}|"(?:{pattern})?"|)'
+
+
+def _value_pattern(data_type: T.DataType) -> str:
     for family, pattern in FIELD_PATTERNS.items():
         if isinstance(data_type, family):
-            return f'(?>{pattern}|"(?:{pattern})?"|)'
+            return pattern
     raise SchemaError(f"A CSV field cannot be declared as {data_type.simpleString()}")
+
+
+def _is_written_as_sql(column: str, data_type: T.DataType) -> str:
+    pattern = _INSTANT if isinstance(data_type, T.TimestampType) else _value_pattern(data_type)
+    return rf"{column} RLIKE r'^(?:{pattern})\z'"
+
+
+def _fits_sql(column: str, data_type: T.DataType) -> str:
+    """Whether text is written as the type demands and lies in its range."""
+    if isinstance(data_type, T.StringType):
+        return "true"
+    value = _value_sql(column, data_type)
+    is_float = isinstance(data_type, T.FractionalType)
+    in_range = f"abs({value}) != DOUBLE('inf')" if is_float else f"{value} IS NOT NULL"
+    return f"{_is_written_as_sql(column, data_type)} AND {in_range}"
+
+
+def _fitting_sql(column: str) -> str:
+    """A bit for each of ``INFERRED_TYPES`` that the text fits; null if there is no text.
+
+    A whole number fits the wider numeric types too, and a date fits a timestamp.
+    """
+    implied = (0b000111, 0b000110, 0b000100, 0b001000, 0b110000, 0b100000)
+    cases = (f"WHEN {_fits_sql(column, t)} THEN {bits}" for t, bits in zip(INFERRED_TYPES, implied))
+    return f"CASE WHEN {column} IS NULL THEN NULL {' '.join(cases)} ELSE 0 END"
+
+
+def _value_sql(column: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.TimestampType):
+        in_utc = f"concat(TRY_CAST({column} AS TIMESTAMP_NTZ), 'Z')"
+        column = rf"IF({column} RLIKE r'{_ZONE}\z', {column}, {in_utc})"
+    return f"TRY_CAST({column} AS {data_type.simpleString()})"

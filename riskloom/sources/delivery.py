@@ -16,10 +16,13 @@ from riskloom.sources.csv import DIALECT
 from riskloom.sources.workspace import scratch_folder
 
 LINES_PER_PIECE = 250_000
+# How the entries of a delivery are named. A restored one keeps the names that its one write gave
+# them, since renaming a folder on an object store copies it.
+DELIVERED, RESTORED = "{}.csv", "dataset={}"
 
 
-def dataset_path(raw_dir: str, dataset: str) -> str:
-    return files.join(raw_dir, f"{dataset}.csv")
+def dataset_path(raw_dir: str, dataset: str, naming: str = DELIVERED) -> str:
+    return files.join(raw_dir, naming.format(dataset))
 
 
 def is_header() -> Column:
@@ -56,13 +59,9 @@ def archived_file_id(path: str) -> Column:
 
 
 def restore_delivery(lines: DataFrame) -> str:
-    """Turn an archive back into a delivery and return its folder."""
-    spark = lines.sparkSession
-    raw_dir = scratch_folder(spark, "delivery")
+    """Turn an archive back into a delivery with ``RESTORED`` names and return its folder."""
+    raw_dir = scratch_folder(lines.sparkSession, "delivery")
     write_archived_files(lines, raw_dir, "dataset")
-    for name in files.list_names(spark, raw_dir):
-        target = dataset_path(raw_dir, name.removeprefix("dataset="))
-        files.move(spark, files.join(raw_dir, name), target)
     return raw_dir
 
 

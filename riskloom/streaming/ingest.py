@@ -25,7 +25,8 @@ MAX_FILE_AGE = "36500d"
 def csv_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """Typed rows with their ``source_file``. A field that does not fit is null; its row stays."""
     reader = spark.readStream.options(**csv.DECLARED_OPTIONS, maxFileAge=MAX_FILE_AGE)
-    return reader.schema(schema).csv(inbox).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    text = reader.schema(csv.text_schema(schema.names)).csv(inbox)
+    return text.selectExpr(*csv.typed_fields_sql(schema), f"_metadata.file_path AS {SOURCE_FILE}")
 
 
 def bronze_writer(stream: DataFrame, bronze_dir: str, dataset: str) -> DataStreamWriter:
