@@ -9,6 +9,7 @@ from riskloom.functions.clock import paid_micros
 from riskloom.models.linear import LinearModel, all_models
 from riskloom.names import ID, PROBABILITY
 from riskloom.operators import contract
+from riskloom.operators.fingerprints import content_name
 from riskloom.operators.outcomes import valid_scores
 from riskloom.operators.reshape import stack
 from riskloom.sizing import collect_bounded
@@ -61,11 +62,15 @@ def missing_scores(
     )
 
 
-def copy_new_runs(scores: SnapshotTable, predictions: DataFrame) -> None:
-    """Add the rows of the runs that the table does not hold yet, as they are."""
-    runs = collect_bounded(scores.read().select("run_id").dropna().distinct(), "runs")
-    copied = F.col("run_id").isin([run_id for (run_id,) in runs])
-    scores.append(files.unique_name("runs"), predictions.where(~copied))
+def copy_new_rows(scores: SnapshotTable, predictions: DataFrame) -> None:
+    """Add the predictions that the table lacks. Only runs whose content differs are compared."""
+    offered, copied = predictions.to(scores.schema), scores.read().where(F.isnull("model_id"))
+    new, old = (rows.groupBy("run_id").agg(content_name(rows)) for rows in (offered, copied))
+    changed = F.col("run_id").isin([run for run, _ in collect_bounded(new.subtract(old), "runs")])
+    lacking = offered.where(changed)
+    if not copied.where(changed).isEmpty():
+        lacking = lacking.exceptAll(copied.where(changed))
+    scores.append(files.unique_name("runs"), lacking)
 
 
 def backfill(
@@ -80,6 +85,13 @@ def backfill(
     scores.append(files.unique_name("backfill"), added)
 
 
+def filled_gaps(history: DataFrame) -> DataFrame:
+    """The backfilled scores that are still needed, since no run has scored their payment since."""
+    by_a_run = valid_scores(history.where(F.isnull("model_id"))).select(ID).distinct()
+    added = history.where(F.isnotnull("model_id")).select(ID, "model_id", PROBABILITY)
+    return added.join(by_a_run, ID, "left_anti")
+
+
 def score_history(
     spark: SparkSession, folder: str, ids_per_part: int = ROWS_PER_PART
 ) -> SnapshotTable:
@@ -93,6 +105,6 @@ def score_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     width = id_range_width(predictions.select(ID).union(transactions.select(ID)))
     scores = score_history(spark, output_folder(spark, output_dir, "backfill"), width)
-    copy_new_runs(scores, predictions)
+    copy_new_rows(scores, predictions)
     backfill(scores, transactions, identity, all_models(saved_models))
-    return scores.read().where(F.isnotnull("model_id")).select(ID, "model_id", PROBABILITY)
+    return filled_gaps(scores.read())

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from riskloom.functions.scores import is_valid
 from riskloom.names import ID, PROBABILITY
 from riskloom.operators import contract
+from riskloom.operators.fingerprints import fingerprint
 from riskloom.operators.outcomes import valid_scores
 from riskloom.sizing import collect_bounded
 from riskloom.sources import files
 from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
-from riskloom.sources.tables import read_parquet, read_table
+from riskloom.sources.tables import local_table, read_table
 from riskloom.sources.workspace import output_folder
 
 SCHEMA = f"{ID} bigint, {PROBABILITY} double, run_id bigint, first_run_id bigint"
+QUARANTINE_SCHEMA = (
+    f"{ID} bigint, {PROBABILITY} double, scored_at timestamp, reason string, run_id bigint"
+)
 RUNS_PER_LOAD = 8
 
 
@@ -28,8 +32,12 @@ class CurrentScores:
         self._quarantine_path = files.join(folder, "quarantine")
 
     def merge(self, load: str, predictions: DataFrame) -> None:
-        """Merge the predictions of one or more whole runs, and set their invalid rows aside."""
+        """Merge the predictions of one or more whole runs, and set their invalid rows aside.
+
+        A load is known by its content, so only a true replay is skipped and never a run that grew.
+        """
         contract.require_columns(predictions)
+        load = f"{load}#{fingerprint(predictions)}"
         if load in self.table.loads():
             return
         reason = contract.first_violation(F.isnull(ID), ~is_valid())
@@ -46,7 +54,10 @@ class CurrentScores:
         self.table.merge(load, offers, _keep_latest)
 
     def quarantine(self) -> DataFrame:
-        return read_parquet(self.table.spark, self._quarantine_path)
+        spark = self.table.spark
+        if not files.exists(spark, self._quarantine_path):
+            return local_table(spark, [], QUARANTINE_SCHEMA)
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantine_path)
 
 
 def _keep_latest(stored: DataFrame, offers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The silver table, kept equal to a full rebuild while monthly loads bring rows late."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import DAY, WEEK, period_no, utc_month
 from riskloom.names import AMOUNT, CAPTURED_AT, ID, LABEL, POSTED_AT, SECONDS
+from riskloom.operators.fingerprints import content_name
 from riskloom.operators.joins import left_join
-from riskloom.operators.reshape import stack
+from riskloom.operators.reshape import stack, stack_named
 from riskloom.parallel import concurrently
 from riskloom.plans.silver import fill_numeric_gaps
 from riskloom.sizing import collect_bounded
@@ -20,7 +22,8 @@ from riskloom.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-LOAD = "load"
+# The month of arrival, and that month with a fingerprint of all that it brought.
+LOAD, VERSION = "load", "version"
 TRANSACTIONS, IDENTITY = "transactions", "identity"
 
 
@@ -45,24 +48,39 @@ class IncrementalSilver:
     ):
         self._spark, self._folder = spark, folder
         self._schemas = {
-            TRANSACTIONS: StructType([*transaction_schema]).add(LOAD, "string").add(PART, "long"),
-            IDENTITY: StructType([*identity_schema]).add(LOAD, "string"),
+            TRANSACTIONS: StructType([*transaction_schema]).add(VERSION, "string").add(PART, "long"),
+            IDENTITY: StructType([*identity_schema]).add(VERSION, "string"),
         }
+        self._register = self._landing("versions.json")
         joined = StructType([*transaction_schema, *(f for f in identity_schema if f.name != ID)])
         path = files.join(folder, "joined")
         self.table = SnapshotTable(spark, path, joined, SECONDS, range_seconds, regroup=False)
 
     def land(self, transactions: DataFrame, identity: DataFrame) -> None:
-        """File rows under their month of arrival, in place of what that month held before."""
+        """File whole months of both tables, in place of what those months held before.
+
+        A month is known by its content. A changed one is written beside its earlier versions and
+        then registered, so a crash leaves the earlier one in force, and a replay writes nothing.
+        """
         arrivals = {
-            TRANSACTIONS: (transactions, {LOAD: load_month(POSTED_AT), PART: self.table.part}),
-            IDENTITY: (identity, {LOAD: load_month(CAPTURED_AT)}),
+            TRANSACTIONS: transactions.withColumns(
+                {LOAD: load_month(POSTED_AT), PART: self.table.part}
+            ),
+            IDENTITY: identity.withColumn(LOAD, load_month(CAPTURED_AT)),
         }
+        known = self._versions()
+        changed = dict(_versions_of(arrivals).items() - known.items())
+        if not changed:
+            return
+        version = F.map_from_arrays(F.lit([*changed]), F.lit([*changed.values()]))[F.col(LOAD)]
 
         def write(name: str) -> None:
-            rows, levels = arrivals[name]
+            levels = [VERSION, PART] if name == TRANSACTIONS else [VERSION]
             (
-                rows.withColumns(levels)
+                arrivals[name]
+                .where(F.col(LOAD).isin(*changed))
+                .withColumn(VERSION, version)
+                .drop(LOAD)
                 .hint("rebalance", *levels)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -71,26 +89,28 @@ class IncrementalSilver:
             )
 
         concurrently(self._spark, write, arrivals)
+        files.write_json(self._spark, self._register, known | changed)
 
     def refresh(self) -> None:
-        """Apply, oldest first, every landed month that is new or has grown since it was applied."""
-        payments, captures = concurrently(self._spark, self._landed, [TRANSACTIONS, IDENTITY])
-        sizes = stack([payments.select(LOAD), captures.select(LOAD)]).groupBy(LOAD).count()
-        names = {month: f"{month}#{rows}" for month, rows in collect_bounded(sizes, "months")}
-        recorded = self.table.loads()
+        """Apply, oldest first, every landed month that is new or has changed since it was applied.
+
+        A month also revises the ranges that only its earlier versions touched, as their rows go.
+        """
+        names, recorded = self._versions(), self.table.loads()
         applied = {month for month, name in names.items() if name in recorded}
         if applied == names.keys():
             return
+        payments, captures = concurrently(self._spark, self._landed, [TRANSACTIONS, IDENTITY])
         reach = _reach_of_loads(payments, captures)
         for load in sorted(names.keys() - applied):
             applied.add(load)
             ranges = sorted({part for month, part in reach if month == load})
             sources = sorted(applied & {month for month, part in reach if part in ranges})
             log.info("Load %s revises ranges %s from the rows of %s", load, ranges, sources)
-            is_source = F.col(LOAD).isin(sources)
+            is_source = F.col(VERSION).isin([names[month] for month in sources])
             revised = left_join(
-                payments.where(is_source & F.col(PART).isin(ranges)).drop(LOAD, PART),
-                captures.where(is_source).drop(LOAD),
+                payments.where(is_source & F.col(PART).isin(ranges)).drop(LOAD, VERSION, PART),
+                captures.where(is_source).drop(LOAD, VERSION),
             )
             self.table.replace(names[load], fill_numeric_gaps(revised), ranges)
 
@@ -98,7 +118,23 @@ class IncrementalSilver:
         return files.join(self._folder, "landing", name)
 
     def _landed(self, name: str) -> DataFrame:
-        return self._spark.read.schema(self._schemas[name]).parquet(self._landing(name))
+        rows = self._spark.read.schema(self._schemas[name]).parquet(self._landing(name))
+        return rows.withColumn(LOAD, F.substring_index(VERSION, "#", 1))
+
+    def _versions(self) -> dict[str, str]:
+        """The version in force of every landed month."""
+        registered = files.exists(self._spark, self._register)
+        return files.read_json(self._spark, self._register) if registered else {}
+
+
+def _versions_of(arrivals: Mapping[str, DataFrame]) -> dict[str, str]:
+    contents = {
+        name: rows.groupBy(LOAD).agg(content_name(rows).alias("content"))
+        for name, rows in arrivals.items()
+    }
+    digest = F.hex(F.bit_xor(F.xxhash64("table", "content")))
+    versions = stack_named("table", contents).groupBy(LOAD).agg(F.concat_ws("#", LOAD, digest))
+    return dict(collect_bounded(versions, "months"))
 
 
 def _reach_of_loads(payments: DataFrame, captures: DataFrame) -> list[Row]:

@@ -4,12 +4,12 @@ import pytest
 
 from riskloom.functions.clock import DAY
 from riskloom.incremental.backfill import score_backfill, score_history
-from riskloom.incremental.current_scores import CurrentScores
+from riskloom.incremental.current_scores import CurrentScores, scored_upsert
 from riskloom.incremental.labels import LabelTable
-from riskloom.incremental.silver_refresh import IncrementalSilver
+from riskloom.incremental.silver_refresh import IncrementalSilver, silver_incremental_refresh
 from riskloom.names import ID
 from riskloom.sources.tables import local_table, read_table
-from tests.support import NAN, assert_same_rows, at, rows_of
+from tests.support import NAN, assert_same_rows, at, capture, data_files, payment, rows_of, write_inputs
 
 PREDICTIONS = f"{ID} bigint, fraud_probability double, run_id bigint"
 REPORTS = f"report_id bigint, {ID} bigint, verdict string, reported_at timestamp"
@@ -72,7 +72,46 @@ def test_silver_follows_late_rows_and_rewrites_only_the_ranges_they_touch(spark,
 
     table = load([*january[0], (4, DAY, at(DAY))], january[1])
     assert rows_of(table.read(), ID, "id_01") == [*expected, (4, 0)]
-    assert table.loads() == ["2024-01#5", "2024-02#3"]
+    assert [name.partition("#")[0] for name in table.loads()] == ["2024-01", "2024-02"]
+
+
+def rerun(spark, job, tmp_path, first, second):
+    """The rows of a second run in one folder, checked against a fresh run and against a replay."""
+    folder, data_dir = str(tmp_path / "output"), write_inputs(tmp_path / "second", **second)
+    job(spark, write_inputs(tmp_path / "first", **first), folder)
+    rows, stored = rows_of(job(spark, data_dir, folder)), data_files(folder)
+    assert rows == rows_of(job(spark, data_dir))
+    assert rows == rows_of(job(spark, data_dir, folder)) and data_files(folder) == stored
+    return rows
+
+
+def run_of(*ids):
+    return [{ID: key, "fraud_probability": 0.9, "run_id": 1, "scored_at": at(0)} for key in ids]
+
+
+def test_a_run_that_grew_is_merged_again(spark, tmp_path):
+    inputs = ({"past_predictions": run} for run in (run_of(1), run_of(1, 2)))
+    assert rerun(spark, scored_upsert, tmp_path, *inputs) == [(1, 0.9, 1, 1), (2, 0.9, 1, 1)]
+    for name in ("output", "unused"):
+        assert CurrentScores(spark, str(tmp_path / name)).quarantine().isEmpty()
+
+
+def test_a_run_that_grew_is_copied_and_its_payments_are_no_gaps(spark, tmp_path):
+    model = {"model_id": 1, "saved_at": at(0), "intercept": 0.0, "terms": []}
+    fixed = {"train_transaction": [payment(key) for key in (1, 2, 3)], "saved_models": [model]}
+    inputs = (fixed | {"past_predictions": run} for run in (run_of(1), run_of(1, 1, 2)))
+    assert rerun(spark, score_backfill, tmp_path, *inputs) == [(3, 1, 0.5)]
+    copied = score_history(spark, str(tmp_path / "output")).read().where("run_id = 1")
+    assert rows_of(copied, ID, "fraud_probability") == [(1, 0.9), (1, 0.9), (2, 0.9)]
+
+
+def test_a_month_that_changed_at_an_equal_row_count_is_applied_again(spark, tmp_path):
+    def month(amount, day, captured):
+        payments = [payment(1, TransactionAmt=amount), payment(2, day * DAY)]
+        return {"train_transaction": payments, "train_identity": [capture(captured)]}
+
+    totals = rerun(spark, silver_incremental_refresh, tmp_path, month(1, 8, 1), month(99, 20, 2))
+    assert totals == [(0, 1, 0, 0, 99, "2024-01"), (20, 1, 1, 0, 0, "2024-01")]
 
 
 def test_backfill_keeps_existing_scores_and_adds_nothing_the_second_time(spark, odd_dir, folder):
