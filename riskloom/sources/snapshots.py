@@ -6,6 +6,8 @@ loads applied. Readers see the table before or after a load, and a replayed load
 """
 
 from collections.abc import Callable, Collection
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +22,22 @@ PART = "part"
 ROWS_PER_PART = 1 << 24
 MAX_ID_PARTS = 1000
 MAX_FOLDERS_PER_PART = 32
+DENSITY_SHARES = 16
 
 
 def id_range_width(rows: DataFrame) -> int:
     """A width that divides these rows into at most ``MAX_ID_PARTS`` well-filled ranges of ids.
 
-    Ids grow with time, so a later load touches few such ranges.
+    Ids grow with time, so a later load touches few such ranges. The width follows the typical span
+    of an equal share of the rows, which stray ids far from the others do not move.
     """
-    low, high, count = rows.agg(F.min(ID), F.max(ID), F.count(ID)).first()
-    if not count:
+    shares = [share / DENSITY_SHARES for share in range(DENSITY_SHARES + 1)]
+    marks, count = rows.agg(F.percentile_approx(ID, shares, 1000), F.count(ID)).first()
+    spans = [high - low for low, high in pairwise(marks or []) if high > low]
+    if not spans:
         return ROWS_PER_PART
-    return (high - low + 1) * max(ROWS_PER_PART, count // MAX_ID_PARTS) // count + 1
+    part_rows = max(ROWS_PER_PART, count // MAX_ID_PARTS)
+    return median_low(spans) * DENSITY_SHARES * part_rows // count + 1
 
 
 class SnapshotTable:
@@ -78,12 +85,14 @@ class SnapshotTable:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def append(self, load: str, rows: DataFrame) -> None:
+    def append(
+        self, load: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda df: df
+    ) -> None:
         """Add rows. Parts that appends have scattered over many folders are compacted with it."""
         stored = self._manifest()["parts"]
         scattered = [int(part) for part in stored if len(stored[part]) >= MAX_FOLDERS_PER_PART]
         if scattered:
-            rows = self.read(scattered).union(rows.to(self.schema))
+            rows = compact(self.read(scattered).union(rows.to(self.schema)))
         self.replace(load, rows, scattered)
 
     def merge(

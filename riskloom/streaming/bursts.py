@@ -12,6 +12,7 @@ from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import cached, output_folder
+from riskloom.streaming.changes import ChangeLog, keys_of
 from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
 
@@ -53,14 +54,15 @@ def _combine(sessions: DataFrame, group: Column) -> DataFrame:
 class LiveBursts:
     """Every card's sessions, stored by the week they end in, and the payments counted so far.
 
-    Short sessions are kept too, since a late payment can turn them into a burst.
+    Short sessions are kept too, since a late payment can turn them into a burst. A batch fuses
+    only the sessions of its own cards, and writes only those that change.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._seen = SnapshotTable(spark, files.join(folder, "seen"), SEEN_SCHEMA, SECONDS, WEEK)
         path = files.join(folder, "sessions")
-        self._sessions = SnapshotTable(spark, path, SESSION_SCHEMA, "end_dt", WEEK)
+        self._sessions = ChangeLog(spark, path, SESSION_SCHEMA, "end_dt", WEEK)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         payments = transactions.where(F.isnotnull(CARD)).select(ID, CARD, SECONDS, AMOUNT)
@@ -74,13 +76,13 @@ class LiveBursts:
         weeks = self._seen.parts_of(batch)
         if not weeks:
             return
-        unseen = once(batch, CARD, SECONDS, AMOUNT).join(self._seen.read(weeks), ID, "left_anti")
+        seen = keys_of(batch, ID)(self._seen.read(weeks))
+        unseen = once(batch, CARD, SECONDS, AMOUNT).join(seen, ID, "left_anti")
         # A payment cannot reach a session that ended more than a pause before it.
-        reachable = [week for week in self._sessions.parts() if week >= weeks[0] - 1]
-        with cached(unseen):
+        reachable = [week for week in self._sessions.entries.parts() if week >= weeks[0] - 1]
+        with cached(unseen), cached(self._sessions.read(reachable, keys_of(batch, CARD))) as before:
             singles = unseen.select(CARD, SECONDS, SECONDS, F.lit(1), present(AMOUNT))
-            sessions = fuse_sessions(self._sessions.read(reachable).union(singles))
-            self._sessions.replace(load, sessions, reachable)
+            self._sessions.revise(load, before, fuse_sessions(before.union(singles)))
             self._seen.append(load, unseen)
 
 

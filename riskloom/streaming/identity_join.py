@@ -18,6 +18,7 @@ from riskloom.sources import files
 from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_split
 from riskloom.sources.workspace import cached, output_folder
+from riskloom.streaming.changes import ChangeLog, keys_of
 from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
 
@@ -35,7 +36,7 @@ class LiveIdentityJoin:
         self._folder = folder
         arrivals_path, joined_path = files.join(folder, "arrivals"), files.join(folder, "joined")
         self._arrivals = SnapshotTable(spark, arrivals_path, ARRIVALS_SCHEMA, ID, ids_per_part)
-        self.table = SnapshotTable(spark, joined_path, JOINED_SCHEMA, ID, self._arrivals.width)
+        self.table = ChangeLog(spark, joined_path, JOINED_SCHEMA, ID, self._arrivals.width)
 
     def writer(self, transactions: DataFrame, identity: DataFrame) -> DataStreamWriter:
         payments = transactions.select(ID, CARD, paid_micros().alias("paid"))
@@ -45,10 +46,12 @@ class LiveIdentityJoin:
         return load_writer(arrivals, self._folder, self._apply)
 
     def _apply(self, load: str, batch: DataFrame) -> None:
-        parts = self.table.parts_of(batch)
+        """Join again only the ids of the batch, and write only the rows that this changes."""
+        parts, of_batch = self._arrivals.parts_of(batch), keys_of(batch, ID)
         self._arrivals.append(load, batch)
-        with cached(_candidates(self._arrivals.read(parts))) as candidates:
-            self.table.replace(load, _timely_or_unmatched(candidates), parts)
+        before = self.table.read(parts, of_batch)
+        with cached(_candidates(of_batch(self._arrivals.read(parts)))) as candidates:
+            self.table.revise(load, before, _timely_or_unmatched(candidates))
 
 
 def _candidates(arrivals: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from riskloom.models.saved import read_scoring_inputs
 from riskloom.names import CAPTURED_AT, ID, POSTED_AT, PROBABILITY
 from riskloom.operators import contract
 from riskloom.operators.dedupe import once
+from riskloom.operators.fingerprints import fingerprint
 from riskloom.sources import files
 from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
-from riskloom.sources.workspace import cached, output_folder, scratch_folder
+from riskloom.sources.workspace import cached, output_folder
+from riskloom.streaming.changes import keys_of
 from riskloom.streaming.replay import TableFeed, replay
 from riskloom.streaming.sinks import load_writer
 
@@ -32,15 +34,15 @@ class LiveScores:
     ) -> DataStreamWriter:
         """Score a stream of transactions, each with its newest row of the static ``identity``."""
         paying_terms, device_terms = model.bind(transactions, identity)
-        newest_share = F.max_by(model.partial_sum(device_terms), CAPTURED_AT).alias("device")
-        devices = self._by_part(identity.where(F.isnotnull(ID)).groupBy(ID).agg(newest_share))
+        device_share = model.partial_sum(device_terms).alias("device")
+        devices = self._newest(identity.where(F.isnotnull(ID)).select(ID, CAPTURED_AT, device_share))
 
         def publish(load: str, batch: DataFrame) -> None:
-            parts = self.table.parts_of(batch)
+            parts, of_batch = self.table.parts_of(batch), keys_of(batch, ID)
             scores = (
                 once(batch, "paying")
-                .join(self.table.read(parts), ID, "left_anti")
-                .join(devices.read(parts), ID, "left")
+                .join(of_batch(self.table.read(parts)), ID, "left_anti")
+                .join(of_batch(devices.read(parts)), ID, "left")
                 .select(ID, model.probability("paying", "device").alias(PROBABILITY))
             )
             with cached(scores):
@@ -50,12 +52,16 @@ class LiveScores:
         shares = transactions.select(ID, model.partial_sum(paying_terms).alias("paying"))
         return load_writer(shares, self._folder, publish)
 
-    def _by_part(self, rows: DataFrame) -> SnapshotTable:
-        """A scratch copy divided like the scores, so that a batch reads only the parts it needs."""
-        folder = scratch_folder(rows.sparkSession, "devices")
-        copy = SnapshotTable(rows.sparkSession, folder, rows.schema, ID, self.table.width)
-        copy.append("identity", rows)
-        return copy
+    def _newest(self, shares: DataFrame) -> SnapshotTable:
+        """Each id's newest share of the log-odds, in parts like the scores.
+
+        The table outlasts restarts, and is written again only for another model or other captures.
+        """
+        path, schema = files.join(self._folder, "device_shares"), f"{ID} bigint, device double"
+        table = SnapshotTable(shares.sparkSession, path, schema, ID, self.table.width)
+        newest = shares.groupBy(ID).agg(F.max_by("device", CAPTURED_AT).alias("device"))
+        table.replace(f"shares#{fingerprint(shares)}", newest, table.parts())
+        return table
 
 
 def stream_scoring(

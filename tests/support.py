@@ -68,6 +68,8 @@ INPUT_SCHEMAS = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -117,6 +119,11 @@ def data_files(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
 
 
+def rows_written(folder: str | Path, since: Mapping[Path, int]) -> int:
+    """The rows in the Parquet files below a folder that ``data_files`` did not list before."""
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder).keys() - since.keys())
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables. Columns that a row omits are null; tables not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import ConfigurationError, MissingInputError, SizeLimitError
 from riskloom.names import DATASETS
-from riskloom.sizing import collect_bounded, input_bytes
+from riskloom.sizing import COLLECT_ROWS, collect_bounded, input_bytes
 from riskloom.sources import delivery, files, snapshots
 from riskloom.sources.csv import read_csv
 from riskloom.sources.schemas import DECLARED_SCHEMAS
 from riskloom.sources.snapshots import SnapshotTable, id_range_width
 from riskloom.sources.tables import local_table, read_parquet, read_table, store, write_table
 from riskloom.sources.workspace import CHECKPOINT_DIR, materialize, shared_root
-from tests.support import at, data_files, input_frame, rows_of, sample_dir
+from tests.support import at, data_files, input_frame, rows_of, sample_dir, settings
 
 
 @pytest.fixture
@@ -41,6 +41,23 @@ def test_csv_takes_the_narrowest_type_that_fits(spark, csv_file):
     assert rows_of(table, "a", "f", "g")[1] == (7, date(2024, 1, 2), at(60))
 
 
+def test_csv_takes_no_lookalike_for_a_number_or_a_time(spark, csv_file):
+    # The corrupted values are made up for the test.
+    values = ("1d", "5f", "Inf", "12:30", "0x1p3", " 7", "1e999", "2024-02-30", "2024-03")
+    header = ",".join(f"c{position}" for position in range(len(values)))
+    assert rows_of(read_csv(spark, csv_file(header, ",".join(values)))) == [values]
+
+
+def test_csv_widens_only_within_numbers_and_within_times(spark, csv_file):
+    path = csv_file(
+        "a,b,c,d", "2147483647,1,2024-01-01,2024", "2147483648,true,2024-01-01T01:00:01+01:00,2024-01-01"
+    )
+    assert rows_of(read_csv(spark, path)) == [
+        (2147483647, "1", at(0), "2024"),
+        (2147483648, "true", at(1), "2024-01-01"),
+    ]
+
+
 def test_csv_pads_short_rows_cuts_long_ones_and_keeps_text(spark, csv_file):
     path = csv_file("id,text", "1", "", '2," a, ""b"" ",surplus', '2," a, ""b"" "')
     assert rows_of(read_csv(spark, path)) == [(1, None), (2, ' a, "b" '), (2, ' a, "b" ')]
@@ -52,9 +69,13 @@ def test_csv_numbers_repeated_header_names(spark, csv_file):
 
 def test_declared_csv_blanks_only_the_fields_that_do_not_fit(spark, csv_file):
     # The corrupted values are made up for the test.
-    path = csv_file("n,x,at", "1.5,2e1,2024-01-01 00:00:05", "+7,?,2024-02-30 00:00:00")
+    path = csv_file("n,x,at", "1.5,2e1,2024-01-01 00:00:05", "+7,?,2024-02-30 00:00:00", "8,1d,12:30")
     schema = StructType.fromDDL("n int, x double, at timestamp")
-    assert rows_of(read_csv(spark, path, schema)) == [(None, 20.0, at(5)), (7, None, None)]
+    assert rows_of(read_csv(spark, path, schema)) == [
+        (None, 20.0, at(5)),
+        (7, None, None),
+        (8, None, None),
+    ]
 
 
 def test_declared_csv_refuses_a_file_with_other_columns(spark, csv_file):
@@ -95,7 +116,7 @@ def test_a_long_archived_file_is_restored_in_pieces_with_a_header_each(spark, mo
         for number, line in enumerate(["n", *map(str, range(10))], start=1)
     ]
     raw_dir = delivery.restore_delivery(input_frame(spark, "csv_lines", reversed(lines)))
-    restored = read_csv(spark, delivery.dataset_path(raw_dir, "numbers"))
+    restored = read_csv(spark, delivery.dataset_path(raw_dir, "numbers", delivery.RESTORED))
     assert len(restored.inputFiles()) == 3
     assert rows_of(restored, "n") == [(n,) for n in range(10)]
 
@@ -122,9 +143,10 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
 
 
 def test_a_list_that_is_too_long_is_an_error_and_never_cut(spark):
-    assert len(collect_bounded(spark.range(3), "ids", limit=3)) == 3
-    with pytest.raises(SizeLimitError, match="at most 2 ids"):
-        collect_bounded(spark.range(3), "ids", limit=2)
+    with settings(spark, {COLLECT_ROWS.key: 2}):
+        assert len(collect_bounded(spark.range(2), "ids")) == 2
+        with pytest.raises(SizeLimitError, match=f"at most 2 ids; raise {COLLECT_ROWS.key}"):
+            collect_bounded(spark.range(3), "ids")
 
 
 class TestSnapshotTable:
@@ -148,6 +170,14 @@ class TestSnapshotTable:
         table = SnapshotTable(spark, folder, rows.schema, "TransactionID", id_range_width(rows))
         assert table.parts_of(rows) == [-1, 0]
 
+    def test_stray_ids_leave_the_parts_even(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(snapshots, "ROWS_PER_PART", 1000)
+        strays = local_table(spark, [(0,), (2**62,)], "TransactionID bigint")
+        rows = strays.union(spark.range(5 * 10**9, 5 * 10**9 + 60_000, 3))
+        table = SnapshotTable(spark, folder, rows.schema, "TransactionID", id_range_width(rows))
+        sizes = [size for _, size in rows.groupBy(table.part).count().collect()]
+        assert max(sizes) < 1100 and len(sizes) < 25
+
     def test_a_replayed_load_writes_nothing(self, spark, table):
         before = data_files(table.path)
         table.append("first", spark.range(20))

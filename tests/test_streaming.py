@@ -9,15 +9,18 @@ from pyspark.sql.types import StructType
 from riskloom.functions.clock import HOUR, MICROS, ORIGIN_SECONDS, WEEK
 from riskloom.models.linear import LinearModel
 from riskloom.names import ID
+from riskloom.sizing import BROADCAST_KEYS
+from riskloom.sources import snapshots
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import local_table, read_table
 from riskloom.streaming.bursts import LiveBursts
+from riskloom.streaming.changes import ChangeLog, keys_of
 from riskloom.streaming.identity_join import LiveIdentityJoin
 from riskloom.streaming.ingest import bronze_writer, csv_stream
 from riskloom.streaming.monitor import LiveMonitor, stream_score_monitor
 from riskloom.streaming.replay import catch_up
 from riskloom.streaming.scoring import LiveScores
-from tests.support import at, rows_of
+from tests.support import at, data_files, plan_of, rows_of, rows_written, settings
 
 PAYMENTS = f"{ID} bigint, card1 bigint, TransactionDT bigint, TransactionAmt double"
 CAPTURES = f"{ID} bigint, captured_at timestamp, DeviceType string, DeviceKey string"
@@ -59,6 +62,57 @@ def test_each_csv_file_is_ingested_once(spark, tmp_path, folder):
     assert stored == [(1, None, "a.csv"), (1, None, "a.csv"), (2, 2.5, "b.csv")]
 
 
+def test_streamed_lookalikes_of_numbers_and_times_are_null(spark, tmp_path, folder):
+    (tmp_path / "inbox").mkdir()
+    # The corrupted values are made up for the test.
+    lines = ["amount,at", "1d,12:30", "5f,2024", "Inf,", "1.0,2024-01-01 00:00:09"]
+    (tmp_path / "inbox" / "a.csv").write_text("\n".join(lines))
+    schema = StructType.fromDDL("amount double, at timestamp")
+    catch_up(bronze_writer(csv_stream(spark, str(tmp_path / "inbox"), schema), folder, "payments"))
+    stored = rows_of(read_table(spark, folder, "payments"), "amount", "at")
+    assert stored == [(None, None)] * 3 + [(1.0, at(9))]
+
+
+def test_one_late_row_writes_a_handful_however_much_is_stored(spark, tmp_path, folder):
+    payments = Inbox(spark, tmp_path / "payments", PAYMENTS)
+    captures = Inbox(spark, tmp_path / "captures", CAPTURES)
+    identity = local_table(spark, [(n, at(0), None, "kiosk") for n in range(5000)], CAPTURES)
+    model = LinearModel(0.0, {"TransactionAmt": 1.0})
+
+    def restart():
+        catch_up(
+            LiveIdentityJoin(spark, f"{folder}/join").writer(payments.stream, captures.stream),
+            LiveBursts(spark, f"{folder}/bursts").writer(payments.stream),
+            LiveScores(spark, f"{folder}/scores").writer(payments.stream, identity, model),
+        )
+
+    payments.add(*((2 * n, n % 500, 400 * n, 1.0) for n in range(5000)))
+    restart()
+    before = data_files(folder)
+    payments.add((1, 0, 30, 1.0))
+    captures.add((0, at(0), None, "late"))
+    restart()
+    written = {job: rows_written(f"{folder}/{job}", before) for job in ("join", "bursts", "scores")}
+    assert written == {"join": 5, "bursts": 3, "scores": 1}
+
+
+@pytest.mark.parametrize("limit", [1, 10])
+def test_stored_rows_are_cut_to_a_batch_by_broadcast_only_if_it_is_small(spark, large_plans, limit):
+    with settings(spark, {BROADCAST_KEYS.key: limit}):
+        batch = local_table(spark, [(3,), (3,), (None,), (70,)], "id bigint")
+        found = keys_of(batch, "id")(spark.range(100))
+    assert rows_of(found) == [(3,), (70,)] and ("Broadcast" in plan_of(found)) == (limit == 10)
+
+
+def test_compaction_drops_retracted_rows_for_good(spark, folder, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS_PER_PART", 2)
+    table = ChangeLog(spark, folder, "id bigint, value bigint", "id", 10)
+    for value in range(4):
+        row = local_table(spark, [(1, value)], "id bigint, value bigint")
+        table.revise(f"stream#{value}", table.read(), row)
+    assert rows_of(table.read()) == [(1, 3)] and table.entries.read().count() == 3
+
+
 def test_the_live_join_matches_whichever_side_comes_first(spark, tmp_path, folder, monkeypatch):
     payments = Inbox(spark, tmp_path / "payments", PAYMENTS)
     captures = Inbox(spark, tmp_path / "captures", CAPTURES)
