@@ -24,13 +24,15 @@ VELOCITY_WINDOWS = {
 }
 
 
-def velocity(transactions: DataFrame) -> DataFrame:
+def velocity(transactions: DataFrame, *past: DataFrame) -> DataFrame:
     """How often and how much each transaction's card paid in ``VELOCITY_WINDOWS``.
 
     Time is cut into blocks as long as the longest window, and each block also gets the seconds of
     the block before it. A group thus has a bounded number of rows however busy its card is.
+    Payments in the ``past`` tables count in the windows, but get no row.
     """
     payments = reused(once(transactions, CARD, SECONDS, AMOUNT))
+    counted = stack([payments, *(once(table, CARD, SECONDS, AMOUNT) for table in past)])
     own_block = period_no(max(length for _, length in VELOCITY_WINDOWS.values()))
     timeline = Window.partitionBy(CARD, "block").orderBy(SECONDS)
 
@@ -40,7 +42,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(measure).over(frame))
 
     per_second = (
-        payments.where(F.isnotnull(CARD))
+        counted.where(F.isnotnull(CARD))
         .groupBy(CARD, SECONDS)
         .agg(F.count("*").alias("payments"), F.sum(cents(AMOUNT)).alias("cents"))
         .withColumn("block", F.explode(F.array(own_block, own_block + 1)))

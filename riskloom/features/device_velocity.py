@@ -1,43 +1,68 @@
 """Many cards on one device in a short time, which a per-card feature cannot see."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import DAY, period_no
+from riskloom.functions.clock import DAY, MICROS, ORIGIN_SECONDS
 from riskloom.names import CAPTURED_AT, CARD, DEVICE, ID, SECONDS
 from riskloom.operators.dedupe import latest_captures, once
+from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
-from riskloom.operators.running import as_of
+from riskloom.operators.running import as_of, running
 from riskloom.sources.tables import read_split
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import materialize, reused
+
+COUNTS = ["recent_payments", "recent_cards"]
+
+# The transactions of a split and their identity rows.
+Split = tuple[DataFrame, DataFrame]
 
 
 def recent_use(transactions: DataFrame, identity: DataFrame, window: int = DAY) -> DataFrame:
     """Per payment with a device, its payments and distinct cards in the ``window`` seconds before.
 
-    A card counts on a device from a payment until ``window`` after it. Those spells are made not to
-    overlap, which turns the sliding distinct count into a running sum of their starts and ends.
+    This is a look back: every payment counts on its newest device, however late that was captured.
+    """
+    visits = materialize(_visits(transactions, identity))
+    return _counted(visits, visits.withColumn("known", F.col(SECONDS)), window)
+
+
+def known_use(past: Split, current: Split, window: int = DAY) -> DataFrame:
+    """``recent_use`` of the current payments as it could be known when each was made.
+
+    An earlier payment of either split counts on a device only once a capture has tied it to it.
     """
+    sightings = materialize(stack([_sightings(*past), _sightings(*current)]))
+    return _counted(_visits(*current), sightings, window)
+
+
+def _visits(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     devices = latest_captures(identity.select(ID, DEVICE, CAPTURED_AT)).drop(CAPTURED_AT).dropna()
-    visits = materialize(once(transactions, CARD, SECONDS).join(devices, ID))
-    previous_end = F.lag("end").over(Window.partitionBy(DEVICE, CARD).orderBy("start"))
-    spells = (
-        visits.where(F.isnotnull(CARD))
-        .groupBy(DEVICE, CARD, period_no(window))
-        .agg(F.min(SECONDS).alias("start"), (F.max(SECONDS) + window).alias("end"))
-        .withColumn("start", F.greatest("start", previous_end))
-    )
-    changes = [
-        _changes(visits, F.col(SECONDS), F.col(SECONDS) + window, "recent_payments"),
-        _changes(spells, F.col("start"), F.col("end"), "recent_cards"),
-    ]
-    counts = ["recent_payments", "recent_cards"]
-    return as_of(visits, stack(changes), DEVICE, SECONDS, ID, counts).select(ID, DEVICE, *counts)
+    return once(transactions, CARD, SECONDS).join(devices, ID)
+
+
+def _sightings(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+    captured = F.floor(F.unix_micros(F.min(CAPTURED_AT)) / MICROS) - ORIGIN_SECONDS
+    first = identity.groupBy(ID, DEVICE).agg(captured.alias("known")).dropna()
+    return lookup(reused(first), once(transactions, CARD, SECONDS), [ID], "inner")
 
 
-def _changes(spells: DataFrame, start: Column, end: Column, count: str) -> DataFrame:
-    steps = F.explode(F.create_map(start, F.lit(1), end, F.lit(-1)))
-    return spells.select(DEVICE, steps.alias(SECONDS, count))
+def _counted(visits: DataFrame, sightings: DataFrame, window: int) -> DataFrame:
+    """A sighting counts from when it is made and ``known`` until ``window`` after its payment.
+
+    A card counts while any of its sightings does, which turns the sliding distinct count into a
+    running sum of the moments at which a card's own count leaves or reaches 0.
+    """
+    start, end = F.greatest(SECONDS, "known"), F.col(SECONDS) + window
+    edges = F.explode(F.create_map(start, F.lit(1), end, F.lit(-1))).alias(SECONDS, "step")
+    steps = sightings.where(start < end).select(DEVICE, CARD, edges)
+    per_card = steps.dropna().groupBy(DEVICE, CARD, SECONDS).agg(F.sum("step").alias("step"))
+    turn = F.expr("int(step_so_far > 0) - int(step_so_far > step)").alias("recent_cards")
+    changes = [
+        steps.select(DEVICE, SECONDS, F.col("step").alias("recent_payments")),
+        running(per_card, [DEVICE, CARD], [SECONDS], ["step"]).select(DEVICE, SECONDS, turn),
+    ]
+    return as_of(visits, stack(changes), DEVICE, SECONDS, ID, COUNTS).select(ID, DEVICE, *COUNTS)
 
 
 def device_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:

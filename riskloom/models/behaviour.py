@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import cards
-from riskloom.features.device_velocity import recent_use
+from riskloom.features.device_velocity import Split, known_use
 from riskloom.features.fraud_rates import known_fraud_rates
 from riskloom.features.spec import FeatureSpec
 from riskloom.functions.numeric import number_sql, quoted, signed_log_sql
@@ -20,15 +20,17 @@ from riskloom.sources.tables import read_tables, store
 from riskloom.sources.workspace import materialize, output_folder
 
 
-def behaviour_features(
-    past: DataFrame, current: DataFrame, identity: DataFrame, reports: DataFrame
-) -> DataFrame:
-    """All card and device features of each ``current`` transaction, on a logarithmic scale."""
+def behaviour_features(past: Split, current: Split, reports: DataFrame) -> DataFrame:
+    """The card and device features of each ``current`` transaction, on a logarithmic scale.
+
+    Of other payments, they use only what had been paid, captured or reported by its time.
+    """
+    (earlier, _), (payments, _) = past, current
     tables = [
-        cards.velocity(current),
-        cards.history(past, current),
-        cards.known_outcomes(past, current, reports),
-        recent_use(current, identity).drop(DEVICE),
+        cards.velocity(payments, earlier),
+        cards.history(earlier, payments),
+        cards.known_outcomes(earlier, payments, reports),
+        known_use(past, current).drop(DEVICE),
     ]
     joined = reduce(lambda left, right: left.join(right, ID, "left"), tables)
     features = (field for field in joined.schema if field.name != ID)
@@ -45,21 +47,21 @@ def behaviour_model_scoring(
         spark, data_dir, *DATASETS, "fraud_reports"
     )
     rates = materialize(known_fraud_rates(train, test))
-    splits = {
-        "train": (train.limit(0), train, train_identity),
-        "test": (train, test, test_identity),
-    }
+    current = {"train": (train, train_identity), "test": (test, test_identity)}
+    past = {"train": (train.limit(0), train_identity.limit(0)), "test": current["train"]}
 
     def enrich(split: str) -> DataFrame:
-        past, current, identity = splits[split]
+        payments, identity = current[split]
         own_rates = rates.where(F.col("split") == split).drop("split")
-        added = behaviour_features(past, current, identity, reports).join(own_rates, ID)
+        added = behaviour_features(past[split], current[split], reports).join(own_rates, ID)
         stored = store(added, files.join(folder, f"{split}_behaviour"))
         # The narrow tables meet first, so that the wide one is shuffled only once.
-        return left_join(spread(current), left_join(stored, identity))
+        return left_join(spread(payments), left_join(stored, identity))
 
     known, unscored = concurrently(spark, enrich, SPLITS)
     spec = FeatureSpec.of(known)
-    model = training.fit(training.baseline_regression(), spec.training_rows(known), spec)
+    encoder = training.assembler(spec.features)
+    vectors = training.examples(spec.training_rows(known), encoder, spec.label_column)
+    model = training.fit_encoded(training.baseline_regression(), vectors, encoder)
     predictions = training.predict(model, spec.scoring_rows(unscored))
     return training.deliver(model, spec, predictions, folder)
