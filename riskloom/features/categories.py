@@ -22,7 +22,7 @@ COLUMN = "column"
 def learn_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, value, code, frequency)``, with codes from 0 for the commonest value."""
     counts = (
-        _categories(first_per_id(train), columns)
+        _categories(train, columns)
         .groupBy(COLUMN, VALUE)
         .agg(F.count("*").alias("rows"), F.lit(1).alias("values"))
     )
@@ -34,8 +34,10 @@ def learn_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def encode(transactions: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per transaction, ``codes`` and ``frequencies`` in the order of ``columns``.
+def encode(
+    rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], key: str = ID
+) -> DataFrame:
+    """Per ``key``, ``codes`` and ``frequencies`` in the order of ``columns``.
 
     An unseen value gets its column's next free code and frequency 0. The vocabulary is joined
     rather than collected, since free text can make it as large as the data.
@@ -50,8 +52,8 @@ def encode(transactions: DataFrame, vocabulary: DataFrame, columns: Sequence[str
         return F.expr(array_sql(entries))
 
     return (
-        lookup(_categories(transactions, columns), vocabulary, [COLUMN, VALUE])
-        .groupBy(ID)
+        lookup(_categories(rows, columns, key), vocabulary, [COLUMN, VALUE])
+        .groupBy(key)
         .agg(
             gathered("code", [sizes.get(name, 0) for name in columns]).alias("codes"),
             gathered("frequency", [0] * len(columns)).alias("frequencies"),
@@ -59,8 +61,8 @@ def encode(transactions: DataFrame, vocabulary: DataFrame, columns: Sequence[str
     )
 
 
-def _categories(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return long_form(transactions, map(quoted, columns), ID).withColumns(
+def _categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    return long_form(rows, map(quoted, columns), *keep).withColumns(
         {COLUMN: F.get(F.lit(list(columns)), POSITION), VALUE: category(VALUE)}
     )
 
@@ -72,4 +74,4 @@ def category_encoding(
     train, test = read_tables(spark, data_dir, "train_transaction", "test_transaction")
     columns = text_columns(train)
     path = files.join(output_folder(spark, output_dir, "category-encoding"), "vocabulary")
-    return encode(test, store(learn_vocabulary(train, columns), path), columns)
+    return encode(test, store(learn_vocabulary(first_per_id(train), columns), path), columns)

@@ -4,20 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import TrainingError
+from riskloom.features.categories import encode, learn_vocabulary
 from riskloom.features.spec import FeatureSpec
 from riskloom.functions.scores import is_alert
 from riskloom.functions.text import category
 from riskloom.models import training
 from riskloom.names import LABEL
+from riskloom.operators.joins import lookup
 from riskloom.operators.roc import class_counts
 from riskloom.plans.silver import joined_splits
-from riskloom.sizing import collect_bounded
-from riskloom.sources.workspace import output_folder
+from riskloom.sources import files
+from riskloom.sources.tables import read_parquet, store
+from riskloom.sources.workspace import materialize, output_folder
 
 # The text columns with few enough values to deserve one indicator each.
 CATEGORY_COLUMNS = (
@@ -29,9 +32,7 @@ CATEGORY_COLUMNS = (
     *(f"M{number}" for number in range(1, 10)),
     "DeviceType",
 )
-# Every indicator is a coefficient that each optimiser step sends to all executors.
-MAX_INDICATORS = 1_000_000
-TOKENS = "category_tokens"
+VOCABULARY_FOLDER = "vocabulary"
 
 
 def fit_class_weighted(
@@ -47,25 +48,41 @@ def fit_class_weighted(
     return training.fit_encoded(regression, vectors.withColumn("weight", weight), encoder), weights
 
 
-def with_category_tokens(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Add the input of ``fit_with_categories``: one ``column=value`` token per text column."""
-    tokens = (F.concat(F.lit(f"{name}="), category(name)) for name in columns)
-    return df.withColumn(TOKENS, F.array(*tokens))
+def fit_with_categories(
+    train: DataFrame, spec: FeatureSpec, folder: str, columns: Sequence[str] = CATEGORY_COLUMNS
+) -> PipelineModel:
+    """Fit the baseline on the features plus an indicator per value of the text ``columns``.
 
-
-def fit_with_categories(rows: DataFrame, spec: FeatureSpec) -> PipelineModel:
-    """Fit the baseline on the features plus an indicator per token; unseen tokens set none."""
-    tokens = collect_bounded(rows.select(F.explode(TOKENS)).distinct(), "values", MAX_INDICATORS)
-    if not tokens:
+    The values are numbered in a table in ``folder``, so there may be any number of them.
+    """
+    vocabulary = store(learn_vocabulary(train, columns), files.join(folder, VOCABULARY_FOLDER))
+    if vocabulary.isEmpty():
         raise TrainingError("There is no row to train on")
-    vocabulary = CountVectorizerModel.from_vocabulary(
-        sorted(token for (token,) in tokens), TOKENS, "indicators", binary=True
-    )
-    encoders = [vocabulary, training.assembler([*spec.features, "indicators"])]
+    codes, indicators = ([f"{name}_{kind}" for name in columns] for kind in ("code", "indicators"))
+    highest = vocabulary.groupBy().pivot("column", list(columns)).max("code").toDF(*codes)
+    # An unseen value falls into an extra last category, which is dropped and so sets no indicator.
+    one_hot = OneHotEncoder(inputCols=codes, outputCols=indicators, handleInvalid="keep")
+    encoders = [one_hot.fit(highest), training.assembler([*spec.features, *indicators])]
+    rows = with_category_codes(spec.training_rows(train, *columns), folder, columns)
     vectors = training.examples(rows, PipelineModel(encoders), LABEL)
     return training.fit_encoded(training.baseline_regression(), vectors, *encoders)
 
 
+def with_category_codes(
+    rows: DataFrame, folder: str, columns: Sequence[str] = CATEGORY_COLUMNS
+) -> DataFrame:
+    """Add the ``<column>_code`` that the model in ``folder`` expects for each text column.
+
+    Only the distinct combinations of values meet the vocabulary, so wide rows are joined once.
+    """
+    vocabulary = read_parquet(rows.sparkSession, files.join(folder, VOCABULARY_FOLDER))
+    values = [category(name).alias(name) for name in columns]
+    profiles = rows.select(*values).distinct().withColumn("profile", F.array(*columns))
+    codes = (F.get("codes", at).alias(f"{name}_code") for at, name in enumerate(columns))
+    coded = materialize(encode(profiles, vocabulary, columns, "profile").select("profile", *codes))
+    return lookup(rows.withColumn("profile", F.array(*values)), coded, ["profile"]).drop("profile")
+
+
 def boosted_trees() -> GBTClassifier:
     """Few shallow trees with a large step, as every level of every tree is a pass over the data."""
     return GBTClassifier(
@@ -90,10 +107,11 @@ def categorical_model_scoring(
 ) -> DataFrame:
     """Score with the product, card, mail and match columns that the baseline drops as text."""
     folder = output_folder(spark, output_dir, "categorical")
-    train, test = map(with_category_tokens, joined_splits(spark, data_dir))
+    train, test = joined_splits(spark, data_dir)
     spec = FeatureSpec.of(train)
-    model = fit_with_categories(spec.training_rows(train, TOKENS), spec)
-    predictions = training.predict(model, spec.scoring_rows(test, TOKENS))
+    model = fit_with_categories(train, spec, folder)
+    unscored = with_category_codes(spec.scoring_rows(test, *CATEGORY_COLUMNS), folder)
+    predictions = training.predict(model, unscored)
     return training.deliver(model, spec, predictions, folder, {"categories": CATEGORY_COLUMNS})
 
 
@@ -104,5 +122,7 @@ def boosted_trees_scoring(
     folder = output_folder(spark, output_dir, "boosted-trees")
     train, test = joined_splits(spark, data_dir)
     spec = FeatureSpec.of(train)
-    model = training.fit(boosted_trees(), spec.training_rows(train), spec)
+    encoder = training.assembler(spec.features)
+    vectors = training.tree_examples(spec.training_rows(train), encoder, LABEL)
+    model = training.fit_encoded(boosted_trees(), vectors, encoder)
     return training.deliver(model, spec, training.predict(model, spec.scoring_rows(test)), folder)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from math import ceil
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from riskloom.sources.workspace import output_folder
 
 SHORTLIST_SHARES = (1 / 8, 1 / 4, 1 / 2)
 AUC_TOLERANCE = 0.005
-# Forests are judged on the last quarter of the time span, as a deployed one would be on the future.
-HOLDOUT_SHARE = 0.25
+# Forests are judged on the end of the time span, as a deployed one would be on the future. The
+# last such share of it measures the result, and the one before it chooses the list.
+HOLDOUT_SHARE = 0.2
 
 
 def select_features(
@@ -30,24 +32,30 @@ def select_features(
     """Rank the features, try ever longer shortlists, and save the first good one as metadata.
 
     All features stay if no shortlist comes within ``tolerance`` of their held-out ROC AUC, or if
-    the held-out rows lack a class.
+    the held-out rows lack a class. The reported AUCs come from rows that had no say in the choice.
     """
     spark, spec = train.sparkSession, FeatureSpec.of(train)
-    first, last = F.min(SECONDS), F.max(SECONDS)
-    (boundary,) = train.agg(last - (last - first) * HOLDOUT_SHARE).first()
-    marked = train.withColumn("held_out", F.col(SECONDS) > F.lit(boundary))
-    rows = spec.training_rows(marked, "held_out")
-    vectors = training.examples(rows, training.assembler(spec.features), LABEL, "held_out")
+    last, stretch = F.max(SECONDS), (F.max(SECONDS) - F.min(SECONDS)) * HOLDOUT_SHARE
+    choose_after, report_after = train.agg(last - 2 * stretch, last - stretch).first()
+    role = (
+        F.when(F.col(SECONDS) > F.lit(report_after), "report")
+        .when(F.col(SECONDS) > F.lit(choose_after), "choose")
+        .otherwise("fit")
+    )
+    rows = spec.training_rows(train.withColumn("role", role), "role")
+    vectors = training.tree_examples(rows, training.assembler(spec.features), LABEL, "role")
 
     positions = range(len(spec.features))
-    importances, full_auc = _try_forest(vectors, positions)
+    full, needed = _try_forest(vectors, positions)
+    importances = full.stages[-1].featureImportances.toArray().tolist()
     ranking = sorted(positions, key=lambda position: -importances[position])
     shortlists = [ranking[: ceil(share * len(ranking))] for share in SHORTLIST_SHARES]
-    kept, kept_auc = ranking, full_auc
-    if full_auc is not None:
-        aucs = concurrently(spark, lambda shortlist: _try_forest(vectors, shortlist)[1], shortlists)
-        good = (trial for trial in zip(shortlists, aucs) if trial[1] >= full_auc - tolerance)
-        kept, kept_auc = next(good, (kept, kept_auc))
+    kept, chosen = ranking, full
+    if needed is not None:
+        trials = concurrently(spark, lambda some: (some, *_try_forest(vectors, some)), shortlists)
+        good = ((some, forest) for some, forest, auc in trials if auc >= needed - tolerance)
+        kept, chosen = next(good, (kept, chosen))
+    full_auc, kept_auc = concurrently(spark, lambda m: _auc(m, vectors, "report"), [full, chosen])
     replace(spec, features=tuple(spec.features[p] for p in sorted(kept))).save(spark, folder)
     return local_table(
         spark,
@@ -60,10 +68,9 @@ def select_features(
     )
 
 
-def _try_forest(vectors: DataFrame, positions: Sequence[int]) -> tuple[list[float], float | None]:
-    """Importances and held-out ROC AUC of a forest that sees only these vector positions."""
+def _try_forest(vectors: DataFrame, positions: Sequence[int]) -> tuple[PipelineModel, float | None]:
+    """A forest that sees only these vector positions, and its ROC AUC on the choosing rows."""
     slicer = VectorSlicer(inputCol=training.VECTOR, outputCol="offered", indices=sorted(positions))
-    offered = slicer.transform(vectors)
     forest = RandomForestClassifier(
         featuresCol="offered",
         labelCol=LABEL,
@@ -73,10 +80,13 @@ def _try_forest(vectors: DataFrame, positions: Sequence[int]) -> tuple[list[floa
         impurity="entropy",
         seed=1,
     )
-    model = training.fit_encoded(forest, offered.where(~F.col("held_out")))
-    scored = model.transform(offered.where("held_out"))
-    auc = roc.overall_auc(scored, training.class_probability(), F.col(LABEL))
-    return model.stages[-1].featureImportances.toArray().tolist(), auc
+    model = training.fit_encoded(forest, slicer.transform(vectors.where("role = 'fit'")), slicer)
+    return model, _auc(model, vectors, "choose")
+
+
+def _auc(model: PipelineModel, vectors: DataFrame, role: str) -> float | None:
+    scored = model.transform(vectors.where(F.col("role") == role))
+    return roc.overall_auc(scored, training.class_probability(), F.col(LABEL))
 
 
 def forest_feature_selection(

@@ -14,11 +14,11 @@ from riskloom.errors import TrainingError
 from riskloom.features.spec import FeatureSpec
 from riskloom.functions.numeric import quoted
 from riskloom.names import ID, LABEL, PROBABILITY
-from riskloom.operators.contract import store_validated
+from riskloom.operators.contract import store_validated, validate
 from riskloom.parallel import together
-from riskloom.sizing import is_small
 from riskloom.sources import files
-from riskloom.sources.workspace import checkpoint
+from riskloom.sources.tables import store
+from riskloom.sources.workspace import cached, checkpoint
 
 VECTOR = "features"
 MODEL_FOLDER = "model"
@@ -26,8 +26,8 @@ MODEL_CARD = "model_card.json"
 PREDICTIONS_FOLDER = "predictions.parquet"
 
 BASELINE_ITERATIONS = 20
-# With more partitions MLlib adds a shuffle to every optimiser step, which small inputs feel.
-SMALL_FIT_PARTITIONS = 4
+# The layout of rows for trees. It is part of the model's seed, and so follows no setting.
+TREE_PARTITIONS, TREE_PARTITION_ROWS = 4, 250_000
 
 
 def baseline_regression(label: str = LABEL, **settings: Any) -> LogisticRegression:
@@ -44,8 +44,19 @@ def assembler(columns: Sequence[str], output: str = VECTOR) -> VectorAssembler:
 
 def examples(rows: DataFrame, encoder: Transformer, *keep: str) -> DataFrame:
     """``keep`` and the feature vector of every row, stored once for the many passes of a fit."""
-    vectors = checkpoint(encoder.transform(rows).select(*keep, VECTOR))
-    return vectors.coalesce(SMALL_FIT_PARTITIONS) if is_small(rows) else vectors
+    return checkpoint(encoder.transform(rows).select(*keep, VECTOR))
+
+
+def tree_examples(rows: DataFrame, encoder: Transformer, *keep: str) -> DataFrame:
+    """``examples`` in partitions and an order that follow from the rows alone.
+
+    MLlib's trees draw their samples per partition, so any other layout would make the model depend
+    on file sizes, cores and join plans.
+    """
+    content = F.xxhash64(*map(quoted, rows.columns))
+    partitions = TREE_PARTITIONS + rows.count() // TREE_PARTITION_ROWS
+    arranged = rows.withColumn("_place", content).repartition(partitions, "_place")
+    return examples(arranged.sortWithinPartitions("_place"), encoder, *keep)
 
 
 def fit_encoded(estimator: Estimator, vectors: DataFrame, *encoders: Transformer) -> PipelineModel:
@@ -60,9 +71,12 @@ def fit_encoded(estimator: Estimator, vectors: DataFrame, *encoders: Transformer
 
 
 def fit(estimator: Estimator, rows: DataFrame, spec: FeatureSpec) -> PipelineModel:
-    """Fit a classifier on ``spec.training_rows``; the result scores ``spec.scoring_rows``."""
+    """Fit a linear model on ``spec.training_rows``; the result scores ``spec.scoring_rows``.
+
+    MLlib reads the rows twice and caches its own blocks, so they are best a stored table.
+    """
     encoder = assembler(spec.features)
-    return fit_encoded(estimator, examples(rows, encoder, spec.label_column), encoder)
+    return fit_encoded(estimator, encoder.transform(rows), encoder)
 
 
 def class_probability(label: Column | int = 1) -> Column:
@@ -102,13 +116,18 @@ def deliver(
     folder: str,
     facts: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """``save_model`` and ``store_predictions`` side by side; return the stored predictions."""
+    """Validate the predictions, then save them with their model and return them as stored.
+
+    A refusal leaves the earlier model beside the earlier predictions.
+    """
     spark = predictions.sparkSession
-    stored, _ = together(
-        spark,
-        lambda: store_predictions(predictions, folder),
-        lambda: save_model(spark, model, spec, folder, facts),
-    )
+    with cached(predictions):
+        validate(predictions)
+        stored, _ = together(
+            spark,
+            lambda: store(predictions, files.join(folder, PREDICTIONS_FOLDER)),
+            lambda: save_model(spark, model, spec, folder, facts),
+        )
     return stored
 
 

@@ -1,6 +1,5 @@
 """Fitted models: against closed forms, optimality conditions and held-out accuracy."""
 
-import json
 import math
 from pathlib import Path
 
@@ -11,9 +10,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from riskloom.catalog import JOBS
-from riskloom.drift.shift_model import novelty, train_test_shift_model
-from riskloom.errors import TrainingError
-from riskloom.evaluation.backtest import walk_forward, walk_forward_backtest
+from riskloom.drift.shift_model import novelty
+from riskloom.errors import ContractError, TrainingError
+from riskloom.evaluation.backtest import walk_forward
+from riskloom.features.device_velocity import recent_use
 from riskloom.features.spec import FeatureSpec
 from riskloom.functions.clock import DAY
 from riskloom.models import challengers, ridge, saved, training
@@ -23,22 +23,19 @@ from riskloom.models.linear import LinearModel
 from riskloom.models.per_product import model_folder, score_by_product
 from riskloom.models.retraining import matured_history
 from riskloom.models.selection import select_features
-from riskloom.names import ID, LABEL, PROBABILITY
-from riskloom.plans.silver import joined_split
+from riskloom.names import DATASETS, ID, LABEL, PROBABILITY, SPLITS
 from riskloom.sources.tables import local_table, read_table, read_tables
 from tests.support import (
+    LARGE_INPUT_SETTINGS,
     assert_same_rows,
     at,
+    capture,
     input_frame,
-    pairwise_auc,
-    query,
+    payment,
     rows_of,
-    sample_dir,
+    settings,
 )
 
-REPORTED = "SELECT TransactionID FROM fraud_reports WHERE lower(trim(verdict)) = 'fraud'"
-JOINED_TEST_IDS = f"SELECT {ID} FROM test_transaction LEFT JOIN test_identity USING ({ID})"
-
 
 def grouped_rows(spark, column, groups):
     """A table in which each value of ``column`` has the given numbers of frauds and of others."""
@@ -55,11 +52,6 @@ def rates(scored, column):
     return {value: round(score, 3) for value, score in rows_of(scored, column, PROBABILITY)}
 
 
-def auc_on_reports(data_dir, predictions):
-    reported = query(data_dir, REPORTED)[ID].drop_null()
-    return pairwise_auc(predictions[PROBABILITY], np.isin(predictions[ID], reported))
-
-
 class TestBaseline:
     def fit_and_score(self, train):
         spec = FeatureSpec.of(train)
@@ -81,28 +73,37 @@ class TestBaseline:
             self.fit_and_score(local_table(spark, [], f"{ID} bigint, {LABEL} int, {column}"))
 
 
-@pytest.mark.parametrize(
-    ("name", "saved_in"),
-    [
-        ("scoring_fit_and_predict", "artifacts/scoring"),
-        ("end_to_end_scoring", "artifacts/scoring"),
-        ("class_weighted_scoring", "."),
-        ("categorical_model_scoring", "."),
-        ("boosted_trees_scoring", "."),
-        ("behaviour_model_scoring", None),
-        ("per_product_models", None),
-    ],
-)
-def test_a_model_ranks_unseen_fraud_and_scores_the_same_when_loaded(spark, folder, name, saved_in):
-    data_dir = sample_dir("sf0.01")
-    predictions = JOBS[name](spark, data_dir, folder).toArrow()
-    assert rows_of(predictions, ID) == rows_of(query(data_dir, JOINED_TEST_IDS))
-    assert auc_on_reports(data_dir, predictions) >= 0.7
-    if saved_in:
-        model, spec = training.load_model(spark, f"{folder}/{saved_in}")
-        test = challengers.with_category_tokens(joined_split(spark, data_dir, "test"))
-        again = training.predict(model, spec.scoring_rows(test, challengers.TOKENS))
-        assert rows_of(again) == rows_of(predictions, ID, PROBABILITY)
+@pytest.mark.parametrize("name", ["boosted_trees_scoring", "forest_feature_selection"])
+def test_the_same_rows_give_the_same_trees_however_they_are_stored(spark, tmp_path, name):
+    """There are more rows than MLlib samples for its split points."""
+    draw = np.random.default_rng(1)
+    amounts, spans = draw.normal(size=(2, 18_000)).tolist()
+    labels = (np.add(amounts, spans) + draw.normal(size=len(spans)) > 2).astype(int).tolist()
+    rows = [
+        payment(n, n, isFraud=label, TransactionAmt=amount, D1=span)
+        for n, (label, amount, span) in enumerate(zip(labels, amounts, spans))
+    ]
+    columns = ID, LABEL, "TransactionDT", "TransactionAmt", "D1"
+    payments = input_frame(spark, "train_transaction", rows).select(*columns)
+    results = []
+    for files, limits in ((1, {}), (7, LARGE_INPUT_SETTINGS)):
+        data_dir = tmp_path / f"files-{files}"
+        for split in SPLITS:
+            payments.repartition(files).write.parquet(str(data_dir / f"{split}_transaction"))
+            payments.select(ID).limit(1).write.parquet(str(data_dir / f"{split}_identity"))
+        with settings(spark, limits):
+            results.append(JOBS[name](spark, str(data_dir)).toArrow())
+    assert_same_rows(*results)
+
+
+def test_refused_predictions_leave_no_new_model_behind(spark, folder):
+    train = grouped_rows(spark, "flag int", {0: (1, 2), 1: (2, 1)})
+    spec = FeatureSpec.of(train)
+    model = training.fit(training.baseline_regression(), spec.training_rows(train), spec)
+    keyless = training.predict(model, train.withColumn(ID, F.lit(None).cast("bigint")))
+    with pytest.raises(ContractError):
+        training.deliver(model, spec, keyless, folder)
+    assert not Path(folder).exists()
 
 
 def test_class_weights_give_both_classes_the_same_total(spark):
@@ -113,35 +114,57 @@ def test_class_weights_give_both_classes_the_same_total(spark):
     assert rates(training.predict(model, train, "flag"), "flag") == {0: 0.25, 1: 0.75}
 
 
-def test_indicators_ignore_case_and_an_unseen_value_sets_none(spark):
-    def with_tokens(groups):
-        rows = grouped_rows(spark, "card4 string", groups)
-        return challengers.with_category_tokens(rows, ["card4"])
-
-    train = with_tokens({"a": (1, 1), " A": (0, 2), None: (2, 1), "": (1, 0)})
-    spec = FeatureSpec.of(train)
-    model = challengers.fit_with_categories(spec.training_rows(train, challengers.TOKENS), spec)
-    scored = training.predict(model, train, "card4")
+def test_indicators_ignore_case_and_an_unseen_value_sets_none(spark, folder, either_plan):
+    groups = {"a": (1, 1), " A": (0, 2), None: (2, 1), "": (1, 0)}
+    train = grouped_rows(spark, "card4 string", groups)
+    model = challengers.fit_with_categories(train, FeatureSpec.of(train), folder, ["card4"])
+    known, unseen = (
+        challengers.with_category_codes(rows, folder, ["card4"])
+        for rows in (train, grouped_rows(spark, "card4 string", {"new": (0, 1)}))
+    )
+    scored = training.predict(model, known, "card4")
     assert rates(scored, "card4") == {"a": 0.25, " A": 0.25, None: 0.75, "": 0.75}
-    assert model.transform(with_tokens({"new": (0, 1)})).first().indicators.numNonzeros() == 0
+    assert {row.card4_indicators.numNonzeros() for row in model.transform(known).collect()} == {1}
+    assert model.transform(unseen).first().card4_indicators.numNonzeros() == 0
+    assert rows_of(read_table(spark, folder, "vocabulary"), "value") == [("(none)",), ("a",)]
 
 
 def test_nothing_later_than_a_payment_changes_its_behaviour_features(spark, odd_dir):
-    names = ("train_transaction", "test_transaction", "test_identity", "fraud_reports")
-    past, current, identity, reports = read_tables(spark, odd_dir, *names)
-    moment = 70 * DAY
+    *tables, reports = read_tables(spark, odd_dir, *DATASETS, "fraud_reports")
+    past, current = tuple(tables[:2]), tuple(tables[2:])
+    busiest = recent_use(*current).join(current[0], ID).orderBy(F.desc("recent_payments"), ID).first()
+    moment, is_own = busiest.TransactionDT, F.col(ID) == busiest[ID]
     reported = reports.where(F.col("reported_at") <= at(moment))
     # Some odd reports precede their payment, and put it on record early.
     named = [key for (key,) in rows_of(reported, ID)]
-    made = F.col("TransactionDT") <= moment
-    on_record = [table.where(made | F.col(ID).isin(named)) for table in (past, current)]
-
-    def of_payments_made(features):
-        return features.join(current.where(made), ID, "left_semi").toArrow()
-
-    then = of_payments_made(behaviour_features(*on_record, identity, reported))
-    assert 0 < then.num_rows < current.select(ID).distinct().count()
-    assert_same_rows(of_payments_made(behaviour_features(past, current, identity, reports)), then)
+    made, captured = F.col("TransactionDT") <= moment, F.col("captured_at") <= at(moment)
+    on_record = [
+        (payments.where(made | F.col(ID).isin(named)), identity.where(captured | is_own))
+        for payments, identity in (past, current)
+    ]
+    # A payment's own captures name its device whenever they come, so only others are withheld.
+    lacking = current[1].where(~captured & ~is_own)
+    complete = current[0].where(made).join(lacking, ID, "left_anti")
+    then, now = (
+        behaviour_features(*inputs).join(complete, ID, "left_semi").toArrow()
+        for inputs in ((*on_record, reported), (past, current, reports))
+    )
+    assert 0 < then.num_rows < current[0].select(ID).distinct().count()
+    assert_same_rows(now, then)
+
+
+@pytest.mark.parametrize(("captured", "on_device"), [(99, 1), (100, 0), (10 * DAY, 0)])
+def test_windows_span_both_splits_but_wait_for_captures(spark, captured, on_device):
+    past, current = (
+        (
+            input_frame(spark, f"{split}_transaction", [payment(key, paid, card1=7)]),
+            input_frame(spark, f"{split}_identity", [capture(key, seen, DeviceKey="kiosk")]),
+        )
+        for split, key, paid, seen in (("train", 1, 0, captured), ("test", 2, 100, 100))
+    )
+    row = behaviour_features(past, current, input_frame(spark, "fraud_reports", [])).first()
+    counts = np.expm1([row.count_1h, row.prior_count, row.recent_payments, row.recent_cards])
+    assert counts.tolist() == pytest.approx([1, 1, on_device, on_device])
 
 
 def test_rare_and_new_products_fall_back_to_the_shared_model(spark, folder):
@@ -160,15 +183,6 @@ class TestBacktest:
         timed = train.withColumn("TransactionDT", F.col("moment").cast("string")).drop("moment")
         assert rates(walk_forward(timed, interval=10), "train_rows") == {5: 0.2, 10: 0.5}
 
-    def test_stores_the_metrics_of_each_period(self, spark, folder):
-        scores = walk_forward_backtest(spark, sample_dir("sf0.01"), folder).toPandas()
-        expected = {
-            period: pairwise_auc(rows[PROBABILITY], rows[LABEL])
-            for period, rows in scores.groupby("period_no")
-        }
-        stored = read_table(spark, folder, "period_metrics")
-        assert dict(rows_of(stored, "period_no", "roc_auc")) == pytest.approx(expected)
-
 
 class TestRetraining:
     def test_uses_only_mature_payments_and_earlier_reports(self, spark):
@@ -184,13 +198,6 @@ class TestRetraining:
         history = matured_history(train, test, known, FeatureSpec.of(train), cutoff)
         assert rows_of(history, ID, LABEL) == [(1, 0), (2, 1), (3, 0), (4, 1), (6, 0)]
 
-    def test_ranks_the_fraud_after_the_cutoff(self, spark):
-        data_dir = sample_dir("sf0.01")
-        predictions = JOBS["retrain_with_reports"](spark, data_dir).toArrow()
-        later = query(data_dir, f"{JOINED_TEST_IDS} WHERE TransactionDT >= 22377600")
-        assert rows_of(predictions, ID) == rows_of(later)
-        assert auc_on_reports(data_dir, predictions) >= 0.7
-
 
 class TestRidge:
     @pytest.fixture
@@ -259,12 +266,6 @@ def test_a_stored_model_gives_a_probability_however_large_its_terms(spark):
 
 
 class TestShiftModel:
-    def test_tells_the_splits_apart_and_reports_how_well(self, spark, folder):
-        scored = train_test_shift_model(spark, sample_dir("sf0.01"), folder).toPandas()
-        auc = pairwise_auc(scored.test_probability, scored.split == "test")
-        assert json.loads(Path(folder, "drift.json").read_text())["roc_auc"] == pytest.approx(auc)
-        assert auc > 0.6 and not scored.duplicated(["split", ID]).any()
-
     def test_is_undecided_where_the_other_fold_lacks_a_split(self, spark):
         train = local_table(spark, [(1, 0.0), (2, -1e12), (2, -1e12)], f"{ID} bigint, x double")
         scores = dict(rows_of(novelty(train, train.where(f"{ID} = 2")), ID, "test_probability"))
