@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.spec import FeatureSpec
-from riskloom.parallel import concurrently
-from riskloom.plans.silver import joined_split, joined_splits
+from riskloom.parallel import concurrently, together
+from riskloom.plans.silver import joined_columns, joined_split
 from riskloom.sources import files
 from riskloom.sources.tables import StoredTable, read_tables, write_table
 
@@ -57,5 +57,9 @@ def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the table to be scored: the training features in order, whatever test delivers."""
-    train, test = joined_splits(spark, data_dir)
+    train, test = together(
+        spark,
+        lambda: joined_columns(spark, data_dir, "train"),
+        lambda: joined_split(spark, data_dir, "test"),
+    )
     return FeatureSpec.of(train).scoring_rows(test)

@@ -10,7 +10,7 @@ from riskloom.operators.joins import left_join
 from riskloom.parallel import concurrently
 from riskloom.sizing import spread
 from riskloom.sources import files
-from riskloom.sources.tables import StoredTable, read_split, read_table, write_table
+from riskloom.sources.tables import StoredTable, local_table, read_split, read_table, write_table
 from riskloom.sources.workspace import output_folder
 
 
@@ -20,6 +20,11 @@ def joined_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return left_join(spread(transactions), identity)
 
 
+def joined_columns(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """An empty table with the columns of ``joined_split``, for which no row is read."""
+    return left_join(*(local_table(spark, [], t.schema) for t in read_split(spark, data_dir, split)))
+
+
 def joined_splits(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """``joined_split`` of train and of test."""
     return concurrently(spark, lambda split: joined_split(spark, data_dir, split), SPLITS)

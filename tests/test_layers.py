@@ -12,12 +12,12 @@ from riskloom.catalog import JOBS
 from riskloom.cli import main
 from riskloom.errors import ContractError, LayerError, MissingInputError, SchemaError
 from riskloom.features.spec import FeatureSpec
-from riskloom.names import ID
-from riskloom.plans import bronze, final, scoring
+from riskloom.names import DATASETS, ID
+from riskloom.plans import bronze, final, gold, scoring, vectors
 from riskloom.plans.flow import LAYERS, Flow, Folders
 from riskloom.plans.silver import fill_numeric_gaps
 from riskloom.sources.tables import local_table, read_parquet, read_table, store
-from tests.support import NAN, at, data_files, rows_of, sample_dir, settings
+from tests.support import NAN, at, data_files, rows_of, sample_dir, settings, write_inputs
 
 # Eight payments each without a flag, with ``risky`` and with ``id_01``; 2, 6 and 4 are fraud.
 FRAUDS = {0, 1, *range(8, 14), *range(16, 20)}
@@ -54,6 +54,30 @@ def finished(spark, tmp_path_factory):
     return flow
 
 
+def test_lookalikes_of_numbers_stay_text_and_become_no_feature(spark, tmp_path):
+    # The corrupted values are made up for the test.
+    payments = ["TransactionID,isFraud,a,b,c,d,amount", "1,0,1d,5f,Inf,12:30,2.5"]
+    lines = [
+        {"file_id": file_id, "line_no": number, "dataset": dataset, "line": line}
+        for file_id, dataset in enumerate(DATASETS)
+        for number, line in enumerate(payments if "transaction" in dataset else [ID, "1"], start=1)
+    ]
+    data_dir = write_inputs(tmp_path / "input", csv_lines=lines)
+    types = dict(rows_of(bronze.bronze_ingest(spark, data_dir), "column_name", "data_type"))
+    assert [types[name] for name in (*"abcd", "amount")] == ["string"] * 4 + ["double"]
+    assert rows_of(vectors.raw_to_feature_vectors(spark, data_dir), "features") == [([2.5],)] * 2
+
+
+def test_aligning_the_test_table_reads_no_training_row(spark, tmp_path, large_plans):
+    rows = [{ID: key} for key in range(50)]
+    data_dir = write_inputs(tmp_path / "input", **dict.fromkeys(DATASETS, rows))
+    for path in Path(data_dir).glob("train_*"):
+        with path.open("r+b") as file:
+            file.seek(4)
+            file.write(b"\xff" * 64)
+    assert gold.aligned_test_features(spark, data_dir).count() == 50
+
+
 class TestFlow:
     def test_publishes_the_fraud_rate_of_each_group(self, spark, finished):
         assert published(spark, finished.folders) == EXPECTED_SCORES
