@@ -1,11 +1,14 @@
 """Token ids of whole texts, with every distinct word passed through the tokenizer only once.
 
-A byte-level BPE never merges across the space before a word, so the ids of a text are those of its
-segments end to end. Most segments have been seen before, which makes this several times faster than
-encoding text by text. Any other kind of tokenizer gets the texts whole.
+A byte-level BPE never merges across the space before a word or the punctuation after it, so the ids
+of a text are those of its segments end to end. Most segments have been seen before, which makes
+this several times faster than encoding text by text. Any other kind of tokenizer gets the texts
+whole.
 """
 
+import codecs
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,19 @@ from riskloom.llm.ragged import bounds_of, to_lists
 from riskloom.llm.spans import classify, strings, utf8
 from riskloom.sizing import MEBIBYTE
 
-CACHE_BYTES = 16 * MEBIBYTE
-SEGMENTS_PER_CALL = 512
+CACHE_BYTES = 24 * MEBIBYTE
+SEGMENTS_PER_CALL = 128
 
-# First bytes of characters that are certainly not white space, in ASCII or beyond.
-_STARTERS = (string.ascii_letters + string.digits).encode()
-_STARTERS += bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_STARTS_WORD = bytes(byte in _STARTERS for byte in range(256))
+_IDS = pa.list_(pa.uint32())
+_ASCII_WORD = (string.ascii_letters + string.digits).encode()
+# With the first bytes of all other characters that are certainly not white space.
+_WORD_START = _ASCII_WORD + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Segments that the pre-tokenizer would leave in one piece, and that therefore skip it.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωА-я]+$"
+# The characters in which a byte-level vocabulary spells each byte. The last is in no UTF-8 text.
+_ALPHABET = sorted(pre_tokenizers.ByteLevel.alphabet())
+_STAND_INS = (letter for letter in _ALPHABET if ord(letter) > 255)
+_SPELLING = "".join(chr(b) if chr(b) in _ALPHABET else next(_STAND_INS) for b in range(256))
 
 
 class Encoder:
@@ -32,66 +41,85 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits = _keeps_words_apart(self._tokenizer)
+        self._merges_only = Tokenizer(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()
+        self._splits = _keeps_segments_apart(self._tokenizer, vocabulary)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
+        if not self._splits:
+            ids = pa.array([self._ids(texts.slice(row, 1)) for row in range(len(texts))], _IDS)
+            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
         data, bounds = utf8(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        if self._splits:
-            cut[:-2] = (data[:-1] == ord(" ")) & classify(data, _STARTS_WORD)[1:].view(bool)
-        cut[bounds] = False
-        cuts = np.flatnonzero(cut)
-        before = np.searchsorted(cuts, bounds)
-        segments = strings(data, np.insert(cuts, before, bounds))
-        opening = before + np.arange(len(bounds))
-        inner = np.ones(len(segments), bool)
-        inner[opening[:-1]] = False
-
-        words = segments.filter(inner).dictionary_encode()
-        openings = [self._ids(text) for text in segments.take(opening[:-1]).to_pylist()]
-        table = [pa.array(openings, self._known_ids.type), self._look_up(words.dictionary)]
-        entries = np.cumsum(~inner) - 1
-        entries[inner] = words.indices.to_numpy() + len(openings)
-        ids = pa.concat_arrays(table).take(entries)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[opening].astype(np.int64)
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        entries = np.full(len(words) + 1, -1)
-        found = pc.index_in(self._known, value_set=words).fill_null(len(words)).to_numpy()
+        cuts = _safe_cuts(data, bounds)
+        segments = strings(data, cuts).dictionary_encode()
+        ids = self._look_up(segments.dictionary).take(segments.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        entries = np.full(len(segments) + 1, -1)
+        found = pc.index_in(self._known, value_set=segments).fill_null(len(segments)).to_numpy()
         entries[found] = np.arange(len(found))
         missing = np.flatnonzero(entries[:-1] < 0)
+        plain = np.asarray(pc.match_substring_regex(segments.take(missing), _PLAIN_WORD))
+        missing = np.concatenate([missing[plain], missing[~plain]])
         entries[missing] = len(found) + np.arange(len(missing))
-        new = words.take(missing)
-        calls = range(0, len(new), SEGMENTS_PER_CALL)
-        new_ids = [self._encode_together(new.slice(at, SEGMENTS_PER_CALL)) for at in calls]
-        table = pa.concat_arrays([self._known_ids, *new_ids])
+        new = segments.take(missing)
+        words = self._encode_each(new[: plain.sum()], self._word_ids)
+        others = self._encode_each(new[plain.sum() :], self._ids)
+        table = pa.concat_arrays([self._known_ids, words, others])
         if self._known.nbytes + new.nbytes + table.nbytes <= CACHE_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), table
         return table.take(entries[:-1])
 
-    def _encode_together(self, words: pa.Array) -> pa.Array:
-        data, bounds = utf8(words)
-        ids = np.array(self._ids(data.tobytes().decode()), np.uint32)
-        return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+    def _encode_each(self, segments: pa.Array, encode: Callable[[pa.Array], list]) -> pa.Array:
+        """The bytes that each token stands for tell where the ids of one segment end."""
+        found = []
+        for at in range(0, len(segments), SEGMENTS_PER_CALL):
+            found += encode(segments.slice(at, SEGMENTS_PER_CALL))
+        ids = np.array(found, np.uint32)
+        return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), utf8(segments)[1]))
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, segments: pa.Array) -> list[int]:
+        texts = segments.to_pylist()
+        return self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).ids
 
+    def _word_ids(self, words: pa.Array) -> list[int]:
+        """Many words go through the merges as one, kept apart by a byte that never merges."""
+        joined = b"\xff".join(words.cast(pa.large_binary()).to_pylist())
+        spelled, _ = codecs.charmap_decode(joined, "strict", _SPELLING)
+        barrier = self._merges_only.token_to_id(_SPELLING[-1])
+        return [token for token in self._merges_only.encode(spelled).ids if token != barrier]
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places within them at which a byte-level split is certain."""
+
+    def is_any(wanted: bytes) -> np.ndarray:
+        return classify(data, bytes(byte in wanted for byte in range(256))).view(bool)
+
+    cut = np.zeros(len(data) + 1, bool)
+    cut[bounds] = True
+    word_follows = is_any(_WORD_START)[1:] & ~cut[1:-1]
+    cut[:-2] |= is_any(b" \n")[:-1] & word_follows
+    cut[1:-1] |= (data[:-1] == ord("\n")) & word_follows
+    cut[1:-1] |= is_any(_ASCII_WORD)[:-1] & is_any(b'.,;:!?)"')[1:]
+    return np.flatnonzero(cut)
+
+
+def _keeps_segments_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(t.content.isascii() and " " not in t.content for t in added)
-        and not any(t.lstrip or t.rstrip for t in added)
+        and vocabulary.keys() >= set(_SPELLING)
+        and "".join(vocabulary).count(_SPELLING[-1]) == 1
+        and all(token.content.isascii() and token.content.startswith("<") for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(len(_safe_cuts(*utf8(pa.array([token.content])))) == 2 for token in added)
     )

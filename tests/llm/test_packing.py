@@ -18,7 +18,7 @@ from riskloom.sources.tables import local_table, read_table
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose
 from tests.support import rows_of, sample_dir
 
-AWKWARD = [*" \n\t'sa1é語.  \u0085😀", "  ", " the", "'ll", "<|endoftext|>"]
+AWKWARD = [*",) \n\t'sa1é語.  \u0085😀", "  ", "\n\n", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
