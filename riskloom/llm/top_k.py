@@ -1,7 +1,8 @@
 """Exact top-k inner products by norm order and rotated partial sums (Li et al., SIGMOD 2017).
 
-Queries are dealt into blocks and candidates into shards, both of bounded size, and each task searches
-one shard for one block. Nothing is broadcast or collected, so both sets may be of any size.
+Queries are dealt into blocks and candidates into shards, both of bounded size, and each task
+searches one shard for one block. Nothing is broadcast or collected, so both sets may be of any
+size.
 
 Within a shard, vectors are visited by descending length, in the basis of the shard's singular
 vectors. Two Cauchy-Schwarz bounds spare work once a query has k results:
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskloom.errors import ConfigurationError
@@ -56,17 +57,20 @@ def top_inner_products(
     """``query_id, rank, vec_id, score``: each query's k best candidates that have another id.
 
     Both inputs are as ``quantize`` returns them. Ties go to the smaller id, and a query with fewer
-    than k candidates gets them all. A shorter vector counts as padded with zeros, and a score beyond
-    64 bits saturates. Repeated rows count once, and a query id with several vectors takes the greatest.
+    than k candidates gets them all. A shorter vector counts as padded with zeros, and a score
+    beyond 64 bits saturates. Repeated rows count once, and a query id with several vectors takes
+    the greatest.
     """
     if min(k, block_rows, shard_rows) < 1:
         raise ConfigurationError("k and the sizes of blocks and shards must be positive")
     queries = keep(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     candidates = keep(candidates.select("vec_id", "vector").distinct())
-    blocks, shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
-    tasks = min(blocks * shards, 16 * queries.sparkSession.sparkContext.defaultParallelism)
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, count = queries.count() // block_rows + 1, candidates.count()
+    # Large shards prune best, but few candidates are still shared among the tasks.
+    shards = 1 + max(count // shard_rows, min(tasks // blocks, count // STEP))
 
-    def dealt(rows: DataFrame, block: Column, shard: Column):
+    def dealt(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
         tiles = rows.select("*", block.alias("block"), shard.alias("shard"))
         return tiles.repartition(tasks, "block", "shard").groupBy("block", "shard")
 
