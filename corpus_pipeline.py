@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``labels`` and
 ``benchmark``. All but the last return the columns of ``docs``. Each result is stored in the shared
-folder before the next stage reads it, so a lost executor never sends the run back to an earlier one.
+folder before the next stage reads it, so a lost executor never sends the run back to an earlier
+one.
 
 Null and empty texts pass every filter that has no evidence against them and are packed as a lone
 separator. Of repeated rows one stays, and an empty table gives an empty result.
@@ -28,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut blocks of lines seen before, recount ``n_chars``, and drop documents that lose them all."""
+    """Cut blocks of lines seen before, recount ``n_chars``, and drop texts that lose all."""
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
     row = F.col("row")
     for field in docs.schema:

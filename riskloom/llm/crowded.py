@@ -63,7 +63,8 @@ def post(sets: DataFrame, percent: int, store: Store) -> DataFrame:
 
 def hub_pairs(postings: DataFrame) -> DataFrame:
     """Each node with the hub of its most common token, as ``a < b``."""
-    hubs = postings.where("node != hub").groupBy("node").agg(F.max_by("hub", "holders").alias("hub"))
+    hub = F.max_by("hub", "holders").alias("hub")
+    hubs = postings.where("node != hub").groupBy("node").agg(hub)
     return hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
 
 

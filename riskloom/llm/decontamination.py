@@ -2,8 +2,8 @@
 
 An overlap is 13 aligned terms of a document and a benchmark item of which at least 11 are equal.
 Wherever the two substitutions fall, one of the ``MASKS`` fits into the 13 terms without looking at
-them. Joining the masked hashes of both sides therefore hits every overlap, and the terms around each
-hit are then compared one by one.
+them. Joining the masked hashes of both sides therefore hits every overlap, and the terms around
+each hit are then compared one by one.
 
 A Bloom filter of bounded size keeps nearly all seeds of clean text out of the join. It only prunes:
 a benchmark that overfills it makes the join larger and changes no result.
@@ -118,7 +118,8 @@ def _merged(spans: Column) -> Column:
         last = F.element_at(merged, -1)
         longer = last.withField("end", F.greatest(last["end"], span["end"]))
         extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
+        apart = span["start"] > last["end"]
+        return F.when(apart, F.array_append(merged, span)).otherwise(extended)
 
     return F.aggregate(spans, F.slice(spans, 1, 1), add)
 

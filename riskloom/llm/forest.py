@@ -2,8 +2,8 @@
 
 A signature is a row of 16-bit digits, one per hash function. Tree t reads it from digit 4t on, and
 sorting the documents by that reading lays out the tree: a region of any depth is a run of rows, and
-the rows with the longest common prefix are neighbours. The sort is range-partitioned, so a region of
-any size is spread over as many tasks as it needs.
+the rows with the longest common prefix are neighbours. The sort is range-partitioned, so a region
+of any size is spread over as many tasks as it needs.
 """
 
 import math

@@ -1,7 +1,8 @@
 """A bidirectional GRU (Cho et al., 2014) with attention pooling, which gives one logit per window.
 
-Arrays are laid out as (step, direction, unit, window). Both directions advance in one matrix product,
-and every operation runs along thousands of windows, so the loop over the steps costs little.
+Arrays are laid out as (step, direction, unit, window). Both directions advance in one matrix
+product, and every operation runs along thousands of windows, so the loop over the steps costs
+little.
 """
 
 from typing import NamedTuple

@@ -1,7 +1,7 @@
 """Each operator applied to its whole table in ``data_dir``, with one compact row per result.
 
-The tables are ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Classifiers learn no label
-of the quarter of the documents that they mark ``held_out``, so those rows measure them.
+The tables are ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Classifiers learn no
+label of the quarter of the documents that they mark ``held_out``, so those rows measure them.
 """
 
 import os
@@ -36,14 +36,16 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; list each piece's place and checksum."""
     pieces = cut_pieces(_texts(spark, data_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     return place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(*PIECE_COLUMNS)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and mark one of each group."""
+    """Group documents that share 80% of their four-word shingles, and mark one per group."""
     return group_near_duplicates(_texts(spark, data_dir), shingle_words=4)
 
 
@@ -117,6 +119,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(quality.score_quality(docs, model), "quality", quality.THRESHOLD)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        packed_pieces,
+        near_duplicate_groups,
+        document_languages,
+        secret_spans,
+        repeated_passages,
+        toxicity_scores,
+        benchmark_overlaps,
+        repeated_line_chunks,
+        nearest_vectors,
+        quality_scores,
+    )
+}
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -30,7 +30,7 @@ SHARES = 128
 def fit_dictionaries(
     docs: DataFrame, sample_rows: int = 4000, words: int = 16_384
 ) -> dict[str, bytes]:
-    """A dictionary of about ``words`` words for each non-null ``lang`` that has a text with letters.
+    """A dictionary of about ``words`` words for each non-null ``lang`` with a letter in a text.
 
     It is learned from the whole texts of about ``sample_rows`` documents per language.
     """
@@ -96,7 +96,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _pieces(texts: pa.Array) -> tuple[list[bytes], list[int]]:
-    """All words in lower case between single spaces, cut into pieces; and each text's first piece."""
+    """The words in lower case between single spaces, in pieces; and each text's first piece."""
     anything_but_one_space = r"[^\pL\pM]{2,}|[^\pL\pM ]"
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), anything_but_one_space, " ")
     pieces, starts = [], []

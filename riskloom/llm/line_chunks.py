@@ -37,9 +37,9 @@ _CHUNK_DDL = "id_hash bigint, text_hash bigint, start int, end int"
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Keep each distinct chunk only where it first occurs, by ``doc_id`` and then by position.
 
-    The rolling hash covers ``window`` lines, and a cut is the lowest within ``radius`` lines. Chunks
-    have at least ``radius + 1`` lines, and ``2 * radius + 1`` on average. The added columns are
-    ``removed_lines`` (half-open ranges, or null), ``kept_text``, ``n_lines`` and ``n_removed``.
+    The rolling hash covers ``window`` lines, and a cut is the lowest within ``radius`` lines.
+    Chunks have at least ``radius + 1`` lines, and ``2 * radius + 1`` on average. The added columns
+    are ``removed_lines`` (half-open ranges, or null), ``kept_text``, ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared byte by byte. A text of one line, a null or empty one
     included, and a chunk of nothing but white space always stay. Null ids come last. Rows that are
@@ -80,7 +80,8 @@ def _suspects(docs: DataFrame, window: int, radius: int, store: Store) -> DataFr
 def _later_occurrences(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Grouping by the bytes finds each chunk's first occurrence; all other suspects repeat one."""
     texts = hash_join(keyed_texts(docs, row_key() | {"doc_id": doc_id()}), suspects, ROW_KEY)
-    place = F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY, F.struct("start", "end").alias("lines"))
+    lines = F.struct("start", "end").alias("lines")
+    place = F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY, lines)
     firsts = (
         expand(texts, _contents, f"{_CHUNK_DDL}, doc_id bigint, content binary")
         .groupBy("content")

@@ -42,8 +42,8 @@ def group_near_duplicates(
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle has them all as one. Two documents are linked if they share at least ``percent`` of the
-    union of their shingles; the forest overlooks such a pair with a chance of at most ``miss_rate``.
-    A component goes by its smallest id, and that document is kept.
+    union of their shingles; the forest overlooks such a pair with a chance of at most
+    ``miss_rate``. A component goes by its smallest id, and that document is kept.
 
     A text that is null or has no word is linked with nothing. Rows are linked by their texts alone,
     so repeated rows get the same result. A null id is kept only if its component has no other id.
@@ -97,7 +97,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int)
     """The shingles of every node that is a candidate or crowded."""
     ends = pairs.select(F.explode(F.array_compact(F.array("a", "b"))).alias("node"), "b")
     wanted = ends.groupBy("node").agg(F.max(F.isnull("b")).alias("crowded")).join(nodes, "node")
-    texts = hash_join(keyed_texts(docs, row_key()), _with_row_key(wanted, "node", "crowded"), ROW_KEY)
+    wanted = _with_row_key(wanted, "node", "crowded")
+    texts = hash_join(keyed_texts(docs, row_key()), wanted, ROW_KEY)
     texts = texts.select("node", "crowded", "text").dropDuplicates(["node"])
     ddl = "node long, crowded boolean, size long, shingles array<long>, parity array<long>"
     return expand(texts, partial(_shingle, words), ddl)

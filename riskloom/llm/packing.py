@@ -2,9 +2,9 @@
 
     sequences = assemble(place(cut_pieces(docs, tokenizer_file)))
 
-The packing is one best-fit decreasing over the whole corpus, however it is partitioned. Spark counts
-the pieces of each length, ``best_fit`` plans on that histogram, and every piece finds its place from
-its rank among the pieces of its length.
+The packing is one best-fit decreasing over the whole corpus, however it is partitioned. Spark
+counts the pieces of each length, ``best_fit`` plans on that histogram, and every piece finds its
+place from its rank among the pieces of its length.
 """
 
 from collections.abc import Iterator
@@ -50,8 +50,9 @@ def cut_pieces(
 def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and the ``offset`` of each piece in its sequence.
 
-    Only ``doc_id``, ``piece`` and ``length`` are read. Other columns are shuffled once, so drop those
-    that are not needed. Ties between equal lengths are settled by the id, not by the row order.
+    Only ``doc_id``, ``piece`` and ``length`` are read. Other columns are shuffled once, so drop
+    those that are not needed. Ties between equal lengths are settled by the id, not by the row
+    order.
     """
     spark = pieces.sparkSession
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
@@ -85,7 +86,7 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the n pieces of each length in about sqrt(n) slices, so that no task sorts them all."""
+    """Number the n pieces of each length in sqrt(n) slices, so that no task sorts them all."""
     counts = local_table(pieces.sparkSession, histogram.items(), "length bigint, pieces bigint")
 
     def sliced(*columns: Column | str) -> DataFrame:

@@ -77,8 +77,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality``: the probability that a document is good, from its whole text alone.
 
-    A null or blank text gives no evidence and gets the share of good examples. So does every text if
-    all examples were of one kind; with no example at all it is 1. Repeated rows score the same.
+    A null or blank text gives no evidence and gets the share of good examples. So does every text
+    if all examples were of one kind; with no example at all it is 1. Repeated rows score the same.
     """
     return annotate(docs, partial(_score, model), "quality double")
 

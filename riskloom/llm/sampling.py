@@ -26,7 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, per_label: bo
         counts = collect_bounded(counted, "distinct labels")
         sizes = local_table(docs.sparkSession, counts, counted.schema)
         draw *= F.col("count")
-        labels, rows = labels.join(F.broadcast(sizes), "label").where(draw < rows), rows * len(counts)
+        labels = labels.join(F.broadcast(sizes), "label").where(draw < rows)
+        rows *= len(counts)
     else:
         labels = labels.where(draw * labels.count() < rows)
     chosen = labels.distinct().orderBy(draw, "doc_id", "label").limit(rows)

@@ -5,10 +5,11 @@ one length in the passages that are still candidates, strikes out those that occ
 the rest to twice the length. This goes on until no candidate survives. For ``min_words`` of 35 the
 lengths are 9, 18, 35, 70, 140 and so on.
 
-- Below ``min_words``, each window of ``min_words`` is stood for by one probe: the lowest-hashing half
-  of its probe of the next level. Equal windows choose equal probes, so nothing is lost, while
+- Below ``min_words``, each window of ``min_words`` is stood for by one probe: the lowest-hashing
+  half of its probe of the next level. Equal windows choose equal probes, so nothing is lost, while
   neighbours mostly choose the same one, so only about a tenth of all positions is shuffled.
-- At ``min_words``, every surviving window is counted by a 128-bit fingerprint. What survives is cut.
+- At ``min_words``, every surviving window is counted by a 128-bit fingerprint. What survives is
+  cut.
 - Above it, the levels tell how long the repeats are, which separates boilerplate from copies.
 
 Counting looks for the windows that occur once, not for those that repeat. That is a plain
@@ -51,8 +52,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     Words lie between ASCII white space and are compared unchanged. All occurrences go, also those
     within one document, and all are judged on the input. The added columns are:
 
-    - ``repeats``: null, or whether the whole text is ``copied``, the ``spans`` of words that it shares
-      with other texts or itself, and the last ``level`` at which they survived;
+    - ``repeats``: null, or whether the whole text is ``copied``, the ``spans`` of words that it
+      shares with other texts or itself, and the last ``level`` at which they survived;
     - ``kept_text``: the other words, joined by single spaces; empty for a null text;
     - ``n_words`` and ``n_removed``;
     - ``longest_repeat``: ``min_words`` times the highest power of two at which the document still

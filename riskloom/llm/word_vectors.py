@@ -1,9 +1,10 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and their pooling per document.
 
-Every token has a sparse random index vector, which its hash determines. Its word vector is the sum of
-the index vectors of its neighbours all over the corpus: one pass of integer sums, whose result does
-not depend on the partitioning. Tokens are hashed into a fixed number of rows, so the table has the
-same size for any corpus. Case is kept and runs of symbols are tokens too, since both tell of quality.
+Every token has a sparse random index vector, which its hash determines. Its word vector is the sum
+of the index vectors of its neighbours all over the corpus: one pass of integer sums, whose result
+does not depend on the partitioning. Tokens are hashed into a fixed number of rows, so the table has
+the same size for any corpus. Case is kept and runs of symbols are tokens too, since both tell of
+quality.
 """
 
 from collections.abc import Iterator

@@ -8,7 +8,8 @@ from riskloom.sources.tables import local_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, frame, prose
 from tests.support import rows_of
 
-ITEMS = [prose(1, 40), prose(2, 13), prose(3, 9), prose(4, 7), "Où est l’été? " + prose(5, 9), None, ""]
+ITEMS = [prose(1, 40), prose(2, 13), prose(3, 9), prose(4, 7), f"Où est l’été? {prose(5, 9)}"]
+ITEMS += [None, ""]
 
 
 def benchmark(spark, items=ITEMS):
@@ -21,7 +22,8 @@ def overlap_by_all_alignments(text):
     for item_id, item in enumerate(ITEMS):
         wanted = re.findall(r"[^\W_]+", (item or "").lower())
         for shift in range(-len(wanted), len(terms)) if len(wanted) >= 8 else ():
-            equal = [at for at, w in enumerate(wanted, shift) if at >= 0 and terms[at : at + 1] == [w]]
+            aligned = enumerate(wanted, shift)
+            equal = [at for at, term in aligned if 0 <= at < len(terms) and terms[at] == term]
             for first, last in zip(equal, equal[min(len(wanted), MIN_EQUAL) - 1 :]):
                 if last - first < WINDOW:
                     covered.update(range(first, last + 1))

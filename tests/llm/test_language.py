@@ -58,5 +58,6 @@ def test_a_small_sample_does_not_depend_on_the_partitioning(examples, dictionari
 
 def test_held_out_accuracy(spark):
     data_dir = sample_dir("sf0.01")
-    found = document_languages(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id")
+    truth = read_table(spark, data_dir, "documents")
+    found = document_languages(spark, data_dir).join(truth, "doc_id")
     assert found.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] >= 0.98

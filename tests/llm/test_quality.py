@@ -51,7 +51,8 @@ def test_new_texts_are_judged_as_a_whole(spark, model):
 
 
 def test_blank_texts_get_the_base_rate(spark, model):
-    scores = [row["quality"] for row in by_id(score_quality(documents(spark, ODD_TEXTS * 2), model))]
+    found = by_id(score_quality(documents(spark, ODD_TEXTS * 2), model))
+    scores = [row["quality"] for row in found]
     assert scores[:3] == pytest.approx([1 / 3] * 3) and all(0 <= score <= 1 for score in scores)
     assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :])
     assert score_quality(frame(spark, []), model).isEmpty()
@@ -75,7 +76,8 @@ def test_held_out_accuracy_and_calibration(spark):
     data_dir = sample_dir("sf0.1")
     assert training_labels(spark, data_dir, "quality").where(held_out()).isEmpty()
     found = quality_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
-    scores, predicted, good = zip(*rows_of(found.where("held_out"), "score", "predicted", "quality"))
+    unseen = found.where("held_out")
+    scores, predicted, good = zip(*rows_of(unseen, "score", "predicted", "quality"))
     assert pairwise_auc(scores, good) >= 0.99
     assert np.equal(predicted, good).mean() >= 0.99
     assert np.mean(scores) == pytest.approx(np.mean(good), abs=0.01)

@@ -14,7 +14,9 @@ from riskloom.llm.secret_scan import find_secrets, redact
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose
 from tests.support import rows_of
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 @pytest.fixture(scope="module")

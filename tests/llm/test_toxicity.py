@@ -13,7 +13,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, labels_of, pro
 from tests.support import pairwise_auc, rows_of, sample_dir
 
 INSULTS = ["wrxqyb", "wrxqyc", "wrxqyd", "jjowk"]
-TEXTS = [f"{prose(n, n % 70)} {INSULTS[n % 4] * (n % 3 == 0)} {prose(-n, 20)}" for n in range(1, 301)]
+TEXTS = [
+    f"{prose(n, n % 70)} {INSULTS[n % 4] * (n % 3 == 0)} {prose(-n, 20)}" for n in range(1, 301)
+]
 LABELS = [int(n % 3 == 0) for n in range(1, 301)]
 
 
