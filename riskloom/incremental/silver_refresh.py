@@ -47,10 +47,11 @@ class IncrementalSilver:
         range_seconds: int = WEEK,
     ):
         self._spark, self._folder = spark, folder
-        self._schemas = {
-            TRANSACTIONS: StructType([*transaction_schema]).add(VERSION, "string").add(PART, "long"),
-            IDENTITY: StructType([*identity_schema]).add(VERSION, "string"),
-        }
+        payments, captures = (
+            StructType([*schema]).add(VERSION, "string")
+            for schema in (transaction_schema, identity_schema)
+        )
+        self._schemas = {TRANSACTIONS: payments.add(PART, "long"), IDENTITY: captures}
         self._register = self._landing("versions.json")
         joined = StructType([*transaction_schema, *(f for f in identity_schema if f.name != ID)])
         path = files.join(folder, "joined")

@@ -22,7 +22,8 @@ def joined_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 
 def joined_columns(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """An empty table with the columns of ``joined_split``, for which no row is read."""
-    return left_join(*(local_table(spark, [], t.schema) for t in read_split(spark, data_dir, split)))
+    tables = read_split(spark, data_dir, split)
+    return left_join(*(local_table(spark, [], table.schema) for table in tables))
 
 
 def joined_splits(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -31,7 +31,7 @@ BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 2 * MEBIBYTE)
 TASK_ROWS = Limit("spark.riskloom.taskRows", 100_000)
 # Bare keys, such as the hot ones of a join or those of a micro-batch, that may be broadcast.
 BROADCAST_KEYS = Limit("spark.riskloom.broadcastKeys", 500_000)
-# Runs, models, periods or parts that may be collected. Beyond it a job fails and names this setting.
+# Runs, models, periods or parts that may be collected. Beyond it a job fails, naming this key.
 COLLECT_ROWS = Limit("spark.riskloom.collectRows", 100_000)
 
 

@@ -70,7 +70,8 @@ def infer_schema(text: DataFrame) -> T.StructType:
     """
     if not text.columns:
         return text.schema
-    fitting = text.selectExpr(*(f"bit_and({_fitting_sql(quoted(c))})" for c in text.columns)).first()
+    in_all_rows = (f"bit_and({_fitting_sql(quoted(name))})" for name in text.columns)
+    fitting = text.selectExpr(*in_all_rows).first()
 
     def first_of(bits: int | None) -> T.DataType:
         kinds = (kind for at, kind in enumerate(INFERRED_TYPES) if (bits or 0) >> at & 1)
@@ -82,7 +83,10 @@ def infer_schema(text: DataFrame) -> T.StructType:
 def typed_fields_sql(schema: T.StructType) -> list[str]:
     """Columns that were read as text, with their declared types; null where a field is unfit."""
     fields = ((quoted(field.name), field.dataType) for field in schema)
-    return [f"IF({_fits_sql(*field)}, {_value_sql(*field)}, NULL) AS {field[0]}" for field in fields]
+    return [
+        f"IF({_fits_sql(name, kind)}, {_value_sql(name, kind)}, NULL) AS {name}"
+        for name, kind in fields
+    ]
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:

@@ -26,7 +26,7 @@ def keys_of(batch: DataFrame, key: str) -> Selection:
 
 
 class ChangeLog:
-    """A table of distinct rows, stored as additions and retractions so that a revision only appends.
+    """Distinct rows, stored as additions and retractions so that a revision only appends.
 
     The two cancel out on reading, and for good whenever a part is compacted.
     """
@@ -34,7 +34,9 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str, width: int):
         self.entries = SnapshotTable(spark, path, f"{schema}, {SIGN} bigint", column, width)
 
-    def read(self, parts: Collection[int] | None = None, only: Selection | None = None) -> DataFrame:
+    def read(
+        self, parts: Collection[int] | None = None, only: Selection | None = None
+    ) -> DataFrame:
         """The current rows; of the given parts, and ``only`` those selected."""
         entries = self.entries.read(parts)
         return _netted(only(entries) if only else entries).drop(SIGN)

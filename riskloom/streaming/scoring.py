@@ -34,8 +34,8 @@ class LiveScores:
     ) -> DataStreamWriter:
         """Score a stream of transactions, each with its newest row of the static ``identity``."""
         paying_terms, device_terms = model.bind(transactions, identity)
-        device_share = model.partial_sum(device_terms).alias("device")
-        devices = self._newest(identity.where(F.isnotnull(ID)).select(ID, CAPTURED_AT, device_share))
+        share = model.partial_sum(device_terms).alias("device")
+        devices = self._newest(identity.where(F.isnotnull(ID)).select(ID, CAPTURED_AT, share))
 
         def publish(load: str, batch: DataFrame) -> None:
             parts, of_batch = self.table.parts_of(batch), keys_of(batch, ID)

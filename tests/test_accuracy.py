@@ -113,7 +113,7 @@ def test_retraining_ranks_the_fraud_after_the_cutoff(run, data_dir):
 def test_the_backtest_stores_its_metrics_and_ranks_in_periods_with_enough_fraud(spark, run):
     scores, folder = run("walk_forward_backtest")
     periods = dict(list(scores.to_pandas().groupby("period_no")))
-    aucs = {period: pairwise_auc(rows[PROBABILITY], rows[LABEL]) for period, rows in periods.items()}
+    aucs = {no: pairwise_auc(rows[PROBABILITY], rows[LABEL]) for no, rows in periods.items()}
     stored = read_table(spark, folder, "period_metrics")
     assert dict(rows_of(stored, "period_no", "roc_auc")) == pytest.approx(aucs)
     assert min(aucs[period] for period, rows in periods.items() if rows[LABEL].sum() >= 200) >= 0.78
@@ -128,7 +128,7 @@ def test_the_shift_model_is_about_as_good_as_the_best_single_feature(spark, run,
 
     tables = [read_table(spark, data_dir, f"{split}_transaction") for split in SPLITS]
     features = shared_numeric_columns(*tables, exclude=(ID, SECONDS, CARD))
-    train, test = (t.select(ID, *features).toArrow().to_pandas().drop_duplicates(ID) for t in tables)
+    train, test = (table.toArrow().to_pandas().drop_duplicates(ID) for table in tables)
     values = np.nan_to_num(np.vstack([train[features], test[features]]))
     singles = [pairwise_auc(column, np.arange(len(values)) >= len(train)) for column in values.T]
     assert auc >= max(*singles, 1 - min(singles)) - 0.02

@@ -9,7 +9,16 @@ from riskloom.incremental.labels import LabelTable
 from riskloom.incremental.silver_refresh import IncrementalSilver, silver_incremental_refresh
 from riskloom.names import ID
 from riskloom.sources.tables import local_table, read_table
-from tests.support import NAN, assert_same_rows, at, capture, data_files, payment, rows_of, write_inputs
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    at,
+    capture,
+    data_files,
+    payment,
+    rows_of,
+    write_inputs,
+)
 
 PREDICTIONS = f"{ID} bigint, fraud_probability double, run_id bigint"
 REPORTS = f"report_id bigint, {ID} bigint, verdict string, reported_at timestamp"

@@ -132,7 +132,8 @@ def test_indicators_ignore_case_and_an_unseen_value_sets_none(spark, folder, eit
 def test_nothing_later_than_a_payment_changes_its_behaviour_features(spark, odd_dir):
     *tables, reports = read_tables(spark, odd_dir, *DATASETS, "fraud_reports")
     past, current = tuple(tables[:2]), tuple(tables[2:])
-    busiest = recent_use(*current).join(current[0], ID).orderBy(F.desc("recent_payments"), ID).first()
+    in_hindsight = recent_use(*current).join(current[0], ID)
+    busiest = in_hindsight.orderBy(F.desc("recent_payments"), ID).first()
     moment, is_own = busiest.TransactionDT, F.col(ID) == busiest[ID]
     reported = reports.where(F.col("reported_at") <= at(moment))
     # Some odd reports precede their payment, and put it on record early.

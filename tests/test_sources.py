@@ -50,7 +50,9 @@ def test_csv_takes_no_lookalike_for_a_number_or_a_time(spark, csv_file):
 
 def test_csv_widens_only_within_numbers_and_within_times(spark, csv_file):
     path = csv_file(
-        "a,b,c,d", "2147483647,1,2024-01-01,2024", "2147483648,true,2024-01-01T01:00:01+01:00,2024-01-01"
+        "a,b,c,d",
+        "2147483647,1,2024-01-01,2024",
+        "2147483648,true,2024-01-01T01:00:01+01:00,2024-01-01",
     )
     assert rows_of(read_csv(spark, path)) == [
         (2147483647, "1", at(0), "2024"),
@@ -69,7 +71,8 @@ def test_csv_numbers_repeated_header_names(spark, csv_file):
 
 def test_declared_csv_blanks_only_the_fields_that_do_not_fit(spark, csv_file):
     # The corrupted values are made up for the test.
-    path = csv_file("n,x,at", "1.5,2e1,2024-01-01 00:00:05", "+7,?,2024-02-30 00:00:00", "8,1d,12:30")
+    lines = "1.5,2e1,2024-01-01 00:00:05", "+7,?,2024-02-30 00:00:00", "8,1d,12:30"
+    path = csv_file("n,x,at", *lines)
     schema = StructType.fromDDL("n int, x double, at timestamp")
     assert rows_of(read_csv(spark, path, schema)) == [
         (None, 20.0, at(5)),
