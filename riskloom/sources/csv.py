@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.errors import SchemaError
-from riskloom.functions.numeric import DECIMAL_PATTERN, quoted
+from riskloom.functions.numeric import DECIMAL_PATTERN, array_sql, quoted, wide_sql
+from riskloom.operators.reshape import POSITION, VALUE, long_form
 from riskloom.sources import files
+from riskloom.sources.tables import local_table
 
 # A quote inside a quoted field is doubled, and times without a zone are UTC.
 DIALECT = {"escape": '"', "timeZone": "UTC"}
@@ -33,15 +35,25 @@ FIELD_PATTERNS = {
 # Files may also hold the other ISO spellings of an instant, as exported tables do.
 _ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _INSTANT = DATE_PATTERN + "(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]{1,9})?" + _ZONE + "?)?)?"
-# An inferred column gets the first of these that fits all its values, or else stays text.
-INFERRED_TYPES = (
-    T.IntegerType(),
-    T.LongType(),
-    T.DoubleType(),
-    T.BooleanType(),
-    T.DateType(),
-    T.TimestampType(),
-)
+# An inferred column gets the first of these that fits all its values, or else stays text. The bits
+# say which of them a value of each fits: a whole number the wider ones too, and a date a timestamp.
+INFERRED_TYPES = {
+    T.IntegerType(): 0b000111,
+    T.LongType(): 0b000110,
+    T.DoubleType(): 0b000100,
+    T.BooleanType(): 0b001000,
+    T.DateType(): 0b110000,
+    T.TimestampType(): 0b100000,
+}
+# Text that fits a type without a doubt about its range.
+_CERTAIN = {
+    T.IntegerType(): "-?[0-9]{1,9}+",
+    T.LongType(): "-?[0-9]{1,18}+",
+    T.DoubleType(): "-?[0-9]{1,99}+[.]?[0-9]*+(?:[eE]-?[0-9]{1,2})?+|NaN",
+    T.NullType(): "",
+}
+# The rows from which the types are first guessed. All others are then held against that guess.
+GUESS_ROWS = 200
 
 
 def read_csv(
@@ -58,26 +70,28 @@ def read_csv(
     if schema is not None:
         text = reader.options(**DECLARED_OPTIONS).schema(text_schema(schema.names)).csv(path)
         return text.selectExpr(*typed_fields_sql(schema))
-    text = reader.options(**FILE_OPTIONS).csv(path)
-    fields = ((quoted(field.name), field.dataType) for field in infer_schema(text))
-    return text.selectExpr(*(f"{_value_sql(name, kind)} AS {name}" for name, kind in fields))
+    reader = reader.options(**FILE_OPTIONS)
+    return reader.schema(infer_schema(reader.csv(path))).csv(path)
 
 
 def infer_schema(text: DataFrame) -> T.StructType:
-    """Choose among ``INFERRED_TYPES`` in one aggregate. A column without values is text.
+    """Choose among ``INFERRED_TYPES`` in one pass over all rows. A column without values is text.
 
     Spark's own inference takes ``1d`` for a double, and ``12:30`` for a time on the day of the run.
+    Rows that agree with the first ones cannot widen a type, so only the others are taken apart.
     """
     if not text.columns:
         return text.schema
-    in_all_rows = (f"bit_and({_fitting_sql(quoted(name))})" for name in text.columns)
-    fitting = text.selectExpr(*in_all_rows).first()
 
-    def first_of(bits: int | None) -> T.DataType:
-        kinds = (kind for at, kind in enumerate(INFERRED_TYPES) if (bits or 0) >> at & 1)
-        return next(kinds, T.StringType())
+    def types_of(fitting: dict[int, int]) -> list[T.DataType]:
+        kinds = {bits: kind for kind, bits in INFERRED_TYPES.items()} | {None: T.NullType()}
+        return [kinds.get(fitting.get(at), T.StringType()) for at in range(len(text.columns))]
 
-    return T.StructType(list(map(T.StructField, text.columns, map(first_of, fitting))))
+    fitting = _fitting_types(local_table(text.sparkSession, text.take(GUESS_ROWS), text.schema))
+    doubtful = text.where(f"NOT {_agrees_sql(text.columns, types_of(fitting))}")
+    fitting |= {at: bits & fitting.get(at, bits) for at, bits in _fitting_types(doubtful).items()}
+    kinds = (T.StringType() if kind == T.NullType() else kind for kind in types_of(fitting))
+    return T.StructType(list(map(T.StructField, text.columns, kinds)))
 
 
 def typed_fields_sql(schema: T.StructType) -> list[str]:
@@ -140,14 +154,24 @@ def _fits_sql(column: str, data_type: T.DataType) -> str:
     return f"{_is_written_as_sql(column, data_type)} AND {in_range}"
 
 
-def _fitting_sql(column: str) -> str:
-    """A bit for each of ``INFERRED_TYPES`` that the text fits; null if there is no text.
-
-    A whole number fits the wider numeric types too, and a date fits a timestamp.
-    """
-    implied = (0b000111, 0b000110, 0b000100, 0b001000, 0b110000, 0b100000)
-    cases = (f"WHEN {_fits_sql(column, t)} THEN {bits}" for t, bits in zip(INFERRED_TYPES, implied))
-    return f"CASE WHEN {column} IS NULL THEN NULL {' '.join(cases)} ELSE 0 END"
+def _fitting_types(text: DataFrame) -> dict[int, int]:
+    """By position, the bits of ``INFERRED_TYPES`` that all values of a column fit, if any."""
+    cases = " ".join(f"WHEN {_fits_sql(VALUE, t)} THEN {b}" for t, b in INFERRED_TYPES.items())
+    values = long_form(text, map(quoted, text.columns)).where(F.isnotnull(VALUE))
+    return dict(values.groupBy(POSITION).agg(F.expr(f"bit_and(CASE {cases} ELSE 0 END)")).collect())
+
+
+def _agrees_sql(names: Sequence[str], types: Sequence[T.DataType]) -> str:
+    """True only for rows that fit the types. One pattern checks all numbers of a type at once."""
+    checks = ["true"]
+    for kind in dict.fromkeys(types):
+        columns = [quoted(name) for name, own in zip(names, types) if own == kind]
+        if kind in _CERTAIN:
+            joined = f"array_join({array_sql(columns)}, ',', '') || ','"
+            checks.append(rf"{joined} RLIKE r'^(?:(?:{_CERTAIN[kind]})?+,){{{len(columns)}}}+\z'")
+        elif kind in INFERRED_TYPES:
+            checks += [f"({column} IS NULL OR {_fits_sql(column, kind)})" for column in columns]
+    return wide_sql(" AND ".join(checks))
 
 
 def _value_sql(column: str, data_type: T.DataType) -> str:

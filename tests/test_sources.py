@@ -12,7 +12,7 @@ from riskloom.errors import ConfigurationError, MissingInputError, SizeLimitErro
 from riskloom.names import DATASETS
 from riskloom.sizing import COLLECT_ROWS, collect_bounded, input_bytes
 from riskloom.sources import delivery, files, snapshots
-from riskloom.sources.csv import read_csv
+from riskloom.sources.csv import GUESS_ROWS, read_csv
 from riskloom.sources.schemas import DECLARED_SCHEMAS
 from riskloom.sources.snapshots import SnapshotTable, id_range_width
 from riskloom.sources.tables import local_table, read_parquet, read_table, store, write_table
@@ -60,6 +60,23 @@ def test_csv_widens_only_within_numbers_and_within_times(spark, csv_file):
     ]
 
 
+def test_a_single_late_value_widens_its_csv_column(spark, csv_file):
+    # The corrupted values are made up for the test.
+    columns = [
+        ("1", "2147483648", "bigint"),
+        ("1", "+2147483647", "int"),
+        ("1", '"1,2"', "string"),
+        ("5000000000", "9223372036854775808", "double"),
+        ("1.5", "1e999", "string"),
+        ("", "true", "boolean"),
+        ("2024-01-01", "2024-02-30", "string"),
+    ]
+    usual, late, expected = zip(*columns)
+    strays = [[*usual[:at], value, *usual[at + 1 :]] for at, value in enumerate(late)]
+    path = csv_file(*map(",".join, ["abcdefg", *[usual] * GUESS_ROWS, *strays]))
+    assert tuple(kind for _, kind in read_csv(spark, path).dtypes) == expected
+
+
 def test_csv_pads_short_rows_cuts_long_ones_and_keeps_text(spark, csv_file):
     path = csv_file("id,text", "1", "", '2," a, ""b"" ",surplus', '2," a, ""b"" "')
     assert rows_of(read_csv(spark, path)) == [(1, None), (2, ' a, "b" '), (2, ' a, "b" ')]
