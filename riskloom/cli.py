@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 
 from pyspark.sql import SparkSession
 
@@ -68,8 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     flow = commands.add_parser("flow", help="run the layers from raw CSV to published scores")
     flow.set_defaults(command=_run_flow)
     flow.add_argument("--root", required=True, help="folder that holds one subfolder per layer")
-    for field in fields(Folders):
-        flow.add_argument(f"--{field.name}", metavar="DIR", help=f"instead of ROOT/{field.name}")
+    for name, default in asdict(Folders.under("ROOT")).items():
+        flow.add_argument(f"--{name}", metavar="DIR", help=f"instead of {default}")
     start = flow.add_mutually_exclusive_group()
     start.add_argument("--resume", action="store_true", help="keep the layers that have finished")
     start.add_argument("--first", choices=LAYERS, default=LAYERS[0], help="layer to start with")

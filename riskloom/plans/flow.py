@@ -31,12 +31,19 @@ class Folders:
     gold: str
     artifacts: str
     final: str
+    model: str
+    predictions: str
 
     @classmethod
     def under(cls, root: str, **elsewhere: str) -> "Folders":
-        """One subfolder of ``root`` per field, unless ``elsewhere`` names another place."""
-        below_root = {field.name: files.join(root, field.name) for field in fields(cls)}
-        return cls(**below_root | elsewhere)
+        """One subfolder of ``root`` per field, unless ``elsewhere`` names another place.
+
+        The model and the predictions lie among the artifacts instead.
+        """
+        places = {field.name: files.join(root, field.name) for field in fields(cls)} | elsewhere
+        places["model"] = scoring.scoring_folder(places["artifacts"])
+        places["predictions"] = scoring.predictions_path(places["artifacts"])
+        return cls(**places | elsewhere)
 
 
 @dataclass(frozen=True)
@@ -127,8 +134,8 @@ class Flow:
             watch = self.on_feature_table
             return gold.build_features(spark, at.silver, at.gold, at.artifacts, watch)
         if layer == "scoring":
-            return scoring.fit_and_predict(spark, at.gold, at.artifacts)
-        return final.publish_predictions(spark, scoring.predictions_path(at.artifacts), at.final)
+            return scoring.fit_and_predict(spark, at.gold, at.artifacts, at.model, at.predictions)
+        return final.publish_predictions(spark, at.predictions, at.final)
 
 
 def folders_for_replay(spark: SparkSession, data_dir: str, root: str) -> Folders:

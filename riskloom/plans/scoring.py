@@ -24,8 +24,17 @@ def predictions_path(artifacts_dir: str) -> str:
     return files.join(scoring_folder(artifacts_dir), training.PREDICTIONS_FOLDER)
 
 
-def fit_and_predict(spark: SparkSession, gold_dir: str, artifacts_dir: str) -> list[StoredTable]:
-    """Replace the saved model and the predictions, going by the stored feature metadata."""
+def fit_and_predict(
+    spark: SparkSession,
+    gold_dir: str,
+    artifacts_dir: str,
+    model_dir: str | None = None,
+    predictions_dir: str | None = None,
+) -> list[StoredTable]:
+    """Replace the saved model and the predictions, going by the stored feature metadata.
+
+    Both lie among the artifacts unless they are given folders of their own.
+    """
     spec = FeatureSpec.load(spark, artifacts_dir)
     train, test = read_tables(spark, gold_dir, "train_features", "test_features")
     sizes = together(spark, train.count, test.count)
@@ -34,15 +43,15 @@ def fit_and_predict(spark: SparkSession, gold_dir: str, artifacts_dir: str) -> l
     predictions = training.predict(model, test, key=spec.id_column)
     stored, _ = together(
         spark,
-        lambda: write_table(predictions, predictions_path(artifacts_dir)),
-        lambda: training.save_model(spark, model, spec, scoring_folder(artifacts_dir)),
+        lambda: write_table(predictions, predictions_dir or predictions_path(artifacts_dir)),
+        lambda: training.save_model(spark, model, spec, model_dir or scoring_folder(artifacts_dir)),
     )
     return [stored]
 
 
-def predict_again(rows: DataFrame, artifacts_dir: str) -> DataFrame:
+def predict_again(rows: DataFrame, model_dir: str) -> DataFrame:
     """Score joined or gold rows with the model that the layer saved last, without training."""
-    model, spec = training.load_model(rows.sparkSession, scoring_folder(artifacts_dir))
+    model, spec = training.load_model(rows.sparkSession, model_dir)
     return training.predict(model, spec.scoring_rows(rows), key=spec.id_column)
 
 

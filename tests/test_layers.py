@@ -82,6 +82,14 @@ class TestFlow:
     def test_publishes_the_fraud_rate_of_each_group(self, spark, finished):
         assert published(spark, finished.folders) == EXPECTED_SCORES
 
+    def test_the_model_and_the_predictions_can_lie_elsewhere(self, spark, finished, tmp_path):
+        own = {name: str(tmp_path / f"own-{name}") for name in ("model", "predictions")}
+        folders = Folders.under(str(tmp_path), silver=finished.folders.silver, **own)
+        Flow(spark, folders).run(first="gold")
+        assert published(spark, folders) == EXPECTED_SCORES
+        assert all(Path(folder).is_dir() for folder in own.values())
+        assert not Path(folders.artifacts, "scoring").exists()
+
     def test_records_time_and_rows_of_every_layer(self, finished):
         _, runs = finished.journal()
         assert [run.layer for run in runs] == list(LAYERS)
@@ -102,7 +110,7 @@ class TestFlow:
         folders = finished.folders
         joined = read_table(spark, folders.silver, "test_joined")
         stored = read_parquet(spark, scoring.predictions_path(folders.artifacts))
-        assert rows_of(scoring.predict_again(joined, folders.artifacts)) == rows_of(stored)
+        assert rows_of(scoring.predict_again(joined, folders.model)) == rows_of(stored)
 
     def test_a_rerun_replaces_every_output(self, spark, finished):
         root = Path(finished.folders.raw).parent
