@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import SchemaError
+from riskloom.features.fraud_rates import known_fraud_rates
+from riskloom.operators import joins
 from riskloom.operators.components import connected_components
 from riskloom.operators.covariance import moments
 from riskloom.operators.dedupe import first_per_id
@@ -76,6 +78,21 @@ def test_every_hot_key_is_split_however_many_there_are(spark, large_plans, broad
     assert min(Counter(k for k, _, _ in set(joined)).values()) > 1
 
 
+def test_fraud_rates_split_every_busy_category(spark, large_plans, monkeypatch):
+    listed = []
+
+    def recorded(rows, keys):
+        listed.append(hot_keys(rows, keys))
+        return listed[-1]
+
+    monkeypatch.setattr(joins, "hot_keys", recorded)
+    train = spark.range(1200 * 20).selectExpr(
+        "id AS TransactionID", "0L AS TransactionDT", "0 AS isFraud", "string(id % 1200) AS domain"
+    )
+    assert known_fraud_rates(train, train.limit(0), ["domain"]).count() == 1200 * 20
+    assert [hot.where("position = 1").count() for hot in listed] == [1200]
+
+
 def test_hot_keys_are_found_from_a_sample(spark, large_plans):
     rows = spark.range(300_000).selectExpr("IF(id < 100000, -1, id) AS k")
     with settings(spark, {TASK_ROWS.key: 20_000}):
