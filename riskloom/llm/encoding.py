@@ -9,18 +9,19 @@ whole.
 import codecs
 import string
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from riskloom.llm.ragged import bounds_of, to_lists
+from riskloom.llm.ragged import bounds_of, run_bounds, to_lists
 from riskloom.llm.spans import classify, strings, utf8
 from riskloom.sizing import MEBIBYTE
 
 CACHE_BYTES = 24 * MEBIBYTE
-SEGMENTS_PER_CALL = 128
+BYTES_PER_CALL = 1024
 
 _IDS = pa.list_(pa.uint32())
 _ASCII_WORD = (string.ascii_letters + string.digits).encode()
@@ -77,11 +78,11 @@ class Encoder:
 
     def _encode_each(self, segments: pa.Array, encode: Callable[[pa.Array], list]) -> pa.Array:
         """The bytes that each token stands for tell where the ids of one segment end."""
-        found = []
-        for at in range(0, len(segments), SEGMENTS_PER_CALL):
-            found += encode(segments.slice(at, SEGMENTS_PER_CALL))
+        found, (_, bounds) = [], utf8(segments)
+        for start, end in pairwise(run_bounds(bounds[1:] // BYTES_PER_CALL)):
+            found += encode(segments.slice(start, end - start))
         ids = np.array(found, np.uint32)
-        return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), utf8(segments)[1]))
+        return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _ids(self, segments: pa.Array) -> list[int]:
         texts = segments.to_pylist()

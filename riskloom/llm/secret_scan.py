@@ -34,6 +34,8 @@ KINDS = (*FORMATS, RANDOM)
 
 # How byte-level BPE vocabularies split a text before they merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Merging takes more than linear time, so the tokens of a long string are counted piece by piece.
+PIECE_CHARS = 256
 
 # Public values that look random: UUIDs, MD5 to SHA-512 in hex, and integrity attributes.
 _DIGEST = re.compile(
@@ -93,7 +95,8 @@ def _scan(
         value = _DIGEST.sub("", value)
         if len(value) < min_length or is_identifier(value):
             return False
-        return len(value) <= max_ratio * len(vocabulary.encode_ordinary(value))
+        pieces = (value[at : at + PIECE_CHARS] for at in range(0, len(value), PIECE_CHARS))
+        return len(value) <= max_ratio * sum(len(vocabulary.encode_ordinary(p)) for p in pieces)
 
     for batch in batches:
         found = [[] for _ in range(len(batch))]

@@ -11,6 +11,7 @@ from riskloom.sources.tables import local_table
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\n\n\n", "\x00 é 語 😀", "a b c", "?! 42"]
+ODD_TEXTS += ["q" * 300_000]
 # Names that the operators use for their own columns, and two that are awkward to quote.
 CLASHING = "row result text_hash id_hash node count hash offset seed length a.b `c`".split()
 
