@@ -17,7 +17,7 @@ aggregation with a map-side part, so a passage in a third of all documents overl
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import chain, count, pairwise
 
 import numpy as np
@@ -38,6 +38,7 @@ from riskloom.llm.documents import (
 from riskloom.llm.ragged import covered_by, owners_of, run_bounds, sums
 from riskloom.llm.scratch import keep, temporary_tables
 from riskloom.llm.spans import split_runs, window_hashes
+from riskloom.operators.reshape import stack
 
 # Shorter windows repeat by chance so often that counting them would strike out little.
 SHORTEST_PROBE = 8
@@ -86,21 +87,19 @@ def _find_repeats(docs: DataFrame, min_words: int) -> DataFrame:
         for length in chain(ladder, (min_words << level for level in count(1))):
             nested = [step for step in ladder if step >= length] or [length]
             passages = store(_survivors(passages, nested))
-            longest = passages.agg(F.max("words")).first()[0] or 0
+            found.append(passages.drop("text").withColumn("level", F.lit(length)))
             if length >= min_words:
-                span = F.expr("struct(offset AS start, offset + words AS end)")
-                span = F.when(F.lit(length == min_words), span).alias("span")
-                found.append(passages.select(*TEXT_KEY, span, F.lit(length).alias("level")))
-                if longest < 2 * length:
-                    break
                 passages = passages.where(F.col("words") >= 2 * length)
+            if passages.isEmpty():
+                break
+        span = F.expr("struct(offset AS start, offset + words AS end)")
         repeats = F.struct(
             F.max("copied").isNotNull().alias("copied"),
-            F.collect_list("span").alias("spans"),
+            F.sort_array(F.collect_list(F.when(F.col("level") == min_words, span))).alias("spans"),
             F.max("level").alias("level"),
         )
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-        return keep(rows.groupBy(*TEXT_KEY).agg(repeats.alias("repeats")))
+        long_enough = stack(found).where(f"copied OR level >= {min_words}")
+        return keep(long_enough.groupBy(*TEXT_KEY).agg(repeats.alias("repeats")))
 
 
 def _survivors(passages: DataFrame, nested: list[int]) -> DataFrame:
