@@ -8,6 +8,7 @@ A document is a row with an integer ``doc_id`` and a ``text``. All operators sha
 - A table without rows gives a result without rows.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.numeric import quoted
 from riskloom.llm.ragged import run_bounds
 from riskloom.operators.joins import hot_keys, salted_join
 from riskloom.sizing import MEBIBYTE
@@ -83,8 +85,9 @@ def annotate(docs: DataFrame, kernel: Kernel, ddl: str, *inputs: str) -> DataFra
 
     # Spark would otherwise run the kernel a second time for a filter on its result.
     result = run.asNondeterministic()(F.struct(whole_text().alias("text"), *inputs))
-    both = docs.select(F.struct("*").alias("row"), result.alias("result"))
-    return _unpacked(both.select("row", "result.*"), docs.columns, schema.names)
+    passed = [quoted(name) for name in _passed(docs, schema.names)]
+    holder = f"result_{uuid.uuid4().hex}"
+    return docs.select(*passed, result.alias(holder)).select(*passed, f"{holder}.*")
 
 
 def hash_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -97,8 +100,9 @@ def hash_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "in
 
 def attach(docs: DataFrame, findings: DataFrame, key: Mapping[str, Column]) -> DataFrame:
     """``docs`` with the columns of ``findings``, which has at most one row per ``key``."""
-    joined = hash_join(keyed_rows(docs, key), findings, list(key), "left")
-    return _unpacked(joined, docs.columns, [name for name in findings.columns if name not in key])
+    results = [name for name in findings.columns if name not in key]
+    passed = [F.col("row")[name].alias(name) for name in _passed(docs, results)]
+    return hash_join(keyed_rows(docs, key), findings, list(key), "left").select(*passed, *results)
 
 
 def carried(batch: pa.RecordBatch, rows: np.ndarray, names: Iterable[str]) -> dict[str, pa.Array]:
@@ -110,9 +114,8 @@ def _aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _unpacked(rows: DataFrame, inputs: list[str], results: list[str]) -> DataFrame:
-    passed = [F.col("row")[name].alias(name) for name in inputs if name.lower() not in results]
-    return rows.select(*passed, *results)
+def _passed(docs: DataFrame, results: list[str]) -> list[str]:
+    return [name for name in docs.columns if name.lower() not in results]
 
 
 def _limited(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
