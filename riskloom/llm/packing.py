@@ -86,12 +86,15 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the n pieces of each length in sqrt(n) slices, so that no task sorts them all."""
+    """Number the n pieces of each length slice by slice, so that no task sorts them all.
+
+    A piece with its ids weighs far more than the count of a slice, so a slice has only cbrt(n).
+    """
     counts = local_table(pieces.sparkSession, histogram.items(), "length bigint, pieces bigint")
 
     def sliced(*columns: Column | str) -> DataFrame:
         rows = pieces.select("length", F.xxhash64("doc_id", "piece").alias("draw"), *columns)
-        share = F.pmod("draw", F.ceil(F.sqrt("pieces")))
+        share = F.pmod("draw", F.ceil(F.col("pieces") / F.cbrt("pieces")))
         return rows.join(F.broadcast(counts), "length").withColumn("slice", share)
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
