@@ -9,8 +9,9 @@ Null and empty texts pass every filter that has no evidence against them and are
 separator. Of repeated rows one stays, and an empty table gives an empty result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.jobs import PIECE_COLUMNS, tokenizer_file, training_labels
@@ -25,19 +26,15 @@ from riskloom.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A blank text scores the share of good examples."""
     model = fit_quality(docs, training_labels(spark, sf_dir, "quality"))
-    return score_quality(_wrapped(docs), model).where(F.col("quality") >= THRESHOLD).select("row.*")
+    scored = score_quality(_wrapped(docs), model)
+    return _unwrapped(scored.where(F.col("quality") >= THRESHOLD), docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut blocks of lines seen before, recount ``n_chars``, and drop texts that lose all."""
-    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    row = F.col("row")
-    for field in docs.schema:
-        if field.name.lower() in changed:
-            row = row.withField(field.name, changed[field.name.lower()].cast(field.dataType))
     cut = remove_repeated_chunks(_wrapped(docs)).where("n_removed < n_lines")
-    row = F.when(F.col("n_removed") > 0, row).otherwise(F.col("row"))
-    return cut.select(row.alias("row")).select("row.*")
+    shorter = F.when(F.col("n_removed") > 0, F.col("kept_text"))
+    return _unwrapped(cut, docs, text=shorter, n_chars=F.length(shorter))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that overlaps an item of the benchmark."""
     found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return found.where("NOT contaminated").select("row.*")
+    return _unwrapped(found.where("NOT contaminated"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,5 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The input also as one struct, in which no result of an operator can replace a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """All but the text in one struct, where no result of an operator can replace a column."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def _unwrapped(rows: DataFrame, docs: DataFrame, **updates: Column) -> DataFrame:
+    """The columns of ``docs`` again. ``updates`` take the place of a value where they have one."""
+
+    def restored(field: StructField) -> Column:
+        name = field.name.lower()
+        value = F.col("text") if name == "text" else F.col("others")[field.name]
+        if name in updates:
+            value = F.coalesce(updates[name].cast(field.dataType), value)
+        return value.alias(field.name)
+
+    return rows.select(*map(restored, docs.schema))
