@@ -13,6 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.llm.documents import expand, keyed_texts
 from riskloom.llm.ragged import owners_of
@@ -35,7 +36,8 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
     """``ROWS`` vectors of unit length, or zero for tokens that never have a neighbour."""
     names = [f"d{dimension}" for dimension in range(DIMENSIONS)]
     ddl = ", ".join(f"{name} bigint" for name in ("row", *names))
-    summed = expand(keyed_texts(docs, {}), _context_sums, ddl).groupBy("row").sum(*names).toArrow()
+    totals = (F.sum(name).cast("float") for name in names)
+    summed = expand(keyed_texts(docs, {}), _context_sums, ddl).groupBy("row").agg(*totals).toArrow()
     vectors = np.zeros((ROWS, DIMENSIONS), np.float32)
     vectors[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
