@@ -18,9 +18,14 @@ def tidy(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def known_text(text: Column | str) -> Column:
+    """Tidy text, or null if there is none."""
+    return F.nullif(tidy(text), F.lit(""))
+
+
 def category(text: Column | str) -> Column:
     """Tidy text, with null and empty folded into one category of their own."""
-    return F.coalesce(F.nullif(tidy(text), F.lit("")), F.lit(NO_CATEGORY))
+    return F.coalesce(known_text(text), F.lit(NO_CATEGORY))
 
 
 def lookalike(name: str, columns: Iterable[str]) -> str | None:
