@@ -80,6 +80,12 @@ def feature_sql(field: T.StructField | None) -> str:
     return f"nanvl(coalesce({number_sql(field)}, 0D), 0D)"
 
 
+def features_sql(df: DataFrame, columns: Iterable[str]) -> list[str]:
+    """``feature_sql`` of the columns with exactly these names, case included."""
+    fields = {field.name: field for field in df.schema}
+    return [feature_sql(fields.get(name)) for name in columns]
+
+
 def signed_log_sql(value: str) -> str:
     """A scale that keeps the long tails of amounts and counters from drowning all else."""
     return f"signum({value}) * log1p(abs({value}))"
