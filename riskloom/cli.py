@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 from riskloom.catalog import JOBS, stores_output, summary
 from riskloom.errors import RiskloomError
 from riskloom.plans.flow import LAYERS, Flow, Folders
+from riskloom.plans.release import CUTOFF, GatedFlow
 from riskloom.sources import files
 from riskloom.sources.schemas import DECLARED_SCHEMAS
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import read_parquet, write_table
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run_flow(options: argparse.Namespace) -> None:
     chosen = {field.name: getattr(options, field.name) for field in fields(Folders)}
-    folders = Folders.under(options.root, **{name: path for name, path in chosen.items() if path})
+    folders = Folders.under(options.root, **chosen)
     schemas = DECLARED_SCHEMAS if options.declared_types else None
-    flow = Flow(_session("flow"), folders, schemas, options.multi_line)
+    spark = _session("flow")
+    if options.saved_models:
+        gate = {"saved_models": read_parquet(spark, options.saved_models), "cutoff": options.cutoff}
+        flow = GatedFlow(spark, folders, schemas, options.multi_line, **gate)
+    else:
+        flow = Flow(spark, folders, schemas, options.multi_line)
     runs = flow.resume(options.last) if options.resume else flow.run(options.first, options.last)
     for run in runs:
-        tables = ", ".join(f"{table.name} ({table.rows} rows)" for table in run.tables)
+        tables = ", ".join(
+            f"{table.name} ({table.rows} rows, {table.columns} columns, {table.seconds:.1f} s)"
+            for table in run.tables
+        )
         print(f"{run.layer:8} {run.seconds:8.1f} s  {tables}")
 
 
@@ -76,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--last", choices=LAYERS, default=LAYERS[-1], help="layer to stop after")
     flow.add_argument("--declared-types", action="store_true", help="skip type inference")
     flow.add_argument("--multi-line", action="store_true", help="allow line breaks in CSV fields")
+    gate = flow.add_argument_group("release gate")
+    gate.add_argument("--saved-models", metavar="TABLE", help="keep its newest model unless beaten")
+    gate.add_argument("--cutoff", type=int, default=CUTOFF, help="first payment second to judge on")
 
     job = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     job.set_defaults(command=_run_job)

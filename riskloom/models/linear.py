@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -18,6 +18,7 @@ from riskloom.functions.numeric import feature_sql, wide_sql
 from riskloom.functions.scores import sigmoid
 from riskloom.functions.text import lookalike
 from riskloom.sizing import collect_bounded
+from riskloom.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +77,10 @@ class LinearModel:
         """Combine partial sums. A null one stands for a table without a matching row."""
         return sum(map(F.zeroifnull, partial_sums)) * self._unit + self.intercept
 
+    def log_odds_of(self, rows: DataFrame) -> Column:
+        """The log-odds of rows that are joined already."""
+        return self.log_odds(self.partial_sum(*self.bind(rows)))
+
     def probability(self, *partial_sums: Column | str) -> Column:
         return sigmoid(self.log_odds(*partial_sums))
 
@@ -103,6 +108,16 @@ def all_models(saved_models: DataFrame) -> list[LinearModel]:
     return sorted(map(_from_row, rows), key=lambda model: model.model_id)
 
 
+def models_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:
+    """The models as rows of the table of saved models."""
+    rows = ((m.model_id, m.saved_micros, m.intercept, list(m.weights.items())) for m in models)
+    schema = (
+        "model_id bigint, saved_at timestamp, intercept double, "
+        "terms array<struct<feature: string, weight: double>>"
+    )
+    return local_table(spark, rows, schema)
+
+
 def _with_micros(saved_models: DataFrame) -> DataFrame:
     return saved_models.withColumn("saved_at", F.unix_micros("saved_at"))
 

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def ingest(
     """Store each ``<raw_dir>/<dataset>.csv`` as ``<bronze_dir>/<dataset>``, replacing earlier rows.
 
     Types are inferred per dataset unless ``schemas`` declares them. Nothing is written if an input
-    is missing, so the layer never mixes two deliveries for that reason.
+    is missing, so the layer never mixes two deliveries for that reason. Each dataset's rows,
+    columns and seconds are returned, the inference of its types included.
     """
     paths = {dataset: dataset_path(raw_dir, dataset, naming) for dataset in datasets}
     for path in paths.values():
@@ -44,8 +46,9 @@ def ingest(
         began, schema = time.perf_counter(), (schemas or {}).get(dataset)
         rows = read_csv(spark, paths[dataset], schema, multi_line=multi_line)
         table = write_table(rows, files.join(bronze_dir, dataset))
-        log.info("Ingested %s in %.1f s", dataset, time.perf_counter() - began)
-        return table
+        seconds = round(time.perf_counter() - began, 3)
+        log.info("Ingested %s in %.1f s", dataset, seconds)
+        return replace(table, seconds=seconds)
 
     return concurrently(spark, convert, datasets)
 

@@ -35,11 +35,12 @@ class Folders:
     predictions: str
 
     @classmethod
-    def under(cls, root: str, **elsewhere: str) -> "Folders":
+    def under(cls, root: str, **elsewhere: str | None) -> "Folders":
         """One subfolder of ``root`` per field, unless ``elsewhere`` names another place.
 
         The model and the predictions lie among the artifacts instead.
         """
+        elsewhere = {name: path for name, path in elsewhere.items() if path}
         places = {field.name: files.join(root, field.name) for field in fields(cls)} | elsewhere
         places["model"] = scoring.scoring_folder(places["artifacts"])
         places["predictions"] = scoring.predictions_path(places["artifacts"])
@@ -138,10 +139,12 @@ class Flow:
         return final.publish_predictions(spark, at.predictions, at.final)
 
 
-def folders_for_replay(spark: SparkSession, data_dir: str, root: str) -> Folders:
+def folders_for_replay(
+    spark: SparkSession, data_dir: str, root: str, **elsewhere: str | None
+) -> Folders:
     """Folders below ``root`` whose raw input is the typed tables, exported as a CSV delivery."""
     tables = dict(zip(DATASETS, read_tables(spark, data_dir, *DATASETS)))
-    return Folders.under(root, raw=export_delivery(spark, tables))
+    return Folders.under(root, raw=export_delivery(spark, tables), **elsewhere)
 
 
 def end_to_end_scoring(

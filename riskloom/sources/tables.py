@@ -2,8 +2,9 @@
 
 import logging
 import posixpath
+import time
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,11 +21,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StoredTable:
-    """What a write left behind."""
+    """What a write left behind, and how long it took to make."""
 
     path: str
     rows: int
     columns: int
+    seconds: float = field(default=0.0, compare=False)
 
     @property
     def name(self) -> str:
@@ -66,7 +68,9 @@ def write_table(df: DataFrame, path: str) -> StoredTable:
     An ``Observation`` would count during the write, but in Spark 4.1 it leaves the session unable
     to score with any freshly fitted MLlib classifier.
     """
-    table = StoredTable(path, store(df, path).count(), len(df.columns))
+    began = time.monotonic()
+    rows = store(df, path).count()
+    table = StoredTable(path, rows, len(df.columns), round(time.monotonic() - began, 3))
     log.info("Stored %d rows of %d columns in %s", table.rows, table.columns, path)
     return table
 

@@ -150,7 +150,7 @@ class TestCommandLine:
         raw = deliver(tmp_path / "elsewhere").raw
         (tmp_path / "options").write_text(f"--root={tmp_path}\n--raw={raw}")
         assert main(["flow", f"@{tmp_path}/options", "--last", "bronze"]) == 0
-        assert "train_transaction (24 rows)" in capsys.readouterr().out
+        assert "train_transaction (24 rows, 4 columns, " in capsys.readouterr().out
         assert not (tmp_path / "silver").exists()
 
     def test_a_failing_layer_gives_an_exit_code(self, spark, folder, caplog):
