@@ -28,9 +28,10 @@ from riskloom.features import (
     devices,
     fraud_rates,
     graph,
+    holders,
     signals,
 )
-from riskloom.incremental import backfill, current_scores, labels, silver_refresh
+from riskloom.incremental import backfill, card_profiles, current_scores, labels, silver_refresh
 from riskloom.models import (
     anomalies,
     behaviour,
@@ -49,6 +50,7 @@ from riskloom.plans import (
     gold,
     median_fill,
     recovery,
+    release,
     scoring,
     silver,
     strict_join,
@@ -56,7 +58,7 @@ from riskloom.plans import (
 )
 from riskloom.profiling import associations, gaps, sketches
 from riskloom.quality import csv_conflicts, feature_audit, keys, runs
-from riskloom.reports import channels, label_delay, losses
+from riskloom.reports import channels, label_delay, losses, precedents, rules
 from riskloom.streaming import bursts, identity_join, ingest, monitor
 from riskloom.streaming import scoring as live_scoring
 
@@ -73,6 +75,7 @@ JOBS: dict[str, Job] = {
         final.final_publish,
         flow.end_to_end_scoring,
         recovery.resume_after_stop,
+        release.gated_model_release,
         vectors.raw_to_feature_vectors,
         declared_ingest.declared_schema_ingest,
         strict_join.silver_strict_join,
@@ -97,10 +100,13 @@ JOBS: dict[str, Job] = {
         labels.label_merge,
         silver_refresh.silver_incremental_refresh,
         backfill.score_backfill,
+        card_profiles.card_profile_versions,
         losses.review_queue,
         losses.expected_loss_rollup,
         label_delay.label_delay_cohorts,
         channels.report_channel_reliability,
+        rules.fraud_rule_mining,
+        precedents.similar_fraud_cases,
         metrics.model_metrics,
         metrics.segment_metrics,
         thresholds.threshold_sweep,
@@ -122,6 +128,7 @@ JOBS: dict[str, Job] = {
         devices.device_text_features,
         graph.card_device_rings,
         graph.card_risk_propagation,
+        holders.cardholder_resolution,
         signals.signal_components,
         saved.score_with_saved_model,
         saved.header_repair_rescore,

@@ -132,3 +132,14 @@ def test_the_shift_model_is_about_as_good_as_the_best_single_feature(spark, run,
     values = np.nan_to_num(np.vstack([train[features], test[features]]))
     singles = [pairwise_auc(column, np.arange(len(values)) >= len(train)) for column in values.T]
     assert auc >= max(*singles, 1 - min(singles)) - 0.02
+
+
+def test_the_release_gate_gets_a_strong_challenger_and_publishes_the_winner(run, data_dir):
+    published, _ = run("gated_model_release")
+    ((champion_auc, challenger_auc, model_id),) = set(
+        rows_of(published, "champion_auc", "challenger_auc", "model_id")
+    )
+    ((champion_id,),) = rows_of(query(data_dir, "SELECT max(model_id) FROM saved_models"))
+    assert challenger_auc >= 0.82
+    assert model_id == champion_id + (challenger_auc > champion_auc)
+    assert rows_of(published, ID) == rows_of(query(data_dir, JOINED_TEST_IDS))
