@@ -10,6 +10,7 @@ from riskloom.functions.scores import surprise
 from riskloom.functions.text import category
 from riskloom.names import ID, NETWORK, PRODUCT
 from riskloom.operators import roc
+from riskloom.sizing import join_side
 from riskloom.sources import files
 from riskloom.sources.tables import read_table, store
 from riskloom.sources.workspace import output_folder
@@ -58,7 +59,7 @@ def model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products, card networks and identity coverage on which a model is weak."""
     identity = read_table(spark, data_dir, "train_identity")
-    identified = identity.select(ID, F.lit(True).alias("identified")).distinct()
+    identified = join_side(identity.select(ID, F.lit(True).alias("identified")).distinct())
     cases = read_cases(spark, data_dir, PRODUCT, NETWORK).join(identified, ID, "left")
     dimensions = {
         "product": category(PRODUCT),

@@ -12,6 +12,7 @@ from riskloom.operators.dedupe import once
 from riskloom.operators.outcomes import latest_scores
 from riskloom.operators.reshape import stack
 from riskloom.operators.roc import SCORE
+from riskloom.sizing import join_side
 from riskloom.sources.tables import local_table, read_tables
 
 DAILY_REVIEWS = 20
@@ -28,7 +29,7 @@ def daily_queue(
     payments = once(transactions.where(present(AMOUNT) > 0), SECONDS, CARD, AMOUNT)
     by_loss = Window.partitionBy("day_no").orderBy(F.desc("expected_loss"), ID)
     return (
-        payments.join(latest_scores(predictions), ID)
+        payments.join(join_side(latest_scores(predictions)), ID)
         .withColumns({"day_no": period_no(DAY), "expected_loss": F.col(SCORE) * F.col(AMOUNT)})
         .withColumn("queue_rank", F.row_number().over(by_loss))
         .where(F.col("queue_rank") <= size)
@@ -53,7 +54,7 @@ def loss_rollup(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
     }
     finest = (
         once(transactions, SECONDS, PRODUCT, NETWORK, AMOUNT, LABEL)
-        .join(latest_scores(predictions), ID)
+        .join(join_side(latest_scores(predictions)), ID)
         .groupBy(*(level.alias(name) for name, level in levels.items()))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
