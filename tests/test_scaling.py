@@ -3,7 +3,7 @@
 import pytest
 
 from riskloom import sizing
-from riskloom.evaluation import calibration
+from riskloom.evaluation import calibration, thresholds
 from tests.support import plan_of, settings
 
 
@@ -20,3 +20,7 @@ def broadcasts_ids(df):
 
 def test_calibration_does_not_broadcast_the_labels(spark, odd_dir, grown):
     assert not broadcasts_ids(calibration.calibration_bins(spark, odd_dir))
+
+
+def test_operating_points_do_not_broadcast_the_labels(spark, odd_dir, grown):
+    assert not broadcasts_ids(thresholds.operating_points(spark, odd_dir))
