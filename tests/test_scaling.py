@@ -24,3 +24,7 @@ def test_calibration_does_not_broadcast_the_labels(spark, odd_dir, grown):
 
 def test_operating_points_do_not_broadcast_the_labels(spark, odd_dir, grown):
     assert not broadcasts_ids(thresholds.operating_points(spark, odd_dir))
+
+
+def test_the_threshold_sweep_does_not_broadcast_the_labels(spark, odd_dir, grown):
+    assert not broadcasts_ids(thresholds.threshold_sweep(spark, odd_dir))
