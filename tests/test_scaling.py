@@ -1,5 +1,7 @@
 """What keeps broadcasts, tasks and shuffles small as the tables grow. All rows are made up."""
 
+from unittest.mock import patch
+
 import pytest
 
 from riskloom import sizing
@@ -28,3 +30,9 @@ def test_operating_points_do_not_broadcast_the_labels(spark, odd_dir, grown):
 
 def test_the_threshold_sweep_does_not_broadcast_the_labels(spark, odd_dir, grown):
     assert not broadcasts_ids(thresholds.threshold_sweep(spark, odd_dir))
+
+
+def test_recalibration_does_not_broadcast_the_labels(spark, odd_dir, folder, grown):
+    with patch.object(calibration, "materialize", wraps=calibration.materialize) as stored:
+        calibration.score_recalibration(spark, odd_dir, folder)
+    assert not broadcasts_ids(*stored.call_args.args)
