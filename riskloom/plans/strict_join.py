@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.names import AMOUNT, CAPTURED_AT, DEVICE, ID, LABEL, SPLITS
 from riskloom.operators.dedupe import first_per_id, latest_captures, once
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import hot_keys, lookup
 from riskloom.operators.reshape import stack, stack_named
 from riskloom.parallel import concurrently
 from riskloom.plans.silver import fill_numeric_gaps
+from riskloom.sizing import join_side, join_tasks
 from riskloom.sources import files
 from riskloom.sources.tables import read_split, store, write_table
 from riskloom.sources.workspace import output_folder
@@ -18,17 +19,30 @@ SUMMARY_COLUMNS = (ID, LABEL, AMOUNT, "captures", "id_01", "DeviceType", DEVICE)
 
 def with_latest_capture(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """Each transaction once, with its newest identity row. No key is hot, as none repeats."""
-    return first_per_id(transactions).join(latest_captures(identity), ID, "left")
+    transactions, known = _dealt_by_id(transactions, identity)
+    return first_per_id(transactions).join(join_side(latest_captures(known)), ID, "left")
 
 
 def strict_join(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """``with_latest_capture``, the number of ``captures``, and all gaps but the label filled."""
-    known = identity.where(F.col(ID).isNotNull())
+    transactions, known = _dealt_by_id(transactions, identity)
     captures = known.groupBy(ID).agg(F.count_distinct(CAPTURED_AT).alias("captures"))
-    newest = latest_captures(identity).join(captures, ID)
+    newest = join_side(latest_captures(known).join(join_side(captures), ID))
     return fill_numeric_gaps(first_per_id(transactions).join(newest, ID, "left"), exclude=[LABEL])
 
 
+def _dealt_by_id(transactions: DataFrame, identity: DataFrame) -> list[DataFrame]:
+    """The transactions and the identity rows with an id, in shares that a task sorts in memory.
+
+    Tables with a hot id are left as they are, so that its repeats are dropped before the shuffle.
+    """
+    tables = [transactions, identity.where(F.col(ID).isNotNull())]
+    tasks = join_tasks(*tables)
+    if tasks and all(hot_keys(table, [ID]) is None for table in tables):
+        return [table.repartition(tasks, ID) for table in tables]
+    return tables
+
+
 def unmatched_identity(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """The distinct identity rows that join no transaction, with the ``reason``."""
     keyless = identity.where(F.col(ID).isNull())

@@ -6,7 +6,9 @@ import pytest
 
 from riskloom import sizing
 from riskloom.evaluation import calibration, thresholds
-from tests.support import plan_of, settings
+from riskloom.plans import strict_join
+from riskloom.sources.tables import read_split
+from tests.support import assert_same_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -16,6 +18,11 @@ def grown(spark):
         yield
 
 
+def tasks_for(count, *tables):
+    """Settings under which these tables fill ``count`` tasks."""
+    return {sizing.TASK_BYTES.key: sum(map(sizing.input_bytes, tables)) // count + 1}
+
+
 def broadcasts_ids(df):
     return "BroadcastHashJoin [TransactionID" in plan_of(df)
 
@@ -36,3 +43,17 @@ def test_recalibration_does_not_broadcast_the_labels(spark, odd_dir, folder, gro
     with patch.object(calibration, "materialize", wraps=calibration.materialize) as stored:
         calibration.score_recalibration(spark, odd_dir, folder)
     assert not broadcasts_ids(*stored.call_args.args)
+
+
+def test_the_quarantine_does_not_broadcast_the_known_ids(spark, odd_dir, grown):
+    assert not broadcasts_ids(strict_join.unmatched_identity(*read_split(spark, odd_dir, "train")))
+
+
+@pytest.mark.parametrize("join", [strict_join.strict_join, strict_join.with_latest_capture])
+def test_a_strict_join_takes_more_tasks_for_larger_tables(spark, odd_dir, grown, join):
+    tables = read_split(spark, odd_dir, "train")
+    expected = join(*tables).toArrow()
+    with settings(spark, tasks_for(12, *tables)):
+        joined = join(*tables)
+        assert not broadcasts_ids(joined) and joined.rdd.getNumPartitions() == 12
+        assert_same_rows(joined.toArrow(), expected)
