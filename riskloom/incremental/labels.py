@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.names import ID, LABEL
 from riskloom.operators.outcomes import latest_verdicts
 from riskloom.operators.reshape import stack, stack_named
+from riskloom.sizing import join_side
 from riskloom.sources import files
 from riskloom.sources.snapshots import ROWS_PER_PART, SnapshotTable, id_range_width
 from riskloom.sources.tables import read_tables
@@ -29,7 +30,8 @@ class LabelTable:
 
         def add_missing(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             key = ["split", ID]
-            return stack([stored, delivered.dropDuplicates(key).join(stored, key, "left_anti")])
+            missing = delivered.dropDuplicates(key).join(join_side(stored), key, "left_anti")
+            return stack([stored, missing])
 
         splits = {"train": train.select(ID, LABEL), "test": test.select(ID)}
         self.table.merge(files.unique_name("payments"), stack_named("split", splits), add_missing)
@@ -41,7 +43,7 @@ class LabelTable:
             offer = F.struct("reported_at", "report_id", "label").alias("offer")
             offers = latest_verdicts(arrived).select(ID, offer)
             newer = F.greatest("verdict", "offer")
-            return stored.join(offers, ID, "left").withColumn("verdict", newer)
+            return stored.join(join_side(offers), ID, "left").withColumn("verdict", newer)
 
         self.table.merge(files.unique_name("reports"), reports, keep_newer)
 

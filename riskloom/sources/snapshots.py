@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.numeric import quoted
 from riskloom.names import ID
-from riskloom.sizing import collect_bounded
+from riskloom.sizing import collect_bounded, is_small
 from riskloom.sources import files
 from riskloom.sources.tables import local_table
 
@@ -23,6 +24,8 @@ ROWS_PER_PART = 1 << 24
 MAX_ID_PARTS = 1000
 MAX_FOLDERS_PER_PART = 32
 DENSITY_SHARES = 16
+# Spark splits a part by compressed bytes only, which leaves millions of narrow rows in one task.
+WRITERS_PER_PART = 16
 
 
 def id_range_width(rows: DataFrame) -> int:
@@ -146,7 +149,10 @@ class SnapshotTable:
         target = files.join(self.path, folder)
         divided = rows.to(self.schema).withColumn(PART, self.part)
         if self._regroup:
-            divided = divided.hint("rebalance", PART)
+            writers = 1 if is_small(rows) else WRITERS_PER_PART
+            writer = F.pmod(F.xxhash64(*map(quoted, self.schema.names)), F.lit(writers))
+            shared = divided.withColumn("_writer", writer).hint("rebalance", PART, "_writer")
+            divided = shared.drop("_writer")
         divided.write.partitionBy(PART).parquet(target)
         names = files.list_names(self.spark, target)
         return {name.removeprefix(f"{PART}="): files.join(folder, name) for name in names}

@@ -2,13 +2,16 @@
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import sizing
 from riskloom.evaluation import calibration, thresholds
+from riskloom.incremental.labels import LabelTable
+from riskloom.names import ID, LABEL
 from riskloom.plans import strict_join
 from riskloom.sources.tables import read_split
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, data_files, plan_of, settings
 
 
 @pytest.fixture
@@ -57,3 +60,13 @@ def test_a_strict_join_takes_more_tasks_for_larger_tables(spark, odd_dir, grown,
         joined = join(*tables)
         assert not broadcasts_ids(joined) and joined.rdd.getNumPartitions() == 12
         assert_same_rows(joined.toArrow(), expected)
+
+
+def test_a_large_part_of_the_labels_is_written_by_several_tasks(spark, folder, large_plans):
+    train = spark.range(3000).selectExpr(f"id AS {ID}", f"0 AS {LABEL}")
+    labels = LabelTable(spark, folder)
+    with settings(spark, {"spark.sql.shuffle.partitions": 24}):
+        labels.add_transactions(train, train.limit(0))
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(folder)]
+    assert labels.table.parts() == [0]
+    assert sum(sizes) == 3000 and max(sizes) < 1000
