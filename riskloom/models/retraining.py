@@ -23,12 +23,13 @@ def matured_history(
 ) -> DataFrame:
     """Training rows of both splits, labelled by their last verdict before the cutoff, if any."""
     train, test = (df.where(F.col(SECONDS) < cutoff - LABEL_MATURITY) for df in (train, test))
-    rows = stack([spec.training_rows(train), spec.scoring_rows(test)])
     cutoff_time = F.timestamp_seconds(F.lit(ORIGIN_SECONDS + cutoff))
     known = reports.where(F.col("reported_at") < cutoff_time)
     verdicts = latest_verdicts(known).select(ID, F.col("label").alias("_verdict"))
-    label = F.coalesce("_verdict", LABEL, F.lit(0))
-    return lookup(rows, verdicts, [ID]).withColumn(LABEL, label).drop("_verdict")
+    # Each split is still partitioned by id here. Stacked, its wide rows would be shuffled again.
+    train, test = (lookup(df, verdicts, [ID]) for df in (train, test))
+    rows = stack([spec.training_rows(train, "_verdict"), spec.scoring_rows(test, "_verdict")])
+    return rows.withColumn(LABEL, F.coalesce("_verdict", LABEL, F.lit(0))).drop("_verdict")
 
 
 def retrain_with_reports(

@@ -7,10 +7,13 @@ import pytest
 
 from riskloom import sizing
 from riskloom.evaluation import calibration, thresholds
+from riskloom.features.spec import FeatureSpec
 from riskloom.incremental.labels import LabelTable
+from riskloom.models.retraining import DEFAULT_CUTOFF, matured_history
 from riskloom.names import ID, LABEL
+from riskloom.operators.joins import left_join
 from riskloom.plans import strict_join
-from riskloom.sources.tables import read_split
+from riskloom.sources.tables import read_split, read_table
 from tests.support import assert_same_rows, data_files, plan_of, settings
 
 
@@ -70,3 +73,18 @@ def test_a_large_part_of_the_labels_is_written_by_several_tasks(spark, folder, l
     sizes = [pq.read_metadata(path).num_rows for path in data_files(folder)]
     assert labels.table.parts() == [0]
     assert sum(sizes) == 3000 and max(sizes) < 1000
+
+
+def test_retraining_keeps_its_rows_in_tasks_that_follow_their_size(spark, odd_dir, grown):
+    tables = read_split(spark, odd_dir, "train")
+    reports = read_table(spark, odd_dir, "fraud_reports")
+
+    def history():
+        rows = left_join(*tables)
+        return matured_history(rows, rows, reports, FeatureSpec.of(rows), DEFAULT_CUTOFF)
+
+    expected = history().toArrow()
+    with settings(spark, tasks_for(12, *tables)):
+        found = history()
+        assert not broadcasts_ids(found) and found.rdd.getNumPartitions() >= 12
+        assert_same_rows(found.toArrow(), expected)
