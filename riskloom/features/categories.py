@@ -17,6 +17,8 @@ from riskloom.sources.tables import read_tables, store
 from riskloom.sources.workspace import output_folder
 
 COLUMN = "column"
+# Up to this many values of a column are searched in a list, commonest first, and not joined.
+LISTED_VALUES = 256
 
 
 def learn_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,7 +44,7 @@ def encode(
     An unseen value gets its column's next free code and frequency 0. The vocabulary is joined
     rather than collected, since free text can make it as large as the data.
     """
-    sizes = dict(vocabulary.where(F.col(COLUMN).isin(*columns)).groupBy(COLUMN).count().collect())
+    sizes = _sizes(vocabulary, columns)
 
     def gathered(measure: str, defaults: Sequence[int]) -> Column:
         entries = (
@@ -61,6 +63,29 @@ def encode(
     )
 
 
+def with_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the codes of ``encode`` as ``<column>_code``. Only a column of many values is joined."""
+    sizes = _sizes(vocabulary, columns)
+    listed = {name: [] for name in columns if sizes.get(name, 0) <= LISTED_VALUES}
+    for entry in vocabulary.where(F.col(COLUMN).isin(*listed)).orderBy("code").collect():
+        listed[entry[COLUMN]].append(entry[VALUE])
+    for name in columns:
+        code, unseen = f"{name}_code", F.lit(sizes.get(name, 0))
+        if name in listed:
+            place = F.array_position(F.lit(listed[name]).cast("array<string>"), category(name))
+            # An unseen value has place 0, which wraps round to the next free code.
+            rows = rows.withColumn(code, F.pmod(place - 1, unseen + 1).cast("int"))
+        else:
+            own = vocabulary.where(F.col(COLUMN) == name).select(VALUE, "code").toDF("_value", code)
+            rows = lookup(rows.withColumn("_value", category(name)), own, ["_value"])
+            rows = rows.withColumn(code, F.coalesce(code, unseen)).drop("_value")
+    return rows
+
+
+def _sizes(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    return dict(vocabulary.where(F.col(COLUMN).isin(*columns)).groupBy(COLUMN).count().collect())
+
+
 def _categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return long_form(rows, map(quoted, columns), *keep).withColumns(
         {COLUMN: F.get(F.lit(list(columns)), POSITION), VALUE: category(VALUE)}

@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import TrainingError
-from riskloom.features.categories import encode, learn_vocabulary
+from riskloom.features.categories import learn_vocabulary, with_codes
 from riskloom.features.spec import FeatureSpec
 from riskloom.functions.scores import is_alert
-from riskloom.functions.text import category
 from riskloom.models import training
 from riskloom.names import LABEL
-from riskloom.operators.joins import lookup
 from riskloom.operators.roc import class_counts
 from riskloom.plans.silver import joined_splits
 from riskloom.sources import files
 from riskloom.sources.tables import read_parquet, store
-from riskloom.sources.workspace import materialize, output_folder
+from riskloom.sources.workspace import output_folder
 
 # The text columns with few enough values to deserve one indicator each.
 CATEGORY_COLUMNS = (
@@ -71,16 +69,9 @@ def fit_with_categories(
 def with_category_codes(
     rows: DataFrame, folder: str, columns: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
-    """Add the ``<column>_code`` that the model in ``folder`` expects for each text column.
-
-    Only the distinct combinations of values meet the vocabulary, so wide rows are joined once.
-    """
+    """Add the ``<column>_code`` that the model in ``folder`` expects for each text column."""
     vocabulary = read_parquet(rows.sparkSession, files.join(folder, VOCABULARY_FOLDER))
-    values = [category(name).alias(name) for name in columns]
-    profiles = rows.select(*values).distinct().withColumn("profile", F.array(*columns))
-    codes = (F.get("codes", at).alias(f"{name}_code") for at, name in enumerate(columns))
-    coded = materialize(encode(profiles, vocabulary, columns, "profile").select("profile", *codes))
-    return lookup(rows.withColumn("profile", F.array(*values)), coded, ["profile"]).drop("profile")
+    return with_codes(rows, vocabulary, columns)
 
 
 def boosted_trees() -> GBTClassifier:

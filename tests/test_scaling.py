@@ -7,14 +7,16 @@ import pytest
 
 from riskloom import sizing
 from riskloom.evaluation import calibration, thresholds
+from riskloom.features import categories
 from riskloom.features.spec import FeatureSpec
 from riskloom.incremental.labels import LabelTable
+from riskloom.models import challengers
 from riskloom.models.retraining import DEFAULT_CUTOFF, matured_history
 from riskloom.names import ID, LABEL
 from riskloom.operators.joins import left_join
 from riskloom.plans import strict_join
-from riskloom.sources.tables import read_split, read_table
-from tests.support import assert_same_rows, data_files, plan_of, settings
+from riskloom.sources.tables import local_table, read_split, read_table, store
+from tests.support import assert_same_rows, data_files, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -88,3 +90,15 @@ def test_retraining_keeps_its_rows_in_tasks_that_follow_their_size(spark, odd_di
         found = history()
         assert not broadcasts_ids(found) and found.rdd.getNumPartitions() >= 12
         assert_same_rows(found.toArrow(), expected)
+
+
+@pytest.mark.parametrize(("listed", "joins"), [(3, 0), (2, 1), (0, 2)])
+def test_only_a_category_of_many_values_is_coded_by_a_join(spark, folder, grown, listed, joins):
+    values = [(1, "x", "p"), (2, " X", "q"), (3, None, "q"), (4, "y", "q"), (5, "new", "")]
+    rows, columns = local_table(spark, values, "id int, a string, b string"), ["a", "b"]
+    store(categories.learn_vocabulary(rows.where("id < 5"), columns), f"{folder}/vocabulary")
+    with patch.object(categories, "LISTED_VALUES", listed):
+        coded = challengers.with_category_codes(rows, folder, columns)
+    assert plan_of(coded).count("Join") == joins
+    expected = [(1, 0, 1), (2, 0, 0), (3, 1, 0), (4, 2, 0), (5, 3, 2)]
+    assert rows_of(coded, "id", "a_code", "b_code") == expected
