@@ -1,6 +1,11 @@
-"""Features from a card's past. None looks ahead, and none puts a busy card into one task."""
+"""Features from a card's past. None looks ahead, and none puts a busy card into one task.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+``unique`` says that the given tables are stored ones in which no transaction repeats.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, HOUR, WEEK, paid_micros, period_no
@@ -10,7 +15,8 @@ from riskloom.operators.dedupe import once
 from riskloom.operators.joins import lookup
 from riskloom.operators.outcomes import decisive_reports
 from riskloom.operators.reshape import stack
-from riskloom.operators.running import as_of, running
+from riskloom.operators.running import as_of, hot_apart, running
+from riskloom.sizing import join_side
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.sources.workspace import reused
 
@@ -24,56 +30,64 @@ VELOCITY_WINDOWS = {
 }
 
 
-def velocity(transactions: DataFrame, *past: DataFrame) -> DataFrame:
+def velocity(transactions: DataFrame, *past: DataFrame, unique: bool = False) -> DataFrame:
     """How often and how much each transaction's card paid in ``VELOCITY_WINDOWS``.
 
-    Time is cut into blocks as long as the longest window, and each block also gets the seconds of
-    the block before it. A group thus has a bounded number of rows however busy its card is.
     Payments in the ``past`` tables count in the windows, but get no row.
     """
-    payments = reused(once(transactions, CARD, SECONDS, AMOUNT))
-    counted = stack([payments, *(once(table, CARD, SECONDS, AMOUNT) for table in past)])
-    own_block = period_no(max(length for _, length in VELOCITY_WINDOWS.values()))
-    timeline = Window.partitionBy(CARD, "block").orderBy(SECONDS)
+    tables = (_payments(table, unique, CARD, SECONDS, AMOUNT) for table in (transactions, *past))
+    return hot_apart(_velocity, CARD, *tables)
+
+
+def _payments(transactions: DataFrame, unique: bool, *columns: Column | str) -> DataFrame:
+    payments = once(transactions, *columns, unique=unique)
+    return payments if unique else reused(payments)
 
+
+def _velocity(payments: DataFrame, *past: DataFrame, hot: bool) -> DataFrame:
+    """The time of a hot card is cut into blocks as long as the longest window.
+
+    Each block also gets the seconds of the block before it. A group thus has a bounded number of
+    rows however busy its card is.
+    """
+    counted = stack([payments.withColumn("_current", F.lit(True)), *past])
+    if hot:
+        own_block = period_no(max(length for _, length in VELOCITY_WINDOWS.values()))
+        per_second = (
+            counted.where(F.isnotnull(CARD))
+            .groupBy(CARD, SECONDS)
+            .agg(F.count("*").alias("payments"), F.sum(cents(AMOUNT)).alias("cents"))
+            .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+            .withColumns(_window_sums(Window.partitionBy(CARD, "block")))
+            .where(F.col("block") == own_block)
+        )
+        found = lookup(payments, per_second, [CARD, SECONDS])
+    else:
+        measures = {"payments": F.lit(1), "cents": cents(AMOUNT)}
+        on_card = {name: F.when(F.isnotnull(CARD), value) for name, value in measures.items()}
+        summed = counted.withColumns(on_card).withColumns(_window_sums(Window.partitionBy(CARD)))
+        found = summed.where("_current")
+    return found.select(ID, *(F.zeroifnull(name).alias(name) for name in VELOCITY_WINDOWS))
+
+
+def _window_sums(group: WindowSpec) -> dict[str, Column]:
     def before(measure: str, gap: int) -> Column:
         """Growing frames are updated row by row; a sliding one would be re-added for each row."""
-        frame = timeline.rangeBetween(Window.unboundedPreceding, -gap - 1)
+        frame = group.orderBy(SECONDS).rangeBetween(Window.unboundedPreceding, -gap - 1)
         return F.zeroifnull(F.sum(measure).over(frame))
 
-    per_second = (
-        counted.where(F.isnotnull(CARD))
-        .groupBy(CARD, SECONDS)
-        .agg(F.count("*").alias("payments"), F.sum(cents(AMOUNT)).alias("cents"))
-        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-        .withColumns(
-            {
-                name: before(measure, 0) - before(measure, length)
-                for name, (measure, length) in VELOCITY_WINDOWS.items()
-            }
-        )
-        .where(F.col("block") == own_block)
-    )
-    found = lookup(payments, per_second, [CARD, SECONDS])
-    return found.select(ID, *(F.zeroifnull(name).alias(name) for name in VELOCITY_WINDOWS))
+    return {
+        name: before(measure, 0) - before(measure, length)
+        for name, (measure, length) in VELOCITY_WINDOWS.items()
+    }
 
 
-def history(past: DataFrame, current: DataFrame) -> DataFrame:
+def history(past: DataFrame, current: DataFrame, *, unique: bool = False) -> DataFrame:
     """Compare each ``current`` transaction with all earlier ones of its card in either table."""
     columns = (CARD, SECONDS, present(AMOUNT).alias(AMOUNT), present(REGION).alias(REGION))
-    probes = reused(once(current, *columns))
-    payments = stack([reused(once(past, *columns)), probes]).where(F.isnotnull(CARD))
-    spent = F.when(F.col(AMOUNT) > 0, F.col(AMOUNT))
-    sums = {"payments": F.lit(1), "purchases": spent.isNotNull().cast("int"), "spent": spent}
-    maxima = {"last_paid": F.col(SECONDS), "largest": spent}
-    earlier = as_of(probes, payments.withColumns(sums | maxima), CARD, SECONDS, ID, sums, maxima)
-
-    # Matching on the second of the first visit, too, keeps a busy card's region from being hot.
-    first_visits = payments.groupBy(CARD, REGION).agg(
-        F.min(SECONDS).alias(SECONDS), F.lit(True).alias("first_visit")
-    )
+    tables = (_payments(table, unique, *columns) for table in (past, current))
     is_new = F.isnotnull("first_visit") | F.isnull(CARD)
-    return lookup(earlier, first_visits, [CARD, REGION, SECONDS]).select(
+    return hot_apart(_with_history, CARD, *tables).select(
         ID,
         F.col("payments").alias("prior_count"),
         (F.col(SECONDS) - F.col("last_paid")).alias("seconds_since_last"),
@@ -83,10 +97,40 @@ def history(past: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def known_outcomes(past: DataFrame, current: DataFrame, reports: DataFrame) -> DataFrame:
+def _with_history(past: DataFrame, probes: DataFrame, hot: bool) -> DataFrame:
+    """The probes with the totals of their card before them, and a mark on a ``first_visit``."""
+    spent = F.when(F.col(AMOUNT) > 0, F.col(AMOUNT))
+    sums = {"payments": F.lit(1), "purchases": spent.isNotNull().cast("int"), "spent": spent}
+    maxima = {"last_paid": F.col(SECONDS), "largest": spent}
+    if hot:
+        payments = stack([past, probes]).where(F.isnotnull(CARD)).withColumns(sums | maxima)
+        earlier = as_of(probes, payments, CARD, SECONDS, ID, sums, maxima)
+        # Matching on the second of the first visit, too, keeps a busy card's region from being hot.
+        first_visits = payments.groupBy(CARD, REGION).agg(
+            F.min(SECONDS).alias(SECONDS), F.lit(True).alias("first_visit")
+        )
+        return lookup(earlier, first_visits, [CARD, REGION, SECONDS])
+
+    before = Window.partitionBy(CARD).orderBy(SECONDS).rangeBetween(Window.unboundedPreceding, -1)
+    on_card = {name: F.when(F.isnotnull(CARD), value) for name, value in (sums | maxima).items()}
+    first_second = F.min(SECONDS).over(Window.partitionBy(CARD, REGION))
+    return (
+        stack([past, probes.withColumn("_current", F.lit(True))])
+        .withColumns(
+            {name: F.zeroifnull(F.sum(on_card[name]).over(before)) for name in sums}
+            | {name: F.max(on_card[name]).over(before) for name in maxima}
+        )
+        .withColumn("first_visit", F.when(F.col(SECONDS) == first_second, True))
+        .where("_current")
+    )
+
+
+def known_outcomes(
+    past: DataFrame, current: DataFrame, reports: DataFrame, *, unique: bool = False
+) -> DataFrame:
     """How many other payments of its card stood as fraud or as cleared when each one was made."""
     counts = ["known_frauds", "known_cleared"]
-    probes = reused(once(current, CARD, paid_micros().alias("micros")))
+    probes = _payments(current, unique, CARD, paid_micros().alias("micros"))
     # An id has one card per table, so two at most.
     own_cards = F.array_distinct(F.array(F.min(CARD), F.max(CARD)))
     cards = (
@@ -97,14 +141,15 @@ def known_outcomes(past: DataFrame, current: DataFrame, reports: DataFrame) -> D
     )
     changes = reused(lookup(_status_changes(reports), cards, [ID], "inner"))
     events = changes.withColumn(CARD, F.explode("cards"))
-    on_card = as_of(probes, events, CARD, "micros", ID, counts)
+    known_then = partial(as_of, key=CARD, time="micros", probe_id=ID, sums=counts)
+    on_card = hot_apart(known_then, CARD, probes, events)
     own = (
         changes.where(F.col("micros") < F.col("paid"))
         .groupBy(ID)
         .agg(*(F.sum(count).alias(f"own_{count}") for count in counts))
     )
     others = ((F.col(count) - F.zeroifnull(f"own_{count}")).alias(count) for count in counts)
-    return on_card.join(own, ID, "left").select(ID, *others)
+    return on_card.join(join_side(own), ID, "left").select(ID, *others)
 
 
 def _status_changes(reports: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Many cards on one device in a short time, which a per-card feature cannot see."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from riskloom.names import CAPTURED_AT, CARD, DEVICE, ID, SECONDS
 from riskloom.operators.dedupe import latest_captures, once
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
-from riskloom.operators.running import as_of, running
+from riskloom.operators.running import as_of, hot_apart, running
+from riskloom.sizing import join_side
 from riskloom.sources.tables import read_split
 from riskloom.sources.workspace import materialize, reused
 
@@ -24,30 +27,33 @@ def recent_use(transactions: DataFrame, identity: DataFrame, window: int = DAY)
     This is a look back: every payment counts on its newest device, however late that was captured.
     """
     visits = materialize(_visits(transactions, identity))
-    return _counted(visits, visits.withColumn("known", F.col(SECONDS)), window)
+    sightings = visits.withColumn("known", F.col(SECONDS))
+    return hot_apart(partial(_counted, window=window), DEVICE, visits, sightings)
 
 
-def known_use(past: Split, current: Split, window: int = DAY) -> DataFrame:
+def known_use(past: Split, current: Split, window: int = DAY, *, unique: bool = False) -> DataFrame:
     """``recent_use`` of the current payments as it could be known when each was made.
 
     An earlier payment of either split counts on a device only once a capture has tied it to it.
+    ``unique`` says that no transaction repeats in the given tables.
     """
-    sightings = materialize(stack([_sightings(*past), _sightings(*current)]))
-    return _counted(_visits(*current), sightings, window)
+    sightings = materialize(stack([_sightings(*past, unique), _sightings(*current, unique)]))
+    visits = reused(_visits(*current, unique))
+    return hot_apart(partial(_counted, window=window), DEVICE, visits, sightings)
 
 
-def _visits(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+def _visits(transactions: DataFrame, identity: DataFrame, unique: bool = False) -> DataFrame:
     devices = latest_captures(identity.select(ID, DEVICE, CAPTURED_AT)).drop(CAPTURED_AT).dropna()
-    return once(transactions, CARD, SECONDS).join(devices, ID)
+    return join_side(once(transactions, CARD, SECONDS, unique=unique)).join(devices, ID)
 
 
-def _sightings(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+def _sightings(transactions: DataFrame, identity: DataFrame, unique: bool) -> DataFrame:
     captured = F.floor(F.unix_micros(F.min(CAPTURED_AT)) / MICROS) - ORIGIN_SECONDS
     first = identity.groupBy(ID, DEVICE).agg(captured.alias("known")).dropna()
-    return lookup(reused(first), once(transactions, CARD, SECONDS), [ID], "inner")
+    return lookup(reused(first), once(transactions, CARD, SECONDS, unique=unique), [ID], "inner")
 
 
-def _counted(visits: DataFrame, sightings: DataFrame, window: int) -> DataFrame:
+def _counted(visits: DataFrame, sightings: DataFrame, window: int, hot: bool) -> DataFrame:
     """A sighting counts from when it is made and ``known`` until ``window`` after its payment.
 
     A card counts while any of its sightings does, which turns the sliding distinct count into a
@@ -56,13 +62,18 @@ def _counted(visits: DataFrame, sightings: DataFrame, window: int) -> DataFrame:
     start, end = F.greatest(SECONDS, "known"), F.col(SECONDS) + window
     edges = F.explode(F.create_map(start, F.lit(1), end, F.lit(-1))).alias(SECONDS, "step")
     steps = sightings.where(start < end).select(DEVICE, CARD, edges)
-    per_card = steps.dropna().groupBy(DEVICE, CARD, SECONDS).agg(F.sum("step").alias("step"))
-    turn = F.expr("int(step_so_far > 0) - int(step_so_far > step)").alias("recent_cards")
-    changes = [
-        steps.select(DEVICE, SECONDS, F.col("step").alias("recent_payments")),
-        running(per_card, [DEVICE, CARD], [SECONDS], ["step"]).select(DEVICE, SECONDS, turn),
-    ]
-    return as_of(visits, stack(changes), DEVICE, SECONDS, ID, COUNTS).select(ID, DEVICE, *COUNTS)
+    turn = F.expr("int(step_so_far > 0) - int(step_so_far > step)")
+    paid = F.col("step").alias("recent_payments")
+    turned = F.when(F.isnotnull(CARD), turn).alias("recent_cards")
+    if hot:
+        per_card = steps.dropna().groupBy(DEVICE, CARD, SECONDS).agg(F.sum("step").alias("step"))
+        sums = running(per_card, [DEVICE, CARD], [SECONDS], ["step"])
+        changes = stack([steps.select(DEVICE, SECONDS, paid), sums.select(DEVICE, SECONDS, turned)])
+    else:
+        # The turns of one second add up to the same in whatever order its steps come.
+        sums = running(steps, [DEVICE, CARD], [SECONDS], ["step"], hot=False)
+        changes = sums.select(DEVICE, SECONDS, paid, turned)
+    return as_of(visits, changes, DEVICE, SECONDS, ID, COUNTS, hot=hot).select(ID, DEVICE, *COUNTS)
 
 
 def device_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,28 +11,32 @@ from riskloom.features.fraud_rates import known_fraud_rates
 from riskloom.features.spec import FeatureSpec
 from riskloom.functions.numeric import number_sql, quoted, signed_log_sql
 from riskloom.models import training
-from riskloom.names import DATASETS, DEVICE, ID, SPLITS
+from riskloom.names import AMOUNT, CARD, DATASETS, DEVICE, ID, SECONDS, SPLITS
+from riskloom.operators.dedupe import once
 from riskloom.operators.joins import left_join
 from riskloom.parallel import concurrently
-from riskloom.sizing import spread
+from riskloom.sizing import join_side, join_tasks, spread
 from riskloom.sources import files
 from riskloom.sources.tables import read_tables, store
-from riskloom.sources.workspace import materialize, output_folder
+from riskloom.sources.workspace import materialize, output_folder, reused
 
 
-def behaviour_features(past: Split, current: Split, reports: DataFrame) -> DataFrame:
+def behaviour_features(
+    past: Split, current: Split, reports: DataFrame, *, unique: bool = False
+) -> DataFrame:
     """The card and device features of each ``current`` transaction, on a logarithmic scale.
 
     Of other payments, they use only what had been paid, captured or reported by its time.
+    ``unique`` says that the transactions are stored tables without repeats.
     """
     (earlier, _), (payments, _) = past, current
     tables = [
-        cards.velocity(payments, earlier),
-        cards.history(earlier, payments),
-        cards.known_outcomes(earlier, payments, reports),
-        known_use(past, current).drop(DEVICE),
+        cards.velocity(payments, earlier, unique=unique),
+        cards.history(earlier, payments, unique=unique),
+        cards.known_outcomes(earlier, payments, reports, unique=unique),
+        known_use(past, current, unique=unique).drop(DEVICE),
     ]
-    joined = reduce(lambda left, right: left.join(right, ID, "left"), tables)
+    joined = reduce(lambda left, right: left.join(join_side(right), ID, "left"), tables)
     features = (field for field in joined.schema if field.name != ID)
     scaled = (f"{signed_log_sql(number_sql(f))} AS {quoted(f.name)}" for f in features)
     return joined.selectExpr(ID, *scaled)
@@ -47,16 +51,23 @@ def behaviour_model_scoring(
         spark, data_dir, *DATASETS, "fraud_reports"
     )
     rates = materialize(known_fraud_rates(train, test))
-    current = {"train": (train, train_identity), "test": (test, test_identity)}
-    past = {"train": (train.limit(0), train_identity.limit(0)), "test": current["train"]}
+    delivered = {"train": (train, train_identity), "test": (test, test_identity)}
+
+    def without_repeats(split: str) -> Split:
+        payments, identity = delivered[split]
+        return reused(once(payments, CARD, SECONDS, AMOUNT, cards.REGION)), identity
+
+    current = dict(zip(SPLITS, concurrently(spark, without_repeats, SPLITS)))
+    past = {"train": tuple(table.limit(0) for table in current["train"]), "test": current["train"]}
 
     def enrich(split: str) -> DataFrame:
-        payments, identity = current[split]
-        own_rates = rates.where(F.col("split") == split).drop("split")
-        added = behaviour_features(past[split], current[split], reports).join(own_rates, ID)
-        stored = store(added, files.join(folder, f"{split}_behaviour"))
+        payments, identity = delivered[split]
+        own_rates = join_side(rates.where(F.col("split") == split).drop("split"))
+        added = behaviour_features(past[split], current[split], reports, unique=True)
+        stored = store(added.join(own_rates, ID), files.join(folder, f"{split}_behaviour"))
         # The narrow tables meet first, so that the wide one is shuffled only once.
-        return left_join(spread(payments), left_join(stored, identity))
+        tasks = join_tasks(payments, stored, identity)
+        return left_join(spread(payments), left_join(stored, identity, tasks=tasks), tasks=tasks)
 
     known, unscored = concurrently(spark, enrich, SPLITS)
     spec = FeatureSpec.of(known)

@@ -4,11 +4,12 @@ A window puts each group into one task. Here the sorted rows are cut into even s
 slice runs its own window and starts from the totals of the slices before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import hot_keys
 from riskloom.operators.reshape import stack
 from riskloom.sizing import is_small
 from riskloom.sources.workspace import materialize
@@ -17,6 +18,28 @@ _SLICE = "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
+def hot_apart(
+    compute: Callable[..., DataFrame],
+    key: str,
+    *tables: DataFrame,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Stack ``compute(*tables, hot=...)`` of the keys that fit a task and of those that do not.
+
+    Only the second kind pays for slices. The tables are read for each kind and, unless ``sized_by``
+    stands in for them, to find the hot keys, so they are best stored ones.
+    """
+    sized = tables if sized_by is None else [sized_by]
+    found = hot_keys(stack(table.select(key) for table in sized), [key])
+    if found is None:
+        return compute(*tables, hot=False)
+    listed, is_listed = found.select(F.col(key).alias("_hot")), F.col(key).eqNullSafe(F.col("_hot"))
+    return stack(
+        compute(*(table.join(listed, is_listed, how) for table in tables), hot=hot)
+        for how, hot in [("left_anti", False), ("left_semi", True)]
+    )
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -25,14 +48,16 @@ def running(
     maxima: Sequence[str] = (),
     *,
     include_current: bool = True,
+    hot: bool = True,
 ) -> DataFrame:
     """Add ``<column>_so_far`` for ``sums`` and ``maxima``, and ``<column>_total`` for ``sums``.
 
     Groups need non-null ``keys``, and ``order`` should leave no large ties, as ties share a slice.
-    Over no values a running sum is 0 and a maximum is null.
+    Over no values a running sum is 0 and a maximum is null. Turn ``hot`` off where every group is
+    known to fit a task, which spares a shuffle and a stored copy of the rows.
     """
     last = Window.currentRow if include_current else -1
-    if is_small(rows):
+    if not hot or is_small(rows):
         group = Window.partitionBy(*keys).orderBy(*order)
         so_far, whole = group.rowsBetween(_START, last), group.rowsBetween(_START, _END)
         return rows.withColumns(
@@ -78,19 +103,21 @@ def as_of(
     probe_id: str,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    *,
+    hot: bool = True,
 ) -> DataFrame:
     """Give each probe the sums and maxima of its key's events strictly before its time.
 
     Both share one timeline, so no probe is ever paired with an event. Null keys match nothing.
     """
-    moments = (
-        events.where(F.col(key).isNotNull())
-        .groupBy(key, time, F.lit(True).alias("_is_event"))
-        .agg(*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in maxima))
-    )
+    moments = events.where(F.col(key).isNotNull()).select(key, time, *sums, *maxima)
+    if hot:
+        totals = [*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in maxima)]
+        moments = moments.groupBy(key, time).agg(*totals)
+    moments = moments.withColumn("_is_event", F.lit(True))
     timeline = stack([probes.withColumn("_is_event", F.lit(False)), moments])
     return (
-        running(timeline, [key], [time, "_is_event", probe_id], sums, maxima)
+        running(timeline, [key], [time, "_is_event", probe_id], sums, maxima, hot=hot)
         .where(~F.col("_is_event"))
         .select(*probes.columns, *(F.col(f"{c}_so_far").alias(c) for c in [*sums, *maxima]))
     )

@@ -7,12 +7,12 @@ import pytest
 
 from riskloom import sizing
 from riskloom.evaluation import calibration, thresholds
-from riskloom.features import categories
+from riskloom.features import cards, categories
 from riskloom.features.spec import FeatureSpec
 from riskloom.incremental.labels import LabelTable
 from riskloom.models import challengers
 from riskloom.models.retraining import DEFAULT_CUTOFF, matured_history
-from riskloom.names import ID, LABEL
+from riskloom.names import CARD, ID, LABEL
 from riskloom.operators.joins import left_join
 from riskloom.plans import strict_join
 from riskloom.sources.tables import local_table, read_split, read_table, store
@@ -102,3 +102,14 @@ def test_only_a_category_of_many_values_is_coded_by_a_join(spark, folder, grown,
     assert plan_of(coded).count("Join") == joins
     expected = [(1, 0, 1), (2, 0, 0), (3, 1, 0), (4, 2, 0), (5, 3, 2)]
     assert rows_of(coded, "id", "a_code", "b_code") == expected
+
+
+@pytest.mark.parametrize("features", [cards.velocity, cards.history])
+def test_cards_that_fit_a_task_are_shuffled_once(spark, odd_dir, large_plans, features):
+    tables = [read_table(spark, odd_dir, f"{split}_transaction") for split in ("train", "test")]
+    with settings(spark, {sizing.TASK_ROWS.key: 1}):
+        sliced = features(*tables).toArrow()
+    with settings(spark, {sizing.TASK_ROWS.key: sizing.TASK_ROWS.default}):
+        plain = features(*tables)
+    assert plan_of(plain).count(f"Exchange hashpartitioning({CARD}") == 1
+    assert_same_rows(plain.toArrow(), sliced)
