@@ -24,10 +24,14 @@ def reconcile(spark: SparkSession, finished: Sequence[LayerRun]) -> DataFrame:
     def read_ids(table: StoredTable) -> tuple[str, DataFrame]:
         return table.name, read_parquet(spark, table.path).select(F.col(ID).try_cast("bigint"))
 
+    # An id is one bit in the word of its 64 neighbours, so far fewer groups are held and shuffled.
+    bits = F.bit_or(F.expr(f"shiftleft(1L, INT({ID} & 63))"))
     counts = (
         stack_named("dataset", dict(concurrently(spark, read_ids, tables)))
+        .groupBy("dataset", F.shiftright(ID, 6))
+        .agg(F.count("*").alias("rows"), F.bit_count(bits).alias("ids"))
         .groupBy("dataset")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(ID).alias("distinct_ids"))
+        .agg(F.sum("rows").alias("row_count"), F.sum("ids").alias("distinct_ids"))
     )
     listed = local_table(
         spark,

@@ -14,8 +14,9 @@ from riskloom.models import challengers
 from riskloom.models.retraining import DEFAULT_CUTOFF, matured_history
 from riskloom.names import CARD, ID, LABEL
 from riskloom.operators.joins import left_join
-from riskloom.plans import strict_join
-from riskloom.sources.tables import local_table, read_split, read_table, store
+from riskloom.plans import recovery, strict_join
+from riskloom.plans.flow import LayerRun
+from riskloom.sources.tables import local_table, read_split, read_table, store, write_table
 from tests.support import assert_same_rows, data_files, plan_of, rows_of, settings
 
 
@@ -113,3 +114,11 @@ def test_cards_that_fit_a_task_are_shuffled_once(spark, odd_dir, large_plans, fe
         plain = features(*tables)
     assert plan_of(plain).count(f"Exchange hashpartitioning({CARD}") == 1
     assert_same_rows(plain.toArrow(), sliced)
+
+
+def test_reconciling_counts_ids_exactly_without_a_group_for_each(spark, folder):
+    ids = [*range(-130, 130), 63, 63, None, None, -(2**63), 2**63 - 1]
+    table = write_table(local_table(spark, zip(ids), f"{ID} bigint"), folder)
+    counted = recovery.reconcile(spark, [LayerRun("bronze", 1, 0.0, [table])])
+    assert "count(distinct" not in plan_of(counted)
+    assert rows_of(counted, "row_count", "distinct_ids") == [(266, 262)]
