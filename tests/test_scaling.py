@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom import sizing
-from riskloom.evaluation import calibration, thresholds
+from riskloom.evaluation import calibration, metrics, thresholds
 from riskloom.features import cards, categories
 from riskloom.features.spec import FeatureSpec
 from riskloom.incremental.labels import LabelTable
@@ -122,3 +122,10 @@ def test_reconciling_counts_ids_exactly_without_a_group_for_each(spark, folder):
     counted = recovery.reconcile(spark, [LayerRun("bronze", 1, 0.0, [table])])
     assert "count(distinct" not in plan_of(counted)
     assert rows_of(counted, "row_count", "distinct_ids") == [(266, 262)]
+
+
+def test_no_task_of_the_metrics_holds_all_labels(spark, odd_dir, folder, grown):
+    with patch.object(metrics, "store", wraps=store) as stored:
+        metrics.model_metrics(spark, odd_dir, folder)
+    assert not broadcasts_ids(stored.call_args.args[0])
+    assert not broadcasts_ids(metrics.segment_metrics(spark, odd_dir))
