@@ -15,13 +15,13 @@ from riskloom.incremental.silver_refresh import load_month
 from riskloom.names import CARD, ID, POSTED_AT, SECONDS
 from riskloom.operators.fingerprints import content_name
 from riskloom.operators.reshape import stack
-from riskloom.operators.running import running
+from riskloom.operators.running import hot_apart, running
 from riskloom.parallel import together
 from riskloom.sizing import collect_bounded
 from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import read_tables
-from riskloom.sources.workspace import materialize, output_folder
+from riskloom.sources.workspace import materialize, output_folder, reused
 from riskloom.streaming.changes import ChangeLog, keys_of
 
 ATTRIBUTES = ("region", "mail_domain")
@@ -101,15 +101,12 @@ class CardProfiles:
             lambda: keys_of(affected, CARD),
             lambda: affected.agg(F.min(SECONDS)).first()[0],
         )
-        before = self._versions.read(only=lambda stored: of_cards(stored.where(_reaches(since))))
+        before = reused(self._versions.read(only=lambda df: of_cards(df.where(_reaches(since)))))
         other_months = self._sightings.read(set(self._sightings.parts()) - {month})
-        moments = (
-            arrived.unionByName(of_cards(other_months.where(F.col(SECONDS) >= since)))
-            .groupBy(CARD, F.col(SECONDS).alias("valid_from"))
-            .agg(*(F.max(name)["value"].alias(name) for name in ATTRIBUTES))
-        )
+        recent = other_months.where(F.col(SECONDS) >= since)
+        seen = arrived.unionByName(of_cards(recent))
         begun = before.where(F.col("valid_from") < since).drop("valid_to")
-        after = _numbered(_changes(stack([begun, moments])))
+        after = hot_apart(_continued, CARD, begun, seen, sized_by=arrived.unionByName(recent))
         self._versions.revise(f"{month}#{files.unique_name('revision')}", before, after)
 
 
@@ -117,7 +114,22 @@ def _reaches(seconds: int) -> Column:
     return F.col("valid_to").isNull() | (F.col("valid_to") >= seconds)
 
 
-def _changes(moments: DataFrame) -> DataFrame:
+def _continued(begun: DataFrame, seen: DataFrame, hot: bool) -> DataFrame:
+    """The versions that had ``begun``, and those that the later sightings start.
+
+    Cards that fit a task go through all steps after one shuffle.
+    """
+    ranked = {a: F.when(F.isnotnull(a), F.struct(F.col(a).alias("value"))) for a in ATTRIBUTES}
+    rows = stack([seen.withColumnRenamed(SECONDS, "valid_from"), begun.withColumns(ranked)])
+    moments = (
+        (rows if hot else rows.repartition(CARD))
+        .groupBy(CARD, "valid_from", "version_no")
+        .agg(*(F.max(name)["value"].alias(name) for name in ATTRIBUTES))
+    )
+    return _numbered(_changes(moments, hot), hot)
+
+
+def _changes(moments: DataFrame, hot: bool) -> DataFrame:
     """Each card's first moment and those that change its profile, with unknown values filled."""
     dated = {f"last_{a}": F.when(F.isnotnull(a), F.struct("valid_from", a)) for a in ATTRIBUTES}
     timeline = running(
@@ -126,6 +138,7 @@ def _changes(moments: DataFrame) -> DataFrame:
         ["valid_from"],
         maxima=["valid_from", *dated],
         include_current=False,
+        hot=hot,
     )
     earlier = {name: F.col(f"last_{name}_so_far.{name}") for name in ATTRIBUTES}
     profile = {name: F.coalesce(name, earlier[name]) for name in ATTRIBUTES}
@@ -134,7 +147,7 @@ def _changes(moments: DataFrame) -> DataFrame:
     return starts.withColumns(profile).select(*moments.columns)
 
 
-def _numbered(starts: DataFrame) -> DataFrame:
+def _numbered(starts: DataFrame, hot: bool) -> DataFrame:
     """Count on from a stored ``version_no``, or from 1, and end each version at the next one."""
     steps = {"step": F.coalesce("version_no", F.lit(1)), "earliness": -F.col("valid_from")}
     backwards = running(
@@ -144,6 +157,7 @@ def _numbered(starts: DataFrame) -> DataFrame:
         sums=["step"],
         maxima=["earliness"],
         include_current=False,
+        hot=hot,
     )
     return backwards.select(
         CARD,

@@ -9,15 +9,27 @@ from riskloom import sizing
 from riskloom.evaluation import calibration, metrics, thresholds
 from riskloom.features import cards, categories
 from riskloom.features.spec import FeatureSpec
+from riskloom.incremental.card_profiles import card_profile_versions
 from riskloom.incremental.labels import LabelTable
 from riskloom.models import challengers
 from riskloom.models.retraining import DEFAULT_CUTOFF, matured_history
 from riskloom.names import CARD, ID, LABEL
+from riskloom.operators import running
 from riskloom.operators.joins import left_join
 from riskloom.plans import recovery, strict_join
 from riskloom.plans.flow import LayerRun
 from riskloom.sources.tables import local_table, read_split, read_table, store, write_table
-from tests.support import assert_same_rows, data_files, plan_of, rows_of, settings
+from riskloom.statements import sql_of
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    payment,
+    plan_of,
+    query,
+    rows_of,
+    settings,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -129,3 +141,12 @@ def test_no_task_of_the_metrics_holds_all_labels(spark, odd_dir, folder, grown):
         metrics.model_metrics(spark, odd_dir, folder)
     assert not broadcasts_ids(stored.call_args.args[0])
     assert not broadcasts_ids(metrics.segment_metrics(spark, odd_dir))
+
+
+def test_only_the_profiles_of_a_hot_card_are_sliced(spark, tmp_path, folder, large_plans):
+    rows = [payment(n, n, card1=max(n // 2, 15), addr1=float(n % 3)) for n in range(50)]
+    data_dir = write_inputs(tmp_path / "payments", train_transaction=rows)
+    with patch.object(running, "materialize", wraps=running.materialize) as sliced:
+        versions = card_profile_versions(spark, data_dir, folder).toArrow()
+    assert {row for call in sliced.call_args_list for row in rows_of(*call.args, CARD)} == {(15,)}
+    assert_same_rows(versions, query(data_dir, sql_of(card_profile_versions)))
