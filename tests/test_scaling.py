@@ -16,7 +16,7 @@ from riskloom.models.retraining import DEFAULT_CUTOFF, matured_history
 from riskloom.names import CARD, ID, LABEL
 from riskloom.operators import running
 from riskloom.operators.joins import left_join
-from riskloom.plans import recovery, strict_join
+from riskloom.plans import recovery, silver, strict_join
 from riskloom.plans.flow import LayerRun
 from riskloom.sources.tables import local_table, read_split, read_table, store, write_table
 from riskloom.statements import sql_of
@@ -150,3 +150,9 @@ def test_only_the_profiles_of_a_hot_card_are_sliced(spark, tmp_path, folder, lar
         versions = card_profile_versions(spark, data_dir, folder).toArrow()
     assert {row for call in sliced.call_args_list for row in rows_of(*call.args, CARD)} == {(15,)}
     assert_same_rows(versions, query(data_dir, sql_of(card_profile_versions)))
+
+
+def test_silver_is_sorted_in_more_tasks_for_a_larger_delivery(spark, odd_dir, folder, grown):
+    with settings(spark, tasks_for(12, *read_split(spark, odd_dir, "train"))):
+        train, _ = silver.join_and_clean(spark, odd_dir, folder)
+    assert len(data_files(train.path)) == 12
