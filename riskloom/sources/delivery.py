@@ -68,7 +68,8 @@ def restore_delivery(lines: DataFrame) -> str:
 def export_delivery(spark: SparkSession, tables: Mapping[str, DataFrame]) -> str:
     """Write typed tables as a delivery and return its folder.
 
-    Text keeps its padding and line breaks, so read the result with ``multi_line``.
+    Text keeps its padding and line breaks, so read the result with ``multi_line``. Such files are
+    not split among tasks anyway, so they are compressed.
     """
     raw_dir = scratch_folder(spark, "delivery")
 
@@ -76,6 +77,7 @@ def export_delivery(spark: SparkSession, tables: Mapping[str, DataFrame]) -> str
         spread(tables[dataset]).write.options(
             **DIALECT,
             header=True,
+            compression="snappy",
             timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,

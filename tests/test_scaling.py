@@ -18,6 +18,8 @@ from riskloom.operators import running
 from riskloom.operators.joins import left_join
 from riskloom.plans import recovery, silver, strict_join
 from riskloom.plans.flow import LayerRun
+from riskloom.sources.csv import read_csv
+from riskloom.sources.delivery import dataset_path, export_delivery
 from riskloom.sources.tables import local_table, read_split, read_table, store, write_table
 from riskloom.statements import sql_of
 from tests.support import (
@@ -156,3 +158,11 @@ def test_silver_is_sorted_in_more_tasks_for_a_larger_delivery(spark, odd_dir, fo
     with settings(spark, tasks_for(12, *read_split(spark, odd_dir, "train"))):
         train, _ = silver.join_and_clean(spark, odd_dir, folder)
     assert len(data_files(train.path)) == 12
+
+
+def test_an_exported_delivery_takes_less_space_than_its_text(spark):
+    table = spark.range(0, 2000, 1, 2).selectExpr("id", "repeat('note ', 20) AS text")
+    path = dataset_path(export_delivery(spark, {"notes": table}), "notes")
+    exported = read_csv(spark, path, multi_line=True)
+    assert sizing.input_bytes(exported) < 2000 * 100 / 2
+    assert rows_of(exported) == rows_of(table)
