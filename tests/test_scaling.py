@@ -7,6 +7,7 @@ import pytest
 
 from riskloom import sizing
 from riskloom.evaluation import calibration, metrics, thresholds
+from riskloom.evaluation.cases import read_cases
 from riskloom.features import cards, categories
 from riskloom.features.spec import FeatureSpec
 from riskloom.incremental.card_profiles import card_profile_versions
@@ -145,6 +146,15 @@ def test_no_task_of_the_metrics_holds_all_labels(spark, odd_dir, folder, grown):
     assert not broadcasts_ids(metrics.segment_metrics(spark, odd_dir))
 
 
+def test_scores_meet_their_labels_in_more_tasks_for_larger_tables(spark, odd_dir, grown):
+    names = "past_predictions", "scoring_runs", "train_transaction"
+    expected = read_cases(spark, odd_dir).toArrow()
+    with settings(spark, tasks_for(12, *(read_table(spark, odd_dir, name) for name in names))):
+        cases = read_cases(spark, odd_dir)
+        assert not broadcasts_ids(cases) and cases.rdd.getNumPartitions() == 12
+        assert_same_rows(cases.toArrow(), expected)
+
+
 def test_only_the_profiles_of_a_hot_card_are_sliced(spark, tmp_path, folder, large_plans):
     rows = [payment(n, n, card1=max(n // 2, 15), addr1=float(n % 3)) for n in range(50)]
     data_dir = write_inputs(tmp_path / "payments", train_transaction=rows)
