@@ -8,9 +8,10 @@ final layer has published. A run that fails before then leaves the model in forc
 import logging
 import math
 import time
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.spec import FeatureSpec
@@ -26,7 +27,7 @@ from riskloom.plans.final import published_path
 from riskloom.plans.flow import Flow, folders_for_replay
 from riskloom.sources import files
 from riskloom.sources.tables import StoredTable, read_parquet, read_table, read_tables, write_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.workspace import output_folder, reused
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,15 @@ class Decision:
         return newest_model(models.where(F.col("model_id") == self.model_id))
 
 
+def model_aucs(rows: DataFrame, label: Column, models: Sequence[LinearModel]) -> list[float | None]:
+    """``overall_auc`` of each model's log-odds. Large input is read once for all models."""
+    scores = {f"score_{at}": model.log_odds_of(rows) for at, model in enumerate(models)}
+    scored = reused(rows.select(label.alias(LABEL), *(scores[name].alias(name) for name in scores)))
+    return concurrently(
+        rows.sparkSession, lambda name: overall_auc(scored, F.col(name), F.col(LABEL)), scores
+    )
+
+
 @dataclass(frozen=True)
 class GatedFlow(Flow):
     """A ``Flow`` that scores with the newest of ``saved_models`` unless a challenger beats it."""
@@ -82,8 +92,7 @@ class GatedFlow(Flow):
         # Silver also has the flags and text columns that a saved model may use and gold drops.
         later = train.where((seconds >= self.cutoff) & F.lit(has_learned))
         rivals = champion, challenger
-        scores = [model.log_odds_of(later) for model in rivals]
-        aucs = concurrently(spark, lambda score: overall_auc(later, score, label), scores)
+        aucs = model_aucs(later, label, rivals)
         winner = challenger if None not in aucs and aucs[1] > aucs[0] else champion
 
         folder = files.join(at.model, files.unique_name("models"))

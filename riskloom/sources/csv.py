@@ -1,6 +1,7 @@
 """The CSV dialect of the deliveries, read with inferred or with declared types."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import types as T
 from riskloom.errors import SchemaError
 from riskloom.functions.numeric import DECIMAL_PATTERN, array_sql, quoted, wide_sql
 from riskloom.operators.reshape import POSITION, VALUE, long_form
+from riskloom.sizing import is_small
 from riskloom.sources import files
+from riskloom.sources.screening import LINE, unusual_lines
 from riskloom.sources.tables import local_table
 
 # A quote inside a quoted field is doubled, and times without a zone are UTC.
@@ -55,6 +58,8 @@ _CERTAIN = {
 # The rows from which the types are first guessed. All others are then held against that guess.
 GUESS_ROWS = 200
 
+Screen = Callable[[Sequence[T.DataType]], DataFrame]
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, *, multi_line: bool = False
@@ -71,14 +76,18 @@ def read_csv(
         text = reader.options(**DECLARED_OPTIONS).schema(text_schema(schema.names)).csv(path)
         return text.selectExpr(*typed_fields_sql(schema))
     reader = reader.options(**FILE_OPTIONS)
-    return reader.schema(infer_schema(reader.csv(path))).csv(path)
+    text = reader.csv(path)
+    is_screened = len(text.columns) > 1 and not is_small(text)
+    screen = partial(unusual_lines, spark, path, multi_line=multi_line) if is_screened else None
+    return reader.schema(infer_schema(text, screen)).csv(path)
 
 
-def infer_schema(text: DataFrame) -> T.StructType:
+def infer_schema(text: DataFrame, screen: Screen | None = None) -> T.StructType:
     """Choose among ``INFERRED_TYPES`` in one pass over all rows. A column without values is text.
 
     Spark's own inference takes ``1d`` for a double, and ``12:30`` for a time on the day of the run.
     Rows that agree with the first ones cannot widen a type, so only the others are taken apart.
+    A ``screen`` finds them among the raw lines, as ``unusual_lines`` does, and parses no other.
     """
     if not text.columns:
         return text.schema
@@ -88,8 +97,8 @@ def infer_schema(text: DataFrame) -> T.StructType:
         return [kinds.get(fitting.get(at), T.StringType()) for at in range(len(text.columns))]
 
     fitting = _fitting_types(local_table(text.sparkSession, text.take(GUESS_ROWS), text.schema))
-    doubtful = text.where(f"NOT {_agrees_sql(text.columns, types_of(fitting))}")
-    fitting |= {at: bits & fitting.get(at, bits) for at, bits in _fitting_types(doubtful).items()}
+    others = _types_beyond_guess(text, types_of(fitting), screen)
+    fitting |= {at: bits & fitting.get(at, bits) for at, bits in others.items()}
     kinds = (T.StringType() if kind == T.NullType() else kind for kind in types_of(fitting))
     return T.StructType(list(map(T.StructField, text.columns, kinds)))
 
@@ -161,6 +170,20 @@ def _fitting_types(text: DataFrame) -> dict[int, int]:
     return dict(values.groupBy(POSITION).agg(F.expr(f"bit_and(CASE {cases} ELSE 0 END)")).collect())
 
 
+def _types_beyond_guess(
+    text: DataFrame, guess: Sequence[T.DataType], screen: Screen | None
+) -> dict[int, int]:
+    """``_fitting_types`` of the rows that may not fit the guessed types."""
+    if screen:
+        names = [f"_{at}" for at in range(len(guess))]
+        marker = F.when(F.isnull(LINE), "").alias("_broken")
+        rows = screen(guess).select(parse_fields(LINE, text_schema(names)), marker).drop(UNPARSED)
+        found = _fitting_types(rows.where(f"isnotnull(_broken) OR NOT {_agrees_sql(names, guess)}"))
+        if rows.columns.index("_broken") not in found:
+            return found
+    return _fitting_types(text.where(f"NOT {_agrees_sql(text.columns, guess)}"))
+
+
 def _agrees_sql(names: Sequence[str], types: Sequence[T.DataType]) -> str:
     """True only for rows that fit the types. One pattern checks all numbers of a type at once."""
     checks = ["true"]

@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import sizing
 from riskloom.evaluation import calibration, metrics, thresholds
@@ -13,11 +14,12 @@ from riskloom.features.spec import FeatureSpec
 from riskloom.incremental.card_profiles import card_profile_versions
 from riskloom.incremental.labels import LabelTable
 from riskloom.models import challengers
+from riskloom.models.linear import LinearModel
 from riskloom.models.retraining import DEFAULT_CUTOFF, matured_history
 from riskloom.names import CARD, ID, LABEL
 from riskloom.operators import running
 from riskloom.operators.joins import left_join
-from riskloom.plans import recovery, silver, strict_join
+from riskloom.plans import recovery, release, silver, strict_join
 from riskloom.plans.flow import LayerRun
 from riskloom.sources.csv import read_csv
 from riskloom.sources.delivery import dataset_path, export_delivery
@@ -176,3 +178,17 @@ def test_an_exported_delivery_takes_less_space_than_its_text(spark):
     exported = read_csv(spark, path, multi_line=True)
     assert sizing.input_bytes(exported) < 2000 * 100 / 2
     assert rows_of(exported) == rows_of(table)
+
+
+def test_the_release_gate_reads_its_rows_once_for_both_models(spark, large_plans):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(8).mapInArrow(counted, "id bigint")
+    models = [LinearModel(0.0, {"id": weight}) for weight in (1.0, -1.0)]
+    assert release.model_aucs(rows, F.col("id") % 2, models) == [10 / 16, 6 / 16]
+    assert reads.value == 8
